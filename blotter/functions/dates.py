@@ -7,8 +7,6 @@ depends on the session's time zone, parser policy or ANSI mode, and bad text cos
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-
 _DAYS_OF_EVERY_YEAR = (
     "(?:0[1-9]|1[0-2])/(?:0[1-9]|1[0-9]|2[0-8])"
     "|(?:0[13-9]|1[0-2])/(?:29|30)"
@@ -55,6 +53,14 @@ def event_time(text: Column | str) -> Column:
     return F.when(is_valid_date(text), F.make_timestamp_ntz(*_year_month_day(text), *clock))
 
 
+def as_date_text(time: Column) -> Column:
+    """A timestamp's wall-clock reading as text. The clock is not passed through a time zone."""
+    hour = F.hour(time)
+    clock = F.format_string(" %02d:%02d:%02d ", (hour + 11) % 12 + 1, F.minute(time), F.second(time))
+    half = F.when(hour < 12, "AM").otherwise("PM")
+    return F.concat(F.date_format(time.cast("date"), "MM/dd/yyyy"), clock, half)
+
+
 def to_seconds(time: Column) -> Column:
     """Whole wall-clock seconds from the start of 1970 to a timestamp without zone."""
     return (time - F.expr(_EPOCH)).cast("long")

@@ -29,3 +29,54 @@ COMPLETE_INCIDENTS = f"""(
     FROM {TIMED_INCIDENTS}
     WHERE {IS_COMPLETE}
 )"""
+
+CURRENT_INCIDENTS = """(
+    FROM (FROM incidents UNION ALL BY NAME FROM incident_feed)
+    QUALIFY row_number() OVER (PARTITION BY incident_id
+                               ORDER BY updated_at DESC NULLS LAST, message_id DESC) = 1
+)"""
+
+_INTEGER = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN try_cast({0} AS {1}) END"
+_BOOLEAN = "CASE lower({0}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+PARSED_LINES = f"""(
+    SELECT *, {_INTEGER.format("fields[1]", "BIGINT")} AS incident_id, fields[2] AS case_number,
+           fields[3] AS date_text, fields[4] AS block_address, fields[5] AS primary_type,
+           fields[6] AS description, fields[7] AS location_description,
+           {_BOOLEAN.format("fields[8]")} AS arrest, {_BOOLEAN.format("fields[9]")} AS domestic,
+           {_INTEGER.format("fields[10]", "INT")} AS district,
+           {_INTEGER.format("fields[11]", "INT")} AS report_year, {EVENT_TIME} AS event_time
+    FROM (
+        SELECT *, regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1) AS pieces,
+               [nullif(CASE WHEN starts_with(piece, '"')
+                            THEN replace(regexp_extract(piece, '^"((?:[^"]|"")*)', 1), '""', '"')
+                            ELSE piece END, '') FOR piece IN pieces] AS fields
+        FROM export_lines
+    )
+)"""
+
+EXPORT_RECORDS = f"(FROM {PARSED_LINES} WHERE line_no > 1 AND trim(line_text, ' ') <> '')"
+
+IS_JUDGED = "arrest_label IN (0, 1) AND prediction IN (0, 1)"
+IS_RANKED = "arrest_label IN (0, 1) AND NOT isnan(score)"
+
+CONFUSION = """count(*) FILTER (arrest_label = 0 AND prediction = 0) AS tn,
+    count(*) FILTER (arrest_label = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (arrest_label = 1 AND prediction = 0) AS fn,
+    count(*) FILTER (arrest_label = 1 AND prediction = 1) AS tp"""
+
+
+def rank_sum_auc(table: str, key: str) -> str:
+    """The ROC area per ``key``, from the mean ranks of the rows with label 1."""
+    return f"""
+    SELECT {key}, count(*) FILTER (usable AND arrest_label = 1) AS positives,
+           count(*) FILTER (usable AND arrest_label = 0) AS negatives,
+           (sum(mid_rank) FILTER (usable AND arrest_label = 1) - positives * (positives + 1) / 2)
+             / nullif(positives * negatives, 0) AS auc
+    FROM (
+        SELECT *, rank() OVER (PARTITION BY {key}, usable ORDER BY score)
+                    + (count(*) OVER (PARTITION BY {key}, usable, score) - 1) / 2 AS mid_rank
+        FROM (SELECT *, {IS_RANKED} AS usable FROM {table})
+    )
+    GROUP BY {key}
+    """

@@ -1,12 +1,19 @@
+import contextlib
+import itertools
 import os
 
 import pytest
 
 from blotter.session import build_session
+from blotter.sources import versioned
 from tests import tables
 from tests.helpers import settings
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving, to show that wall-clock results do not depend on the session.
@@ -61,3 +68,23 @@ def data_dir(request):
     if request.param == "odd":
         request.getfixturevalue("many_partitions")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """A block in which the job stops just before its n-th write would be published."""
+
+    @contextlib.contextmanager
+    def stopping(n, error=Stopped):
+        create_marker, calls = versioned.create_marker, itertools.count(1)
+
+        def create_or_stop(*arguments):
+            if next(calls) == n:
+                raise Stopped("stopped by the test")
+            create_marker(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(error, match="stopped by the test"):
+            patch.setattr(versioned, "create_marker", create_or_stop)
+            yield
+
+    return stopping
