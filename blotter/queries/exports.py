@@ -5,16 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs.loading import ValidatedLoad, export_incidents
 from blotter.operators.export_checks import naive_split_differences
 from blotter.plans.workspace import scratch_folder
-from blotter.sources.exports import infer_types, read_exports, read_text_fields, restore_exports
+from blotter.queries.inputs import export_folder
+from blotter.sources.exports import infer_types, read_exports, read_text_fields
 from blotter.sources.tables import read_table
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived export lines to CSV files, and say where they are."""
-    lines = read_table(spark, data_dir, "export_lines")
-    return restore_exports(lines, scratch_folder(spark, "exports"))
-
-
 def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the export files as a typed incident; a cell that does not fit is null."""
     return read_exports(spark, export_folder(spark, data_dir))

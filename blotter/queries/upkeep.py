@@ -7,6 +7,7 @@ from blotter.jobs import corrections, loading
 from blotter.jobs.migration import reconcile_legacy
 from blotter.operators.revisions import outcome_flips
 from blotter.plans.workspace import scratch_folder
+from blotter.queries.inputs import history_and_feed
 from blotter.sources.tables import read_table, register
 
 
@@ -26,19 +27,19 @@ def publish_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_into_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incident table after the feed was upserted, with each row's winning message."""
-    merged = corrections.merge_feed(*_history_and_feed(spark, data_dir), scratch_folder(spark, "merge"))
+    merged = corrections.merge_feed(*history_and_feed(spark, data_dir), scratch_folder(spark, "merge"))
     return merged.drop("updated_at")
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and arrest rates per year and type, corrected month by month from the feed."""
     path = scratch_folder(spark, "summary")
-    return corrections.refresh_report(*_history_and_feed(spark, data_dir), path)
+    return corrections.refresh_report(*history_and_feed(spark, data_dir), path)
 
 
 def arrest_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that flipped an incident's arrest flag."""
-    return outcome_flips(*_history_and_feed(spark, data_dir))
+    return outcome_flips(*history_and_feed(spark, data_dir))
 
 
 def legacy_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,3 @@ def legacy_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tallies = read_table(spark, data_dir, "legacy_tallies")
     incidents = read_table(spark, data_dir, "incidents")
     return reconcile_legacy(tallies, incidents, scratch_folder(spark, "reconcile"))
-
-
-def _history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "incident_feed")
