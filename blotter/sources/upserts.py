@@ -32,15 +32,19 @@ class UpsertTable:
         self.combine = combine
         self.max_batches = max_batches
 
-    def upsert(self, rows: DataFrame, label: str) -> Version:
+    def has(self, label: str) -> bool:
+        """Whether the batch with that label is stored."""
+        return self.folder.has(label)
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
         """Store a batch, unless one with that label is stored already. Keys must not be null."""
-        if not self.folder.find(label):
-            live = self.folder.live()
-            if len(live) > self.max_batches:
-                self.compact()
-            with self.folder.publish(label, partial=bool(live)) as path:
-                self.combine(rows).write.parquet(path)
-        return self.folder.find(label)
+        if self.has(label):
+            return
+        live = self.folder.live()
+        if len(live) > self.max_batches:
+            self.compact()
+        with self.folder.publish(label, partial=bool(live)) as path:
+            self.combine(rows).write.parquet(path)
 
     def last_batch(self) -> Version | None:
         """The batch that was stored last."""
@@ -85,7 +89,7 @@ class RunningTotals:
 
     def has(self, label: str) -> bool:
         """Whether the batch with that label is in the totals."""
-        return self.folder.find(label) is not None
+        return self.folder.has(label)
 
     def add(self, counts: DataFrame, label: str) -> None:
         """Add a batch's counts, unless that label was added already. Emptied groups vanish."""

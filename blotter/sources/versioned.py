@@ -41,9 +41,9 @@ class VersionedFolder:
         names = map(_NAME.fullmatch, list_names(self.spark, f"{self.path}/{_MARKERS}"))
         return sorted((self._version(name) for name in names if name), key=lambda v: v.number)
 
-    def find(self, label: str) -> Version | None:
-        """The newest version with that label."""
-        return next((v for v in reversed(self.versions()) if v.label == label), None)
+    def has(self, label: str) -> bool:
+        """Whether a version with that label was ever published."""
+        return any(version.label == label for version in self.versions())
 
     def live(self, before: Version | None = None) -> list[Version]:
         """The newest full version and the partial ones after it, now or just ``before`` one."""
