@@ -89,7 +89,8 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the feed into a stored incident table."""
-    corrections.merge_feed(_incidents(spark, args, ["incident_id"]), _feed(spark, args), args.output)
+    incidents = _incidents(spark, args, ["incident_id"])
+    corrections.merge_feed(incidents, _feed(spark, args), args.output)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -112,7 +113,8 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain with the feed, and release the new model only if it is better."""
-    incidents, store = _incidents(spark, args, _KEYED_COLUMNS), production.ModelStore(spark, args.model)
+    incidents = _incidents(spark, args, _KEYED_COLUMNS)
+    store = production.ModelStore(spark, args.model)
     return production.retrain(incidents, _feed(spark, args), store, LEARNERS[args.learner])
 
 
@@ -232,7 +234,7 @@ def _source_options(command: ArgumentParser) -> None:
 
 
 def _stream_options(command: ArgumentParser) -> None:
-    command.add_argument("--watch", required=True, metavar="PATH", help="folder that files arrive in")
+    command.add_argument("--watch", required=True, metavar="PATH", help="folder of arriving files")
     command.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
     command.add_argument("--files-per-batch", type=int, default=MAX_FILES_PER_BATCH)
 

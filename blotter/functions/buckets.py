@@ -21,11 +21,16 @@ def hash_bucket(*keys: Column | str, salt: str, seed: int = SEED) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") % BUCKETS
 
 
-def bucket_limit(fraction: float) -> int:
-    """The bucket below which the given fraction of all keys falls."""
+def checked_fraction(fraction: float) -> float:
+    """The fraction itself, if it lies from 0 to 1."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie from 0 to 1, not {fraction}")
-    return round(fraction * BUCKETS)
+    return fraction
+
+
+def bucket_limit(fraction: float) -> int:
+    """The bucket below which the given fraction of all keys falls."""
+    return round(checked_fraction(fraction) * BUCKETS)
 
 
 def in_sample(*keys: Column | str, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> Column:

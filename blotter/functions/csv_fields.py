@@ -7,6 +7,15 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, IntegerType, Lo
 # RFC 4180 quoting: a doubled quote is one quote, and no other character escapes anything.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# The types that a field can be read as, narrowest first.
+FIELD_TYPES = {
+    "boolean": BooleanType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "string": StringType(),
+}
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # Possessive quantifiers keep the match linear and off the stack on very long fields.
@@ -27,14 +36,20 @@ def has_field_count(line: Column, count: int) -> Column:
 def split_fields(line: Column, count: int) -> Column:
     """A struct of the line's first ``count`` fields as text; empty and missing ones are null.
 
-    A quote that is left open runs to the line's end. It is closed before parsing, because Spark's
-    parser would otherwise keep a stray quote character in the value.
+    A quote that is left open runs to the line's end.
     """
-    is_cut_in_quotes = line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
-    closed = F.when(is_cut_in_quotes, F.concat(line, F.lit('"'))).otherwise(line)
+    closed = F.when(is_cut_at_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
     return F.from_csv(closed, ", ".join(f"field_{at} string" for at in range(count)), QUOTING)
 
 
+def is_cut_at_quote(line: Column) -> Column:
+    """Whether the line stops inside a quoted field, right after a quote character.
+
+    Unless such a field is closed first, Spark's parser keeps a stray quote in its value.
+    """
+    return line.endswith('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def parse_as(text: Column, data_type: DataType) -> Column:
     """The field's value, or null if its text does not fit the type.
 
@@ -43,12 +58,26 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return text
     if isinstance(data_type, BooleanType):
-        spelled_plainly = F.when(text == "false", False).when(text == "true", True)
-        return spelled_plainly.when(text.rlike(r"(?i)\Afalse\z"), False).when(
-            text.rlike(r"(?i)\Atrue\z"), True
-        )
+        return F.when(_spells(text, "false"), False).when(_spells(text, "true"), True)
     if isinstance(data_type, (IntegerType, LongType)):
         return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
     raise TypeError(f"CSV fields cannot be read as {data_type.simpleString()}")
+
+
+def narrowest_type(text: Column) -> Column:
+    """The position in ``FIELD_TYPES`` of the first type that the text fits; null for null."""
+    boolean, integer, long, double, string = range(len(FIELD_TYPES))
+    # Trying 32 bits first would cost an exception for every larger number.
+    whole = parse_as(text, LongType())
+    number = F.when(whole.between(-(2**31), 2**31 - 1), integer).when(whole.isNotNull(), long)
+    return (
+        F.when(parse_as(text, BooleanType()).isNotNull(), boolean)
+        .when(text.rlike(_DECIMAL), number.otherwise(double))
+        .when(text.isNotNull(), string)
+    )
+
+
+def _spells(text: Column, word: str) -> Column:
+    return (F.octet_length(text) == len(word)) & (F.lower(text) == word)

@@ -56,7 +56,8 @@ def event_time(text: Column | str) -> Column:
 def as_date_text(time: Column) -> Column:
     """A timestamp's wall-clock reading as text. The clock is not passed through a time zone."""
     hour = F.hour(time)
-    clock = F.format_string(" %02d:%02d:%02d ", (hour + 11) % 12 + 1, F.minute(time), F.second(time))
+    reading = (hour + 11) % 12 + 1, F.minute(time), F.second(time)
+    clock = F.format_string(" %02d:%02d:%02d ", *reading)
     half = F.when(hour < 12, "AM").otherwise("PM")
     return F.concat(F.date_format(time.cast("date"), "MM/dd/yyyy"), clock, half)
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.measures import OUTCOME_COUNTS, arrest_rate, outcome_counts
-from blotter.operators.revisions import VERSION_ORDER, as_versions, newest_versions
+from blotter.functions.measures import arrest_rate
+from blotter.operators.revisions import VERSION_ORDER, as_versions, newest_versions, replacements
 from blotter.plans.workspace import scratch_folder
 from blotter.sources.upserts import RunningTotals, UpsertTable
 
@@ -63,12 +63,18 @@ class OutcomeSummary:
         if batch is None or self.totals.has(batch.label):
             return
         incoming = self.spark.read.schema(schema).parquet(batch.path)
-        before = self.contributions.matching(incoming, before=batch)
-        after = newest_versions(before.unionByName(incoming)) if batch.partial else incoming
-        added = after.groupBy(self.group_by).agg(*outcome_counts())
-        removed = before.groupBy(self.group_by).agg(*outcome_counts())
-        taken_back = removed.withColumns({name: -F.col(name) for name in OUTCOME_COUNTS})
-        self.totals.add(added.unionByName(taken_back), batch.label)
+        if batch.partial:
+            changes = replacements(self.contributions.matching(incoming, before=batch), incoming)
+        else:
+            changes = incoming.withColumn("sign", F.lit(1))
+        sign, arrest = F.col("sign").cast("long"), F.col("arrest")
+        counts = changes.select(
+            *self.group_by,
+            sign.alias("records"),
+            F.when(arrest.isNotNull(), sign).alias("labelled"),
+            F.when(arrest, sign).alias("arrests"),
+        )
+        self.totals.add(counts, batch.label)
 
 
 def refresh_report(incidents: DataFrame, feed: DataFrame, path: str) -> DataFrame:

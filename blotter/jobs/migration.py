@@ -22,7 +22,7 @@ LEGACY_REPORTS = {
 
 
 def reconcile_legacy(tallies: DataFrame, incidents: DataFrame, output: str) -> DataFrame:
-    """Publish ``comparison``, one row per report and key, and ``status_counts``; return the first."""
+    """Publish ``status_counts`` and the returned ``comparison``, one row per report and key."""
     spark = incidents.sparkSession
     fresh = facet_counts(incidents, LEGACY_REPORTS, [F.count("*").alias("tally")])
     comparison = checkpointed(

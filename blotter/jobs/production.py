@@ -97,8 +97,10 @@ def _judge(models: dict[str, ArrestModel], judged: DataFrame) -> DataFrame:
         )
         for name, model in models.items()
     )
-    sizes = {"n_judged": total("records"), "n_fallback": total("records", F.col("status") != "scored")}
-    quality = roc.auc(scores, ["contender"], "records", [n.alias(name) for name, n in sizes.items()])
+    is_unknown = F.col("status") != "scored"
+    sizes = {"n_judged": total("records"), "n_fallback": total("records", is_unknown)}
+    measures = [size.alias(name) for name, size in sizes.items()]
+    quality = roc.auc(scores, ["contender"], "records", measures)
     trained = [(name, model.train_rows) for name, model in models.items()]
     contenders = small_frame(judged.sparkSession, trained, "contender string, n_train long")
 

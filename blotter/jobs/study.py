@@ -32,7 +32,7 @@ def run_study(
     fraction: float = SAMPLE_FRACTION,
     learners: Mapping[str, Learner] = LEARNERS,
 ) -> DataFrame:
-    """Publish the report's and the models' tables, ``row_counts``, ``feature_preview`` and ``study``.
+    """Publish the report and model tables, ``row_counts``, ``feature_preview`` and ``study``.
 
     ``study``, which is returned, holds the report's rows followed by one section per model and one
     for the forest's importances.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.measures import place, total
 from blotter.models.learners import Logistic, Tree
 from blotter.models.model import ArrestModel
-from blotter.models.training import TrainingSet
+from blotter.models.training import TrainingSet, profile_rate
 from blotter.operators.features import FEATURES, SOURCES, vector_inputs
 from blotter.plans.frames import small_frame
 from blotter.plans.workspace import checkpointed
@@ -38,7 +38,8 @@ def logistic_terms(training: TrainingSet, learner: Logistic = Logistic()) -> Dat
     model, rows = learner.fit(training), []
     if not model.is_constant:
         fitted = model.predictor
-        terms = {"intercept": fitted.intercept, **dict(zip(feature_names(model), fitted.coefficients))}
+        coefficients = dict(zip(feature_names(model), fitted.coefficients))
+        terms = {"intercept": fitted.intercept, **coefficients}
         objective = fitted.summary.objectiveHistory[-1]
         rows = [(term, float(value), math.exp(value), objective) for term, value in terms.items()]
     columns = "term string, coefficient double, odds_ratio double, objective double"
@@ -60,7 +61,7 @@ def tree_rules(training: TrainingSet, max_depth: int = 5) -> DataFrame:
         F.sort_array(F.collect_set("primary_type")).alias("type_values"),
         F.sort_array(F.collect_set(F.col("domestic_text") == "true")).alias("domestic_values"),
         total("records").alias("records"),
-        (total("records", F.col("label") == 1) / total("records")).alias("arrest_rate"),
+        profile_rate().alias("arrest_rate"),
     )
     return leaves.select(place(F.desc("arrest_rate"), "leaf").alias("leaf_id"), *leaves.columns[1:])
 

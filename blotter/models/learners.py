@@ -2,11 +2,17 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
 
 from blotter.functions.buckets import SEED
 from blotter.models.model import CHANCE, ArrestModel
@@ -22,21 +28,28 @@ class Learner(ABC):
     """A kind of model with its settings."""
 
     features: tuple[Feature, ...] = FEATURES
-    min_examples: int = 1
+
+    # A pass over this many profiles is just long enough to be worth a task of its own.
+    profiles_per_task: ClassVar[int] = 16_000
 
     def fit(self, training: TrainingSet) -> ArrestModel:
         """Fit the model. With nothing to learn from, it gives the one label that it has seen."""
+        indexer = training.indexer()
         if self.can_learn_from(training):
             # Boosting checkpoints its lineage there.
             shared_folder(training.profiles.sparkSession)
-            stages = [*self.encoders(), self.estimator(training)]
-            stages = Pipeline(stages=stages).fit(training.examples(self.min_examples)).stages
+            pipeline = Pipeline(stages=[*self.encoders(), self.estimator(training)])
+            stages = pipeline.fit(indexer.transform(self.examples(training))).stages
         else:
             constant = f"SELECT *, double({training.arrests > 0}) AS {CHANCE} FROM __THIS__"
             stages = [assembler(vector_inputs(self.features)), SQLTransformer(statement=constant)]
-        stages = PipelineModel([training.indexer("keep"), *stages])
+        stages = PipelineModel([indexer.setHandleInvalid("keep"), *stages])
         return ArrestModel(stages, training.rows, training.arrests)
 
+    def examples(self, training: TrainingSet) -> DataFrame:
+        """The weighted rows that the estimator is fitted on."""
+        return training.labelled_examples(self.profiles_per_task)
+
     def can_learn_from(self, training: TrainingSet) -> bool:
         """Whether there is anything for the estimator to do."""
         return 0 < training.arrests < training.rows
@@ -73,7 +86,7 @@ class Logistic(Learner):
 
     def estimator(self, training: TrainingSet) -> Estimator:
         # MLlib divides weighted variances by n - sum(w^2) / n. The weights here are row counts, for
-        # which n - 1 is right. The ratio is the same for all features, so it folds into the penalty.
+        # which n - 1 is right. All features share the ratio, so it folds into the penalty.
         rows = training.rows
         ratio = max(rows - training.squared_rows / rows, 0) / max(rows - 1, 1)
         return LogisticRegression(
@@ -90,44 +103,71 @@ class Logistic(Learner):
 class Tree(Learner):
     """One decision tree whose leaves hold arrest rates.
 
-    It is grown as a regression tree on the 0/1 label. Its variance is half its Gini impurity, so
-    the splits are a classifier's. MLlib's classifier would go on to merge sibling leaves that
-    favour the same class, throwing away their different rates, which the ranking depends on.
+    It is grown as a regression tree on the profiles' arrest rates. A split lowers their variance
+    by half of what it lowers the rows' Gini impurity, so the splits are a classifier's. MLlib's
+    classifier would go on to merge sibling leaves that favour the same class, throwing away their
+    different rates, which the ranking depends on.
     """
 
     max_depth: int = 5
     min_bins: int = 64
     seed: int = SEED
 
+    def examples(self, training: TrainingSet) -> DataFrame:
+        return training.rate_examples(self.profiles_per_task)
+
     def estimator(self, training: TrainingSet) -> Estimator:
         return DecisionTreeRegressor(predictionCol=CHANCE, leafCol="leaf", **self.growth(training))
 
     def growth(self, training: TrainingSet) -> dict:
         """The settings that all tree learners share. Every category needs a bin."""
-        bins = max(self.min_bins, *map(len, training.categories))
-        return {"maxDepth": self.max_depth, "maxBins": bins, "seed": self.seed, "weightCol": "weight"}
+        return {
+            "maxDepth": self.max_depth,
+            "maxBins": max(self.min_bins, *map(len, training.categories)),
+            "seed": self.seed,
+            "weightCol": "weight",
+        }
 
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(Tree):
     """A random forest: the mean rate of trees grown on bootstrap samples and random features.
 
-    The bootstrap draws whole examples, so heavy profiles are cut into light ones first. Up to
-    ``min_examples`` train rows that is exactly a bootstrap of rows.
+    The bootstrap draws whole examples. Heavy profiles are cut into light ones first, so that no
+    tree misses a large share of the rows.
     """
 
     trees: int = 100
-    min_examples: int = 20_000
+
+    min_examples: ClassVar[int] = 2_000
+    # Each pass takes every example through every tree.
+    profiles_per_task: ClassVar[int] = 6_000
+
+    def examples(self, training: TrainingSet) -> DataFrame:
+        return training.rate_examples(self.profiles_per_task, self.min_examples)
 
     def estimator(self, training: TrainingSet) -> Estimator:
-        return RandomForestRegressor(
+        return _ForestRegressor(
             numTrees=self.trees,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             predictionCol=CHANCE,
             **self.growth(training),
         )
 
 
+class _ForestModel(RandomForestRegressionModel):
+    @property
+    def trees(self) -> list[Transformer]:
+        """Fetched on demand. PySpark would do so at once, at fifty calls to the JVM per tree."""
+        return super().trees
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Boosted(Tree):
     """Gradient-boosted trees under log loss."""
@@ -138,6 +178,9 @@ class Boosted(Tree):
         # Even a single label is approached tree by tree.
         return training.rows > 0
 
+    def examples(self, training: TrainingSet) -> DataFrame:
+        return training.labelled_examples(self.profiles_per_task)
+
     def estimator(self, training: TrainingSet) -> Estimator:
         boosting = GBTClassifier(maxIter=self.trees, predictionCol="", **self.growth(training))
         return boosting.setProbabilityCol(CHANCE).setRawPredictionCol("")

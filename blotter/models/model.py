@@ -50,7 +50,7 @@ class ArrestModel:
         return self.train_arrests / self.train_rows if self.train_rows else None
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features`` and a ``status``: ``incomplete``, ``unseen`` or ``scored``."""
+        """Add ``features`` and a ``status``: ``incomplete``, ``unseen`` or ``scored``."""
         # The indexer gives every category that training lacks the first unused index.
         unseen = (
             F.col(feature.name) >= len(categories)

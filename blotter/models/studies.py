@@ -7,14 +7,15 @@ fits, it scans them once; the fits run side by side on the profile counts.
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.functions.buckets import bucket_limit, hash_bucket
 from blotter.functions.measures import place, total
 from blotter.models.learners import Boosted, Forest, Learner
 from blotter.models.model import ArrestModel, decide
-from blotter.models.training import TrainingSet, count_profiles, train_and_test
+from blotter.models.subforests import subforest_scores
+from blotter.models.training import TrainingSet, count_profiles, profile_rate, train_and_test
 from blotter.operators import roc
 from blotter.operators.evaluate import CONFUSION_CELLS, evaluate
 from blotter.operators.features import CATEGORICAL, FEATURES
@@ -22,6 +23,8 @@ from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
 from blotter.plans.workspace import checkpointed
 
+_CATEGORIES = tuple(feature.source for feature in CATEGORICAL)
+
 
 def tested(model: ArrestModel, profiles: DataFrame, **tags) -> DataFrame:
     """Profiles with the model's ``score`` and ``prediction``, and constant columns that name it."""
@@ -31,12 +34,9 @@ def tested(model: ArrestModel, profiles: DataFrame, **tags) -> DataFrame:
 
 def rate_baseline(split: DataFrame) -> DataFrame:
     """One row: the test quality of scoring each incident by its type's train arrest rate."""
-    sources = [feature.source for feature in CATEGORICAL]
-    counts = split.groupBy(*sources, "label", "split_name").agg(F.count("*").alias("records"))
+    counts = split.groupBy(*_CATEGORIES, "label", "split_name").agg(F.count("*").alias("records"))
     trained = F.when(F.col("split_name") == "train", F.col("records"))
-    of_type, of_flag = (Window.partitionBy(source) for source in sources)
-    rate = F.sum(trained * F.col("label")).over(of_type) / F.sum(trained).over(of_type)
-    rated = counts.withColumn("score", F.when(F.count(trained).over(of_flag) > 0, rate))
+    rated = checkpointed(counts).withColumn("score", _type_rate(trained, Window.partitionBy()))
     test = train_and_test(rated)[1].withColumn("prediction", decide(F.col("score")))
     return evaluate(test, weight="records").select("n_skipped", *CONFUSION_CELLS, "accuracy", "auc")
 
@@ -47,25 +47,27 @@ def cross_validate(
     depths: Sequence[int] = (3, 5, 8),
     folds: int = 3,
 ) -> DataFrame:
-    """Choose the forest's size and depth on folds of the train rows, then test that choice once."""
+    """Choose the forest's size and depth on folds of the train rows, then test that choice once.
+
+    Only the largest forest is grown for each fold; the other settings are parts of it.
+    """
     spark = split.sparkSession
     fold = (hash_bucket("incident_id", salt="fold") % folds).alias("fold")
     train, test = train_and_test(count_profiles(split, "split_name", fold))
-    held_out = [F.col("fold") == number for number in range(folds)]
-    trainings = concurrently(spark, lambda held: TrainingSet.of(train.where(~held)), held_out)
+    sizes = list(product(tree_counts, depths))
+    largest = Forest(trees=max(tree_counts), max_depth=max(depths))
 
-    def try_setting(trial: tuple[int, int, int]) -> DataFrame:
-        depth, trees, number = trial
-        model = Forest(trees=trees, max_depth=depth).fit(trainings[number])
-        return tested(model, train.where(held_out[number]), tree_count=trees, max_depth=depth)
+    def score_fold(number: int) -> DataFrame:
+        held_out = F.col("fold") == number
+        forest = largest.fit(TrainingSet.of(train.where(~held_out)))
+        return checkpointed(subforest_scores(forest, train.where(held_out), sizes))
 
-    # The slowest fits start first.
-    trials = sorted(product(depths, tree_counts, range(folds)), reverse=True)
-    grid = small_frame(spark, trials, "max_depth int, tree_count int, fold long")
+    trials = product(tree_counts, depths, range(folds))
+    grid = small_frame(spark, trials, "tree_count int, max_depth int, fold long")
     by_fold = F.sort_array(F.collect_list(F.struct("fold", "auc")))
     is_best = place(F.desc_nulls_last("mean_auc"), "max_depth", "tree_count") == 1
     settings = checkpointed(
-        _with_quality(grid, concurrently(spark, try_setting, trials), grid.columns)
+        _with_quality(grid, concurrently(spark, score_fold, range(folds)), grid.columns)
         .groupBy("tree_count", "max_depth")
         .agg(by_fold["auc"].alias("fold_aucs"))
         .withColumn("mean_auc", _mean_of_known(F.col("fold_aucs")))
@@ -81,28 +83,33 @@ def sample_size_curve(
     split: DataFrame, percents: Sequence[int] = (1, 5, 25, 100), learner: Learner = Forest()
 ) -> DataFrame:
     """Quality on the whole test set after training on nested samples of the train rows."""
-    limits = F.lit([bucket_limit(pct / 100) for pct in sorted(percents)])
     bucketed = split.withColumn("bucket", hash_bucket("incident_id", salt="sample"))
-    missed = F.size(F.filter(limits, lambda limit: limit <= F.col("bucket"))).alias("missed")
-    train, test = train_and_test(count_profiles(bucketed, "split_name", missed))
-    trials = {
-        pct: (train.where(F.col("missed") <= at), test) for at, pct in enumerate(sorted(percents))
-    }
-    return _compare_training_sets(trials, "sample_pct", learner).drop("baseline_auc")
+    samples = (F.when(F.col("bucket") < bucket_limit(pct / 100), pct) for pct in sorted(percents))
+    smallest = F.coalesce(*samples).alias("smallest_pct")
+    train, test = train_and_test(count_profiles(bucketed, "split_name", smallest))
+    trials = {pct: (train.where(F.col("smallest_pct") <= pct), test) for pct in percents}
+    return _compare_training_sets(split.sparkSession, trials, "sample_pct", learner)
 
 
 def backtest(complete: DataFrame, learner: Learner = Forest()) -> DataFrame:
-    """For each year but the first: the quality of a model that has seen earlier years only."""
+    """For each year but the first: the quality of a model that has seen earlier years only.
+
+    ``baseline_auc`` is that of scoring by the type's arrest rate in those earlier years.
+    """
     year = F.col("report_year")
     profiles = count_profiles(complete.where(year.isNotNull()), year)
     years = sorted(value for (value,) in profiles.select(year).distinct().collect())
     trials = {
         value: (profiles.where(year < value), profiles.where(year == value)) for value in years[1:]
     }
-    if not trials:
-        columns = "n_train long, n_scored long, n_skipped long, baseline_auc double, auc double"
-        return small_frame(complete.sparkSession, [], f"report_year int, {columns}")
-    return _compare_training_sets(trials, "report_year", learner)
+    quality = _compare_training_sets(complete.sparkSession, trials, "report_year", learner)
+
+    counts = profiles.groupBy(year, *_CATEGORIES, "label").agg(F.sum("records").alias("records"))
+    earlier = Window.orderBy(year.cast("long")).rangeBetween(Window.unboundedPreceding, -1)
+    rated = counts.withColumn("score", _type_rate(F.col("records"), earlier))
+    baseline = roc.auc(rated, ["report_year"], "records").withColumnRenamed("auc", "baseline_auc")
+    both = quality.join(baseline, "report_year", "left")
+    return both.select(year, "n_train", "n_scored", "n_skipped", "baseline_auc", "auc")
 
 
 def ablation(split: DataFrame) -> DataFrame:
@@ -120,12 +127,14 @@ def ablation(split: DataFrame) -> DataFrame:
     for feature in FEATURES:
         tags = {"dropped_feature": F.lit(feature.name), "alone": F.lit(True)}
         scores.append(_scored_by_rate(scores[0], training, feature.source).withColumns(tags))
-    grid = small_frame(spark, product(dropped, (False, True)), "dropped_feature string, alone boolean")
+    trials = product(dropped, (False, True))
+    grid = small_frame(spark, trials, "dropped_feature string, alone boolean")
 
     name, alone, everything = F.col("dropped_feature"), F.col("alone"), Window.partitionBy()
 
     def auc_of(feature: str, by_itself: bool) -> Column:
-        return F.max(F.when((name == feature) & (alone == by_itself), F.col("auc"))).over(everything)
+        is_trial = (name == feature) & (alone == by_itself)
+        return F.max(F.when(is_trial, F.col("auc"))).over(everything)
 
     remaining = (F.when(name != f.name, auc_of(f.name, by_itself=True)) for f in FEATURES)
     return (
@@ -169,7 +178,8 @@ def _staged_margins(model: ArrestModel, profiles: DataFrame) -> DataFrame:
     voted = model.encode(profiles).where(F.col("status") == "scored")
     votes = []
     if not model.is_constant:
-        for at, (tree, weight) in enumerate(zip(model.predictor.trees, model.predictor.treeWeights)):
+        boosted = model.predictor
+        for at, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights)):
             voted = tree.setFeaturesCol("features").setPredictionCol(f"vote_{at}").transform(voted)
             votes.append(weight * F.col(f"vote_{at}"))
     margins = F.aggregate(
@@ -183,36 +193,45 @@ def _staged_margins(model: ArrestModel, profiles: DataFrame) -> DataFrame:
 
 
 def _compare_training_sets(
-    trials: Mapping[int, tuple[DataFrame, DataFrame]], key: str, learner: Learner
+    spark: SparkSession,
+    trials: Mapping[int, tuple[DataFrame, DataFrame]],
+    key: str,
+    learner: Learner,
 ) -> DataFrame:
-    """Fit and test the learner on each pair of train and test profiles, beside the type's rate."""
-    spark = next(iter(trials.values()))[0].sparkSession
+    """Fit and test the learner on each pair of train and test profiles."""
+    columns = f"{key} int, n_train long"
+    if not trials:
+        return small_frame(spark, [], f"{columns}, n_scored long, n_skipped long, auc double")
 
-    def run(value: int) -> tuple[tuple[int, int], DataFrame, DataFrame]:
+    def run(value: int) -> tuple[tuple[int, int], DataFrame]:
         train, test = trials[value]
-        training = TrainingSet.of(train)
-        scores = tested(learner.fit(training), test, **{key: value})
-        return (value, training.rows), scores, _scored_by_rate(scores, training, "primary_type")
+        model = learner.fit(TrainingSet.of(train))
+        return (value, model.train_rows), tested(model, test, **{key: value})
 
-    sizes, scores, baselines = zip(*concurrently(spark, run, sorted(trials, reverse=True)))
-    grid = small_frame(spark, sizes, f"{key} int, n_train long")
-    baseline = roc.auc(union_all(baselines), [key], "records")
-    baseline = baseline.select(key, F.col("auc").alias("baseline_auc"))
-    quality = _with_quality(grid, scores, [key]).join(baseline, key, "left")
-    return quality.select(*grid.columns, "n_scored", "n_skipped", "baseline_auc", "auc")
+    # The largest training sets start first.
+    sizes, scores = zip(*concurrently(spark, run, sorted(trials, reverse=True)))
+    return _with_quality(small_frame(spark, sizes, columns), scores, [key])
 
 
 def _with_quality(grid: DataFrame, scores: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Add ``n_scored``, ``n_skipped`` and ``auc`` to one row per trial, even one without test rows."""
-    quality = evaluate(union_all(scores), keys, "records")
-    quality = quality.select(*keys, "n_scored", "n_skipped", "auc")
-    return grid.join(quality, list(keys), "left").fillna(0, ["n_scored", "n_skipped"])
+    """Add ``n_scored``, ``n_skipped`` and ``auc`` to each trial's row, even without test rows."""
+    unscored = F.col("score").isNull()
+    sizes = {"n_scored": total("records", ~unscored), "n_skipped": total("records", unscored)}
+    measures = [size.alias(name) for name, size in sizes.items()]
+    quality = roc.auc(union_all(scores), keys, "records", measures).drop(*roc.LABEL_COUNTS)
+    return grid.join(quality, list(keys), "left").fillna(0, list(sizes))
+
+
+def _type_rate(trained: Column, frame: WindowSpec) -> Column:
+    """The type's arrest rate in the frame's ``trained`` rows; null if they lack a category."""
+    of_type, of_flag = (frame.partitionBy(source) for source in _CATEGORIES)
+    rate = F.sum(trained * F.col("label")).over(of_type) / F.sum(trained).over(of_type)
+    return F.when(F.count(trained).over(of_flag) > 0, rate)
 
 
 def _scored_by_rate(scores: DataFrame, training: TrainingSet, source: str) -> DataFrame:
     """The profiles that a model scored, scored instead by the train rate of one column's value."""
-    rate = total("records", F.col("label") == 1) / total("records")
-    rates = training.profiles.groupBy(source).agg(rate.alias("rate"))
+    rates = training.profiles.groupBy(source).agg(profile_rate().alias("rate"))
     overall = F.try_divide(F.lit(training.arrests), F.lit(training.rows))
     rated = scores.where(F.col("status") == "scored").join(rates, source, "left")
     return rated.withColumn("score", F.coalesce("rate", overall)).drop("rate")

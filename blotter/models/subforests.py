@@ -1,0 +1,71 @@
+"""The smaller forests that a fitted forest contains.
+
+A forest's trees are grown independently of each other, and each level by level. So its first n
+trees, cut off at depth d, are a forest of that size and depth, and one fit serves a whole grid.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.models.model import ArrestModel
+from blotter.plans.workspace import scratch_folder
+
+
+def subforest_scores(
+    forest: ArrestModel, profiles: DataFrame, sizes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Each distinct, scorable profile once per ``(tree_count, max_depth)``, with its ``score``."""
+    rates = F.col("rates")
+    scores = (
+        F.struct(
+            F.lit(trees).alias("tree_count"),
+            F.lit(depth).alias("max_depth"),
+            F.avg(
+                F.when(F.col("tree") < trees, rates[F.least(F.lit(depth), F.size(rates) - 1)])
+            ).alias("score"),
+        )
+        for trees, depth in sizes
+    )
+    per_profile = _routes(forest, profiles).groupBy(profiles.columns)
+    scored = per_profile.agg(F.array(*scores).alias("scores"))
+    return scored.select(*profiles.columns, F.inline("scores"))
+
+
+def _routes(forest: ArrestModel, profiles: DataFrame) -> DataFrame:
+    """Each scorable profile once per ``tree``, with the ``rates`` from the root to its leaf."""
+    is_scored = F.col("status") == "scored"
+    if forest.is_constant:
+        scored = forest.score(profiles).where(is_scored)
+        return scored.withColumns({"tree": F.lit(0), "rates": F.array("probability")})
+    trees = forest.predictor
+    placed = trees.transform(forest.encode(profiles).where(is_scored), {trees.leafCol: "leaves"})
+    leaves = F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf")
+    # No larger than the forest itself, which every executor holds already.
+    routes = F.broadcast(_leaf_routes(profiles.sparkSession, trees))
+    return placed.select(*profiles.columns, leaves).join(routes, ["tree", "leaf"])
+
+
+def _leaf_routes(spark: SparkSession, forest: RandomForestRegressionModel) -> DataFrame:
+    """One row per leaf. MLlib shows the rates of inner nodes only in a saved model."""
+    folder = scratch_folder(spark, "forest")
+    forest.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    entry = F.struct("id", "leftChild", "rightChild", "prediction")
+    trees = saved.groupBy("tree").agg(F.sort_array(F.collect_list(entry)).alias("nodes"))
+    nodes, levels = F.col("nodes"), F.sequence(F.lit(1), F.lit(forest.getMaxDepth()))
+
+    def rates_on_the_way_to(leaf: Column) -> Column:
+        def descend(route: Column, _: Column) -> Column:
+            # A node is numbered before its left subtree, and that before its right one.
+            node = F.element_at(route, -1)
+            child = F.when(leaf.id < node.rightChild, node.leftChild).otherwise(node.rightChild)
+            return F.when(node.id == leaf.id, route).otherwise(F.array_append(route, nodes[child]))
+
+        return F.aggregate(levels, F.slice(nodes, 1, 1), descend)["prediction"]
+
+    routes = F.transform(F.filter(nodes, lambda node: node.leftChild < 0), rates_on_the_way_to)
+    return trees.select("tree", F.posexplode(routes).alias("leaf", "rates"))

@@ -7,29 +7,21 @@ million incidents as for a trillion.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from blotter.functions.measures import total
-from blotter.operators.features import (
-    CATEGORICAL,
-    FEATURES,
-    SOURCES,
-    Feature,
-    index_vocabulary,
-    vector_inputs,
-)
+from blotter.operators.features import CATEGORICAL, FEATURES, SOURCES, Feature, vector_inputs
 from blotter.plans.workspace import checkpointed
 
 # An MLlib model holds its categories in memory, so their number is checked before it is fitted.
 MAX_CATEGORIES = 100_000
 
-_EXAMPLES_PER_PARTITION = 5_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -44,6 +36,16 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where(side == "train"), split.where(side == "test")
 
 
+def profile_arrests() -> Column:
+    """The aggregate that counts the arrests among profiles."""
+    return F.sum(F.col("records") * F.col("label"))
+
+
+def profile_rate() -> Column:
+    """The aggregate that gives the arrest rate of profiles."""
+    return profile_arrests() / F.sum("records")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Train profiles with their categories and totals, found once and shared by all learners."""
@@ -58,15 +60,20 @@ class TrainingSet:
     @classmethod
     def of(cls, profiles: DataFrame) -> "TrainingSet":
         """The training set of the given counts; their other group columns are summed over."""
-        records = F.col("records")
-        profiles = profiles.groupBy(*SOURCES, "label").agg(F.sum(records).alias("records"))
-        figures = profiles.agg(
-            F.count("*"),
-            total(records),
-            total(records, F.col("label") == 1),
-            total(records.cast("double") * records),
-        )
-        return cls(profiles, _categories(profiles), *figures.first())
+        figures = {
+            "profile_count": F.count("*"),
+            "rows": F.sum("records"),
+            "arrests": profile_arrests(),
+            "squared_rows": F.sum(F.pow("records", 2)),
+        }
+        sources = [feature.source for feature in CATEGORICAL]
+        distinct = profiles.groupBy(*SOURCES, "label").agg(F.sum("records").alias("records"))
+        summary = distinct.groupBy(sources).agg(*(f.alias(name) for name, f in figures.items()))
+        cells = summary.limit(MAX_CATEGORIES + 1).collect()
+        if len(cells) > MAX_CATEGORIES:
+            raise ValueError(f"more than {MAX_CATEGORIES} categories; merge their variants first")
+        categories = [_by_falling_frequency(cells, source) for source in sources]
+        return cls(profiles, categories, *(sum(cell[name] for cell in cells) for name in figures))
 
     def indexer(self, invalid: str = "skip") -> StringIndexerModel:
         """The MLlib stage that turns categories into their indexes."""
@@ -83,27 +90,30 @@ class TrainingSet:
         """The MLlib stages from model columns to the vector ``features``."""
         return PipelineModel([self.indexer(invalid), assembler(vector_inputs(features), invalid)])
 
-    def examples(self, min_examples: int = 1) -> DataFrame:
-        """Indexed profiles with a ``weight``, ready to fit on.
+    def labelled_examples(self, profiles_per_task: int) -> DataFrame:
+        """One example per feature values and 0/1 ``label``, with its rows as ``weight``."""
+        examples = self._grouped(profiles_per_task, "label").agg(F.sum("records").alias("weight"))
+        return examples.sortWithinPartitions(*SOURCES, "label").withMetadata("label", _BINARY_LABEL)
+
+    def rate_examples(self, profiles_per_task: int, min_examples: int = 1) -> DataFrame:
+        """Examples whose ``label`` is the arrest rate of their feature values.
 
-        Heavy profiles are cut into equal parts until none weighs more than one ``min_examples``-th
-        of the set, or a single row. The examples' layout follows from the data alone, so a seeded
-        fit gives the same model on any cluster and after the loss of an executor.
+        Heavy ones are cut into equal parts until no ``weight`` is more than one ``min_examples``-th
+        of the set, or a single row.
         """
         heaviest = max(1, math.ceil(self.rows / min_examples))
-        count = min(self.rows, self.profile_count + min_examples // 2)
-        parts = F.ceil(F.col("records") / heaviest)
-        examples = self.profiles.select(
-            *SOURCES,
-            F.col("label").alias("label", metadata=_BINARY_LABEL),
-            (F.col("records") / parts).alias("weight"),
-            F.explode(F.sequence(F.lit(1), parts)).alias("part"),
-        )
-        keys = [*SOURCES, "label", "part"]
-        partitions = max(1, math.ceil(count / _EXAMPLES_PER_PARTITION))
-        return self.indexer().transform(
-            examples.repartition(partitions, *keys).sortWithinPartitions(keys)
+        parts = F.ceil(F.col("rows") / heaviest).cast("int")
+        rates = self._grouped(profiles_per_task).agg(
+            F.sum("records").alias("rows"), profile_rate().alias("label")
         )
+        weights = F.explode(F.array_repeat(F.col("rows") / parts, parts)).alias("weight")
+        return rates.sortWithinPartitions(*SOURCES).select(*SOURCES, "label", weights)
+
+    def _grouped(self, profiles_per_task: int, *others: str) -> GroupedData:
+        # The layout follows from the data alone, so a seeded fit gives the same model on any
+        # cluster and after the loss of an executor.
+        tasks = max(1, math.ceil(self.profile_count / profiles_per_task))
+        return self.profiles.repartition(tasks, *SOURCES).groupBy(*SOURCES, *others)
 
 
 def assembler(columns: Sequence[str], invalid: str = "keep") -> VectorAssembler:
@@ -111,9 +121,8 @@ def assembler(columns: Sequence[str], invalid: str = "keep") -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid=invalid)
 
 
-def _categories(profiles: DataFrame) -> list[list[str]]:
-    vocabulary = index_vocabulary(profiles, weight="records")
-    entries = vocabulary.orderBy("category_index").limit(MAX_CATEGORIES + 1).collect()
-    if len(entries) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories; merge their variants first")
-    return [[e.category for e in entries if e.feature == f.source] for f in CATEGORICAL]
+def _by_falling_frequency(cells: Sequence[Row], source: str) -> list[str]:
+    frequencies = Counter()
+    for cell in cells:
+        frequencies[cell[source]] += cell.rows
+    return sorted(frequencies, key=lambda category: (-frequencies[category], category))

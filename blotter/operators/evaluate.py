@@ -38,7 +38,7 @@ def confusion(scored: DataFrame, by: Sequence[str] = (), weight: str | None = No
 
 
 def confusion_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The confusion matrix in long form: four rows per group, with each cell's share of its label."""
+    """The confusion matrix as four rows per group, with each cell's share of its label."""
     cells = [
         F.struct(
             F.lit(label).alias("label"),

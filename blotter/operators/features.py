@@ -40,11 +40,9 @@ def index_vocabulary(
     """Number each feature's categories from 0 by falling frequency, ties in UTF-8 byte order."""
     frequency = (F.sum(weight) if weight else F.count("*")).alias("frequency")
     counts = facet_counts(train, {f.source: f.source for f in features}, [frequency])
-    return (
-        counts.toDF("feature", "category", "frequency")
-        .where(F.col("category").isNotNull())
-        .withColumn("category_index", place(F.desc("frequency"), "category", within=["feature"]) - 1)
-    )
+    known = counts.toDF("feature", "category", "frequency").where(F.col("category").isNotNull())
+    rank = place(F.desc("frequency"), "category", within=["feature"])
+    return known.withColumn("category_index", rank - 1)
 
 
 def apply_index(

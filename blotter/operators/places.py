@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import event_day, event_time, from_seconds, is_valid_date, to_seconds
 from blotter.functions.measures import place
 from blotter.operators.prepare import drop_missing
-from blotter.operators.sketches import frequent_values
 from blotter.plans.frames import union_all
 from blotter.plans.ordered import running_totals
-from blotter.plans.workspace import checkpointed
+from blotter.plans.skew import hot_keys
 
 WEEK_SECONDS = 7 * 24 * 60 * 60
 
-# However many partitions there are, a block below this share of all rows is not called busy.
-_MIN_BUSY_SHARE = 1e-4
-
 
 def top_values_per_group(df: DataFrame, by: Sequence[str], key: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent values of ``key`` in each group, with their share of the group.
@@ -33,6 +29,22 @@ def top_values_per_group(df: DataFrame, by: Sequence[str], key: str, k: int = 10
     return best.select(*by, "place", key, "records", share)
 
 
+def concentration(df: DataFrame, key: str) -> DataFrame:
+    """Every non-null value of ``key`` by falling count, with the share of all rows up to it.
+
+    The ranking is worked through in slices, so there may be as many values as rows.
+    """
+    counts = drop_missing(df, [key]).groupBy(key).agg(F.count("*").alias("records"))
+    order, sums = [F.desc("records"), key], ["records", "values"]
+    return running_totals(counts.withColumn("values", F.lit(1)), [], order, sums).select(
+        key,
+        "records",
+        F.col("running_values").alias("place"),
+        (F.col("running_values") / F.col("total_values")).alias("place_share"),
+        (F.col("running_records") / F.col("total_records")).alias("cumulative_share"),
+    )
+
+
 def daily_spikes(incidents: DataFrame, key: str = "district", days: int = 28) -> DataFrame:
     """Each day's count per value of ``key``, against its daily mean over the ``days`` before."""
     daily = (
@@ -52,12 +64,7 @@ def repeat_hits(incidents: DataFrame, busy_share: float | None = None) -> DataFr
     Ordinary blocks take one window each. Blocks with more than ``busy_share`` of all rows, by
     default half a shuffle partition's worth, are found with a sketch and spread over many tasks.
     """
-    if busy_share is None:
-        partitions = int(incidents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        busy_share = max(0.5 / partitions, _MIN_BUSY_SHARE)
-    # At most 2 / busy_share blocks, whatever the size of the table.
-    busy = frequent_values(incidents, "block_address", busy_share).select("block_address")
-    busy = F.broadcast(checkpointed(busy))
+    busy = hot_keys(incidents, "block_address", busy_share)
     hits = (
         drop_missing(incidents, ["block_address"])
         .where(is_valid_date("date_text"))
@@ -100,5 +107,7 @@ def _look_back_by_sweep(hits: DataFrame) -> DataFrame:
     order = ["second", F.asc_nulls_first("incident_id")]
     swept = running_totals(steps, ["block_address"], order, sums=["count"], maxima=["seen"])
     return swept.where(F.col("incident_id").isNotNull()).select(
-        *hits.columns, F.col("running_seen").alias("previous"), F.col("running_count").alias("recent")
+        *hits.columns,
+        F.col("running_seen").alias("previous"),
+        F.col("running_count").alias("recent"),
     )

@@ -40,6 +40,20 @@ def newest_versions(versions: DataFrame, summed: Sequence[str] = ()) -> DataFram
     return reduced.select("incident_id", "newest.*", *summed).select(versions.columns)
 
 
+def replacements(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming versions that take over, with ``sign`` 1, and those they oust, with -1."""
+    values = [name for name in incoming.columns if name not in ("incident_id", *VERSION_ORDER)]
+    version, old, new = F.struct(*VERSION_ORDER, *values), F.col("old"), F.col("new")
+    newest = (
+        union_all([stored.withColumn("is_stored", F.lit(True)), incoming])
+        .groupBy("incident_id")
+        .agg(F.max(F.when(F.col("is_stored"), version)).alias("old"), F.max(version).alias("new"))
+    )
+    signed = F.array(new.withField("sign", F.lit(1)), old.withField("sign", F.lit(-1)))
+    changed = newest.where(~old.eqNullSafe(new))
+    return changed.select("incident_id", F.inline(signed)).where(F.col("sign").isNotNull())
+
+
 def outcome_flips(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     """The messages whose ``arrest`` differs from the last known one, numbered per incident."""
     columns = ["message_id", "incident_id", "updated_at", "primary_type", "arrest"]

@@ -5,9 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.buckets import SAMPLE_FRACTION, SEED, TRAIN_FRACTION, in_sample, split_name
+from blotter.functions.buckets import (
+    SAMPLE_FRACTION,
+    SEED,
+    TRAIN_FRACTION,
+    checked_fraction,
+    in_sample,
+    split_name,
+)
 from blotter.functions.measures import outcome_counts, share, total
 from blotter.operators.prepare import complete_incidents, is_complete
+from blotter.plans.skew import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -17,6 +25,17 @@ def random_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int =
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def random_split(
+    df: DataFrame, train_fraction: float = TRAIN_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Add ``split_name``, drawn for each row by itself. Repeatable while the file layout stays.
+
+    Unlike ``randomSplit`` this takes one scan and no sort. Copies of a row may land on both sides.
+    """
+    is_train = F.rand(seed) < checked_fraction(train_fraction)
+    return df.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
+
+
 def hash_sample(
     df: DataFrame,
     keys: Sequence[str] = ("incident_id",),
@@ -57,7 +76,7 @@ def with_row_key(df: DataFrame) -> DataFrame:
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
     )
     # A fixed number of partitions: the chunks are few bytes but much work, and must not be merged.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     copies = chunks.repartition(partitions, *df.columns, first).withColumn(
         "copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, count)))
     )
@@ -107,6 +126,7 @@ def sample_balance(
 ) -> DataFrame:
     """Each value's count, share and arrest rate in the full table and in its keyed sample."""
     sampled = F.col("sampled")
+    sample_rate = F.try_divide(total("arrests", sampled), total("labelled", sampled))
     sides = incidents.groupBy(key, in_sample("incident_id", fraction=fraction).alias("sampled"))
     counts = (
         sides.agg(*outcome_counts())
@@ -115,7 +135,7 @@ def sample_balance(
             total("records").alias("full_records"),
             total("records", sampled).alias("sample_records"),
             F.try_divide(total("arrests"), total("labelled")).alias("full_rate"),
-            F.try_divide(total("arrests", sampled), total("labelled", sampled)).alias("sample_rate"),
+            sample_rate.alias("sample_rate"),
         )
     )
     return counts.select(

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from blotter.functions.buckets import SEED
 from blotter.functions.measures import totals
 from blotter.operators import roc
-from blotter.operators.sketches import merge_group
 from blotter.plans.ordered import running_totals
+from blotter.plans.skew import merge_group
 
 # Scores are summed up by this many evenly spaced quantiles, each found to 1 / _RANK_ACCURACY of
 # the rows. A rank read from them is off by at most 1/2000 + 1/10000, or 0.0006 of the rows.

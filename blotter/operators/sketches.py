@@ -1,6 +1,5 @@
-"""Estimates from fixed-size summaries: one scan, and no shuffle of the values themselves."""
+"""Distinct counts from fixed-size sketches: one scan, and no shuffle of the values themselves."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,20 +7,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.functions.names import quoted
+from blotter.plans.skew import merge_group
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _LOG_REGISTERS = 14
-# A frequent-items sketch overcounts by at most this many rows per n / (items it tracks).
-_FREQUENT_ITEMS_ERROR = 3.5
-_MERGE_GROUPS = 64
-
-
-def merge_group() -> Column:
-    """A key under which the scan tasks' sketches are merged first.
-
-    A large table has far too many scan tasks for one task to merge all their sketches.
-    """
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -46,7 +35,7 @@ def distinct_rollup(df: DataFrame, keys: Sequence[str], counted: Mapping[str, st
     ``counted`` maps each estimate's name to its column; ``depth`` says how many keys a row is
     grouped by. Totals merge the groups' sketches, so a value seen in several groups counts once.
     """
-    sketches = df.groupBy(*keys).agg(
+    sketches = df.groupBy(*keys, merge_group()).agg(
         F.count("*").alias("records"),
         *(_sketch(column).alias(name) for name, column in counted.items()),
     )
@@ -57,31 +46,6 @@ def distinct_rollup(df: DataFrame, keys: Sequence[str], counted: Mapping[str, st
     )
 
 
-def frequent_values(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """The non-null values of ``key`` that hold more than ``min_share`` of its rows.
-
-    None of them is missed. ``records_estimate`` is never too low, and too high by less than half
-    of ``min_share`` times ``total_records``, so there are at most ``2 / min_share`` rows.
-    """
-    most = math.ceil(2 / min_share)
-    tracked = math.ceil(_FREQUENT_ITEMS_ERROR * most)
-    values = df.select(F.col(quoted(key)).alias("value")).where(F.col("value").isNotNull())
-    sketches = values.groupBy(merge_group()).agg(
-        F.count("*").alias("records"),
-        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
-    )
-    # All sketches fall into one group. Without a grouping, Spark fails on an empty partition.
-    merged = sketches.groupBy(F.col("records") > 0).agg(
-        total("records").alias("total_records"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-    )
-    return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_records")
-        .toDF(key, "records_estimate", "total_records")
-        .where(F.col("records_estimate") > min_share * F.col("total_records"))
-    )
-
-
 def _sketch(name: str) -> Column:
     # Hashing first admits every type, and empty text, which the sketch would otherwise ignore.
     column = F.col(quoted(name))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from blotter.functions.measures import total
+from blotter.plans.skew import hot_keys
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 16
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
@@ -34,12 +34,19 @@ def lookup(
     """Add the columns of ``table`` to ``rows``, as an ``'inner'`` or a ``'left'`` join.
 
     The table is measured first, so checkpoint it if it is costly. A small one is broadcast and the
-    rows never move. A large one is joined on a salted key, which spreads a hot key over tasks.
+    rows never move. A large one is joined by shuffle, with each hot key salted over as many tasks
+    as its rows fill. Only those keys' table rows are copied.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     if size_in_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+    key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
+    rows, table = (side.withColumn("_key", key) for side in (rows, table))
+    hot = hot_keys(rows, "_key").withColumnRenamed("tasks", "_salts")
+    rows, table = (side.join(hot, "_key", "left").fillna(1, ["_salts"]) for side in (rows, table))
+    rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    rows, table = (side.drop("_key", "_salts") for side in (rows, table))
+    return rows.join(table.hint("merge"), [*on, "_salt"], how).drop("_salt")

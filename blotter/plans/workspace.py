@@ -34,7 +34,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    # A small result comes out as one partition. Once Spark is told so, it groups and sorts that
+    # result in place instead of spending a shuffle on each step.
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 
 @contextmanager

@@ -95,6 +95,11 @@ def district_block_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.top_values_per_group(incidents, ["district", "report_year"], "block_address")
 
 
+def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All street blocks, busiest first: what share of the blocks holds what share of incidents."""
+    return places.concentration(read_table(spark, data_dir, "incidents"), "block_address")
+
+
 def repeat_block_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct incident, how recently and how often its block was hit before."""
     return places.repeat_hits(read_table(spark, data_dir, "incidents"))

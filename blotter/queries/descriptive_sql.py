@@ -153,6 +153,16 @@ GROUP BY district, report_year, block_address
 QUALIFY place <= 10
 """
 
+BLOCK_CONCENTRATION = """
+SELECT block_address, count(*) AS records, row_number() OVER busiest AS place,
+       row_number() OVER busiest / count(*) OVER () AS place_share,
+       sum(count(*)) OVER busiest / sum(count(*)) OVER () AS cumulative_share
+FROM incidents
+WHERE block_address IS NOT NULL
+GROUP BY block_address
+WINDOW busiest AS (ORDER BY count(*) DESC, block_address)
+"""
+
 REPEAT_BLOCK_INCIDENTS = f"""
 SELECT incident_id, block_address, event_time,
        date_diff('second', max(event_time) OVER earlier, event_time) AS seconds_since_previous,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import score_estimates, sketches
+from blotter.plans.skew import frequent_values
 from blotter.queries.evaluation import PER_RUN
 from blotter.queries.inputs import scored_rows
 from blotter.sources.tables import read_table
@@ -45,4 +46,4 @@ def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street blocks that hold more than a thousandth of all incidents."""
     incidents = read_table(spark, data_dir, "incidents")
-    return sketches.frequent_values(incidents, "block_address", HOT_BLOCK_SHARE)
+    return frequent_values(incidents, "block_address", HOT_BLOCK_SHARE)

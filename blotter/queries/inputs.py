@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.workspace import scratch_folder
-from blotter.sources.exports import restore_exports
+from blotter.sources.archive import pool_exports
 from blotter.sources.tables import read_table
 
 
 def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived export lines to CSV files, and say where they are."""
+    """Write the archived export lines as headered CSV files, and say where they are."""
     lines = read_table(spark, data_dir, "export_lines")
-    return restore_exports(lines, scratch_folder(spark, "exports"))
+    return pool_exports(lines, scratch_folder(spark, "exports"))
 
 
 def history_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,6 @@ skips test rows whose offence type or domestic value no train row has.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.jobs.production import ModelStore, retrain, score_feed, train_model
 from blotter.models import explain, studies
@@ -136,7 +135,8 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     forest = Forest().fit(TrainingSet.of(train_and_test(profiles)[0]))
     explained = checkpointed(explain.contributions(forest, profiles))
     test = train_and_test(split)[1].select("incident_id", "label", *features.SOURCES)
-    return lookup(test, explained, features.SOURCES).select("incident_id", "label", *explained.columns)
+    matched = lookup(test, explained, features.SOURCES)
+    return matched.select("incident_id", "label", *explained.columns)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("incident_id", "split_name", "label")
 
 
+def random_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete incidents, divided 80/20 by a seeded draw for every row."""
+    complete = prepare.complete_incidents(read_table(spark, data_dir, "incidents"))
+    return sampling.random_split(complete).select("incident_id", "split_name", "label")
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and arrests in the full, complete, sampled, train, test and scored sets."""
     return sampling.stage_sizes(read_table(spark, data_dir, "incidents"))

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.jobs.production import train_model
 from blotter.models.learners import Logistic
 from blotter.plans.workspace import scratch_folder
-from blotter.queries.inputs import export_folder
 from blotter.schema import TABLE_SCHEMAS
-from blotter.sources.exports import read_lines
+from blotter.sources.archive import restore_exports
 from blotter.sources.tables import read_table, table_path
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.counts import DailyDistrictCounts, LocationHotspots, ModelMonitor
@@ -21,8 +20,9 @@ from blotter.streaming.sources import batch_size, replay, watch_exports
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per file and year of a table that each arriving export was appended to once."""
-    folder = export_folder(spark, data_dir)
-    files = len(read_lines(spark.read, folder).inputFiles())
+    lines = read_table(spark, data_dir, "export_lines")
+    folder = restore_exports(lines, scratch_folder(spark, "inbox"))
+    files = len(spark.read.text(folder, recursiveFileLookup=True).inputFiles())
     return ExportIngest(spark, _output(spark)).run(watch_exports(spark, folder, batch_size(files)))
 
 

@@ -27,8 +27,8 @@ def publish_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed_into_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incident table after the feed was upserted, with each row's winning message."""
-    merged = corrections.merge_feed(*history_and_feed(spark, data_dir), scratch_folder(spark, "merge"))
-    return merged.drop("updated_at")
+    path = scratch_folder(spark, "merge")
+    return corrections.merge_feed(*history_and_feed(spark, data_dir), path).drop("updated_at")
 
 
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # MLlib shuffles its tree statistics as JVM objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
+    # Recording the Python line of every column expression costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars of its own, so all its streams may share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     **STATE_STORE_SETTINGS,

@@ -11,9 +11,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructType
-
-from blotter.functions.csv_fields import QUOTING, parse_as, split_fields
+from pyspark.sql.types import StructType
+
+from blotter.functions.csv_fields import (
+    FIELD_TYPES,
+    QUOTING,
+    is_cut_at_quote,
+    narrowest_type,
+    parse_as,
+    split_fields,
+)
 from blotter.functions.names import quoted
 from blotter.plans.frames import small_frame
 from blotter.schema import EXPORT_SCHEMA
@@ -21,6 +28,15 @@ from blotter.sources.layout import conform
 
 LINES_PER_FILE = 1_000_000
 
+# A line with too few or too many fields is also handed over whole, which takes counting them all.
+_RECORDS = {
+    "header": True,
+    "recursiveFileLookup": True,
+    "columnNameOfCorruptRecord": "damaged_line",
+    "columnPruning": False,
+    **QUOTING,
+}
+
 # The CSV source drops exactly the first line of each file, which the text source cannot. With a
 # separator and a quote that no line can hold, it hands over each other line untouched.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "recursiveFileLookup": True}
@@ -33,54 +49,26 @@ _LOSSLESS = {
     **QUOTING,
 }
 
-# The types a column may be inferred to have, narrowest first.
-_INFERABLE_TYPES = {
-    "boolean": BooleanType(),
-    "int": IntegerType(),
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "string": StringType(),
-}
-
-
-def restore_exports(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Lay archived ``(file_id, line_no, line_text)`` rows down as CSV files in a new folder.
-
-    Each export becomes one file under ``file_id=<id>``. One with more than ``lines_per_file``
-    lines is cut into pieces that each repeat its header, so no task writes a huge export alone.
-    """
-    line_no, text = F.col("line_no"), F.col("line_text")
-    # Spark takes a line of tabs for a blank one. In quotes it stays the record that it is.
-    looks_blank = text.rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z")
-    body = lines.where(line_no > 1).withColumns(
-        {
-            "piece": F.floor((line_no - 2) / lines_per_file),
-            "line_text": F.when(looks_blank, F.format_string('"%s"', text)).otherwise(text),
-        }
-    )
-    headers = body.select("file_id", "piece").distinct()
-    headers = headers.join(lines.where(line_no == 1), "file_id", "right").fillna(0, ["piece"])
-    (
-        headers.unionByName(body)
-        .repartition("file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "line_no")
-        .select("file_id", "piece", "line_text")
-        .write.partitionBy("file_id", "piece")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
-    )
-    return folder
 
+def read_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Exports with the declared layout, as incidents. No record is lost and none fails the job."""
+    return read_records(spark.read, path)
 
-def restored_file_id(path: Column) -> Column:
-    """The ``file_id`` that a file's path names; null if it names none."""
-    after_name = F.substring_index(path, "/file_id=", -1)
-    return F.substring_index(after_name, "/", 1).try_cast("long")
 
+def read_records(
+    reader: DataFrameReader | DataStreamReader, path: str, **extras: Column
+) -> DataFrame:
+    """:func:`read_exports` for a batch or a stream, led by ``extras`` such as file metadata.
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every line under ``path`` that is neither a file's header nor blank, as ``line_text``."""
-    return reader.schema("line_text string").options(**_WHOLE_LINES).csv(path)
+    Fields are read as text and typed afterwards, so a cell that does not fit costs only itself.
+    """
+    names, damaged = EXPORT_SCHEMA.names, F.col("damaged_line")
+    as_text = ", ".join(f"{quoted(name)} string" for name in names)
+    parsed = reader.schema(f"{as_text}, damaged_line string").options(**_RECORDS).csv(path)
+    mended = split_fields(damaged, len(names)).cast(f"struct<{as_text}>")
+    fields = F.when(is_cut_at_quote(damaged), mended).otherwise(F.struct(*names))
+    leading = (column.alias(name) for name, column in extras.items())
+    return conform(parsed.select(*leading, _as_columns(fields)), keep=list(extras))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -91,21 +79,15 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 def with_fields(lines: DataFrame, header: Sequence[str] = EXPORT_SCHEMA.names) -> DataFrame:
     """Add the fields of ``line_text`` as text columns named after ``header``."""
-    # Filters are not pushed through a generator, where each would parse the line once more.
-    fields = F.inline(F.array(split_fields(F.col("line_text"), len(header))))
+    fields = _as_columns(split_fields(F.col("line_text"), len(header)))
     return lines.select("*", fields).toDF(*lines.columns, *header)
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Exports with the declared layout, as incidents. No record is lost and none fails the job."""
-    return conform(with_fields(read_lines(spark.read, path)))
-
-
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
     """Files with any header, each column as text."""
-    fields = read_header(spark, path)
-    lines = read_lines(spark.read, path)
-    return (with_fields(lines, fields) if fields else lines).drop("line_text")
+    header = read_header(spark, path)
+    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(path)
+    return (with_fields(lines, header) if header else lines).drop("line_text")
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -113,13 +95,13 @@ def infer_types(fields: DataFrame) -> DataFrame:
     columns = "ordinal int, column_name string, inferred_type string, filled_cells bigint"
     if not fields.columns:
         return small_frame(fields.sparkSession, [], columns)
-    widths = fields.select(*(_narrowest_type(F.col(quoted(name))) for name in fields.columns))
+    widths = fields.select(*(narrowest_type(F.col(quoted(name))) for name in fields.columns))
     widths = widths.toDF(*(f"width_{at}" for at in range(len(fields.columns))))
     findings = []
     for at, (name, width) in enumerate(zip(fields.columns, widths.columns), start=1):
         # Numbers widen into each other, but booleans mixed with anything else are text.
         is_one_family = (F.min(width) > 0) | (F.max(width) == 0)
-        widest = F.lit(list(_INFERABLE_TYPES))[F.max(width)]
+        widest = F.lit(list(FIELD_TYPES))[F.max(width)]
         findings.append(
             F.struct(
                 F.lit(at).alias("ordinal"),
@@ -136,7 +118,7 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     fields = read_text_fields(spark, path)
     return fields.select(
         *(
-            parse_as(F.col(quoted(name)), _INFERABLE_TYPES[inferred]).alias(name)
+            parse_as(F.col(quoted(name)), FIELD_TYPES[inferred]).alias(name)
             for _, name, inferred, _ in sorted(infer_types(fields).collect())
         )
     )
@@ -155,7 +137,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True, mode="FAILFAST").csv(path)
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The position in ``_INFERABLE_TYPES`` of the first type that fits; null for null."""
-    types = enumerate(_INFERABLE_TYPES.values())
-    return F.coalesce(*(F.when(parse_as(text, kind).isNotNull(), at) for at, kind in types))
+def _as_columns(fields: Column) -> Column:
+    # Filters are not pushed through a generator, where each would parse the line once more.
+    return F.inline(F.array(fields))

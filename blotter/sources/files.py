@@ -1,14 +1,18 @@
 """The few folder operations that DataFrames do not offer, on any Hadoop file system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many names :func:`list_names` would give, without fetching each from the JVM."""
+    return len(_entries(spark, folder))
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
@@ -23,6 +27,11 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def _entries(spark: SparkSession, folder: str) -> Sequence:
+    file_system, path = _resolve(spark, folder)
+    return file_system.listStatus(path) if file_system.exists(path) else []
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

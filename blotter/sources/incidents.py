@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.exports import read_text_fields
+from blotter.schema import EXPORT_SCHEMA
+from blotter.sources.exports import read_exports, read_header, read_text_fields
 from blotter.sources.layout import conform
 
 SOURCE_FORMATS = ("csv", "parquet")
@@ -24,5 +25,8 @@ def read_incidents(
     """
     if fmt not in SOURCE_FORMATS:
         raise ValueError(f"fmt must be one of {SOURCE_FORMATS}, not {fmt!r}")
-    table = read_text_fields(spark, path) if fmt == "csv" else spark.read.parquet(path)
-    return conform(table, roles, required)
+    if fmt == "parquet":
+        return conform(spark.read.parquet(path), roles, required)
+    if not roles and read_header(spark, path) == EXPORT_SCHEMA.names:
+        return read_exports(spark, path)
+    return conform(read_text_fields(spark, path), roles, required)

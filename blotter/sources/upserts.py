@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import totals
+from blotter.plans.joins import MAX_BROADCAST_BYTES, size_in_bytes
 from blotter.sources.versioned import Version, VersionedFolder
 
 _COMPACTED = "compacted"
@@ -38,13 +39,17 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Store a batch, unless one with that label is stored already. Keys must not be null."""
+        self.store(self.combine(rows), label)
+
+    def store(self, combined: DataFrame, label: str) -> None:
+        """:meth:`upsert` for a batch that ``combine`` would leave as it is."""
         if self.has(label):
             return
         live = self.folder.live()
         if len(live) > self.max_batches:
             self.compact()
         with self.folder.publish(label, partial=bool(live)) as path:
-            self.combine(rows).write.parquet(path)
+            combined.write.parquet(path)
 
     def last_batch(self) -> Version | None:
         """The batch that was stored last."""
@@ -55,25 +60,29 @@ class UpsertTable:
         with self.folder.publish(_COMPACTED) as path:
             self.read().write.parquet(path)
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
+    def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """The table as it is now.
+
+        While the changed keys are few enough to broadcast, the base's other rows are not shuffled.
+        """
         base = self.folder.spark.read.parquet(self.folder.current())
         later = self.folder.live()[1:]
         if not later:
             return base
         changes = self._scan(later, like=base)
-        touched = changes.select(self.key)
+        if size_in_bytes(changes.select(self.key)) > max_broadcast_bytes:
+            return self.combine(base.unionByName(changes)).select(base.columns)
+        touched = F.broadcast(changes.select(self.key))
         contested = base.join(touched, self.key, "left_semi").unionByName(changes)
         merged = base.join(touched, self.key, "left_anti").unionByName(self.combine(contested))
         return merged.select(base.columns)
 
     def matching(self, rows: DataFrame, before: Version | None = None) -> DataFrame:
-        """What the table holds for the keys of ``rows``, now or just ``before`` a batch."""
+        """The stored rows for the keys of ``rows``, uncombined, now or just ``before`` a batch."""
         versions = self.folder.live(before)
         if not versions:
             return rows.limit(0)
-        stored = self._scan(versions, like=rows)
-        return self.combine(stored.join(rows.select(self.key).distinct(), self.key, "left_semi"))
+        return self._scan(versions, like=rows).join(rows.select(self.key), self.key, "left_semi")
 
     def _scan(self, versions: Sequence[Version], like: DataFrame) -> DataFrame:
         paths = [version.path for version in versions]

@@ -7,13 +7,13 @@ Nothing is renamed or deleted, so this holds on object stores too. One writer at
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from blotter.sources.files import create_marker, list_names
+from blotter.sources.files import count_entries, create_marker, list_names
 
 _MARKERS = "_published"
 _NAME = re.compile(r"(?P<number>\d+)\.(?P<kind>full|partial)\.(?P<label>[\w-]+)\.[0-9a-f]{8}")
@@ -35,11 +35,15 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._marker_folder = f"{self.path}/{_MARKERS}"
+        self._markers: list[str] = []
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        names = map(_NAME.fullmatch, list_names(self.spark, f"{self.path}/{_MARKERS}"))
-        return sorted((self._version(name) for name in names if name), key=lambda v: v.number)
+        # Markers are only ever added, so their number tells whether the known ones are all.
+        if count_entries(self.spark, self._marker_folder) != len(self._markers):
+            self._markers = list_names(self.spark, self._marker_folder)
+        return self._parse(self._markers)
 
     def has(self, label: str) -> bool:
         """Whether a version with that label was ever published."""
@@ -63,7 +67,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """Subfolders from before the newest full version, for a retention policy to remove."""
         live = self.live()
-        found = (self._version(n) for n in map(_NAME.fullmatch, list_names(self.spark, self.path)) if n)
+        found = self._parse(list_names(self.spark, self.path))
         return [version.path for version in found if live and version.number < live[0].number]
 
     @contextmanager
@@ -74,8 +78,12 @@ class VersionedFolder:
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
         yield f"{self.path}/{name}"
-        create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
-
-    def _version(self, name: re.Match) -> Version:
-        partial = name["kind"] == "partial"
-        return Version(int(name["number"]), partial, name["label"], f"{self.path}/{name[0]}")
+        create_marker(self.spark, f"{self._marker_folder}/{name}")
+        self._markers.append(name)
+
+    def _parse(self, names: Iterable[str]) -> list[Version]:
+        versions = (
+            Version(int(n["number"]), n["kind"] == "partial", n["label"], f"{self.path}/{n[0]}")
+            for n in filter(None, map(_NAME.fullmatch, names))
+        )
+        return sorted(versions, key=lambda version: version.number)

@@ -11,14 +11,14 @@ YEAR = "report_year"
 
 
 class YearlyTable:
-    """Parquet partitioned by ``report_year``. A filter on the year reads that year's folder only."""
+    """Parquet partitioned by ``report_year``. A filter on the year reads only its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.folder = VersionedFolder(spark, path)
         self.schema = schema
 
     def load(self, rows: DataFrame) -> None:
-        """Replace the whole table. Rows are not shuffled, so a huge year is written by many tasks."""
+        """Replace the whole table. Rows are not shuffled, so many tasks write a huge year."""
         with self.folder.publish("all-years") as path:
             self._write(rows, path)
 

@@ -3,11 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from blotter.sources.files import list_names
+from blotter.sources.files import count_entries
 
 
 class StreamJob(ABC):
@@ -38,7 +39,7 @@ class StreamJob(ABC):
 
     def has_result(self) -> bool:
         """Whether any batch has finished yet."""
-        return bool(list_names(self.spark, f"{self.output}/progress/commits"))
+        return count_entries(self.spark, f"{self.output}/progress/commits") > 0
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -89,15 +90,22 @@ class UpdatingJob(StreamJob):
 
 
 def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on only the first row of each key, however late a copy comes.
+    """Pass on only the first row of each key, however late a copy comes."""
+    return drop_near_copies(stream, keys).dropDuplicates(list(keys))
 
-    Spark would shuffle every copy to the task that holds the key's state. Copies that arrive close
-    together are dropped before that, so a flood of one message does not fall on one task.
+
+def drop_near_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key came shortly before in the same task, without state or a shuffle.
+
+    A stream's ``dropDuplicates`` shuffles every copy to the task that holds the key's state. After
+    this step, a flood of one message no longer falls on that task.
     """
     keys = list(keys)
 
-    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_at": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_at", "min")])
+            yield batch.take(firsts["_at_min"].combine_chunks())
 
-    return stream.mapInArrow(drop_near_copies, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(first_of_each, stream.schema)

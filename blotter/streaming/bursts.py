@@ -5,11 +5,12 @@ pauses. Here a burst is kept as a time span only. Incidents of one calendar day
 burst, so a batch adds at most one span per block and day, however many messages it has.
 """
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import event_time, is_valid_date
 from blotter.operators.prepare import drop_missing
+from blotter.plans.frames import union_all
 from blotter.plans.joins import lookup
 from blotter.plans.ordered import up_to
 from blotter.plans.workspace import checkpointed
@@ -44,11 +45,13 @@ class BlockBursts(UpdatingJob):
         if not self.sightings.has(label):
             with self.sightings.publish(label, partial=True) as path:
                 rows.drop("event_time").distinct().write.parquet(path)
-        days = _spanning(
-            rows.groupBy("block_address", "event_day"), ["event_time"] * 2, ["incident_id"] * 2
-        ).drop("event_day")
-        known = self.spans.matching(days)
-        self.spans.upsert(join_spans(known.unionByName(days)).subtract(known), label)
+        days = rows.groupBy("block_address", "event_day").agg(
+            *_span(["event_time"] * 2, ["incident_id"] * 2)
+        )
+        days = days.drop("event_day")
+        spans = union_all([self.spans.matching(days), days.withColumn("is_new", F.lit(True))])
+        bursts = join_spans(spans, F.bool_or("is_new").alias("has_changed"))
+        self.spans.store(bursts.where("has_changed").drop("has_changed"), label)
 
     def result(self) -> DataFrame:
         """The bursts with at least two distinct incidents, open ones included."""
@@ -61,22 +64,22 @@ class BlockBursts(UpdatingJob):
         return members.groupBy(keys).agg(F.count_distinct("incident_id").alias("incident_count"))
 
 
-def join_spans(spans: DataFrame) -> DataFrame:
+def join_spans(spans: DataFrame, *measures: Column) -> DataFrame:
     """Join each block's time spans that overlap or lie at most a day apart."""
     in_order = Window.partitionBy("block_address").orderBy("first_time")
     pause = F.col("first_time") - F.max("last_time").over(up_to(in_order, -1))
     numbered = spans.withColumn("after_pause", pause > F.expr(_MAX_PAUSE)).withColumn(
         "burst", F.count_if("after_pause").over(in_order)
     )
-    bursts = numbered.groupBy("block_address", "burst")
-    return _spanning(bursts, ["first_time", "last_time"], ["lowest_id", "highest_id"]).drop("burst")
+    span = _span(["first_time", "last_time"], ["lowest_id", "highest_id"])
+    return numbered.groupBy("block_address", "burst").agg(*span, *measures).drop("burst")
 
 
-def _spanning(groups: GroupedData, times: list[str], ids: list[str]) -> DataFrame:
-    """Each group's time span, and its range of ids, which tells one incident from several."""
-    return groups.agg(
+def _span(times: list[str], ids: list[str]) -> list[Column]:
+    """Aggregates for a time span and its range of ids, which tells one incident from several."""
+    return [
         F.min(times[0]).alias("first_time"),
         F.max(times[1]).alias("last_time"),
         F.min(ids[0]).alias("lowest_id"),
         F.max(ids[1]).alias("highest_id"),
-    )
+    ]

@@ -1,4 +1,4 @@
-"""Streams that count. Each batch's new rows are added to published totals, however late they are."""
+"""Streams that count. Each batch's new rows are added to published totals, however late."""
 
 from abc import abstractmethod
 
@@ -12,7 +12,7 @@ from blotter.operators.prepare import drop_missing
 from blotter.plans.workspace import cached
 from blotter.sources.upserts import RunningTotals
 from blotter.sources.versioned import VersionedFolder
-from blotter.streaming.base import UpdatingJob, once_each
+from blotter.streaming.base import UpdatingJob, drop_near_copies, once_each
 
 
 class CountingJob(UpdatingJob):
@@ -42,19 +42,20 @@ class LocationHotspots(CountingJob):
     window_days = 7
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = F.col("event_day")
-        starts = F.explode(F.sequence(F.date_sub(day, self.window_days - 1), day))
-        memberships = (
+        sightings = (
             drop_missing(stream, ["location_description"])
             .where(is_valid_date("date_text"))
-            .withColumn("event_day", event_day("date_text"))
             .select(
-                starts.alias("window_start"),
+                event_day("date_text").alias("event_day"),
                 F.col("location_description").alias("hotspot"),
                 "incident_id",
             )
         )
-        return once_each(memberships, memberships.columns)
+        starts = F.sequence(F.date_sub("event_day", self.window_days - 1), "event_day")
+        memberships = drop_near_copies(sightings, sightings.columns).select(
+            F.explode(starts).alias("window_start"), "hotspot", "incident_id"
+        )
+        return memberships.dropDuplicates()
 
     def measures(self) -> list[Column]:
         return [F.count("*").alias("incident_count")]
@@ -87,9 +88,9 @@ class DailyDistrictCounts(CountingJob):
             .when(received - happened > F.expr(self.max_delay), "late")
             .otherwise("on_time")
         )
-        messages = stream.select("message_id", "incident_id", "date_text", "district", "received_at")
+        columns = ["message_id", "incident_id", "date_text", "district", "received_at"]
         return (
-            once_each(messages, ["message_id"])
+            once_each(stream.select(columns), ["message_id"])
             .withColumn("event_time", event_time("date_text"))
             .withColumns({"event_day": happened.cast("date"), "timeliness": timeliness})
         )

@@ -10,8 +10,7 @@ from blotter.jobs.loading import PUBLISHED_SCHEMA
 from blotter.jobs.production import ModelStore, scoring_input
 from blotter.operators.features import SOURCES
 from blotter.operators.prepare import has_values, with_model_columns
-from blotter.sources.exports import restored_file_id, with_fields
-from blotter.sources.layout import conform
+from blotter.sources.archive import restored_file_id
 from blotter.streaming.base import AppendingJob, once_each
 
 log = logging.getLogger(__name__)
@@ -23,8 +22,7 @@ class ExportIngest(AppendingJob):
     schema = StructType([*PUBLISHED_SCHEMA]).add("source_file", "string").add("file_id", "long")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        file_id = restored_file_id(F.col("source_file")).alias("file_id")
-        records = conform(with_fields(stream), keep=["source_file", file_id])
+        records = stream.withColumn("file_id", restored_file_id(F.col("source_file")))
         return with_model_columns(records).select(self.schema.names)
 
     def records(self) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from blotter.plans.workspace import scratch_folder
 from blotter.session import STATE_STORE_SETTINGS
-from blotter.sources.exports import read_lines
+from blotter.sources.exports import read_records
 from blotter.sources.files import stored_bytes
 
 MAX_FILES_PER_BATCH = 4096
 MIN_BATCHES = 3
 
-_BYTES_PER_STATE_PARTITION = 32 * 1024 * 1024
+# The least and the most stored input that one state partition is planned for.
+_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 1024 * 1024, 32 * 1024 * 1024
 
 
 def watch_table(
@@ -28,9 +29,9 @@ def watch_table(
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The record lines of the CSV exports that arrive in a folder, each with its ``source_file``."""
-    lines = read_lines(_reader(spark, files_per_batch), folder)
-    return lines.select(F.col("_metadata.file_path").alias("source_file"), "line_text")
+    """The typed records of the CSV exports that arrive in a folder, with their ``source_file``."""
+    reader = _reader(spark, files_per_batch)
+    return read_records(reader, folder, source_file=F.col("_metadata.file_path"))
 
 
 def batch_size(files: int, batches: int = MIN_BATCHES) -> int:
@@ -61,11 +62,9 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 
 def _session_for_state(spark: SparkSession, input_bytes: int) -> SparkSession:
     # State partitions are fixed for a stream's life, and each costs files in every batch.
-    by_size = math.ceil(input_bytes / _BYTES_PER_STATE_PARTITION)
-    settings = {
-        **STATE_STORE_SETTINGS,
-        "spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, by_size),
-    }
+    worthwhile = min(spark.sparkContext.defaultParallelism, input_bytes / _MIN_PARTITION_BYTES)
+    partitions = math.ceil(max(1, worthwhile, input_bytes / _MAX_PARTITION_BYTES))
+    settings = {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
     session = spark.newSession()
     for key, value in settings.items():
         session.conf.set(key, value)

@@ -21,7 +21,8 @@ def run(spark, tiny_dir, tmp_path, capsys):
     places = {name: table_path(tiny_dir, name) for name in tables}
 
     def running(line):
-        cli.main([word.format(tmp=tmp_path, data=tiny_dir, **places) for word in line.split()], spark)
+        words = [word.format(tmp=tmp_path, data=tiny_dir, **places) for word in line.split()]
+        cli.main(words, spark)
         return capsys.readouterr().out
 
     return running
@@ -32,9 +33,10 @@ HISTORY = "--input {incidents} --format parquet"
 
 def test_the_report_runs_as_a_program_of_its_own(spark, tmp_path):
     export = tmp_path / "export.csv"
-    export.write_text("\n".join([HEADER, csv_line(incident(1, arrest=True)), csv_line(incident(2))]))
+    lines = [HEADER, csv_line(incident(1, arrest=True)), csv_line(incident(2))]
+    export.write_text("\n".join(lines))
     finished = subprocess.run(
-        [sys.executable, "-m", "blotter", "report", "--input", export, "--output", tmp_path / "out"],
+        [sys.executable, "-m", "blotter", "report", "--input", export, "--output", "out"],
         cwd=tmp_path,
         env={**os.environ, "PYTHONPATH": str(Path(cli.__file__).parents[1])},
         capture_output=True,

@@ -27,6 +27,7 @@ from tests.tables import date_text, frame, incident
         (queries.feature_gini_gain, sql.FEATURE_GINI_GAIN),
         (queries.district_adjusted_arrest_rate, sql.DISTRICT_ADJUSTED_ARREST_RATE),
         (queries.district_block_hotspots, sql.DISTRICT_BLOCK_HOTSPOTS),
+        (queries.block_concentration, sql.BLOCK_CONCENTRATION),
         (queries.repeat_block_incidents, sql.REPEAT_BLOCK_INCIDENTS),
         (queries.daily_district_spikes, sql.DAILY_DISTRICT_SPIKES),
     ],

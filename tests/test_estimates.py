@@ -3,12 +3,13 @@ import random
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import score_estimates, sketches
 from blotter.plans.frames import small_frame
+from blotter.plans.skew import frequent_values
 from blotter.queries import estimates as queries
 from blotter.queries.evaluation_sql import EXACT_AUC
 from blotter.queries.shared_sql import IS_RANKED
@@ -50,7 +51,7 @@ def test_estimated_auc_copes_with_crowded_and_tied_scores_in_many_tasks(spark):
     labels = [int(draw.random() < chance**6) for chance in chances]
     answers = [(name, y, f(u)) for name, f in shapes.items() for y, u in zip(labels, chances)]
     scored = small_frame(spark, answers, "run string, label int, score double").repartition(5)
-    expected = [(name, 30_000, pair_auc(zip(labels, map(f, chances)))) for name, f in shapes.items()]
+    expected = [(run, 30_000, pair_auc(zip(labels, map(f, chances)))) for run, f in shapes.items()]
     assert_same_rows(rows(score_estimates.estimated_auc(scored, ["run"])), expected, 0.0012)
 
 
@@ -58,7 +59,7 @@ def test_score_percentiles_are_scores_of_nearly_the_right_rank(spark, data_dir):
     runs = per_run(data_dir, "score", "NOT isnan(score)")
     estimates = sorted(rows(queries.approx_score_quantiles(spark, data_dir)))
     percents = queries.CUT_OFF_PERCENTS
-    assert [row[:2] for row in estimates] == [(run, pct) for run in sorted(runs) for pct in percents]
+    assert [row[:2] for row in estimates] == list(product(sorted(runs), percents))
     assert estimates == sorted(estimates, key=lambda row: (row[0], row[3]))
     for run_id, pct, n, estimate in estimates:
         scores = sorted(score for (score,) in runs[run_id])
@@ -147,4 +148,4 @@ def test_a_value_just_above_the_share_is_found_wherever_it_lies(spark):
     at = F.col("id")
     value = F.when(at % 995 == 0, -1).when(at < 205, -2).when(at > 199_794, -3).otherwise(at)
     values = spark.range(0, 200_000, 1, 7).select(value.alias("value"))
-    assert {row.value for row in sketches.frequent_values(values, "value", 0.001).collect()} == {-1, -2, -3}
+    assert {row.value for row in frequent_values(values, "value", 0.001).collect()} == {-1, -2, -3}

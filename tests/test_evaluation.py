@@ -48,7 +48,8 @@ def test_metrics_equal_those_of_mllib(scored, many_partitions):
     ours = evaluate.evaluate(scored).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
     assert ours.auc == pytest.approx(area, abs=1e-12)
-    for metric, name in zip(evaluate.METRICS, ("accuracy", "f1", "weightedPrecision", "weightedRecall")):
+    names = ("accuracy", "f1", "weightedPrecision", "weightedRecall")
+    for metric, name in zip(evaluate.METRICS, names):
         theirs = MulticlassClassificationEvaluator(metricName=name).evaluate(scored)
         assert ours[metric] == pytest.approx(theirs, abs=1e-12)
 

@@ -12,7 +12,7 @@ from blotter.jobs.loading import ValidatedLoad, export_incidents
 from blotter.operators.prepare import complete_incidents
 from blotter.queries import exports as queries
 from blotter.queries import exports_sql as sql
-from blotter.sources import exports
+from blotter.sources import archive, exports
 from blotter.sources.incidents import read_incidents
 from blotter.sources.layout import conform
 from blotter.sources.synthetic import ARREST_CHANCES, synthetic_incidents
@@ -42,23 +42,35 @@ def write_file(path, *lines):
     return str(path)
 
 
-def test_lines_cut_anywhere_parse_as_python_reads_them(spark, tmp_path):
+@pytest.fixture
+def cut_lines():
     # Made-up fields of the characters that trip CSV parsers, cut short at every position.
     draw = random.Random(3)
 
     def field():
-        text = "".join(draw.choices("a \",\\\t#'é\0 ", k=draw.randrange(5)))
+        text = "".join(draw.choices("a \",\\\t#'é\0\u2028", k=draw.randrange(5)))
         needs_quotes = {'"', ","} & set(text) or draw.random() < 0.3
         return '"' + text.replace('"', '""') + '"' if needs_quotes else text
 
     whole = [",".join(field() for _ in range(draw.randint(1, 5))) for _ in range(400)]
-    lines = ["x," + line[:cut] for line in whole for cut in range(len(line) + 1)]
-    expected = [
-        tuple(value or None for value in (next(csv.reader([line])) + [""] * 4)[:4])
-        for line in lines
-    ]
+    return [line[:cut] for line in whole for cut in range(len(line) + 1)]
+
+
+def python_fields(line, count):
+    return tuple(value or None for value in (next(csv.reader([line])) + [""] * count)[:count])
+
+
+def test_lines_cut_anywhere_parse_as_python_reads_them(spark, tmp_path, cut_lines):
+    lines = ["x," + line for line in cut_lines]
     fields = exports.read_text_fields(spark, write_file(tmp_path / "cut.csv", "a,b,c,d", *lines))
-    assert Counter(rows(fields)) == Counter(expected)
+    assert Counter(rows(fields)) == Counter(python_fields(line, 4) for line in lines)
+
+
+def test_records_cut_in_any_field_keep_their_text(spark, tmp_path, cut_lines):
+    lines = ["x," * leading + line for leading in (1, 5, 9) for line in cut_lines]
+    records = exports.read_exports(spark, write_file(tmp_path / "cut.csv", HEADER, *lines))
+    expected = ((None, *python_fields(line, 7)[1:], *[None] * 4) for line in lines)
+    assert Counter(rows(records)) == Counter(expected)
 
 
 def test_each_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
@@ -70,12 +82,22 @@ def test_a_large_export_is_restored_in_headered_pieces(spark, tmp_path):
     texts = [csv_line(incident(key)) for key in range(25)]
     archived = export_lines(7, texts) + export_lines(8, [])
     lines = frame(spark, "export_lines", reversed(archived))
-    folder = Path(exports.restore_exports(lines, str(tmp_path / "files"), lines_per_file=10))
+    folder = Path(archive.restore_exports(lines, str(tmp_path / "files"), lines_per_file=10))
     pieces = [file.read_text().splitlines() for file in sorted(folder.rglob("part-*"))]
-    assert pieces == [[HEADER, *texts[:10]], [HEADER, *texts[10:20]], [HEADER, *texts[20:]], [HEADER]]
+    assert pieces == [[HEADER, *body] for body in (texts[:10], texts[10:20], texts[20:], [])]
     assert exports.read_exports(spark, str(folder)).count() == 25
 
 
+def test_pooled_exports_have_one_header_each_and_all_records(spark, tmp_path):
+    texts = [csv_line(incident(key)) for key in range(25)] + [HEADER]
+    lines = frame(spark, "export_lines", export_lines(7, texts) + export_lines(8, [""]))
+    folder = Path(archive.pool_exports(lines.repartition(3), str(tmp_path / "files")))
+    files = [file.read_text().splitlines() for file in folder.glob("part-*")]
+    assert [file[0] for file in files] == [HEADER] * 3
+    assert sorted(line for file in files for line in file[1:] if line) == sorted(texts)
+    assert exports.read_exports(spark, str(folder)).count() == len(texts)
+
+
 def test_one_odd_cell_widens_its_column(spark, tmp_path):
     columns = {
         "flag": (["TRUE", "", "false"], "boolean"),

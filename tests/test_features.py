@@ -41,7 +41,8 @@ def test_the_mllib_stages_give_the_same_indexes_and_vectors(spark, tiny_dir):
     ours = TrainingSet.of(count_profiles(train))
     indexer = StringIndexer(inputCols=["primary_type", "domestic_text"], outputCols=["a", "b"])
     assert ours.categories == [list(labels) for labels in indexer.fit(train).labelsArray]
-    encoded = ours.feature_stages().transform(split).withColumn("features", vector_to_array("features"))
+    encoded = ours.feature_stages().transform(split)
+    encoded = encoded.withColumn("features", vector_to_array("features"))
     vectors = encoded.select("incident_id", "split_name", "features", "label")
     assert_matches_sql(vectors, tiny_dir, sql.FEATURE_VECTORS)
 

@@ -121,13 +121,15 @@ def test_the_study_writes_its_row_counts_preview_and_winner(spark, odd_dir, tmp_
     incidents = read_table(spark, odd_dir, "incidents")
     assert_study(run_study(incidents, tmp_path, learners=QUICK_LEARNERS), odd_dir)
     counts = rows(read_result(spark, tmp_path, "row_counts"))
-    assert len(counts) == 4 and set(counts) < {row[:2] for row in sql_rows(odd_dir, STAGE_ROW_COUNTS)}
+    assert len(counts) == 4
+    assert set(counts) < {row[:2] for row in sql_rows(odd_dir, STAGE_ROW_COUNTS)}
     preview = read_result(spark, tmp_path, "feature_preview").collect()
     assert [row.features for row in preview] == [
         [row.event_hour, row.type_index, row.district, row.domestic_index] for row in preview
     ]
     assert len(preview) == 5
-    assert read_result(spark, tmp_path, "models").where("is_best AND train_seconds > 0").count() == 1
+    models = read_result(spark, tmp_path, "models")
+    assert models.where("is_best AND train_seconds > 0").count() == 1
 
 
 def test_the_study_samples_incidents_that_have_no_id(spark, tmp_path):

@@ -1,5 +1,6 @@
 import itertools
 import math
+import random
 import statistics
 
 import numpy as np
@@ -8,8 +9,9 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from blotter.models import explain
-from blotter.models.learners import LEARNERS, Boosted, Forest, Logistic
+from blotter.models.learners import LEARNERS, Boosted, Forest, Logistic, Tree
 from blotter.models.model import ArrestModel
+from blotter.models.subforests import subforest_scores
 from blotter.models.training import TrainingSet, count_profiles
 from blotter.operators.features import SOURCES
 from blotter.operators.prepare import complete_incidents
@@ -56,7 +58,7 @@ def test_logistic_scores_are_those_of_a_fit_on_single_rows(spark, filled_dir, qu
     ids, test, labels = vectors(filled_dir, "test")
     if query is queries.onehot_logistic_scores:
         types = np.unique(train[:, 1])
-        train, test = (np.column_stack([x[:, [0, 2, 3]], x[:, [1]] == types]) for x in (train, test))
+        train, test = (np.hstack([x[:, [0, 2, 3]], x[:, [1]] == types]) for x in (train, test))
     chances = logistic.chances(logistic.fit(train, train_labels)[0], test)
     expected = [(key, y, float(p), int(p > 0.5)) for key, y, p in zip(ids, labels, chances)]
     assert_same_rows(rows(query(spark, filled_dir)), expected, tolerance=1e-6)
@@ -94,6 +96,40 @@ def test_boosting_on_profiles_equals_boosting_on_rows(spark, tiny_dir):
     assert_same_rows(rows(ours.select("incident_id", "probability")), expected)
 
 
+def test_a_tree_finds_the_set_of_types_with_the_least_gini_impurity(spark):
+    draw = random.Random(4)
+    outcomes = {name: (draw.randrange(1, 900), draw.randrange(1, 300)) for name in "ABCDEFGH"}
+    counts = [(1, name, 1, "false", y, n[y]) for name, n in outcomes.items() for y in (0, 1)]
+
+    def impurity(left):
+        sides = (np.sum([outcomes[t] for t in side], axis=0) for side in (left, {*outcomes} - left))
+        return sum(2 * unsolved * solved / (unsolved + solved) for unsolved, solved in sides)
+
+    stump = Tree(max_depth=1).fit(TrainingSet.of(profiles(spark, *counts)))
+    rates = {row[1]: row.probability for row in stump.score(profiles(spark, *counts)).collect()}
+    found = {name for name in rates if rates[name] == rates["A"]}
+    every = (set(left) for size in range(1, 8) for left in itertools.combinations(outcomes, size))
+    assert impurity(found) == pytest.approx(min(map(impurity, every)))
+
+
+def test_parts_of_a_forest_score_like_its_first_trees_and_levels(spark, tiny_dir):
+    counts = count_profiles(complete_incidents(read_table(spark, tiny_dir, "incidents")))
+    training = TrainingSet.of(counts)
+    forest, stumps = (Forest(trees=3, max_depth=depth).fit(training) for depth in (6, 1))
+    first_tree = forest.predictor.trees[0].setPredictionCol("probability")
+    wholes = {
+        (3, 6): forest.score(counts),
+        (3, 1): stumps.score(counts),
+        (1, 6): first_tree.transform(forest.encode(counts)),
+    }
+    expected = [
+        (*row[:-1], *size, row[-1])
+        for size, scored in wholes.items()
+        for row in rows(scored.select(*counts.columns, "probability"))
+    ]
+    assert_same_rows(rows(subforest_scores(forest, counts, list(wholes))), expected)
+
+
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark, town_dir, many_partitions):
     complete = complete_incidents(read_table(spark, town_dir, "incidents"))
     first, second = (
@@ -122,7 +158,8 @@ def test_one_train_row_gives_a_model_that_predicts_its_label(spark, learner, lab
 @every_learner
 def test_a_loaded_model_scores_exactly_like_the_saved_one(spark, tmp_path, learner):
     known = [(hour, "AB"[hour % 2], 1, "false", int(hour > 4), hour + 1) for hour in range(9)]
-    strange = [(1, "NEW", 1, "false", 0, 1), (1, "A", 1, "true", 0, 1), (None, "NEW", 1, None, 0, 1)]
+    unseen = [(1, "NEW", 1, "false", 0, 1), (1, "A", 1, "true", 0, 1)]
+    strange = [*unseen, (None, "NEW", 1, None, 0, 1)]
     model = learner.fit(TrainingSet.of(profiles(spark, *known)))
     model.save(spark, str(tmp_path))
     loaded = ArrestModel.load(spark, str(tmp_path))
@@ -162,7 +199,8 @@ def test_every_incident_meets_exactly_one_rule(spark, filled_dir):
     rules = queries.arrest_rule_tree(spark, filled_dir).sort("leaf_id").collect()
     assert [rule.leaf_id for rule in rules] == list(range(1, len(rules) + 1)) and len(rules) <= 32
     labels = {rule.leaf_id: [] for rule in rules}
-    statement = f"SELECT event_hour, district, primary_type, domestic, label FROM {COMPLETE_INCIDENTS}"
+    columns = "event_hour, district, primary_type, domestic, label"
+    statement = f"SELECT {columns} FROM {COMPLETE_INCIDENTS}"
     for hour, district, offence, domestic, label in sql_rows(filled_dir, statement):
         [met] = [
             rule

@@ -9,7 +9,8 @@ from blotter.plans import ordered
 from blotter.plans.frames import small_frame
 from blotter.plans.joins import lookup, size_in_bytes
 from blotter.plans.overlap import concurrently
-from blotter.plans.workspace import cached, scratch_folder, shared_folder
+from blotter.plans.skew import hot_keys
+from blotter.plans.workspace import cached, checkpointed, scratch_folder, shared_folder
 from tests.helpers import assert_same_rows, plan_of, rows
 
 
@@ -24,6 +25,20 @@ def test_lookup_broadcasts_only_below_the_limit(spark, how, limit, join):
     assert_same_rows(rows(joined), rows(many.join(table, "key", how)))
 
 
+def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, many_partitions):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    many = spark.range(0, 8000, 1, 8).select(key.alias("key"))
+    joined = lookup(many, spark.range(8000).toDF("key"), ["key"], max_broadcast_bytes=0)
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0))
+    hot_rows = [count for _, count in rows(per_task)]
+    assert sum(hot_rows) == 4000 and max(hot_rows) <= 2000
+
+
+def test_only_keys_that_overload_a_task_are_hot(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    assert rows(hot_keys(spark.range(9000).select(key.alias("key")), "key")) == [(-1, 3)]
+
+
 def test_long_text_counts_towards_a_table_size(spark):
     assert size_in_bytes(small_frame(spark, [("é" * 5000,)], "name string")) > 10_000
 
@@ -44,7 +59,8 @@ def test_running_totals_cross_slice_borders(spark, many_partitions):
 
 
 def test_a_hot_group_is_spread_over_slices(spark, many_partitions):
-    df = spark.range(9000).withColumn("name", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    name = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    df = spark.range(9000).withColumn("name", name)
     sizes = ordered.ordered_slices(df, ["name"], ["id"]).groupBy("name", ordered.SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
@@ -69,6 +85,12 @@ def test_a_cache_is_released_even_after_a_failure(spark):
     assert not df.storageLevel.useMemory
 
 
+def test_only_a_checkpoint_of_one_partition_is_grouped_in_place(spark):
+    small, large = (checkpointed(spark.range(0, 10, 1, partitions)) for partitions in (1, 4))
+    assert "Exchange" not in plan_of(small.groupBy(F.col("id") % 2).count())
+    assert large.rdd.getNumPartitions() == 4
+
+
 def session_on(master, configured=None):
     folders = []
     context = SimpleNamespace(

@@ -10,7 +10,7 @@ from blotter.operators import prepare, sampling
 from blotter.queries import preparation as queries
 from blotter.queries import preparation_sql as sql
 from blotter.sources.tables import read_table
-from tests.helpers import assert_matches_sql, by_query_name, plan_of, rows
+from tests.helpers import assert_matches_sql, by_query_name, plan_of, rows, sql_rows
 from tests.tables import INVALID_DATES, TRICKY_DATES, frame, incident
 
 
@@ -82,6 +82,16 @@ def test_bernoulli_sample_is_a_repeatable_five_percent(spark, town_dir):
             assert abs(kept[value] - 0.05 * size) <= 5 * math.sqrt(0.0475 * size) + 3
 
 
+def test_the_random_split_is_a_repeatable_fifth_of_the_complete_rows(spark, data_dir):
+    split = rows(queries.random_train_test_split(spark, data_dir))
+    assert split == rows(queries.random_train_test_split(spark, data_dir))
+    complete = sql_rows(data_dir, sql.TRAIN_TEST_SPLIT)
+    assert Counter(row[::2] for row in split) == Counter(row[::2] for row in complete)
+    sides = Counter(side for _, side, _ in split)
+    assert sides["train"] + sides["test"] == len(split)
+    assert abs(sides["test"] - 0.2 * len(split)) <= 5 * math.sqrt(0.16 * len(split))
+
+
 def test_keyed_choices_ignore_layout_and_each_other(spark, town_dir):
     ids = read_table(spark, town_dir, "incidents").select("incident_id")
     drawn = [

@@ -38,7 +38,7 @@ def test_each_message_is_scored_once_or_told_why_not(spark, data_dir):
             assert row.probability is None and row.prediction is None
 
     chances = {row.message_id: row.probability for row in scores}
-    judged = [(label, chances[key], rate) for key, _, status, label, rate in expected if status == "scored"]
+    judged = [(y, chances[key], rate) for key, _, status, y, rate in expected if status == "scored"]
     if len(judged) >= 2000:
         baseline = pair_auc((label, rate) for label, _, rate in judged)
         assert pair_auc(row[:2] for row in judged) >= baseline - 0.02
@@ -73,7 +73,9 @@ def history(spark):
 
 def new_incidents(spark, arrested_type):
     kinds = ((key, "AB"[key % 2]) for key in range(1000, 1400))
-    records = (message(key, key, primary_type=kind, arrest=kind == arrested_type) for key, kind in kinds)
+    records = (
+        message(key, key, primary_type=kind, arrest=kind == arrested_type) for key, kind in kinds
+    )
     return frame(spark, "incident_feed", records)
 
 

@@ -127,7 +127,10 @@ def test_ingest_takes_up_only_the_files_that_are_new(spark, tmp_path):
 def test_odd_messages_are_set_aside_once_each(spark, tmp_path, stop_before_publishing):
     noon, week, tick = datetime(2026, 3, 5, 12), timedelta(days=7), timedelta(microseconds=1)
     arrivals = [noon, noon + week, noon + week + tick, noon - tick]
-    feed = [message(at, at, date_text=date_text(noon), received_at=t) for at, t in enumerate(arrivals)]
+    feed = [
+        message(key, key, date_text=date_text(noon), received_at=arrival)
+        for key, arrival in enumerate(arrivals)
+    ]
     delivery = arrow_table("incident_feed", [*feed, message(4, 4, date_text="soon")] * 2)
     inbox, job = Inbox(spark, tmp_path), DailyDistrictCounts(spark, tmp_path / "out")
     with stop_before_publishing(2, StreamingQueryException):

@@ -5,7 +5,7 @@ from collections import defaultdict, namedtuple
 import pytest
 
 from blotter.models import studies
-from blotter.models.learners import Boosted, Forest
+from blotter.models.learners import Boosted
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
 from blotter.operators.sampling import split_incidents
 from blotter.queries import modelling as queries
@@ -38,7 +38,8 @@ def rate_auc(train, test, feature="type_index"):
         labels[getattr(case, feature)].append(case.label)
     rates = {value: sum(seen) / len(seen) for value, seen in labels.items()}
     overall = sum(case.label for case in train) / len(train)
-    return pair_auc((c.label, rates.get(getattr(c, feature), overall)) for c in scorable(train, test))
+    scored = scorable(train, test)
+    return pair_auc((case.label, rates.get(getattr(case, feature), overall)) for case in scored)
 
 
 def test_cross_validation_picks_the_best_mean_and_tests_only_that(spark, town_dir):
@@ -92,7 +93,8 @@ def test_the_backtest_trains_on_earlier_years_only(spark, request, folder):
 def test_dropping_the_offence_type_costs_most(spark, town_dir):
     train, test = sides(town_dir)
     alone = {feature: rate_auc(train, test, feature) for feature in Case._fields[:4]}
-    results = {row.dropped_feature: row for row in queries.feature_ablation(spark, town_dir).collect()}
+    ablation = queries.feature_ablation(spark, town_dir)
+    results = {row.dropped_feature: row for row in ablation.collect()}
     assert set(results) == {"none", *alone}
     for dropped, row in results.items():
         best_left = max(auc for feature, auc in alone.items() if feature != dropped)
@@ -128,7 +130,8 @@ def test_fifty_boosted_trees_beat_one_and_the_baseline(spark, town_dir):
 
 def test_studies_of_no_incidents_keep_their_shape(spark, empty_dir):
     assert rows(queries.yearly_backtest(spark, empty_dir)) == []
-    assert {row[1:] for row in rows(queries.sample_size_curve(spark, empty_dir))} == {(0, 0, 0, None)}
+    sizes = queries.sample_size_curve(spark, empty_dir)
+    assert {row[1:] for row in rows(sizes)} == {(0, 0, 0, None)}
     assert [row[1:] for row in rows(queries.feature_ablation(spark, empty_dir))] == [
         (0, None, None, None)
     ] * 5

@@ -13,7 +13,7 @@ from blotter.sources.results import publish_results, read_result
 from blotter.sources.tables import read_table
 from blotter.sources.upserts import UpsertTable
 from blotter.sources.versioned import VersionedFolder
-from tests.helpers import assert_matches_sql, assert_same_rows, by_query_name, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, by_query_name, plan_of, rows
 from tests.tables import frame, incident, message
 
 
@@ -114,6 +114,15 @@ def test_an_older_version_loses_even_after_compaction(spark, tmp_path):
     assert sorted(rows(table.read().select("message_id", "arrest"))) == [(2, None), (3, False)]
 
 
+def test_changes_too_many_to_broadcast_are_merged_by_shuffle(
+    spark, odd_dir, history_and_feed, tmp_path
+):
+    corrections.merge_feed(*history_and_feed, tmp_path)
+    merged = corrections.incident_table(spark, tmp_path).read(max_broadcast_bytes=0)
+    assert "Broadcast" not in plan_of(merged)
+    assert_matches_sql(merged.drop("updated_at"), odd_dir, sql.MERGED_INCIDENTS)
+
+
 @pytest.mark.parametrize("write", [2, 5, 6])
 def test_a_stopped_refresh_goes_on_where_it_was(
     spark, odd_dir, history_and_feed, tmp_path, stop_before_publishing, write
@@ -147,9 +156,10 @@ def test_a_correction_empties_its_old_group(spark, tmp_path):
 
 def test_flips_of_one_incident_are_numbered_across_slices(spark, many_partitions):
     outcomes = [(at // 3) % 2 == 0 or 150 < at < 330 for at in range(400)]
-    feed = frame(spark, "incident_feed", [message(at, 7, arrest=a) for at, a in enumerate(outcomes)])
+    versions = [message(at, 7, arrest=outcome) for at, outcome in enumerate(outcomes)]
+    feed = frame(spark, "incident_feed", versions)
     flips = outcome_flips(frame(spark, "incidents", [incident(7)]), feed)
-    changed = [at for at, pair in enumerate(zip([False, *outcomes], outcomes)) if len(set(pair)) > 1]
+    changed = [at for at, (old, new) in enumerate(zip([False, *outcomes], outcomes)) if old != new]
     assert sorted(rows(flips.select("change_no", "message_id"))) == list(enumerate(changed, 1))
 
 
