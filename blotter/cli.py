@@ -149,6 +149,12 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return write_result(result, args.save, args.save_as) if args.save else result
 
 
+def current(spark: SparkSession, args: Namespace) -> None:
+    """Print where an output folder keeps its current version, for other tools to read."""
+    for version in VersionedFolder(spark, args.output).live():
+        print(version.path)
+
+
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List an output folder's earlier versions, which may be removed."""
     for path in VersionedFolder(spark, args.output).superseded():
@@ -207,6 +213,7 @@ def build_parser() -> ArgumentParser:
     add(stream_scores, _stream_options, model, output)
     add(stream_monitor, _stream_options, _path("--runs", "Parquet table of model runs"), output)
     add(query, _query_options)
+    add(current, output)
     add(superseded, output)
     return parser
 
@@ -223,6 +230,7 @@ def _source_options(command: ArgumentParser) -> None:
     command.add_argument("--input", metavar="PATH", help="file or folder of incidents")
     command.add_argument("--format", choices=[*SOURCE_FORMATS, "synthetic"], default="csv")
     command.add_argument("--rows", type=int, default=10_000, help="number of synthetic incidents")
+    command.add_argument("--date-format", metavar="PATTERN", help="as in 'yyyy-MM-dd HH:mm'")
     command.add_argument(
         "--column",
         type=_role,
@@ -256,7 +264,8 @@ def _role(text: str) -> tuple[str, str]:
 def _incidents(spark: SparkSession, args: Namespace, required: Sequence[str] = ()) -> DataFrame:
     if args.format == "synthetic":
         return synthetic_incidents(spark, args.rows)
-    return read_incidents(spark, args.input, args.format, dict(args.column), required)
+    roles = dict(args.column)
+    return read_incidents(spark, args.input, args.format, roles, required, args.date_format)
 
 
 def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:

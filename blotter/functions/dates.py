@@ -62,6 +62,13 @@ def as_date_text(time: Column) -> Column:
     return F.concat(F.date_format(time.cast("date"), "MM/dd/yyyy"), clock, half)
 
 
+def parse_time(text: Column, pattern: str) -> Column:
+    """Wall-clock text in any Spark datetime pattern as a timestamp without zone, or null."""
+    # Read as UTC, where no hour is skipped or repeated.
+    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}|X"))
+    return from_seconds(F.unix_seconds(instant))
+
+
 def to_seconds(time: Column) -> Column:
     """Whole wall-clock seconds from the start of 1970 to a timestamp without zone."""
     return (time - F.expr(_EPOCH)).cast("long")

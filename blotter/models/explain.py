@@ -9,14 +9,14 @@ from blotter.functions.measures import place, total
 from blotter.models.learners import Logistic, Tree
 from blotter.models.model import ArrestModel
 from blotter.models.training import TrainingSet, profile_rate
-from blotter.operators.features import FEATURES, SOURCES, vector_inputs
+from blotter.operators.features import sources, vector_inputs
 from blotter.plans.frames import small_frame
 from blotter.plans.workspace import checkpointed
 
 
 def feature_names(model: ArrestModel) -> list[str]:
     """The name of each place in the model's vector."""
-    names = dict(zip(vector_inputs(), (feature.name for feature in FEATURES)))
+    names = dict(zip(vector_inputs(model.features), (feature.name for feature in model.features)))
     return [names[column] for column in model.stages.stages[-2].getInputCols()]
 
 
@@ -71,15 +71,16 @@ def contributions(model: ArrestModel, population: DataFrame) -> DataFrame:
 
     Knowing some of an incident's features is worth the mean score of the incidents that share
     them. A feature's contribution is what learning it adds, averaged over all orders of learning
-    the four. So ``base_probability`` and the contributions add up to ``probability``.
+    them. So ``base_probability`` and the contributions add up to ``probability``.
     """
-    profiles = population.groupBy(*SOURCES).agg(F.sum("records").alias("records"))
+    keys = sources(model.features)
+    profiles = population.groupBy(*keys).agg(F.sum("records").alias("records"))
     scored = checkpointed(model.score(profiles).where(F.col("status") == "scored"))
 
     # Each bit of ``known`` says whether one feature is known; the others' values are hidden.
-    count, known = len(FEATURES), F.col("known")
+    count, known = len(keys), F.col("known")
     knows = [F.bit_get(known, F.lit(at)) == 1 for at in range(count)]
-    seen = F.struct(*(F.when(bit, F.col(name)).alias(name) for bit, name in zip(knows, SOURCES)))
+    seen = F.struct(*(F.when(bit, F.col(name)).alias(name) for bit, name in zip(knows, keys)))
     views = scored.withColumn("known", F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))))
     views = views.withColumn("seen", seen)
     mean_score = F.sum(F.col("records") * F.col("probability")) / F.sum("records")
@@ -94,9 +95,9 @@ def contributions(model: ArrestModel, population: DataFrame) -> DataFrame:
     )
     return (
         views.join(worths, ["known", "seen"])
-        .groupBy(*SOURCES, "probability")
+        .groupBy(*keys, "probability")
         .agg(
             F.max(F.when(known == 0, worth)).alias("base_probability"),
-            *(value.alias(f"{f.name}_contribution") for f, value in zip(FEATURES, values)),
+            *(value.alias(f"{f.name}_contribution") for f, value in zip(model.features, values)),
         )
     )

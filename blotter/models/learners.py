@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from blotter.functions.buckets import SEED
 from blotter.models.model import CHANCE, ArrestModel
 from blotter.models.training import TrainingSet, assembler
-from blotter.operators.features import FEATURES, Feature, vector_inputs
+from blotter.operators.features import vector_inputs
 from blotter.plans.workspace import shared_folder
 
 _CLASSIFIER_OUTPUT = {"probabilityCol": CHANCE, "predictionCol": "", "rawPredictionCol": ""}
@@ -25,9 +25,9 @@ _CLASSIFIER_OUTPUT = {"probabilityCol": CHANCE, "predictionCol": "", "rawPredict
 
 @dataclass(frozen=True, kw_only=True)
 class Learner(ABC):
-    """A kind of model with its settings."""
+    """A kind of model with its settings. It uses all features but the ``ignored`` ones."""
 
-    features: tuple[Feature, ...] = FEATURES
+    ignored: tuple[str, ...] = ()
 
     # A pass over this many profiles is just long enough to be worth a task of its own.
     profiles_per_task: ClassVar[int] = 16_000
@@ -35,16 +35,17 @@ class Learner(ABC):
     def fit(self, training: TrainingSet) -> ArrestModel:
         """Fit the model. With nothing to learn from, it gives the one label that it has seen."""
         indexer = training.indexer()
+        inputs = vector_inputs([f for f in training.features if f.name not in self.ignored])
         if self.can_learn_from(training):
             # Boosting checkpoints its lineage there.
             shared_folder(training.profiles.sparkSession)
-            pipeline = Pipeline(stages=[*self.encoders(), self.estimator(training)])
+            pipeline = Pipeline(stages=[*self.encoders(inputs), self.estimator(training)])
             stages = pipeline.fit(indexer.transform(self.examples(training))).stages
         else:
             constant = f"SELECT *, double({training.arrests > 0}) AS {CHANCE} FROM __THIS__"
-            stages = [assembler(vector_inputs(self.features)), SQLTransformer(statement=constant)]
+            stages = [assembler(inputs), SQLTransformer(statement=constant)]
         stages = PipelineModel([indexer.setHandleInvalid("keep"), *stages])
-        return ArrestModel(stages, training.rows, training.arrests)
+        return ArrestModel(stages, training.features, training.rows, training.arrests)
 
     def examples(self, training: TrainingSet) -> DataFrame:
         """The weighted rows that the estimator is fitted on."""
@@ -54,9 +55,9 @@ class Learner(ABC):
         """Whether there is anything for the estimator to do."""
         return 0 < training.arrests < training.rows
 
-    def encoders(self) -> list[Estimator | Transformer]:
-        """The stages from indexed columns to the vector ``features``."""
-        return [assembler(vector_inputs(self.features))]
+    def encoders(self, inputs: list[str]) -> list[Estimator | Transformer]:
+        """The stages from the numeric ``inputs`` to the vector ``features``."""
+        return [assembler(inputs)]
 
     @abstractmethod
     def estimator(self, training: TrainingSet) -> Estimator:
@@ -75,13 +76,13 @@ class Logistic(Learner):
     max_iterations: int = 100
     one_hot: bool = False
 
-    def encoders(self) -> list[Estimator | Transformer]:
-        if not self.one_hot:
-            return super().encoders()
+    def encoders(self, inputs: list[str]) -> list[Estimator | Transformer]:
+        if not (self.one_hot and "type_index" in inputs):
+            return super().encoders(inputs)
         # The sum sheds the categories' names; the encoder would refuse an empty one.
         nameless = SQLTransformer(statement="SELECT *, type_index + 0 AS type_code FROM __THIS__")
         indicators = OneHotEncoder(inputCol="type_code", outputCol="types", handleInvalid="keep")
-        others = [name for name in vector_inputs(self.features) if name != "type_index"]
+        others = [name for name in inputs if name != "type_index"]
         return [nameless, indicators, assembler([*others, "types"])]
 
     def estimator(self, training: TrainingSet) -> Estimator:
@@ -104,9 +105,9 @@ class Tree(Learner):
     """One decision tree whose leaves hold arrest rates.
 
     It is grown as a regression tree on the profiles' arrest rates. A split lowers their variance
-    by half of what it lowers the rows' Gini impurity, so the splits are a classifier's. MLlib's
-    classifier would go on to merge sibling leaves that favour the same class, throwing away their
-    different rates, which the ranking depends on.
+    by half of what it lowers the rows' Gini impurity, so the best split is the same by both.
+    MLlib's classifier ranks incidents clearly worse: it misses the best groupings of types, and it
+    merges sibling leaves that favour the same class, whatever their rates.
     """
 
     max_depth: int = 5

@@ -1,6 +1,6 @@
 """A fitted arrest model: scoring with it, saving it and loading it."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import or_
 
@@ -10,7 +10,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.features import CATEGORICAL, SOURCES
+from blotter.operators.features import Feature, categorical, sources
 from blotter.operators.prepare import has_values
 from blotter.plans.frames import small_frame
 from blotter.plans.joins import lookup
@@ -20,6 +20,10 @@ from blotter.plans.workspace import checkpointed
 CHANCE = "_chance"
 DECISION_THRESHOLD = 0.5
 
+_TRAINING_FACTS = """
+    features array<struct<name string, source string, categorical boolean>>, rows long, arrests long
+"""
+
 
 def decide(probability: Column) -> Column:
     """The 0/1 prediction for a chance of arrest."""
@@ -31,6 +35,7 @@ class ArrestModel:
     """MLlib stages that begin with the category indexer and end with the predictor."""
 
     stages: PipelineModel
+    features: tuple[Feature, ...]
     train_rows: int
     train_arrests: int
 
@@ -52,12 +57,10 @@ class ArrestModel:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` and a ``status``: ``incomplete``, ``unseen`` or ``scored``."""
         # The indexer gives every category that training lacks the first unused index.
-        unseen = (
-            F.col(feature.name) >= len(categories)
-            for feature, categories in zip(CATEGORICAL, self.stages.stages[0].labelsArray)
-        )
+        known = zip(categorical(self.features), self.stages.stages[0].labelsArray)
+        unseen = (F.col(feature.name) >= len(categories) for feature, categories in known)
         status = (
-            F.when(~has_values(SOURCES), "incomplete")
+            F.when(~has_values(sources(self.features)), "incomplete")
             .when(reduce(or_, unseen), "unseen")
             .otherwise("scored")
         )
@@ -83,18 +86,20 @@ class ArrestModel:
         The model runs once per profile and the rows look their score up, which for a large table
         is far cheaper than walking every row through every tree.
         """
-        scores = self.score(profiles.select(*SOURCES).distinct())
+        keys = sources(self.features)
+        scores = self.score(profiles.select(*keys).distinct())
         scores = scores.where(F.col("status") == "scored").drop("status")
-        return lookup(rows, checkpointed(scores), SOURCES)
+        return lookup(rows, checkpointed(scores), keys)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its indexes in a new folder."""
         self.stages.save(f"{path}/stages")
-        sizes = [(self.train_rows, self.train_arrests)]
-        small_frame(spark, sizes, "rows long, arrests long").write.parquet(f"{path}/training")
+        facts = list(map(asdict, self.features)), self.train_rows, self.train_arrests
+        small_frame(spark, [facts], _TRAINING_FACTS).write.parquet(f"{path}/training")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ArrestModel":
         """The model that :meth:`save` stored."""
-        sizes = spark.read.schema("rows long, arrests long").parquet(f"{path}/training").first()
-        return cls(PipelineModel.load(f"{path}/stages"), *sizes)
+        facts = spark.read.schema(_TRAINING_FACTS).parquet(f"{path}/training").first()
+        features = tuple(Feature(*feature) for feature in facts.features)
+        return cls(PipelineModel.load(f"{path}/stages"), features, facts.rows, facts.arrests)

@@ -1,7 +1,7 @@
 """Experiments that show how good the models are and what their quality depends on.
 
 Each takes incidents that have their model columns and a ``split_name``. However many models it
-fits, it scans them once; the fits run side by side on the profile counts.
+fits, it scans them once per set of features; the fits run side by side on the profile counts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,12 +18,12 @@ from blotter.models.subforests import subforest_scores
 from blotter.models.training import TrainingSet, count_profiles, profile_rate, train_and_test
 from blotter.operators import roc
 from blotter.operators.evaluate import CONFUSION_CELLS, evaluate
-from blotter.operators.features import CATEGORICAL, FEATURES
+from blotter.operators.features import CATEGORICAL, FEATURES, Feature, sources
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
 from blotter.plans.workspace import checkpointed
 
-_CATEGORIES = tuple(feature.source for feature in CATEGORICAL)
+_CATEGORIES = sources(CATEGORICAL)
 
 
 def tested(model: ArrestModel, profiles: DataFrame, **tags) -> DataFrame:
@@ -120,8 +120,8 @@ def ablation(split: DataFrame) -> DataFrame:
     dropped = ["none", *(feature.name for feature in FEATURES)]
 
     def without(name: str) -> DataFrame:
-        forest = Forest(features=tuple(feature for feature in FEATURES if feature.name != name))
-        return tested(forest.fit(training), test, dropped_feature=name, alone=False)
+        forest = Forest(ignored=(name,)).fit(training)
+        return tested(forest, test, dropped_feature=name, alone=False)
 
     scores = concurrently(spark, without, dropped)
     for feature in FEATURES:
@@ -146,6 +146,26 @@ def ablation(split: DataFrame) -> DataFrame:
     )
 
 
+def feature_trials(
+    split: DataFrame, candidates: Sequence[Feature], learner: Learner = Forest()
+) -> DataFrame:
+    """The test AUC with each candidate added to the usual features, and its gain over ``none``.
+
+    Rows that lack a candidate's value are neither trained on nor scored in that trial.
+    """
+    spark = split.sparkSession
+    trials = {"none": FEATURES, **{added.name: (*FEATURES, added) for added in candidates}}
+
+    def run(name: str) -> DataFrame:
+        train, test = train_and_test(count_profiles(split, "split_name", features=trials[name]))
+        return tested(learner.fit(TrainingSet.of(train, trials[name])), test, added_feature=name)
+
+    grid = small_frame(spark, zip(trials), "added_feature string")
+    usual = F.max(F.when(F.col("added_feature") == "none", F.col("auc"))).over(Window.partitionBy())
+    quality = _with_quality(grid, concurrently(spark, run, trials), grid.columns)
+    return quality.withColumn("auc_gain", F.col("auc") - usual)
+
+
 def boosting_curve(split: DataFrame, learner: Boosted = Boosted()) -> DataFrame:
     """Log loss and test AUC of the boosted model cut to its first 1, 2, ... trees."""
     profiles = count_profiles(split, "split_name")

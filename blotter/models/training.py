@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.operators.features import CATEGORICAL, FEATURES, SOURCES, Feature, vector_inputs
+from blotter.operators.features import FEATURES, Feature, categorical, sources, vector_inputs
+from blotter.operators.prepare import drop_missing
 from blotter.plans.workspace import checkpointed
 
 # An MLlib model holds its categories in memory, so their number is checked before it is fitted.
@@ -25,9 +26,12 @@ MAX_CATEGORIES = 100_000
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def count_profiles(rows: DataFrame, *groups: Column | str) -> DataFrame:
+def count_profiles(
+    rows: DataFrame, *groups: Column | str, features: Sequence[Feature] = FEATURES
+) -> DataFrame:
     """``records`` per feature values, label and ``groups``, computed once and kept."""
-    return checkpointed(rows.groupBy(*SOURCES, "label", *groups).agg(F.count("*").alias("records")))
+    per_profile = rows.groupBy(*sources(features), "label", *groups)
+    return checkpointed(per_profile.agg(F.count("*").alias("records")))
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,6 +55,7 @@ class TrainingSet:
     """Train profiles with their categories and totals, found once and shared by all learners."""
 
     profiles: DataFrame
+    features: tuple[Feature, ...]
     categories: list[list[str]]
     profile_count: int
     rows: int
@@ -58,42 +63,50 @@ class TrainingSet:
     squared_rows: float
 
     @classmethod
-    def of(cls, profiles: DataFrame) -> "TrainingSet":
-        """The training set of the given counts; their other group columns are summed over."""
+    def of(cls, profiles: DataFrame, features: Sequence[Feature] = FEATURES) -> "TrainingSet":
+        """The training set of the counts that have a label and every feature.
+
+        Their other group columns are summed over. At least one feature must be categorical.
+        """
+        keys, coded = [*sources(features), "label"], sources(categorical(features))
+        if not coded:
+            raise ValueError("at least one feature must be categorical")
         figures = {
             "profile_count": F.count("*"),
             "rows": F.sum("records"),
             "arrests": profile_arrests(),
             "squared_rows": F.sum(F.pow("records", 2)),
         }
-        sources = [feature.source for feature in CATEGORICAL]
-        distinct = profiles.groupBy(*SOURCES, "label").agg(F.sum("records").alias("records"))
-        summary = distinct.groupBy(sources).agg(*(f.alias(name) for name, f in figures.items()))
+        profiles = drop_missing(profiles, keys)
+        distinct = profiles.groupBy(keys).agg(F.sum("records").alias("records"))
+        summary = distinct.groupBy(*coded).agg(*(f.alias(name) for name, f in figures.items()))
         cells = summary.limit(MAX_CATEGORIES + 1).collect()
         if len(cells) > MAX_CATEGORIES:
             raise ValueError(f"more than {MAX_CATEGORIES} categories; merge their variants first")
-        categories = [_by_falling_frequency(cells, source) for source in sources]
-        return cls(profiles, categories, *(sum(cell[name] for cell in cells) for name in figures))
+        categories = [_by_falling_frequency(cells, source) for source in coded]
+        sums = {name: sum(cell[name] for cell in cells) for name in figures}
+        return cls(profiles, tuple(features), categories, **sums)
 
     def indexer(self, invalid: str = "skip") -> StringIndexerModel:
         """The MLlib stage that turns categories into their indexes."""
+        coded = categorical(self.features)
         return StringIndexerModel.from_arrays_of_labels(
             self.categories,
-            inputCols=[feature.source for feature in CATEGORICAL],
-            outputCols=[feature.name for feature in CATEGORICAL],
+            inputCols=[feature.source for feature in coded],
+            outputCols=[feature.name for feature in coded],
             handleInvalid=invalid,
         )
 
-    def feature_stages(
-        self, features: Sequence[Feature] = FEATURES, invalid: str = "skip"
-    ) -> PipelineModel:
+    def feature_stages(self, invalid: str = "skip") -> PipelineModel:
         """The MLlib stages from model columns to the vector ``features``."""
-        return PipelineModel([self.indexer(invalid), assembler(vector_inputs(features), invalid)])
+        vector = assembler(vector_inputs(self.features), invalid)
+        return PipelineModel([self.indexer(invalid), vector])
 
     def labelled_examples(self, profiles_per_task: int) -> DataFrame:
         """One example per feature values and 0/1 ``label``, with its rows as ``weight``."""
-        examples = self._grouped(profiles_per_task, "label").agg(F.sum("records").alias("weight"))
-        return examples.sortWithinPartitions(*SOURCES, "label").withMetadata("label", _BINARY_LABEL)
+        keys = [*sources(self.features), "label"]
+        examples = self._laid_out(profiles_per_task, keys, F.sum("records").alias("weight"))
+        return examples.withMetadata("label", _BINARY_LABEL)
 
     def rate_examples(self, profiles_per_task: int, min_examples: int = 1) -> DataFrame:
         """Examples whose ``label`` is the arrest rate of their feature values.
@@ -101,19 +114,18 @@ class TrainingSet:
         Heavy ones are cut into equal parts until no ``weight`` is more than one ``min_examples``-th
         of the set, or a single row.
         """
-        heaviest = max(1, math.ceil(self.rows / min_examples))
+        keys, heaviest = sources(self.features), max(1, math.ceil(self.rows / min_examples))
+        measures = F.sum("records").alias("rows"), profile_rate().alias("label")
         parts = F.ceil(F.col("rows") / heaviest).cast("int")
-        rates = self._grouped(profiles_per_task).agg(
-            F.sum("records").alias("rows"), profile_rate().alias("label")
-        )
         weights = F.explode(F.array_repeat(F.col("rows") / parts, parts)).alias("weight")
-        return rates.sortWithinPartitions(*SOURCES).select(*SOURCES, "label", weights)
+        return self._laid_out(profiles_per_task, keys, *measures).select(*keys, "label", weights)
 
-    def _grouped(self, profiles_per_task: int, *others: str) -> GroupedData:
+    def _laid_out(self, per_task: int, keys: Sequence[str], *measures: Column) -> DataFrame:
         # The layout follows from the data alone, so a seeded fit gives the same model on any
         # cluster and after the loss of an executor.
-        tasks = max(1, math.ceil(self.profile_count / profiles_per_task))
-        return self.profiles.repartition(tasks, *SOURCES).groupBy(*SOURCES, *others)
+        tasks = max(1, math.ceil(self.profile_count / per_task))
+        grouped = self.profiles.repartition(tasks, *keys).groupBy(*keys)
+        return grouped.agg(*measures).sortWithinPartitions(*keys)
 
 
 def assembler(columns: Sequence[str], invalid: str = "keep") -> VectorAssembler:

@@ -22,14 +22,24 @@ class Feature:
     categorical: bool = False
 
 
+def sources(features: Sequence[Feature]) -> tuple[str, ...]:
+    """The columns that the features are made from."""
+    return tuple(feature.source for feature in features)
+
+
+def categorical(features: Sequence[Feature]) -> tuple[Feature, ...]:
+    """The features that need an index."""
+    return tuple(feature for feature in features if feature.categorical)
+
+
 FEATURES = (
     Feature("hour", "event_hour"),
     Feature("type_index", "primary_type", categorical=True),
     Feature("district", "district"),
     Feature("domestic_index", "domestic_text", categorical=True),
 )
-CATEGORICAL = tuple(feature for feature in FEATURES if feature.categorical)
-SOURCES = tuple(feature.source for feature in FEATURES)
+CATEGORICAL = categorical(FEATURES)
+SOURCES = sources(FEATURES)
 
 INVALID_POLICIES = ("skip", "keep", "error")
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import to_seconds
 from blotter.functions.measures import totals
 from blotter.operators.prepare import drop_missing
 from blotter.plans.frames import union_all
@@ -21,6 +22,8 @@ from blotter.plans.workspace import checkpointed
 # Versions follow each other in this order. A history row has neither value and comes first.
 VERSION_ORDER = ("updated_at", "message_id")
 
+_DAY_SECONDS = 24 * 60 * 60
+
 
 def as_versions(incidents: DataFrame) -> DataFrame:
     """History rows as versions older than any message."""
@@ -76,6 +79,27 @@ def outcome_flips(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     return flips.select(*columns[:2], change_no.alias("change_no"), *columns[2:])
 
 
+def arrest_delays(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """The share of new incidents with an arrest by each whole day after their first version.
+
+    An incident is ``pending`` until its first arrest or until the feed ends. Leaving recent ones
+    out from then on (Kaplan and Meier's estimate) keeps them from being taken for unsolved.
+    """
+    saved = to_seconds(F.col("updated_at"))
+    end_of_feed = F.lit(feed.agg(F.max(saved)).first()[0])
+    lives = feed.groupBy("incident_id").agg(
+        F.min(saved).alias("reported"), F.min(F.when(F.col("arrest"), saved)).alias("arrested")
+    )
+    new = lives.join(incidents.select("incident_id").distinct(), "incident_id", "left_anti")
+    delay = F.floor((F.coalesce("arrested", end_of_feed) - F.col("reported")) / _DAY_SECONDS)
+    days = new.groupBy(delay.alias("delay_days")).agg(
+        F.count("*").alias("ended"), F.count("arrested").alias("arrests")
+    )
+    pending = F.sum("ended").over(Window.orderBy(F.desc("delay_days"))).alias("pending")
+    unsolved = F.product(1 - F.col("arrests") / F.col("pending")).over(Window.orderBy("delay_days"))
+    return days.select("delay_days", pending, "arrests").withColumn("arrested_share", 1 - unsolved)
+
+
 def _state_entering_slices(versions: DataFrame) -> DataFrame:
     """Per incident and slice: its outcome and number of flips at the end of the slice before."""
     arrest, previous, slices = F.col("arrest"), F.col("previous"), across_slices(["incident_id"])

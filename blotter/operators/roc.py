@@ -101,6 +101,33 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def gains(scored: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """What following up the highest-scored ``top_pct`` percent of a group's rows would yield.
+
+    Rows with the same score stay together, so ``flagged`` may be more than that share. ``lift``
+    is the flagged rows' arrest rate as a multiple of the group's.
+    """
+    counts = score_counts(scored.where(is_ranked()), by)
+    at_score, flagged, everything = (
+        F.col(f"{prefix}positives") + F.col(f"{prefix}negatives")
+        for prefix in ("", "running_", "total_")
+    )
+    first_reached = F.filter(
+        F.lit(list(percents)),
+        lambda pct: (pct * everything).between(100 * (flagged - at_score) + 1, 100 * flagged),
+    )
+    caught = F.try_divide("running_positives", "total_positives")
+    return running_totals(counts, by, [F.desc("score")], sums=LABEL_COUNTS).select(
+        *by,
+        F.explode(first_reached).alias("top_pct"),
+        F.col("score").alias("threshold"),
+        flagged.alias("flagged"),
+        F.col("running_positives").alias("arrests"),
+        caught.alias("arrest_share"),
+        (caught * everything / flagged).alias("lift"),
+    )
+
+
 def threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts and F1 for predicting 1 above each whole percent, and the best threshold.
 

@@ -1,15 +1,16 @@
 """How good the earlier model runs were, judged from the records that they scored."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import place
 from blotter.models.learners import LEARNERS
-from blotter.operators import compare, evaluate, roc
+from blotter.operators import compare, evaluate, leads, roc
 from blotter.queries.inputs import scored_rows
 from blotter.sources.tables import read_table
 
 PER_RUN = ("run_id",)
+FOLLOW_UP_PERCENTS = (1, 5, 10, 25, 50)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +49,24 @@ def best_model_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.rank_models(results, "run_id", ["submission"]).drop("train_seconds")
 
 
+def auc_lead_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run is truly behind its submission's winner, on the records both scored."""
+    by_place = Window.partitionBy("submission").orderBy("place")
+    runs = best_model_tradeoff(spark, data_dir)
+    rivals = runs.withColumn("leader_id", F.first("run_id").over(by_place)).where("place > 1")
+    return leads.paired_auc_test(scored_rows(spark, data_dir), rivals)
+
+
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's ROC and precision-recall curve, one point per distinct score."""
     return roc.roc_curve(scored_rows(spark, data_dir), PER_RUN)
 
 
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrests among each run's highest-scored 1%, 5%, 10%, 25% and 50% of records."""
+    return roc.gains(scored_rows(spark, data_dir), PER_RUN, FOLLOW_UP_PERCENTS)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's confusion counts at the thresholds 0% to 100%, and the one with the best F1."""
     return roc.threshold_sweep(scored_rows(spark, data_dir), PER_RUN)

@@ -59,6 +59,36 @@ FROM model_runs LEFT JOIN ({EXACT_AUC}) USING (run_id)
 WINDOW ranking AS (PARTITION BY submission ORDER BY auc DESC NULLS LAST, run_id)
 """
 
+_PLACEMENT = """CASE arrest_label
+    WHEN 1 THEN (sum(1 - arrest_label) OVER (PARTITION BY run_id ORDER BY {0})
+                   - sum(1 - arrest_label) OVER (PARTITION BY run_id, {0}) / 2)
+                  / nullif(sum(1 - arrest_label) OVER (PARTITION BY run_id), 0)
+    ELSE (sum(arrest_label) OVER (PARTITION BY run_id ORDER BY {0} DESC)
+            - sum(arrest_label) OVER (PARTITION BY run_id, {0}) / 2)
+           / nullif(sum(arrest_label) OVER (PARTITION BY run_id), 0) END"""
+
+AUC_LEAD_SIGNIFICANCE = f"""
+WITH rivals AS (
+    SELECT run_id, first(run_id) OVER (PARTITION BY submission ORDER BY place) AS leader_id
+    FROM ({BEST_MODEL_TRADEOFF}) QUALIFY run_id <> leader_id
+), answers AS (
+    SELECT DISTINCT record_id, arrest_label, run_id, score FROM scored_records WHERE {IS_RANKED}
+), placed AS (
+    SELECT run_id, leader_id, arrest_label = 1 AS arrested, {_PLACEMENT.format("score")} AS own,
+           {_PLACEMENT.format("leader_score")} AS leader
+    FROM rivals JOIN answers USING (run_id)
+    JOIN answers AS leaders (record_id, arrest_label, leader_id, leader_score)
+        USING (record_id, arrest_label, leader_id)
+)
+SELECT run_id, leader_id, count(*) AS shared_records, avg(own) AS auc, avg(leader) AS leader_auc,
+       sqrt(var_samp(leader - own) FILTER (arrested) / count(*) FILTER (arrested)
+            + var_samp(leader - own) FILTER (NOT arrested) / count(*) FILTER (NOT arrested))
+           AS standard_error,
+       leader_auc - auc > 1.959963984540054 * standard_error AS is_behind
+FROM placed
+GROUP BY run_id, leader_id
+"""
+
 ROC_CURVE = f"""
 SELECT DISTINCT run_id, score AS threshold,
        (sum(arrest_label) OVER at_or_above)::BIGINT AS tp,
@@ -71,6 +101,16 @@ WHERE {IS_RANKED}
 WINDOW run AS (PARTITION BY run_id), at_or_above AS (PARTITION BY run_id ORDER BY score DESC)
 """
 
+SCORE_GAINS = f"""
+SELECT run_id, top_pct, threshold, tp + fp AS flagged, tp AS arrests,
+       true_positive_rate AS arrest_share, arrest_precision / nullif(positives / scored, 0) AS lift
+FROM (SELECT *, unnest([1, 5, 10, 25, 50]) AS top_pct, max(tp) OVER run AS positives,
+             max(tp + fp) OVER run AS scored
+      FROM ({ROC_CURVE}) WINDOW run AS (PARTITION BY run_id))
+WHERE 100 * flagged >= top_pct * scored
+QUALIFY row_number() OVER (PARTITION BY run_id, top_pct ORDER BY flagged) = 1
+"""
+
 THRESHOLD_SWEEP = f"""
 WITH predicted AS (
     SELECT run_id, arrest_label, threshold_pct, (score > threshold_pct / 100)::INT AS prediction

@@ -5,7 +5,9 @@ skips test rows whose offence type or domestic value no train row has.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.functions.dates import event_day
 from blotter.jobs.production import ModelStore, retrain, score_feed, train_model
 from blotter.models import explain, studies
 from blotter.models.learners import Boosted, Forest, Learner, Logistic
@@ -18,6 +20,11 @@ from blotter.plans.workspace import checkpointed, scratch_folder
 from blotter.queries.inputs import history_and_feed
 from blotter.sources.tables import read_table
 
+UNUSED_FEATURES = (
+    features.Feature("location_index", "location_description", categorical=True),
+    features.Feature("weekday", "weekday"),
+)
+
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index and train frequency of each offence type and domestic value."""
@@ -122,6 +129,13 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.ablation(_split(spark, data_dir))
 
 
+def added_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test AUC that a forest of 25 trees gains from the kind of place, or from the weekday."""
+    split = _split(spark, data_dir).fillna("", ["location_description"])
+    dated = split.withColumn("weekday", F.weekday(event_day("date_text")))
+    return studies.feature_trials(dated, UNUSED_FEATURES, Forest(trees=25))
+
+
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production forest against one retrained with the feed, and which of them stays."""
     store = ModelStore(spark, scratch_folder(spark, "model"))

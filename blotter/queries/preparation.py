@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import prepare, quality, sampling
+from blotter.operators import prepare, quality, sampling, spellings
 from blotter.sources.tables import read_table
 
 # The models' features and their label, each with its column.
@@ -38,6 +38,12 @@ def incident_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_violations(read_table(spark, data_dir, "incidents"))
 
 
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence types and kinds of place that are a more common one in another case or spacing."""
+    incidents = read_table(spark, data_dir, "incidents")
+    return spellings.spelling_variants(incidents, ["primary_type", "location_description"])
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feed's distinct messages have moved from the history, feature by feature."""
     history = prepare.with_model_columns(read_table(spark, data_dir, "incidents"))

@@ -45,6 +45,19 @@ INCIDENT_RULE_CHECKS = "UNION ALL".join(
     }.items()
 )
 
+SPELLING_VARIANTS = r"""
+SELECT column_name, spelling, count(*) AS records, first(spelling) OVER by_use AS usual_spelling,
+       first(count(*)) OVER by_use AS usual_records
+FROM (UNPIVOT incidents ON primary_type, location_description INTO NAME column_name VALUE spelling)
+GROUP BY column_name, spelling
+WINDOW by_use AS (
+    PARTITION BY column_name,
+                 nfc_normalize(lower(trim(regexp_replace(spelling, '[\s\p{Z}]+', ' ', 'g'))))
+    ORDER BY count(*) DESC, spelling
+)
+QUALIFY spelling <> usual_spelling
+"""
+
 FEATURE_DRIFT = f"""
 WITH feature_values AS (
     SELECT message_id IS NOT NULL AS from_feed,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.jobs import corrections, loading
 from blotter.jobs.migration import reconcile_legacy
-from blotter.operators.revisions import outcome_flips
+from blotter.operators.revisions import arrest_delays, outcome_flips
 from blotter.plans.workspace import scratch_folder
 from blotter.queries.inputs import history_and_feed
 from blotter.sources.tables import read_table, register
@@ -42,6 +42,11 @@ def arrest_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_flips(*history_and_feed(spark, data_dir))
 
 
+def arrest_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the arrest rate of new incidents grows day by day: how long labels take to settle."""
+    return arrest_delays(*history_and_feed(spark, data_dir))
+
+
 def legacy_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier counting system's four reports against fresh counts, key by key."""
     tallies = read_table(spark, data_dir, "legacy_tallies")

@@ -36,6 +36,24 @@ SELECT message_id, incident_id,
 FROM flips
 """
 
+ARREST_DELAY_CURVE = """
+WITH versions AS (
+    SELECT incident_id, arrest, floor(epoch(updated_at)) AS saved, max(saved) OVER () AS last_saved
+    FROM incident_feed
+), lives AS (
+    SELECT bool_or(arrest) AS arrested,
+           floor((coalesce(min(saved) FILTER (arrest), max(last_saved)) - min(saved)) / 86400)
+               ::BIGINT AS delay_days
+    FROM versions ANTI JOIN incidents USING (incident_id)
+    GROUP BY incident_id
+), days AS (
+    SELECT delay_days, (sum(count(*)) OVER (ORDER BY delay_days DESC))::BIGINT AS pending,
+           count(*) FILTER (arrested) AS arrests
+    FROM lives GROUP BY delay_days
+)
+SELECT *, 1 - product(1 - arrests / pending) OVER (ORDER BY delay_days) AS arrested_share FROM days
+"""
+
 LEGACY_COMPARISON = """
 WITH legacy AS (
     SELECT report, group_key, sum(coalesce(tally, 0))::BIGINT AS old_count

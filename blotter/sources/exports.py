@@ -92,25 +92,20 @@ def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
 
 def infer_types(fields: DataFrame) -> DataFrame:
     """One row per text column with the narrowest type that fits every one of its values."""
-    columns = "ordinal int, column_name string, inferred_type string, filled_cells bigint"
-    if not fields.columns:
-        return small_frame(fields.sparkSession, [], columns)
-    widths = fields.select(*(narrowest_type(F.col(quoted(name))) for name in fields.columns))
-    widths = widths.toDF(*(f"width_{at}" for at in range(len(fields.columns))))
-    findings = []
-    for at, (name, width) in enumerate(zip(fields.columns, widths.columns), start=1):
-        # Numbers widen into each other, but booleans mixed with anything else are text.
-        is_one_family = (F.min(width) > 0) | (F.max(width) == 0)
-        widest = F.lit(list(FIELD_TYPES))[F.max(width)]
-        findings.append(
-            F.struct(
-                F.lit(at).alias("ordinal"),
-                F.lit(name).alias("column_name"),
-                F.when(is_one_family, widest).otherwise("string").alias("inferred_type"),
-                F.count(width).alias("filled_cells"),
-            )
-        )
-    return widths.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    header = enumerate(fields.columns, start=1)
+    columns = small_frame(fields.sparkSession, header, "ordinal int, column_name string")
+    texts = F.array(*map(quoted, fields.columns)).cast("array<string>")
+    cells = fields.select(F.posexplode(texts)).select(
+        (F.col("pos") + 1).alias("ordinal"), narrowest_type(F.col("col")).alias("width")
+    )
+    # Numbers widen into each other, but booleans mixed with anything else are text.
+    is_one_family = (F.min("width") > 0) | (F.max("width") == 0)
+    findings = cells.groupBy("ordinal").agg(
+        F.when(is_one_family, F.lit(list(FIELD_TYPES))[F.max("width")]).alias("inferred_type"),
+        F.count("width").alias("filled_cells"),
+    )
+    unless_found = {"inferred_type": "string", "filled_cells": 0}
+    return columns.join(findings, "ordinal", "left").fillna(unless_found)
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -17,16 +17,20 @@ def read_incidents(
     fmt: str = "csv",
     roles: Mapping[str, str] | None = None,
     required: Sequence[str] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
     """Incidents from CSV or Parquet files on any Hadoop file system.
 
     Columns are matched by name, so their order does not matter and other columns are ignored. See
-    :func:`blotter.sources.layout.conform` for ``roles`` and ``required``.
+    :func:`blotter.sources.layout.conform` for ``roles`` and ``required``. With ``date_format``, a
+    Spark datetime pattern, dates are rewritten from that format to the usual one.
     """
     if fmt not in SOURCE_FORMATS:
         raise ValueError(f"fmt must be one of {SOURCE_FORMATS}, not {fmt!r}")
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), roles, required)
-    if not roles and read_header(spark, path) == EXPORT_SCHEMA.names:
-        return read_exports(spark, path)
-    return conform(read_text_fields(spark, path), roles, required)
+        table = spark.read.parquet(path)
+    elif not roles and read_header(spark, path) == EXPORT_SCHEMA.names:
+        table = read_exports(spark, path)
+    else:
+        table = read_text_fields(spark, path)
+    return conform(table, roles, required, date_format=date_format)

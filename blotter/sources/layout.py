@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampNTZType, TimestampType
 
 from blotter.functions.csv_fields import parse_as
-from blotter.functions.dates import as_date_text, event_year
+from blotter.functions.dates import as_date_text, event_year, parse_time
 from blotter.functions.names import quoted
 from blotter.schema import HEADER_NAMES, INCIDENT_SCHEMA
 
@@ -17,6 +17,7 @@ def conform(
     roles: Mapping[str, str] | None = None,
     required: Sequence[str] = (),
     keep: Sequence[Column | str] = (),
+    date_format: str | None = None,
 ) -> DataFrame:
     """The ``keep`` columns, then the eleven incident columns under their usual names and types.
 
@@ -32,7 +33,7 @@ def conform(
         name = field.name
         candidates = [roles[name]] if name in roles else [name, HEADER_NAMES[name]]
         if found := [df.schema[source] for source in candidates if source in df.columns]:
-            values[name] = _convert(found[0], field)
+            values[name] = _convert(found[0], field, date_format)
         elif name in roles or name in required:
             raise ValueError(f"no column {' or '.join(map(repr, candidates))} among {df.columns}")
         elif name == "report_year":
@@ -42,9 +43,11 @@ def conform(
     return df.select(*keep, *(value.alias(name) for name, value in values.items()))
 
 
-def _convert(source: StructField, target: StructField) -> Column:
+def _convert(source: StructField, target: StructField, date_format: str | None) -> Column:
     column = F.col(quoted(source.name))
     if isinstance(source.dataType, StringType):
+        if date_format and target.name == "date_text":
+            return as_date_text(parse_time(column, date_format))
         return parse_as(column, target.dataType)
     if isinstance(source.dataType, (TimestampType, TimestampNTZType)):
         return as_date_text(column)

@@ -71,7 +71,9 @@ def test_a_second_export_supersedes_the_first(run):
     for _ in range(2):
         run(f"export {HISTORY} --output {{tmp}}/out")
     [earlier] = run("superseded --output {tmp}/out").split()
-    assert list(Path(earlier).glob("*.csv"))
+    [current] = run("current --output {tmp}/out").split()
+    assert earlier != current
+    assert list(Path(earlier).glob("*.csv")) and list(Path(current).glob("*.csv"))
 
 
 def test_merge_stores_the_current_incidents(spark, run, tiny_dir, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from blotter.operators import evaluate, roc
+from blotter.operators import evaluate, leads, roc
 from blotter.plans.frames import small_frame
 from blotter.queries import evaluation as queries
 from blotter.queries import evaluation_sql as sql
@@ -20,7 +20,9 @@ from tests.helpers import assert_matches_sql, by_query_name, pair_auc, plan_of
         (queries.exact_auc, sql.EXACT_AUC),
         (queries.model_leaderboard, sql.MODEL_LEADERBOARD),
         (queries.best_model_tradeoff, sql.BEST_MODEL_TRADEOFF),
+        (queries.auc_lead_significance, sql.AUC_LEAD_SIGNIFICANCE),
         (queries.roc_curve, sql.ROC_CURVE),
+        (queries.score_gains, sql.SCORE_GAINS),
         (queries.threshold_sweep, sql.THRESHOLD_SWEEP),
         (queries.slice_metrics, sql.SLICE_METRICS),
         (queries.score_calibration, sql.SCORE_CALIBRATION),
@@ -63,6 +65,22 @@ def test_auc_depends_on_the_order_of_scores_only(answers, scored, many_partition
     assert area(-F.col("score")) == pytest.approx(1 - expected)
 
 
+def test_a_noisier_run_is_behind_and_a_rescaled_one_is_not(spark, answers):
+    draw = random.Random(6)
+    runs = {1: float, 2: lambda score: score + draw.random(), 3: lambda score: 2 * score}
+    records = [
+        (record, run, label, change(score))
+        for run, change in runs.items()
+        for record, (label, score, _) in enumerate(answers)
+    ]
+    scored = small_frame(spark, records, "record_id long, run_id long, label int, score double")
+    rivals = small_frame(spark, [(2, 1), (3, 1)], "run_id long, leader_id long")
+    noisier, rescaled = sorted(leads.paired_auc_test(scored, rivals).collect())
+    assert noisier.leader_auc == pytest.approx(pair_auc(answer[:2] for answer in answers))
+    assert noisier.is_behind and noisier.standard_error > 0
+    assert not rescaled.is_behind and rescaled.standard_error == 0
+
+
 def test_pair_counts_beyond_64_bits_do_not_overflow(spark):
     trillion = 10**12
     counts = [(0, 0.1, 3 * trillion), (0, 0.9, trillion), (1, 0.9, trillion)]

@@ -142,6 +142,16 @@ def test_a_timestamp_column_gives_the_date_text_and_the_year(spark):
     ]
 
 
+def test_dates_in_another_format_keep_their_wall_clock_time(spark, tmp_path):
+    path = write_file(tmp_path / "iso.csv", "Date", "2021-03-14 02:30", "2021-02-30 13:00", "soon")
+    incidents = read_incidents(spark, path, date_format="yyyy-MM-dd HH:mm")
+    assert rows(incidents.select("date_text", "report_year")) == [
+        ("03/14/2021 02:30:00 AM", 2021),
+        (None, None),
+        (None, None),
+    ]
+
+
 def test_validated_load_writes_what_it_counts(spark, odd_dir, tmp_path, stop_before_publishing):
     lines, load = read_table(spark, odd_dir, "export_lines"), ValidatedLoad(spark, tmp_path)
     load.run(frame(spark, "export_lines", export_lines(1, [csv_line(incident(5))])))

@@ -12,6 +12,7 @@ from blotter.operators.report import SECTIONS
 from blotter.queries import end_to_end as queries
 from blotter.queries import end_to_end_sql as sql
 from blotter.queries.descriptive_sql import YEARLY_TREND_SERIES
+from blotter.queries.exports import csv_read_typed
 from blotter.queries.preparation_sql import STAGE_ROW_COUNTS
 from blotter.queries.shared_sql import EXPORT_RECORDS, IS_COMPLETE
 from blotter.sources.results import read_result
@@ -64,6 +65,15 @@ def test_the_classifier_job_accounts_for_every_row_and_learns(spark, city_dir):
     assert min(models["forest"].auc, models["boosted"].auc) >= pair_auc(rated) - 0.08
 
 
+def test_the_classifier_job_accounts_for_damaged_and_repeated_records(spark, odd_dir, tmp_path):
+    [(complete,)] = sql_rows(odd_dir, f"SELECT count(*) FROM {EXPORT_RECORDS} WHERE {IS_COMPLETE}")
+    models = run_classifiers(csv_read_typed(spark, odd_dir), tmp_path, 1.0, QUICK_LEARNERS)
+    for row in models.collect():
+        assert row.n_complete == row.n_sample == row.n_train + row.n_test == complete
+        assert row.tn + row.fp + row.fn + row.tp + row.n_skipped == row.n_test
+    assert models.where("is_best AND auc > 0.6").count() == 1
+
+
 def test_the_classifier_job_is_repeatable_and_writes_its_findings(spark, tmp_path):
     incidents = synthetic_incidents(spark, 8000)
     first, second = (

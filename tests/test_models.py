@@ -12,9 +12,10 @@ from blotter.models import explain
 from blotter.models.learners import LEARNERS, Boosted, Forest, Logistic, Tree
 from blotter.models.model import ArrestModel
 from blotter.models.subforests import subforest_scores
-from blotter.models.training import TrainingSet, count_profiles
-from blotter.operators.features import SOURCES
+from blotter.models.training import TrainingSet, count_profiles, train_and_test
+from blotter.operators.features import FEATURES, SOURCES, Feature
 from blotter.operators.prepare import complete_incidents
+from blotter.operators.sampling import split_incidents
 from blotter.plans.frames import small_frame
 from blotter.queries import modelling as queries
 from blotter.queries.descriptive_sql import FEATURE_GINI_GAIN
@@ -85,6 +86,17 @@ def test_tree_ensembles_match_the_baseline_on_held_out_rows(spark, town_dir, que
     assert abs(statistics.mean(row.probability - row.label for row in scores)) < 0.05
 
 
+@pytest.mark.parametrize("learner", [Forest(trees=10), Boosted(trees=3)], ids=["forest", "boosted"])
+def test_looked_up_scores_equal_those_of_scoring_each_odd_row(spark, odd_dir, learner):
+    train, test = train_and_test(split_incidents(read_table(spark, odd_dir, "incidents")))
+    model = learner.fit(TrainingSet.of(count_profiles(train)))
+    one_by_one = model.score(test).where("status = 'scored'").drop("status")
+    looked_up = model.score_known(test, count_profiles(test)).select(one_by_one.columns)
+    assert_same_rows(rows(looked_up), rows(one_by_one))
+    assert looked_up.count() == len(vectors(odd_dir, "test")[0]) < test.count()
+    assert pair_auc(rows(looked_up.select("label", "probability"))) > 0.6
+
+
 def test_boosting_on_profiles_equals_boosting_on_rows(spark, tiny_dir):
     complete = complete_incidents(read_table(spark, tiny_dir, "incidents"))
     training = TrainingSet.of(count_profiles(complete))
@@ -170,6 +182,18 @@ def test_a_loaded_model_scores_exactly_like_the_saved_one(spark, tmp_path, learn
     assert [row[-2:] for row in scores[9:]] == [(None, None)] * 3
 
 
+def test_a_model_of_other_features_is_saved_with_them(spark, tmp_path):
+    features = [Feature("place_index", "place", categorical=True), Feature("age", "age")]
+    counts = [("PARK", 1, 1, 9), ("HOME", 1, 0, 5), (None, 1, 0, 99)]
+    population = small_frame(spark, counts, "place string, age int, label int, records long")
+    Tree().fit(TrainingSet.of(population, features)).save(spark, str(tmp_path))
+    loaded = ArrestModel.load(spark, str(tmp_path))
+    assert [row.probability for row in loaded.score(population).collect()] == [1, 0, None]
+    assert explain.feature_names(loaded) == ["place_index", "age"] and loaded.train_rows == 14
+    with pytest.raises(ValueError, match="categorical"):
+        TrainingSet.of(population, FEATURES[:1])
+
+
 def test_trees_get_a_bin_for_every_type(spark):
     counts = profiles(spark, *((1, f"T{at}", 1, "false", at % 2, 5) for at in range(150)))
     scored = Boosted(trees=1).fit(TrainingSet.of(counts)).score(counts)

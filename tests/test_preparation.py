@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions import dates
-from blotter.operators import prepare, sampling
+from blotter.operators import prepare, sampling, spellings
 from blotter.queries import preparation as queries
 from blotter.queries import preparation_sql as sql
 from blotter.sources.tables import read_table
@@ -21,6 +21,7 @@ from tests.tables import INVALID_DATES, TRICKY_DATES, frame, incident
         (queries.drop_incomplete_incidents, sql.COMPLETE_MODEL_ROWS),
         (queries.missing_value_audit, sql.MISSING_VALUE_AUDIT),
         (queries.incident_rule_checks, sql.INCIDENT_RULE_CHECKS),
+        (queries.category_spelling_variants, sql.SPELLING_VARIANTS),
         (queries.feature_drift, sql.FEATURE_DRIFT),
         (queries.keyed_sample, sql.KEYED_SAMPLE),
         (queries.train_test_split, sql.TRAIN_TEST_SPLIT),
@@ -66,15 +67,25 @@ def test_a_model_column_that_exists_is_kept(spark):
     assert (row.domestic_text, row.event_hour, row.label) == ("given", 23, 0)
 
 
+def test_spellings_are_merged_into_the_most_frequent_one(spark):
+    variants = ["caf\u00e9 ban", "CAFE\u0301 BAN", " CAF\u00c9 \u00a0BAN", *["CAF\u00c9 BAN"] * 2]
+    others = ["CAFE BAN", "CAF\u00c9BAN", None]
+    records = [incident(key, primary_type=text) for key, text in enumerate(variants + others)]
+    merged = spellings.merge_spellings(frame(spark, "incidents", records), ["primary_type"])
+    assert [row.asDict() for row in sorted(merged.collect())] == [
+        incident(key, primary_type=text) for key, text in enumerate([variants[-1]] * 5 + others)
+    ]
+
+
 def test_cleaning_reaches_the_scan_and_needs_no_shuffle(spark, tiny_dir):
     plan = plan_of(queries.drop_incomplete_incidents(spark, tiny_dir))
     assert "IsNotNull(district)" in plan and "description" not in plan and "Exchange" not in plan
 
 
-def test_bernoulli_sample_is_a_repeatable_five_percent(spark, town_dir):
-    everything = read_table(spark, town_dir, "incidents").collect()
-    sample = queries.bernoulli_sample(spark, town_dir).collect()
-    assert sample == queries.bernoulli_sample(spark, town_dir).collect()
+def test_bernoulli_sample_is_a_repeatable_five_percent(spark, data_dir):
+    everything = read_table(spark, data_dir, "incidents").collect()
+    sample = queries.bernoulli_sample(spark, data_dir).collect()
+    assert sample == queries.bernoulli_sample(spark, data_dir).collect()
     assert not Counter(sample) - Counter(everything)
     for key in ("primary_type", "district", "report_year"):
         kept = Counter(row[key] for row in sample)

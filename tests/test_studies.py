@@ -3,10 +3,12 @@ import statistics
 from collections import defaultdict, namedtuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.models import studies
-from blotter.models.learners import Boosted
+from blotter.models.learners import Boosted, Forest
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
+from blotter.operators.features import Feature
 from blotter.operators.sampling import split_incidents
 from blotter.queries import modelling as queries
 from blotter.queries.shared_sql import COMPLETE_INCIDENTS, SAMPLE_BUCKET
@@ -105,6 +107,41 @@ def test_dropping_the_offence_type_costs_most(spark, town_dir):
     assert max(results.values(), key=lambda row: row.auc_loss).dropped_feature == "type_index"
 
 
+def test_studies_account_for_every_odd_row(spark, odd_dir):
+    all_train, test = sides(odd_dir)
+    for pct, *counts, _ in rows(queries.sample_size_curve(spark, odd_dir)):
+        train = [case for case in all_train if case.bucket < 100 * pct]
+        scored = len(scorable(train, test))
+        assert counts == [len(train), scored, len(test) - scored]
+    alone = {feature: rate_auc(all_train, test, feature) for feature in Case._fields[:4]}
+    for dropped, scored, best_left, _, _ in rows(queries.feature_ablation(spark, odd_dir)):
+        assert scored == len(scorable(all_train, test))
+        assert best_left == pytest.approx(max(alone[name] for name in alone if name != dropped))
+
+
+def test_a_telling_feature_gains_and_rows_without_it_are_skipped(spark, odd_dir):
+    split = split_incidents(read_table(spark, odd_dir, "incidents"))
+    hint = F.when(F.col("district") == 1, F.col("label").cast("string"))
+    candidates = [Feature("hint_index", "hint", categorical=True)]
+    trials = studies.feature_trials(split.withColumn("hint", hint), candidates, Forest(trees=10))
+    hinted, usual = sorted(trials.collect())
+    train, test = sides(odd_dir)
+    with_hint = ([case for case in side if case.district == 1] for side in (train, test))
+    assert usual.n_scored == len(scorable(train, test)) and usual.auc_gain == 0
+    assert hinted.n_scored == len(scorable(*with_hint)) == len(test) - hinted.n_skipped
+    assert hinted.auc == 1 and hinted.auc_gain == 1 - usual.auc > 0
+
+
+def test_every_added_feature_is_tested_on_the_whole_test_set(spark, town_dir):
+    train, test = sides(town_dir)
+    trials = {row[0]: row for row in queries.added_feature_gain(spark, town_dir).collect()}
+    assert set(trials) == {"none", "location_index", "weekday"}
+    for row in trials.values():
+        assert row.n_scored + row.n_skipped == len(test)
+        assert row.auc >= rate_auc(train, test) - 0.02
+        assert row.auc_gain == row.auc - trials["none"].auc
+
+
 def test_each_point_of_the_boosting_curve_is_a_model_with_that_many_trees(spark, odd_dir):
     split = split_incidents(read_table(spark, odd_dir, "incidents"))
     curve = studies.boosting_curve(split, Boosted(trees=4)).sort("round_no").collect()

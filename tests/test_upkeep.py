@@ -5,7 +5,7 @@ import pytest
 from blotter.jobs import corrections, loading
 from blotter.jobs.migration import reconcile_legacy
 from blotter.operators.reconcile import reconcile
-from blotter.operators.revisions import newest_versions, outcome_flips
+from blotter.operators.revisions import arrest_delays, newest_versions, outcome_flips
 from blotter.plans.frames import small_frame
 from blotter.queries import upkeep as queries
 from blotter.queries import upkeep_sql as sql
@@ -24,6 +24,7 @@ from tests.tables import frame, incident, message
         (queries.merge_feed_into_incidents, sql.MERGED_INCIDENTS),
         (queries.incremental_report_refresh, sql.CURRENT_SUMMARY),
         (queries.arrest_status_changes, sql.ARREST_STATUS_CHANGES),
+        (queries.arrest_delay_curve, sql.ARREST_DELAY_CURVE),
         (queries.legacy_reconcile_job, sql.LEGACY_COMPARISON),
     ],
     ids=by_query_name,
@@ -163,6 +164,20 @@ def test_flips_of_one_incident_are_numbered_across_slices(spark, many_partitions
     assert sorted(rows(flips.select("change_no", "message_id"))) == list(enumerate(changed, 1))
 
 
+def test_a_recent_incident_is_not_taken_for_unsolved(spark):
+    day = 24 * 60
+    solved_at_once, never_solved = message(1, 1, arrest=True), message(2, 2)
+    solved_later = message(3, 3), message(4, 3, 2 * day, arrest=True)
+    recent, correction = message(5, 4, 5 * day), message(6, 9, day, arrest=True)
+    feed = [solved_at_once, never_solved, *solved_later, recent, correction]
+    history = frame(spark, "incidents", [incident(9)])
+    assert sorted(rows(arrest_delays(history, frame(spark, "incident_feed", feed)))) == [
+        (0, 4, 1, 0.25),
+        (2, 2, 1, 0.625),
+        (5, 1, 0, 0.625),
+    ]
+
+
 def test_reconcile_names_every_kind_of_difference(spark):
     old = small_frame(spark, [("a", 2), ("a", 2), (None, 1), ("gone", None)], "k string, n long")
     new = small_frame(spark, [("a", 5), (None, 1), ("fresh", 3)], "k string, n long")
