@@ -19,7 +19,7 @@ from blotter.queries.catalogue import QUERIES
 from blotter.schema import TABLE_SCHEMAS
 from blotter.session import build_session
 from blotter.sources.incidents import SOURCE_FORMATS, read_incidents
-from blotter.sources.results import RESULT_FORMATS, write_result
+from blotter.sources.results import RESULT_FORMATS, read_result, write_result
 from blotter.sources.synthetic import synthetic_incidents
 from blotter.sources.versioned import VersionedFolder
 from blotter.streaming.base import StreamJob
@@ -50,7 +50,10 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def classifiers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train three arrest classifiers on a sample and compare them."""
-    return run_classifiers(_incidents(spark, args, REQUIRED_COLUMNS), args.output, args.fraction)
+    models = run_classifiers(_incidents(spark, args, REQUIRED_COLUMNS), args.output, args.fraction)
+    for table in ("comparison", "importances"):
+        read_result(spark, args.output, table).show()
+    return models
 
 
 def study(spark: SparkSession, args: Namespace) -> DataFrame:

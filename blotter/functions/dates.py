@@ -32,6 +32,17 @@ def written_hour(text: Column | str) -> Column:
     return _number(text, 12, 2) % 12 + F.when(afternoon, 12).otherwise(0)
 
 
+def written_day(text: Column | str) -> Column:
+    """The calendar day of a text that is already known to be valid."""
+    return F.make_date(*_year_month_day(text))
+
+
+def written_time(text: Column | str) -> Column:
+    """The moment, without zone, of a text that is already known to be valid."""
+    clock = written_hour(text), _number(text, 15, 2), _number(text, 18, 2)
+    return F.try_make_timestamp_ntz(*_year_month_day(text), *clock)
+
+
 def event_hour(text: Column | str) -> Column:
     """The hour, 0 to 23; null unless the text is valid."""
     return F.when(is_valid_date(text), written_hour(text))
@@ -44,13 +55,12 @@ def event_year(text: Column | str) -> Column:
 
 def event_day(text: Column | str) -> Column:
     """The calendar day; null unless the text is valid."""
-    return F.when(is_valid_date(text), F.make_date(*_year_month_day(text)))
+    return F.when(is_valid_date(text), written_day(text))
 
 
 def event_time(text: Column | str) -> Column:
     """The moment as a timestamp without zone; null unless the text is valid."""
-    clock = written_hour(text), _number(text, 15, 2), _number(text, 18, 2)
-    return F.when(is_valid_date(text), F.make_timestamp_ntz(*_year_month_day(text), *clock))
+    return F.when(is_valid_date(text), written_time(text))
 
 
 def as_date_text(time: Column) -> Column:

@@ -20,7 +20,7 @@ from blotter.operators.prepare import complete_incidents
 from blotter.operators.sampling import with_row_key
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 from blotter.sources.results import publish_results, read_result
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def model_tables(
     )
     ranking = rank_models(results, tie_break=position_in(learners, "model_name"))
     is_best = (F.col("place") == 1).alias("is_best")
-    ranking = checkpointed(
+    ranking = kept_summary(
         ranking.select("model_name", *counts, "auc", *METRICS, is_best, "train_seconds")
     )
     return {

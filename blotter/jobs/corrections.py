@@ -4,7 +4,7 @@ Both jobs can be stopped at any point and rerun. Storing a version twice changes
 older version never replaces a newer one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.measures import arrest_rate
 from blotter.operators.revisions import VERSION_ORDER, as_versions, newest_versions, replacements
-from blotter.plans.workspace import scratch_folder
+from blotter.plans.frames import union_all
+from blotter.plans.workspace import checkpointed, scratch_folder
 from blotter.sources.upserts import RunningTotals, UpsertTable
+from blotter.sources.versioned import Version
 
 HISTORY = "history"
 
@@ -46,25 +48,44 @@ class OutcomeSummary:
         self.contributions = incident_table(spark, f"{path}/contributions")
         self.totals = RunningTotals(spark, f"{path}/summary", group_by)
 
-    def apply(self, versions: DataFrame, label: str) -> None:
-        """Take in a batch of versions, unless one with that label was taken in already."""
-        versions = versions.select(self.columns)
-        self._count_last_batch(versions.schema)
-        self.contributions.upsert(versions, label)
-        self._count_last_batch(versions.schema)
+    def apply(self, batches: Mapping[str, DataFrame]) -> None:
+        """Take in batches of versions in turn, except those whose label was taken in already."""
+        if not batches:
+            return
+        batches = {label: versions.select(self.columns) for label, versions in batches.items()}
+        self._count_unfinished_batch(next(iter(batches.values())).schema)
+        pending = {label: rows for label, rows in batches.items() if not self.totals.has(label)}
+        if not pending:
+            return
+        # One pass over the stored table serves all batches.
+        earlier = self.contributions.matching(union_all(pending.values()))
+        if len(pending) > 1:
+            earlier = checkpointed(earlier)
+        for label, versions in pending.items():
+            self.contributions.upsert(versions, label)
+            incoming = self._stored(self.contributions.last_batch(), versions.schema)
+            self._count(earlier, incoming)
+            earlier = earlier.unionByName(incoming)
 
     def read(self) -> DataFrame:
         """The counts and arrest rate of each group that has a current incident."""
         return self.totals.read().withColumn("arrest_rate", arrest_rate())
 
-    def _count_last_batch(self, schema: StructType) -> None:
-        """Add the last stored batch to the counts if they lack it, as they may after a stop."""
+    def _count_unfinished_batch(self, schema: StructType) -> None:
+        """After a stop, the last batch may be stored but not yet counted."""
+        batch = self.contributions.last_batch()
+        if batch and not self.totals.has(batch.label):
+            incoming = self._stored(batch, schema)
+            self._count(self.contributions.matching(incoming, before=batch), incoming)
+
+    def _stored(self, batch: Version, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(batch.path)
+
+    def _count(self, earlier: DataFrame, incoming: DataFrame) -> None:
+        """Add to the counts what the last stored batch, ``incoming``, changes."""
         batch = self.contributions.last_batch()
-        if batch is None or self.totals.has(batch.label):
-            return
-        incoming = self.spark.read.schema(schema).parquet(batch.path)
         if batch.partial:
-            changes = replacements(self.contributions.matching(incoming, before=batch), incoming)
+            changes = replacements(earlier, incoming)
         else:
             changes = incoming.withColumn("sign", F.lit(1))
         sign, arrest = F.col("sign").cast("long"), F.col("arrest")
@@ -81,15 +102,15 @@ def refresh_report(incidents: DataFrame, feed: DataFrame, path: str) -> DataFram
     """Bring the summary by year and type up to date, one month of arrivals at a time."""
     spark = incidents.sparkSession
     summary = OutcomeSummary(spark, path, ["report_year", "primary_type"])
-    summary.apply(as_versions(incidents), HISTORY)
+    summary.apply({HISTORY: as_versions(incidents)})
 
     # One pass sorts the feed into a folder per month, so each batch reads only its own messages.
     month = (F.year("received_at") * 100 + F.month("received_at")).alias("month")
     arrivals, staged = feed.select(*summary.columns, month), scratch_folder(spark, "months")
     arrivals.write.partitionBy("month").parquet(staged)
     arrivals = spark.read.schema(arrivals.schema).parquet(staged)
-    for month, fingerprint in sorted(arrivals.groupBy("month").agg(_fingerprint()).collect()):
-        summary.apply(arrivals.where(F.col("month") == month), f"{month}-{fingerprint}")
+    months = sorted(arrivals.groupBy("month").agg(_fingerprint()).collect())
+    summary.apply({f"{at}-{mark}": arrivals.where(F.col("month") == at) for at, mark in months})
     return summary.read()
 
 

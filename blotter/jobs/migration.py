@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.facets import facet_counts
 from blotter.operators.reconcile import reconcile
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 from blotter.sources.results import publish_results, read_result
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def reconcile_legacy(tallies: DataFrame, incidents: DataFrame, output: str) -> D
     """Publish ``status_counts`` and the returned ``comparison``, one row per report and key."""
     spark = incidents.sparkSession
     fresh = facet_counts(incidents, LEGACY_REPORTS, [F.count("*").alias("tally")])
-    comparison = checkpointed(
+    comparison = kept_summary(
         reconcile(
             old=tallies.where(F.col("report").isin(*LEGACY_REPORTS)),
             new=fresh.toDF("report", "group_key", "tally"),

@@ -15,7 +15,7 @@ from blotter.operators.revisions import as_versions, newest_versions
 from blotter.operators.sampling import split_incidents
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 from blotter.sources.results import publish_results, read_result
 from blotter.sources.versioned import VersionedFolder
 
@@ -84,7 +84,7 @@ def retrain(
         "challenger": lambda: learner.fit(TrainingSet.of(train)),
     }
     models = dict(zip(trainers, concurrently(store.spark, lambda fit: fit(), trainers.values())))
-    verdict = checkpointed(_judge(models, test.where("from_feed")))
+    verdict = kept_summary(_judge(models, test.where("from_feed")))
     if verdict.where("is_promoted").first().contender == "challenger":
         store.release(models["challenger"], "challenger")
     return verdict

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.operators.explore import fill_years
 from blotter.operators.report import SECTIONS, report_sections
 from blotter.plans.frames import small_frame
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 from blotter.sources.results import publish_results, read_result
 from blotter.sources.tables import register
 
@@ -25,7 +25,7 @@ def report_tables(incidents: DataFrame) -> dict[str, DataFrame]:
     """
     spark = incidents.sparkSession
     register(incidents, VIEW)
-    report = checkpointed(report_sections(spark, VIEW))
+    report = kept_summary(report_sections(spark, VIEW))
     sections = {name: report.where(F.col("section") == name).drop("section") for name in SECTIONS}
     per_year = sections["years"].select(
         F.col("item").try_cast("int").alias("report_year"), F.col("records").alias("incident_count")

@@ -18,7 +18,7 @@ from blotter.operators.prepare import REQUIRED_COLUMNS, complete_incidents
 from blotter.operators.sampling import hash_sample, hash_split
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
-from blotter.plans.workspace import cached, checkpointed
+from blotter.plans.workspace import cached, kept_summary
 from blotter.sources.results import publish_results, read_result
 
 log = logging.getLogger(__name__)
@@ -68,7 +68,7 @@ def _split_sample(incidents: DataFrame, fraction: float) -> DataFrame:
 
 def _preview(sample: DataFrame, profiles: DataFrame) -> DataFrame:
     vocabulary = index_vocabulary(train_and_test(profiles)[0], weight="records")
-    return checkpointed(feature_preview(train_and_test(sample)[0], vocabulary))
+    return kept_summary(feature_preview(train_and_test(sample)[0], vocabulary))
 
 
 def _row_counts(full: int, profiles: DataFrame) -> DataFrame:

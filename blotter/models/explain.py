@@ -11,7 +11,7 @@ from blotter.models.model import ArrestModel
 from blotter.models.training import TrainingSet, profile_rate
 from blotter.operators.features import sources, vector_inputs
 from blotter.plans.frames import small_frame
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 
 def feature_names(model: ArrestModel) -> list[str]:
@@ -41,9 +41,11 @@ def logistic_terms(training: TrainingSet, learner: Logistic = Logistic()) -> Dat
         coefficients = dict(zip(feature_names(model), fitted.coefficients))
         terms = {"intercept": fitted.intercept, **coefficients}
         objective = fitted.summary.objectiveHistory[-1]
-        rows = [(term, float(value), math.exp(value), objective) for term, value in terms.items()]
-    columns = "term string, coefficient double, odds_ratio double, objective double"
-    return small_frame(training.profiles.sparkSession, rows, columns)
+        rows = [(term, float(value), objective) for term, value in terms.items()]
+    columns = "term string, coefficient double, objective double"
+    return small_frame(training.profiles.sparkSession, rows, columns).select(
+        "term", "coefficient", F.exp("coefficient").alias("odds_ratio"), "objective"
+    )
 
 
 def tree_rules(training: TrainingSet, max_depth: int = 5) -> DataFrame:
@@ -75,7 +77,7 @@ def contributions(model: ArrestModel, population: DataFrame) -> DataFrame:
     """
     keys = sources(model.features)
     profiles = population.groupBy(*keys).agg(F.sum("records").alias("records"))
-    scored = checkpointed(model.score(profiles).where(F.col("status") == "scored"))
+    scored = kept_summary(model.score(profiles).where(F.col("status") == "scored"))
 
     # Each bit of ``known`` says whether one feature is known; the others' values are hidden.
     count, known = len(keys), F.col("known")

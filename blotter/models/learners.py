@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -28,9 +27,8 @@ class Learner(ABC):
     """A kind of model with its settings. It uses all features but the ``ignored`` ones."""
 
     ignored: tuple[str, ...] = ()
-
     # A pass over this many profiles is just long enough to be worth a task of its own.
-    profiles_per_task: ClassVar[int] = 16_000
+    profiles_per_task: int = 16_000
 
     def fit(self, training: TrainingSet) -> ArrestModel:
         """Fit the model. With nothing to learn from, it gives the one label that it has seen."""
@@ -139,10 +137,9 @@ class Forest(Tree):
     """
 
     trees: int = 100
-
-    min_examples: ClassVar[int] = 2_000
+    min_examples: int = 2_000
     # Each pass takes every example through every tree.
-    profiles_per_task: ClassVar[int] = 6_000
+    profiles_per_task: int = 8_000
 
     def examples(self, training: TrainingSet) -> DataFrame:
         return training.rate_examples(self.profiles_per_task, self.min_examples)

@@ -14,7 +14,7 @@ from blotter.operators.features import Feature, categorical, sources
 from blotter.operators.prepare import has_values
 from blotter.plans.frames import small_frame
 from blotter.plans.joins import lookup
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 # Where a model's last stage puts the chance of arrest, or a vector of both classes' chances.
 CHANCE = "_chance"
@@ -89,7 +89,7 @@ class ArrestModel:
         keys = sources(self.features)
         scores = self.score(profiles.select(*keys).distinct())
         scores = scores.where(F.col("status") == "scored").drop("status")
-        return lookup(rows, checkpointed(scores), keys)
+        return lookup(rows, kept_summary(scores), keys)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its indexes in a new folder."""

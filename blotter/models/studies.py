@@ -21,22 +21,24 @@ from blotter.operators.evaluate import CONFUSION_CELLS, evaluate
 from blotter.operators.features import CATEGORICAL, FEATURES, Feature, sources
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 _CATEGORIES = sources(CATEGORICAL)
+# Many fits at once fill the cores by themselves, and each extra task adds to a fit's shuffles.
+_ONE_OF_MANY_FORESTS = Forest(profiles_per_task=24_000)
 
 
 def tested(model: ArrestModel, profiles: DataFrame, **tags) -> DataFrame:
     """Profiles with the model's ``score`` and ``prediction``, and constant columns that name it."""
     scored = model.score(profiles).withColumnRenamed("probability", "score")
-    return checkpointed(scored.withColumns({name: F.lit(value) for name, value in tags.items()}))
+    return kept_summary(scored.withColumns({name: F.lit(value) for name, value in tags.items()}))
 
 
 def rate_baseline(split: DataFrame) -> DataFrame:
     """One row: the test quality of scoring each incident by its type's train arrest rate."""
     counts = split.groupBy(*_CATEGORIES, "label", "split_name").agg(F.count("*").alias("records"))
     trained = F.when(F.col("split_name") == "train", F.col("records"))
-    rated = checkpointed(counts).withColumn("score", _type_rate(trained, Window.partitionBy()))
+    rated = kept_summary(counts).withColumn("score", _type_rate(trained, Window.partitionBy()))
     test = train_and_test(rated)[1].withColumn("prediction", decide(F.col("score")))
     return evaluate(test, weight="records").select("n_skipped", *CONFUSION_CELLS, "accuracy", "auc")
 
@@ -60,13 +62,13 @@ def cross_validate(
     def score_fold(number: int) -> DataFrame:
         held_out = F.col("fold") == number
         forest = largest.fit(TrainingSet.of(train.where(~held_out)))
-        return checkpointed(subforest_scores(forest, train.where(held_out), sizes))
+        return kept_summary(subforest_scores(forest, train.where(held_out), sizes))
 
     trials = product(tree_counts, depths, range(folds))
     grid = small_frame(spark, trials, "tree_count int, max_depth int, fold long")
     by_fold = F.sort_array(F.collect_list(F.struct("fold", "auc")))
     is_best = place(F.desc_nulls_last("mean_auc"), "max_depth", "tree_count") == 1
-    settings = checkpointed(
+    settings = kept_summary(
         _with_quality(grid, concurrently(spark, score_fold, range(folds)), grid.columns)
         .groupBy("tree_count", "max_depth")
         .agg(by_fold["auc"].alias("fold_aucs"))
@@ -91,7 +93,7 @@ def sample_size_curve(
     return _compare_training_sets(split.sparkSession, trials, "sample_pct", learner)
 
 
-def backtest(complete: DataFrame, learner: Learner = Forest()) -> DataFrame:
+def backtest(complete: DataFrame, learner: Learner = _ONE_OF_MANY_FORESTS) -> DataFrame:
     """For each year but the first: the quality of a model that has seen earlier years only.
 
     ``baseline_auc`` is that of scoring by the type's arrest rate in those earlier years.
@@ -207,7 +209,7 @@ def _staged_margins(model: ArrestModel, profiles: DataFrame) -> DataFrame:
         F.array(F.lit(0.0)),
         lambda sums, vote: F.array_append(sums, F.element_at(sums, -1) + vote),
     )
-    staged = checkpointed(voted.select("split_name", "label", "records", margins.alias("margins")))
+    staged = kept_summary(voted.select("split_name", "label", "records", margins.alias("margins")))
     each = F.posexplode("margins").alias("round_no", "margin")
     return staged.select("split_name", "label", "records", each).where(F.col("round_no") > 0)
 

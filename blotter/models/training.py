@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.features import FEATURES, Feature, categorical, sources, vector_inputs
 from blotter.operators.prepare import drop_missing
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 # An MLlib model holds its categories in memory, so their number is checked before it is fitted.
 MAX_CATEGORIES = 100_000
@@ -31,7 +31,7 @@ def count_profiles(
 ) -> DataFrame:
     """``records`` per feature values, label and ``groups``, computed once and kept."""
     per_profile = rows.groupBy(*sources(features), "label", *groups)
-    return checkpointed(per_profile.agg(F.count("*").alias("records")))
+    return kept_summary(per_profile.agg(F.count("*").alias("records")))
 
 
 def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.evaluate import METRICS
+from blotter.operators.prepare import drop_missing
 
 BOARD_METRICS = ("auc", *METRICS, "train_seconds")
 
@@ -46,7 +47,9 @@ def run_agreement(scored: DataFrame, runs: DataFrame) -> DataFrame:
     bounded by the list of runs, however large the runs are and however often a row is repeated.
     """
     runs = runs.select("run_id", "model_name")
-    answers = scored.select("record_id", "run_id", "prediction", "score").distinct()
+    # With the joins' own null checks made up front, all uses share one scan and one shuffle.
+    known = drop_missing(scored, ["record_id", "run_id"])
+    answers = known.select("record_id", "run_id", "prediction", "score").distinct()
     answers = answers.join(runs, "run_id")
     sizes = runs.join(answers.groupBy("run_id").agg(F.count("*").alias("size")), "run_id", "left")
 

@@ -10,7 +10,7 @@ from blotter.functions.measures import place
 from blotter.operators.facets import facet_counts
 from blotter.operators.prepare import has_values
 from blotter.plans.joins import lookup
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def apply_index(
     """
     if invalid not in INVALID_POLICIES:
         raise ValueError(f"invalid must be one of {INVALID_POLICIES}, not {invalid!r}")
-    vocabulary = checkpointed(vocabulary)
+    vocabulary = kept_summary(vocabulary)
     for feature in features:
         indexes = vocabulary.where(F.col("feature") == feature.source).select(
             F.col("category").alias(feature.source), F.col("category_index").alias(feature.name)

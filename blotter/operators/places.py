@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import event_day, event_time, from_seconds, is_valid_date, to_seconds
+from blotter.functions.dates import (
+    from_seconds,
+    is_valid_date,
+    to_seconds,
+    written_day,
+    written_time,
+)
 from blotter.functions.measures import place
 from blotter.operators.prepare import drop_missing
 from blotter.plans.frames import union_all
@@ -50,7 +56,7 @@ def daily_spikes(incidents: DataFrame, key: str = "district", days: int = 28) ->
     daily = (
         drop_missing(incidents, [key])
         .where(is_valid_date("date_text"))
-        .groupBy(key, event_day("date_text").alias("event_day"))
+        .groupBy(key, written_day("date_text").alias("event_day"))
         .agg(F.count("*").alias("records"))
     )
     before = Window.partitionBy(key).orderBy(F.unix_date("event_day")).rangeBetween(-days, -1)
@@ -64,15 +70,12 @@ def repeat_hits(incidents: DataFrame, busy_share: float | None = None) -> DataFr
     Ordinary blocks take one window each. Blocks with more than ``busy_share`` of all rows, by
     default half a shuffle partition's worth, are found with a sketch and spread over many tasks.
     """
-    busy = hot_keys(incidents, "block_address", busy_share)
-    hits = (
-        drop_missing(incidents, ["block_address"])
-        .where(is_valid_date("date_text"))
-        .select("incident_id", "block_address", to_seconds(event_time("date_text")).alias("second"))
-    )
-    ordinary = _look_back_by_window(hits.join(busy, "block_address", "left_anti"))
-    crowded = _look_back_by_sweep(hits.join(busy, "block_address", "left_semi"))
-    return ordinary.unionByName(crowded).select(
+    busy = [block for block, _ in hot_keys(incidents, "block_address", busy_share).collect()]
+    is_busy = F.col("block_address").isin(busy)
+    hits = _look_back_by_window(_hits(incidents.where(~is_busy)))
+    if busy:
+        hits = hits.unionByName(_look_back_by_sweep(_hits(incidents.where(is_busy))))
+    return hits.select(
         "incident_id",
         "block_address",
         from_seconds(F.col("second")).alias("event_time"),
@@ -81,6 +84,12 @@ def repeat_hits(incidents: DataFrame, busy_share: float | None = None) -> DataFr
     )
 
 
+def _hits(incidents: DataFrame) -> DataFrame:
+    located = drop_missing(incidents, ["block_address"]).where(is_valid_date("date_text"))
+    second = to_seconds(written_time("date_text")).alias("second")
+    return located.select("incident_id", "block_address", second)
+
+
 def _look_back_by_window(hits: DataFrame) -> DataFrame:
     # Two growing frames cost one pass; a sliding frame would be recounted for every row.
     block = Window.partitionBy("block_address").orderBy("second")

@@ -7,7 +7,7 @@ from blotter.functions.measures import OUTCOME_COUNTS, arrest_rate, totals
 from blotter.functions.names import quoted
 from blotter.operators.explore import MIN_RECORDS, ranked
 from blotter.plans.frames import union_all
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 from blotter.sources.tables import register
 
 SECTIONS = ("types", "locations", "years", "overall", "type_rates")
@@ -45,7 +45,7 @@ def report_sections(
     ``types`` and ``locations`` rank by count and ``years`` lists all years. ``overall`` has the
     arrest rate in percent of all records, ``type_rates`` as a fraction of the known outcomes.
     """
-    tallies = checkpointed(spark.sql(_TALLIES, args={"view": quoted(view)}))
+    tallies = kept_summary(spark.sql(_TALLIES, args={"view": quoted(view)}))
     register(tallies, f"{view}_tallies")
     types, years = (tallies.where(F.col("facet") == facet) for facet in ("type", "year"))
     rates = types.where(F.col("records") >= min_records).withColumn("rate", arrest_rate())

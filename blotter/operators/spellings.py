@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.facets import facet_counts
 from blotter.plans.joins import lookup
-from blotter.plans.workspace import checkpointed
+from blotter.plans.workspace import kept_summary
 
 
 def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +26,7 @@ def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def merge_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows with every text in ``columns`` in its usual spelling."""
-    variants, merged = checkpointed(spelling_variants(df, columns)), df
+    variants, merged = kept_summary(spelling_variants(df, columns)), df
     for name in columns:
         own = variants.where(F.col("column_name") == name)
         fixes = own.select(F.col("spelling").alias(name), "usual_spelling")

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from blotter.functions.measures import total
 from blotter.plans.skew import hot_keys
+from blotter.plans.workspace import checkpointed
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -44,7 +45,7 @@ def lookup(
 
     key = F.xxhash64(*(F.col(name).try_cast(table.schema[name].dataType) for name in on))
     rows, table = (side.withColumn("_key", key) for side in (rows, table))
-    hot = hot_keys(rows, "_key").withColumnRenamed("tasks", "_salts")
+    hot = F.broadcast(checkpointed(hot_keys(rows, "_key").withColumnRenamed("tasks", "_salts")))
     rows, table = (side.join(hot, "_key", "left").fillna(1, ["_salts"]) for side in (rows, table))
     rows = rows.withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
     table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

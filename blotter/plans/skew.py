@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.functions.names import quoted
-from blotter.plans.workspace import checkpointed
 
 # A frequent-items sketch overcounts by at most this many rows per n / (items it tracks).
 _FREQUENT_ITEMS_ERROR = 3.5
@@ -57,10 +56,10 @@ def frequent_values(df: DataFrame, key: str, min_share: float) -> DataFrame:
 def hot_keys(df: DataFrame, key: str, min_share: float | None = None) -> DataFrame:
     """The values of ``key`` that would overload a task, each with the ``tasks`` that it fills.
 
-    By default a value is hot from half a shuffle partition's worth of rows. The result is marked
-    for broadcast, since it has at most ``2 / min_share`` rows whatever the size of the table.
+    By default a value is hot from half a shuffle partition's worth of rows. The result is safe
+    to collect or broadcast: it has at most ``2 / min_share`` rows, whatever the size of the table.
     """
     partitions = shuffle_partitions(df.sparkSession)
     hot = frequent_values(df, key, min_share or max(0.5 / partitions, _MIN_HOT_SHARE))
     tasks = F.ceil(F.col("records_estimate") / F.col("total_records") * partitions).cast("int")
-    return F.broadcast(checkpointed(hot.select(quoted(key), tasks.alias("tasks"))))
+    return hot.select(quoted(key), tasks.alias("tasks"))

@@ -34,9 +34,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder."""
     shared_folder(df.sparkSession)
-    kept = df.checkpoint()
-    # A small result comes out as one partition. Once Spark is told so, it groups and sorts that
-    # result in place instead of spending a shuffle on each step.
+    return df.checkpoint()
+
+
+def kept_summary(summary: DataFrame) -> DataFrame:
+    """:func:`checkpointed` for counts per code, which are often small and are used many times.
+
+    A small one comes out as one partition. Once Spark is told so, it groups and sorts that summary
+    in place instead of spending a shuffle on each step. A larger one stays spread out.
+    """
+    kept = checkpointed(summary)
     return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 

@@ -7,7 +7,7 @@ skips test rows whose offence type or domestic value no train row has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import event_day
+from blotter.functions.dates import written_day
 from blotter.jobs.production import ModelStore, retrain, score_feed, train_model
 from blotter.models import explain, studies
 from blotter.models.learners import Boosted, Forest, Learner, Logistic
@@ -16,7 +16,7 @@ from blotter.operators import features
 from blotter.operators.prepare import complete_incidents, with_model_columns
 from blotter.operators.sampling import split_incidents
 from blotter.plans.joins import lookup
-from blotter.plans.workspace import checkpointed, scratch_folder
+from blotter.plans.workspace import kept_summary, scratch_folder
 from blotter.queries.inputs import history_and_feed
 from blotter.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def added_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test AUC that a forest of 25 trees gains from the kind of place, or from the weekday."""
     split = _split(spark, data_dir).fillna("", ["location_description"])
-    dated = split.withColumn("weekday", F.weekday(event_day("date_text")))
+    dated = split.withColumn("weekday", F.weekday(written_day("date_text")))
     return studies.feature_trials(dated, UNUSED_FEATURES, Forest(trees=25))
 
 
@@ -147,7 +147,7 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     profiles = count_profiles(split, "split_name")
     forest = Forest().fit(TrainingSet.of(train_and_test(profiles)[0]))
-    explained = checkpointed(explain.contributions(forest, profiles))
+    explained = kept_summary(explain.contributions(forest, profiles))
     test = train_and_test(split)[1].select("incident_id", "label", *features.SOURCES)
     matched = lookup(test, explained, features.SOURCES)
     return matched.select("incident_id", "label", *explained.columns)

@@ -1,5 +1,6 @@
 """Writing a job's result tables, and reading them back."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,8 @@ from blotter.plans.overlap import concurrently
 from blotter.sources.exports import write_csv
 from blotter.sources.versioned import VersionedFolder
 
+log = logging.getLogger(__name__)
+
 RESULT_FORMATS = ("parquet", "csv")
 
 
@@ -25,6 +28,7 @@ def publish_results(spark: SparkSession, output: str, tables: Mapping[str, DataF
     """Replace the output folder's tables, all of them or none."""
     with VersionedFolder(spark, output).publish() as folder:
         concurrently(spark, lambda name: write_result(tables[name], f"{folder}/{name}"), tables)
+    log.info("published %s in %s", ", ".join(tables), folder)
 
 
 def read_result(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -82,7 +82,8 @@ class UpsertTable:
         versions = self.folder.live(before)
         if not versions:
             return rows.limit(0)
-        return self._scan(versions, like=rows).join(rows.select(self.key), self.key, "left_semi")
+        keys = rows.select(self.key).distinct()
+        return self._scan(versions, like=rows).join(keys, self.key, "left_semi")
 
     def _scan(self, versions: Sequence[Version], like: DataFrame) -> DataFrame:
         paths = [version.path for version in versions]

@@ -8,7 +8,7 @@ burst, so a batch adds at most one span per block and day, however many messages
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import event_time, is_valid_date
+from blotter.functions.dates import is_valid_date, written_time
 from blotter.operators.prepare import drop_missing
 from blotter.plans.frames import union_all
 from blotter.plans.joins import lookup
@@ -33,7 +33,7 @@ class BlockBursts(UpdatingJob):
         return (
             drop_missing(stream, ["block_address"])
             .where(is_valid_date("date_text"))
-            .select("block_address", "incident_id", event_time("date_text").alias("event_time"))
+            .select("block_address", "incident_id", written_time("date_text").alias("event_time"))
             .withColumn("event_day", F.col("event_time").cast("date"))
         )
 

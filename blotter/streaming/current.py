@@ -49,7 +49,7 @@ class TypeArrestRates(UpdatingJob):
         return self.summary.totals.has(label)
 
     def update(self, rows: DataFrame, label: str) -> None:
-        self.summary.apply(rows, label)
+        self.summary.apply({label: rows})
 
     def result(self) -> DataFrame:
         """Counts and arrest rate per type that has a current incident."""

@@ -56,7 +56,8 @@ class ArrestScoring(AppendingJob):
     """Scores each arriving message once.
 
     Release a model to ``store`` before the first start. It lies in the output folder, so every
-    restart scores with the same one. Messages that cannot be scored are stored with the reason.
+    restart scores with the same one. Messages that cannot be scored are stored with the reason,
+    and each batch's progress report counts them as ``skipped``.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -65,7 +66,8 @@ class ArrestScoring(AppendingJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         messages = once_each(scoring_input(stream), ["message_id"])
-        return self.store.load().score(messages).drop(*SOURCES)
+        scores = self.store.load().score(messages).drop(*SOURCES)
+        return scores.observe("scoring", F.count_if(F.col("status") != "scored").alias("skipped"))
 
     def process(self, stream: DataFrame, interval: str | None = None) -> None:
         super().process(stream, interval)

@@ -1,6 +1,7 @@
 """Streams from folders that files arrive in, and from stored tables."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ MAX_FILES_PER_BATCH = 4096
 MIN_BATCHES = 3
 
 # The least and the most stored input that one state partition is planned for.
-_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 1024 * 1024, 32 * 1024 * 1024
+_MIN_PARTITION_BYTES, _MAX_PARTITION_BYTES = 512 * 1024, 32 * 1024 * 1024
 
 
 def watch_table(
@@ -44,15 +45,18 @@ def replay(
 ) -> DataFrame:
     """A stored Parquet table as a stream of several batches, to backfill a streaming job.
 
-    A table of many files is streamed in place. One of too few is first copied into more files, in
-    its stored order. The stream gets a session of its own, with state sized to the table.
+    A table of many files is streamed in place. One of too few is first copied into more files, so
+    that every batch is read by several tasks. The stream gets a session of its own, with state
+    sized to the table.
     """
     table = spark.read.schema(schema).parquet(path)
+    partitions = _state_partitions(spark, stored_bytes(spark, path))
     if len(table.inputFiles()) < batches:
-        path, rows_per_file = scratch_folder(spark, "replay"), math.ceil(table.count() / batches)
+        path = scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / (batches * partitions))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
-    session = _session_for_state(spark, stored_bytes(spark, path))
+    session = _session_like(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     return watch_table(session, path, schema, batch_size(len(table.inputFiles()), batches))
 
 
@@ -60,12 +64,15 @@ def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 
-def _session_for_state(spark: SparkSession, input_bytes: int) -> SparkSession:
-    # State partitions are fixed for a stream's life, and each costs files in every batch.
-    worthwhile = min(spark.sparkContext.defaultParallelism, input_bytes / _MIN_PARTITION_BYTES)
-    partitions = math.ceil(max(1, worthwhile, input_bytes / _MAX_PARTITION_BYTES))
-    settings = {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+def _session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
-    for key, value in settings.items():
+    set_since_the_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**STATE_STORE_SETTINGS, **set_since_the_start, **changes}.items():
         session.conf.set(key, value)
     return session
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    # State partitions are fixed for a stream's life, and each costs files in every batch.
+    worthwhile = min(spark.sparkContext.defaultParallelism, input_bytes / _MIN_PARTITION_BYTES)
+    return math.ceil(max(1, worthwhile, input_bytes / _MAX_PARTITION_BYTES))

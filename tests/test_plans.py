@@ -10,7 +10,7 @@ from blotter.plans.frames import small_frame
 from blotter.plans.joins import lookup, size_in_bytes
 from blotter.plans.overlap import concurrently
 from blotter.plans.skew import hot_keys
-from blotter.plans.workspace import cached, checkpointed, scratch_folder, shared_folder
+from blotter.plans.workspace import cached, kept_summary, scratch_folder, shared_folder
 from tests.helpers import assert_same_rows, plan_of, rows
 
 
@@ -85,8 +85,8 @@ def test_a_cache_is_released_even_after_a_failure(spark):
     assert not df.storageLevel.useMemory
 
 
-def test_only_a_checkpoint_of_one_partition_is_grouped_in_place(spark):
-    small, large = (checkpointed(spark.range(0, 10, 1, partitions)) for partitions in (1, 4))
+def test_only_a_summary_of_one_partition_is_grouped_in_place(spark):
+    small, large = (kept_summary(spark.range(0, 10, 1, partitions)) for partitions in (1, 4))
     assert "Exchange" not in plan_of(small.groupBy(F.col("id") % 2).count())
     assert large.rdd.getNumPartitions() == 4
 

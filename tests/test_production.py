@@ -1,3 +1,6 @@
+from collections import defaultdict
+from statistics import fmean
+
 import pytest
 
 from blotter.jobs.production import ModelStore, retrain, train_model
@@ -26,6 +29,11 @@ SELECT message_id, incident_id,
 FROM {MESSAGES} AS messages JOIN ({INDEXED_MESSAGES}) USING (message_id, incident_id)
 """
 
+CURRENT_CASES = f"""
+SELECT primary_type, domestic, {SPLIT_BUCKET} < 8000, message_id IS NOT NULL, arrest::INT
+FROM (SELECT *, {EVENT_TIME} AS event_time FROM {CURRENT_INCIDENTS}) WHERE {IS_COMPLETE}
+"""
+
 
 def test_each_message_is_scored_once_or_told_why_not(spark, data_dir):
     scores = queries.saved_model_feed_scoring(spark, data_dir).collect()
@@ -45,12 +53,8 @@ def test_each_message_is_scored_once_or_told_why_not(spark, data_dir):
 
 
 def test_both_contenders_are_judged_on_the_same_corrected_rows(spark, data_dir):
-    merged = f"""
-        SELECT primary_type, domestic, {SPLIT_BUCKET} < 8000, message_id IS NOT NULL
-        FROM (SELECT *, {EVENT_TIME} AS event_time FROM {CURRENT_INCIDENTS}) WHERE {IS_COMPLETE}
-    """
     history = f"SELECT primary_type, domestic FROM {COMPLETE_INCIDENTS} WHERE split_name = 'train'"
-    current = sql_rows(data_dir, merged)
+    current = sql_rows(data_dir, CURRENT_CASES)
     judged = [row for row in current if not row[2] and row[3]]
     challenger, champion = sorted(queries.retrain_and_promote(spark, data_dir).collect())
     for result, train in (
@@ -65,6 +69,22 @@ def test_both_contenders_are_judged_on_the_same_corrected_rows(spark, data_dir):
     assert (champion.is_promoted, challenger.is_promoted) == (not is_better, is_better)
 
 
+def test_both_contenders_rank_nearly_as_well_as_their_type_rates(spark, city_dir):
+    current = sql_rows(city_dir, CURRENT_CASES)
+    history = f"SELECT primary_type, label FROM {COMPLETE_INCIDENTS} WHERE split_name = 'train'"
+    judged = [row for row in current if not row[2] and row[3]]
+    corrected = [row for row in current if row[2]]
+    trained_on = {"champion": sql_rows(city_dir, history), "challenger": corrected}
+    for result in queries.retrain_and_promote(spark, city_dir).collect():
+        train, labels = trained_on[result.contender], defaultdict(list)
+        for offence, *_, label in train:
+            labels[offence].append(label)
+        rates = {offence: fmean(seen) for offence, seen in labels.items()}
+        overall = fmean(row[-1] for row in train)
+        baseline = pair_auc((label, rates.get(offence, overall)) for offence, *_, label in judged)
+        assert result.auc >= baseline - 0.03
+
+
 @pytest.fixture
 def history(spark):
     records = (incident(key, primary_type="AB"[key % 2], arrest=key % 2 == 0) for key in range(100))

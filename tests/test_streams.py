@@ -19,7 +19,7 @@ from blotter.streaming.counts import DailyDistrictCounts, LocationHotspots, Mode
 from blotter.streaming.current import CurrentIncidents, TypeArrestRates
 from blotter.streaming.logs import ArrestScoring, ExportIngest, MessageLog
 from blotter.streaming.sources import replay, watch_exports, watch_table
-from tests import logistic
+from tests import helpers, logistic
 from tests.helpers import assert_matches_sql, assert_same_rows, by_query_name, rows, sql_rows
 from tests.tables import HEADER, arrow_table, csv_line, date_text, incident, message
 
@@ -184,12 +184,16 @@ def test_scoring_resumes_with_the_saved_model_and_counts_what_it_skips(spark, od
     model = train_model(read_table(spark, odd_dir, "incidents"), Logistic())
     ArrestScoring(spark, tmp_path / "out").store.release(model)
     inbox = Inbox(spark, tmp_path)
+    reported = 0
     for delivery in thirds(odd_dir):
         job = ArrestScoring(spark, tmp_path / "out")
-        scores = rows(job.run(inbox.deliver(delivery)))
+        query = job.start(inbox.deliver(delivery))
+        query.awaitTermination()
+        reported += sum(batch.observedMetrics["scoring"].skipped for batch in query.recentProgress)
+    scores = rows(job.result())
     assert_same_rows(scores, expected_scores(odd_dir), tolerance=1e-6)
     skipped = Counter(row.status for row in job.skipped().collect())
-    assert set(skipped) == {"incomplete", "unseen"}
+    assert set(skipped) == {"incomplete", "unseen"} and skipped.total() == reported
     assert len(scores) + skipped.total() == len(sql_rows(odd_dir, sql.MESSAGE_LOG))
 
 
@@ -203,3 +207,9 @@ def test_a_replay_has_several_batches_and_leaves_the_session_alone(spark, odd_di
     sizes = [batch.numInputRows for batch in query.recentProgress]
     assert len(sizes) >= 3 and sum(sizes) == feed.count()
     assert spark.conf.getAll == settings
+
+
+def test_a_replay_inherits_the_callers_settings(spark, odd_dir):
+    with helpers.settings(spark, {"spark.sql.files.maxPartitionBytes": "12345"}):
+        stream = replay(spark, table_path(odd_dir, "incident_feed"), FEED_SCHEMA)
+    assert stream.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "12345"

@@ -149,9 +149,9 @@ def test_a_month_that_grows_after_a_stop_is_counted_right(
 def test_a_correction_empties_its_old_group(spark, tmp_path):
     summary = corrections.OutcomeSummary(spark, tmp_path, ["primary_type"])
     correction = frame(spark, "incident_feed", [message(2, 7, 1, primary_type=None, arrest=True)])
-    summary.apply(frame(spark, "incident_feed", [message(1, 7)]), "first")
+    summary.apply({"first": frame(spark, "incident_feed", [message(1, 7)])})
     for label in ("second", "second", "second-again"):
-        summary.apply(correction, label)
+        summary.apply({label: correction})
         assert rows(summary.read()) == [(None, 1, 1, 1, 1.0)]
 
 
