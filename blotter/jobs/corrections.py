@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from blotter.functions.measures import arrest_rate
 from blotter.operators.revisions import VERSION_ORDER, as_versions, newest_versions, replacements
@@ -50,40 +49,37 @@ class OutcomeSummary:
 
     def apply(self, batches: Mapping[str, DataFrame]) -> None:
         """Take in batches of versions in turn, except those whose label was taken in already."""
-        if not batches:
-            return
-        batches = {label: versions.select(self.columns) for label, versions in batches.items()}
-        self._count_unfinished_batch(next(iter(batches.values())).schema)
-        pending = {label: rows for label, rows in batches.items() if not self.totals.has(label)}
-        if not pending:
-            return
-        # One pass over the stored table serves all batches.
-        earlier = self.contributions.matching(union_all(pending.values()))
-        if len(pending) > 1:
-            earlier = checkpointed(earlier)
-        for label, versions in pending.items():
-            self.contributions.upsert(versions, label)
-            incoming = self._stored(self.contributions.last_batch(), versions.schema)
-            self._count(earlier, incoming)
-            earlier = earlier.unionByName(incoming)
+        last = self.contributions.last_batch()
+        if last and not self.totals.has(last.label):
+            # A run stopped between storing this batch and counting it.
+            incoming = self.spark.read.parquet(last.path)
+            self._count(last, incoming, self.contributions.matching(incoming, before=last))
+        pending = {
+            label: versions.select(self.columns)
+            for label, versions in batches.items()
+            if not self.totals.has(label)
+        }
+        if pending:
+            self._take_in(pending)
 
     def read(self) -> DataFrame:
         """The counts and arrest rate of each group that has a current incident."""
         return self.totals.read().withColumn("arrest_rate", arrest_rate())
 
-    def _count_unfinished_batch(self, schema: StructType) -> None:
-        """After a stop, the last batch may be stored but not yet counted."""
-        batch = self.contributions.last_batch()
-        if batch and not self.totals.has(batch.label):
-            incoming = self._stored(batch, schema)
-            self._count(self.contributions.matching(incoming, before=batch), incoming)
-
-    def _stored(self, batch: Version, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(batch.path)
+    def _take_in(self, batches: Mapping[str, DataFrame]) -> None:
+        # One pass over the stored table serves all batches.
+        earlier = self.contributions.matching(union_all(batches.values()))
+        if len(batches) > 1:
+            earlier = checkpointed(earlier)
+        for label, versions in batches.items():
+            self.contributions.upsert(versions, label)
+            batch = self.contributions.last_batch()
+            incoming = self.spark.read.schema(versions.schema).parquet(batch.path)
+            self._count(batch, incoming, earlier)
+            earlier = earlier.unionByName(incoming)
 
-    def _count(self, earlier: DataFrame, incoming: DataFrame) -> None:
-        """Add to the counts what the last stored batch, ``incoming``, changes."""
-        batch = self.contributions.last_batch()
+    def _count(self, batch: Version, incoming: DataFrame, earlier: DataFrame) -> None:
+        """Add to the counts what the batch's ``incoming`` versions change in ``earlier`` ones."""
         if batch.partial:
             changes = replacements(earlier, incoming)
         else:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from blotter.functions.csv_fields import (
     FIELD_TYPES,
     QUOTING,
+    is_blank,
     is_cut_at_quote,
     narrowest_type,
     parse_as,
@@ -28,18 +29,20 @@ from blotter.sources.layout import conform
 
 LINES_PER_FILE = 1_000_000
 
+# A file with another header than the expected one fails the job instead of being misread.
+_HEADERED = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
+
 # A line with too few or too many fields is also handed over whole, which takes counting them all.
 _RECORDS = {
-    "header": True,
-    "recursiveFileLookup": True,
+    **_HEADERED,
+    **QUOTING,
     "columnNameOfCorruptRecord": "damaged_line",
     "columnPruning": False,
-    **QUOTING,
 }
 
 # The CSV source drops exactly the first line of each file, which the text source cannot. With a
 # separator and a quote that no line can hold, it hands over each other line untouched.
-_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "recursiveFileLookup": True}
+_WHOLE_LINES = {**_HEADERED, "sep": "\r", "quote": "\n"}
 
 _LOSSLESS = {
     "header": True,
@@ -51,7 +54,7 @@ _LOSSLESS = {
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Exports with the declared layout, as incidents. No record is lost and none fails the job."""
+    """Exports with the declared layout, as incidents. No line is lost and none fails the job."""
     return read_records(spark.read, path)
 
 
@@ -73,8 +76,7 @@ def read_records(
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of the files under ``path``, which must all have the same header."""
-    first = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "").first()
-    return next(csv.reader([first.value])) if first else []
+    return _names_in(_header_line(spark, path))
 
 
 def with_fields(lines: DataFrame, header: Sequence[str] = EXPORT_SCHEMA.names) -> DataFrame:
@@ -85,8 +87,9 @@ def with_fields(lines: DataFrame, header: Sequence[str] = EXPORT_SCHEMA.names) -
 
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
     """Files with any header, each column as text."""
-    header = read_header(spark, path)
-    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(path)
+    header_line = _header_line(spark, path)
+    reader = spark.read.schema(StructType().add(header_line, "string")).options(**_WHOLE_LINES)
+    lines, header = reader.csv(path).toDF("line_text"), _names_in(header_line)
     return (with_fields(lines, header) if header else lines).drop("line_text")
 
 
@@ -94,7 +97,7 @@ def infer_types(fields: DataFrame) -> DataFrame:
     """One row per text column with the narrowest type that fits every one of its values."""
     header = enumerate(fields.columns, start=1)
     columns = small_frame(fields.sparkSession, header, "ordinal int, column_name string")
-    texts = F.array(*map(quoted, fields.columns)).cast("array<string>")
+    texts = F.array("*").cast("array<string>")
     cells = fields.select(F.posexplode(texts)).select(
         (F.col("pos") + 1).alias("ordinal"), narrowest_type(F.col("col")).alias("width")
     )
@@ -132,6 +135,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def _header_line(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, recursiveFileLookup=True).where(~is_blank("value")).first()
+    return first.value if first else ""
+
+
+def _names_in(header_line: str) -> list[str]:
+    return next(csv.reader([header_line]))
+
+
 def _as_columns(fields: Column) -> Column:
     # Filters are not pushed through a generator, where each would parse the line once more.
     return F.inline(F.array(fields))

@@ -61,7 +61,8 @@ def replay(
 
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default, Spark ignores a file that is dated a week before the newest one it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def _session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:

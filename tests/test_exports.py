@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from blotter.jobs.loading import ValidatedLoad, export_incidents
@@ -132,6 +133,21 @@ def test_columns_are_found_by_name_in_a_wider_file(spark, tmp_path):
         read_incidents(spark, path, roles={"ward": "Ward"})
 
 
+@pytest.mark.parametrize("read", [exports.read_exports, exports.read_text_fields])
+def test_files_with_different_headers_are_refused(spark, tmp_path, read):
+    swapped = HEADER.replace("Arrest,Domestic", "Domestic,Arrest")
+    for name, header in {"old.csv": HEADER, "new.csv": swapped}.items():
+        write_file(tmp_path / name, header, csv_line(incident(1)))
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read(spark, str(tmp_path)).collect()
+
+
+def test_a_quoted_header_with_a_byte_order_mark_is_the_usual_one(spark, tmp_path):
+    header = "\ufeff" + ",".join(f'"{name}"' for name in HEADER.split(","))
+    path = write_file(tmp_path / "quoted.csv", header + "\r", csv_line(incident(1)) + "\r")
+    assert read_incidents(spark, path).first().asDict() == incident(1)
+
+
 def test_a_timestamp_column_gives_the_date_text_and_the_year(spark):
     times = [(datetime(2021, 3, 14, 2, 30),), (datetime(1999, 12, 31, 12, 0, 9),), (None,)]
     df = conform(spark.createDataFrame(times, "at timestamp_ntz"), {"date_text": "at"})

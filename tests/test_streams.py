@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -124,6 +125,15 @@ def test_ingest_takes_up_only_the_files_that_are_new(spark, tmp_path):
     assert {(row.event_hour, row.label) for row in records} == {(23, 1)}
 
 
+def test_a_file_with_an_old_date_is_not_ignored(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), MessageLog(spark, tmp_path / "out")
+    job.run(inbox.deliver(arrow_table("incident_feed", [message(1, 1)])))
+    stream = inbox.deliver(arrow_table("incident_feed", [message(2, 2)]))
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(inbox.folder / "1.parquet", (long_ago, long_ago))
+    assert job.run(stream).count() == 2
+
+
 def test_odd_messages_are_set_aside_once_each(spark, tmp_path, stop_before_publishing):
     noon, week, tick = datetime(2026, 3, 5, 12), timedelta(days=7), timedelta(microseconds=1)
     arrivals = [noon, noon + week, noon + week + tick, noon - tick]
