@@ -80,7 +80,7 @@ class OutcomeSummary:
 
     def _count(self, batch: Version, incoming: DataFrame, earlier: DataFrame) -> None:
         """Add to the counts what the batch's ``incoming`` versions change in ``earlier`` ones."""
-        if batch.partial:
+        if batch.after:
             changes = replacements(earlier, incoming)
         else:
             changes = incoming.withColumn("sign", F.lit(1))

@@ -13,6 +13,7 @@ from blotter.plans.ordered import (
     SLICE,
     across_slices,
     ordered_slices,
+    task_per_slice,
     up_to,
     with_carry,
     within_slice,
@@ -70,7 +71,7 @@ def outcome_flips(incidents: DataFrame, feed: DataFrame) -> DataFrame:
     by = ["incident_id"]
     sliced = checkpointed(ordered_slices(union_all([messages, originals]), by, VERSION_ORDER))
     in_order = within_slice(by, VERSION_ORDER)
-    versions = sliced.withColumn("previous", F.lag("arrest").over(in_order))
+    versions = task_per_slice(sliced).withColumn("previous", F.lag("arrest").over(in_order))
 
     flips = with_carry(versions, _state_entering_slices(versions), by).where(
         F.col("arrest") != F.coalesce("previous", "arrest_before")

@@ -16,6 +16,7 @@ from blotter.plans.ordered import (
     across_slices,
     ordered_slices,
     running_totals,
+    task_per_slice,
     up_to,
     within_slice,
 )
@@ -71,7 +72,7 @@ def auc(
 
     at_or_below = F.sum(negatives).over(up_to(within_slice(by, ["score"])))
     slices = (
-        ordered_slices(counts, by, ["score"])
+        task_per_slice(ordered_slices(counts, by, ["score"]))
         .withColumn("half_wins", wide(positives) * wide(2 * at_or_below - negatives))
         .groupBy(*by, SLICE)
         .agg(*totals([*summed, "half_wins"]))

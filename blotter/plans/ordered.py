@@ -12,6 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from blotter.plans.skew import shuffle_partitions
 from blotter.plans.workspace import checkpointed
 
 SLICE = "_slice"
@@ -25,6 +26,15 @@ def ordered_slices(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
     return df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Lay the slices out for :func:`within_slice`.
+
+    By itself the window would hash them, and some tasks would get several. This way each slice
+    passes whole from one task to one other, which Spark can run on the same machine.
+    """
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+
+
 def within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The window over one group's rows in one slice."""
     return Window.partitionBy(*by, SLICE).orderBy(*order)
@@ -85,4 +95,5 @@ def running_totals(
         added[f"running_{name}"] = F.greatest(f"_before_{name}", F.max(name).over(so_far))
 
     carry = summaries.withColumns(carried).select(*by, SLICE, *carried)
-    return with_carry(sliced, carry, by).withColumns(added).select(*df.columns, *added)
+    rows = with_carry(task_per_slice(sliced), carry, by)
+    return rows.withColumns(added).select(*df.columns, *added)

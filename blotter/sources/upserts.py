@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import totals
 from blotter.plans.joins import MAX_BROADCAST_BYTES, size_in_bytes
+from blotter.sources.files import stored_bytes
 from blotter.sources.versioned import Version, VersionedFolder
 
 _COMPACTED = "compacted"
@@ -17,7 +18,7 @@ class UpsertTable:
 
     Storing a batch costs only the batch. ``combine`` reduces all stored rows of a key to the ones
     that hold now, and must give the same result when applied in steps. It runs when the table is
-    read, for the keys that later batches touched, and for all keys when the base is rewritten.
+    read, for the keys that later batches touched, and when ``max_batches`` have piled up.
     """
 
     def __init__(
@@ -45,21 +46,15 @@ class UpsertTable:
         """:meth:`upsert` for a batch that ``combine`` would leave as it is."""
         if self.has(label):
             return
-        live = self.folder.live()
-        if len(live) > self.max_batches:
-            self.compact()
-        with self.folder.publish(label, partial=bool(live)) as path:
+        if len(self.folder.live()) > self.max_batches:
+            self._compact()
+        with self.folder.amend(label) as path:
             combined.write.parquet(path)
 
     def last_batch(self) -> Version | None:
         """The batch that was stored last."""
         return next((v for v in reversed(self.folder.versions()) if v.label != _COMPACTED), None)
 
-    def compact(self) -> None:
-        """Rewrite the base with all batches folded in."""
-        with self.folder.publish(_COMPACTED) as path:
-            self.read().write.parquet(path)
-
     def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The table as it is now.
 
@@ -85,6 +80,19 @@ class UpsertTable:
         keys = rows.select(self.key).distinct()
         return self._scan(versions, like=rows).join(keys, self.key, "left_semi")
 
+    def _compact(self) -> None:
+        """Fold the later versions into one, sparing any that is larger than all after it.
+
+        A large base is thus rewritten only once as much has come after it.
+        """
+        live = self.folder.live()
+        sizes = [stored_bytes(self.folder.spark, version.path) for version in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        folded = live[next(outgrown, -2) :]
+        rows = self.folder.spark.read.parquet(*(version.path for version in folded))
+        with self.folder.publish(_COMPACTED, after=folded[0].after) as path:
+            self.combine(rows).write.parquet(path)
+
     def _scan(self, versions: Sequence[Version], like: DataFrame) -> DataFrame:
         paths = [version.path for version in versions]
         return self.folder.spark.read.schema(like.schema).parquet(*paths)

@@ -16,15 +16,15 @@ from pyspark.sql import SparkSession
 from blotter.sources.files import count_entries, create_marker, list_names
 
 _MARKERS = "_published"
-_NAME = re.compile(r"(?P<number>\d+)\.(?P<kind>full|partial)\.(?P<label>[\w-]+)\.[0-9a-f]{8}")
+_NAME = re.compile(r"(?P<number>\d+)\.(?P<label>[\w-]+)\.after(?P<after>\d+)\.[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write. A partial one amends the versions before it; a full one replaces them."""
+    """One finished write. It amends the versions up to number ``after`` and replaces the others."""
 
     number: int
-    partial: bool
+    after: int
     label: str
     path: str
 
@@ -50,40 +50,53 @@ class VersionedFolder:
         return any(version.label == label for version in self.versions())
 
     def live(self, before: Version | None = None) -> list[Version]:
-        """The newest full version and the partial ones after it, now or just ``before`` one."""
+        """The versions that none has replaced, oldest first, now or just ``before`` one."""
         live = []
         for version in self.versions():
             if before is None or version.number < before.number:
-                live = [*live, version] if version.partial else [version]
+                while live and live[-1].number > version.after:
+                    live.pop()
+                live.append(version)
         return live
 
     def current(self) -> str:
-        """The path of the newest full version."""
+        """The path of the live version that all other live ones amend."""
         live = self.live()
         if not live:
             raise FileNotFoundError(f"nothing has been published under {self.path}")
         return live[0].path
 
     def superseded(self) -> list[str]:
-        """Subfolders from before the newest full version, for a retention policy to remove."""
+        """Replaced and abandoned subfolders, for a retention policy to remove."""
         live = self.live()
-        found = self._parse(list_names(self.spark, self.path))
-        return [version.path for version in found if live and version.number < live[0].number]
+        dead = set(self._parse(list_names(self.spark, self.path))) - set(live)
+        return sorted(old.path for old in dead if live and old.number <= live[-1].number)
 
     @contextmanager
-    def publish(self, label: str = "run", partial: bool = False) -> Iterator[str]:
-        """Give a fresh path to write to, and publish it if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:06}.{'partial' if partial else 'full'}.{label}.{uuid.uuid4().hex[:8]}"
+    def publish(self, label: str = "run", after: int = 0) -> Iterator[str]:
+        """Give a fresh path to write to, and publish it if the block ends without an error.
+
+        It replaces the versions ``after`` the one with that number, by default all of them.
+        """
+        name = f"{self._newest_number() + 1:06}.{label}.after{after}.{uuid.uuid4().hex[:8]}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
         yield f"{self.path}/{name}"
         create_marker(self.spark, f"{self._marker_folder}/{name}")
         self._markers.append(name)
 
+    @contextmanager
+    def amend(self, label: str) -> Iterator[str]:
+        """:meth:`publish` a version that replaces none."""
+        with self.publish(label, after=self._newest_number()) as path:
+            yield path
+
+    def _newest_number(self) -> int:
+        return max((version.number for version in self.versions()), default=0)
+
     def _parse(self, names: Iterable[str]) -> list[Version]:
         versions = (
-            Version(int(n["number"]), n["kind"] == "partial", n["label"], f"{self.path}/{n[0]}")
-            for n in filter(None, map(_NAME.fullmatch, names))
+            Version(int(hit["number"]), int(hit["after"]), hit["label"], f"{self.path}/{hit[0]}")
+            for hit in filter(None, map(_NAME.fullmatch, names))
         )
         return sorted(versions, key=lambda version: version.number)

@@ -25,7 +25,7 @@ class YearlyTable:
     def reload_year(self, rows: DataFrame, year: int | None) -> None:
         """Replace one year, or the unknown year, by that year's part of ``rows``."""
         label = "unknown" if year is None else str(year)
-        with self.folder.publish(label, partial=True) as path:
+        with self.folder.amend(label) as path:
             self._write(rows.where(_is_year(label)), path)
 
     def read(self) -> DataFrame:

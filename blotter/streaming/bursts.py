@@ -43,7 +43,7 @@ class BlockBursts(UpdatingJob):
     def update(self, rows: DataFrame, label: str) -> None:
         """Log which incidents were seen where, and store the bursts that the batch changed."""
         if not self.sightings.has(label):
-            with self.sightings.publish(label, partial=True) as path:
+            with self.sightings.amend(label) as path:
                 rows.drop("event_time").distinct().write.parquet(path)
         days = rows.groupBy("block_address", "event_day").agg(
             *_span(["event_time"] * 2, ["incident_id"] * 2)

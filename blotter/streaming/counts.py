@@ -103,7 +103,7 @@ class DailyDistrictCounts(CountingJob):
         with cached(rows):
             if not self.side_table.has(label):
                 odd = rows.where(F.col("timeliness") != "on_time")
-                with self.side_table.publish(label, partial=True) as path:
+                with self.side_table.amend(label) as path:
                     odd.withColumnRenamed("timeliness", "reason").write.parquet(path)
             super().update(rows, label)
 

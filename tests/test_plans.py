@@ -65,6 +65,14 @@ def test_a_hot_group_is_spread_over_slices(spark, many_partitions):
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 
+def test_no_task_works_through_two_slices(spark, many_partitions):
+    sliced = ordered.task_per_slice(ordered.ordered_slices(spark.range(9000), [], ["id"]))
+    numbered = sliced.withColumn("at", F.row_number().over(ordered.within_slice([], ["id"])))
+    tasks = rows(numbered.where("at = 1").select(F.spark_partition_id()))
+    assert len(set(tasks)) == len(tasks) == 8
+    assert "hashpartitioning" not in plan_of(numbered)
+
+
 def test_concurrent_actions_keep_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "records")

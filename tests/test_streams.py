@@ -1,6 +1,7 @@
 import os
 from collections import Counter
 from datetime import datetime, timedelta
+from operator import attrgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -100,6 +101,23 @@ def test_stops_on_either_side_of_publishing_lose_and_double_nothing(
     assert_matches_sql(run(kind, inbox.deliver(deliveries[2])), odd_dir, statement)
 
 
+@pytest.mark.parametrize(
+    "kind, statement, table",
+    [
+        (CurrentIncidents, sql.NEWEST_MESSAGES, "table"),
+        (TypeArrestRates, sql.TYPE_ARREST_RATES, "summary.contributions"),
+        (BlockBursts, sql.BLOCK_BURSTS, "spans"),
+    ],
+    ids=["CurrentIncidents", "TypeArrestRates", "BlockBursts"],
+)
+def test_folding_stored_batches_changes_no_result(spark, odd_dir, tmp_path, kind, statement, table):
+    job = kind(spark, tmp_path)
+    attrgetter(table)(job).max_batches = 2
+    result = job.run(replay(spark, table_path(odd_dir, "incident_feed"), FEED_SCHEMA, batches=6))
+    assert attrgetter(table)(job).has("compacted")
+    assert_matches_sql(result, odd_dir, statement)
+
+
 def test_the_log_drops_copies_that_come_after_a_restart(spark, odd_dir, tmp_path):
     inbox = Inbox(spark, tmp_path)
     for delivery in reversed(thirds(odd_dir)):

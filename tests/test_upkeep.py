@@ -115,6 +115,18 @@ def test_an_older_version_loses_even_after_compaction(spark, tmp_path):
     assert sorted(rows(table.read().select("message_id", "arrest"))) == [(2, None), (3, False)]
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_base(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, ["incident_id"], newest_versions, max_batches=2)
+    table.upsert(frame(spark, "incident_feed", [message(key, key) for key in range(5000)]), "base")
+    base = table.folder.current()
+    for minute in (3, 1, 2):
+        table.upsert(frame(spark, "incident_feed", [message(-minute, 7, minute)]), f"m{minute}")
+    assert [version.label for version in table.folder.live()] == ["base", "compacted", "m2"]
+    assert table.folder.current() == base and len(table.folder.superseded()) == 2
+    winners = dict(rows(table.read().select("incident_id", "message_id")))
+    assert winners == {key: key for key in range(5000)} | {7: -3} and table.has("m1")
+
+
 def test_changes_too_many_to_broadcast_are_merged_by_shuffle(
     spark, odd_dir, history_and_feed, tmp_path
 ):
