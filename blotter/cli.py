@@ -15,9 +15,11 @@ from blotter.jobs.report import REPORT_COLUMNS, run_report
 from blotter.jobs.study import run_study
 from blotter.models.learners import LEARNERS
 from blotter.operators.prepare import REQUIRED_COLUMNS
+from blotter.operators.spellings import merge_spellings
 from blotter.queries.catalogue import QUERIES
 from blotter.schema import TABLE_SCHEMAS
 from blotter.session import build_session
+from blotter.sources.archive import read_numbered_lines
 from blotter.sources.incidents import SOURCE_FORMATS, read_incidents
 from blotter.sources.results import RESULT_FORMATS, read_result, write_result
 from blotter.sources.synthetic import synthetic_incidents
@@ -69,9 +71,12 @@ def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load archived export lines strictly, with a quarantine for rejected ones."""
+    """Load exports strictly, with a quarantine for the rejected lines."""
     load = loading.ValidatedLoad(spark, args.output)
-    load.run(_table(spark, args.lines, "export_lines"))
+    if args.exports:
+        load.run(read_numbered_lines(spark, args.exports))
+    else:
+        load.run(_table(spark, args.lines, "export_lines"))
     return load.verdict_counts().sort("file_id", "verdict")
 
 
@@ -203,7 +208,7 @@ def build_parser() -> ArgumentParser:
     add(classifiers, _source_options, output, fraction)
     add(study, _source_options, output, fraction)
     add(reconcile, _source_options, _path("--tallies", "Parquet table of earlier counts"), output)
-    add(validate, _path("--lines", "Parquet table of export lines"), output)
+    add(validate, _line_options, output)
     add(export, _source_options, output)
     add(publish, _source_options, output, _option("--year", type=int, help="reload only this year"))
     add(merge, _source_options, feed, output)
@@ -242,6 +247,18 @@ def _source_options(command: ArgumentParser) -> None:
         metavar="ROLE=NAME",
         help="take an incident column from another name, as in primary_type=Offence",
     )
+    command.add_argument(
+        "--merge-spellings",
+        nargs="+",
+        metavar="COLUMN",
+        help="count these columns' variants in case and spacing as their usual spelling",
+    )
+
+
+def _line_options(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--exports", metavar="PATH", help="file or folder of CSV exports")
+    source.add_argument("--lines", metavar="PATH", help="Parquet table of archived export lines")
 
 
 def _stream_options(command: ArgumentParser) -> None:
@@ -268,7 +285,8 @@ def _incidents(spark: SparkSession, args: Namespace, required: Sequence[str] = (
     if args.format == "synthetic":
         return synthetic_incidents(spark, args.rows)
     roles = dict(args.column)
-    return read_incidents(spark, args.input, args.format, roles, required, args.date_format)
+    incidents = read_incidents(spark, args.input, args.format, roles, required, args.date_format)
+    return merge_spellings(incidents, args.merge_spellings) if args.merge_spellings else incidents
 
 
 def _table(spark: SparkSession, path: str, layout: str) -> DataFrame:

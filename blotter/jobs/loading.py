@@ -20,6 +20,7 @@ PUBLISHED_SCHEMA = (
 
 _JUDGED_SCHEMA = (
     StructType([*TABLE_SCHEMAS["export_lines"], *INCIDENT_SCHEMA])
+    .add("source_file", "string")
     .add("verdict", "string")
     .add("destination", "string")
 )
@@ -57,7 +58,7 @@ class ValidatedLoad:
     def quarantine(self) -> DataFrame:
         """The rejected lines, unchanged, with where they stood and why they were rejected."""
         rejected = self._read().where(F.col("destination") == "quarantine")
-        return rejected.select("file_id", "line_no", "verdict", "line_text")
+        return rejected.select("file_id", "line_no", "verdict", "line_text", "source_file")
 
     def verdict_counts(self) -> DataFrame:
         """Lines per file and verdict, counted in what was written."""

@@ -36,7 +36,10 @@ def ranked(summary: DataFrame, *order: Column | str, k: int | None = None) -> Da
 def category_distribution(
     df: DataFrame, key: str, k: int | None = None, keep_null_keys: bool = True
 ) -> DataFrame:
-    """Rows per value of ``key`` with their share of all rows, most frequent first."""
+    """Rows per value of ``key`` with their share of all rows, most frequent first.
+
+    For a key with millions of values, see :func:`blotter.operators.places.concentration`.
+    """
     if not keep_null_keys:
         df = df.where(F.col(quoted(key)).isNotNull())
     return ranked(_counts_with_share(df, key), F.desc("incident_count"), quoted(key), k=k)

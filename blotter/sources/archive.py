@@ -1,14 +1,40 @@
-"""Turning archived export lines, given as ``(file_id, line_no, line_text)``, into CSV files."""
+"""Between CSV files and their archived form, a table of ``(file_id, line_no, line_text)``."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.plans.joins import lookup
+from blotter.plans.workspace import checkpointed
 from blotter.sources.exports import LINES_PER_FILE
 
 # The low bits of ``monotonically_increasing_id`` number the rows of one task.
 _ROW_NUMBERS_PER_TASK = 2**33
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` in archived form, with its ``source_file``, whose hash is its id.
+
+    Large files stay split over tasks. A first pass counts each split's lines, which tells the
+    second at which number a split begins.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line_text"),
+    )
+    keys = ["source_file", "split"]
+    splits = lines.groupBy(keys).agg(F.count("*").alias("lines"), F.max("at").alias("last_at"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split"))
+    shifts = splits.select(*keys, (last_line_no - F.col("last_at")).alias("shift"))
+    return lookup(lines, checkpointed(shifts), keys).select(
+        F.xxhash64("source_file").alias("file_id"),
+        (F.col("at") + F.col("shift")).alias("line_no"),
+        "line_text",
+        "source_file",
+    )
+
+
 def pool_exports(lines: DataFrame, folder: str) -> str:
     """Write the lines to a new folder, as one headered file per task and without a shuffle.
 

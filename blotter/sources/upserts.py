@@ -60,8 +60,8 @@ class UpsertTable:
 
         While the changed keys are few enough to broadcast, the base's other rows are not shuffled.
         """
-        base = self.folder.spark.read.parquet(self.folder.current())
-        later = self.folder.live()[1:]
+        first, *later = self.folder.published()
+        base = self.folder.spark.read.parquet(first.path)
         if not later:
             return base
         changes = self._scan(later, like=base)

@@ -59,12 +59,16 @@ class VersionedFolder:
                 live.append(version)
         return live
 
-    def current(self) -> str:
-        """The path of the live version that all other live ones amend."""
+    def published(self) -> list[Version]:
+        """The :meth:`live` versions, of which there must be at least one."""
         live = self.live()
         if not live:
             raise FileNotFoundError(f"nothing has been published under {self.path}")
-        return live[0].path
+        return live
+
+    def current(self) -> str:
+        """The path of the live version that all other live ones amend."""
+        return self.published()[0].path
 
     def superseded(self) -> list[str]:
         """Replaced and abandoned subfolders, for a retention policy to remove."""

@@ -31,8 +31,9 @@ class YearlyTable:
     def read(self) -> DataFrame:
         """Every year as it was last loaded."""
         reader = self.folder.spark.read.schema(self.schema)
-        loaded = reader.parquet(self.folder.current())
-        reloads = {version.label: version.path for version in self.folder.live()[1:]}
+        first, *later = self.folder.published()
+        loaded = reader.parquet(first.path)
+        reloads = {version.label: version.path for version in later}
         for label in reloads:
             loaded = loaded.where(~_is_year(label))
         return union_all([loaded, *map(reader.parquet, reloads.values())]).select(self.schema.names)

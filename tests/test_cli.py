@@ -7,6 +7,7 @@ import pytest
 
 from blotter import cli
 from blotter.jobs.corrections import incident_table
+from blotter.jobs.loading import ValidatedLoad
 from blotter.queries.upkeep_sql import MERGED_INCIDENTS
 from blotter.sources.results import read_result
 from blotter.sources.tables import read_table, table_path
@@ -62,6 +63,20 @@ def test_a_command_prints_its_result(run, line, printed):
     assert printed in run(line + " --output {tmp}/out")
 
 
+def test_validating_files_tells_where_a_rejected_line_stood(spark, run, tmp_path):
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, csv_line(incident(1)), "", "2,cut"]))
+    assert "bad_shape" in run("validate --exports {tmp}/export.csv --output {tmp}/out")
+    [rejected] = ValidatedLoad(spark, tmp_path / "out").quarantine().collect()
+    assert (Path(rejected.source_file).name, rejected.line_no) == ("export.csv", 4)
+
+
+def test_a_report_can_count_spellings_as_one(spark, run, tmp_path):
+    lines = (csv_line(incident(1, primary_type=text)) for text in ("THEFT", "theft ", "THEFT"))
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
+    run("report --input {tmp}/export.csv --merge-spellings primary_type --output {tmp}/out")
+    assert rows(read_result(spark, tmp_path / "out", "types")) == [(1, "THEFT", 3, 0, None)]
+
+
 def test_publishing_and_reloading_a_year_give_the_same_counts(run):
     publish = f"publish {HISTORY} --output {{tmp}}/out"
     assert run(publish) == run(publish + " --year 2009")

@@ -19,7 +19,7 @@ from blotter.sources.layout import conform
 from blotter.sources.synthetic import ARREST_CHANCES, synthetic_incidents
 from blotter.sources.tables import read_table
 from blotter.sources.versioned import VersionedFolder
-from tests.helpers import assert_matches_sql, by_query_name, plan_of, rows
+from tests.helpers import assert_matches_sql, by_query_name, plan_of, rows, settings
 from tests.tables import HEADER, csv_line, export_lines, frame, incident
 
 
@@ -89,6 +89,21 @@ def test_a_large_export_is_restored_in_headered_pieces(spark, tmp_path):
     assert exports.read_exports(spark, str(folder)).count() == 25
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"long.csv": [HEADER, "", *map(str, range(3000))], "short.csv": [HEADER, "1", "1"]}
+    for name, texts in files.items():
+        write_file(tmp_path / name, *texts)
+    small_splits = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small_splits):
+        numbered = archive.read_numbered_lines(spark, str(tmp_path))
+        assert numbered.rdd.getNumPartitions() > 5
+        lines = numbered.collect()
+    assert len({(row.file_id, row.source_file) for row in lines}) == 2
+    assert sorted((Path(row.source_file).name, row.line_no, row.line_text) for row in lines) == [
+        (name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)
+    ]
+
+
 def test_pooled_exports_have_one_header_each_and_all_records(spark, tmp_path):
     texts = [csv_line(incident(key)) for key in range(25)] + [HEADER]
     lines = frame(spark, "export_lines", export_lines(7, texts) + export_lines(8, [""]))
