@@ -13,7 +13,7 @@ from blotter.models.explain import feature_importances
 from blotter.models.learners import LEARNERS, Learner
 from blotter.models.studies import tested
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
-from blotter.operators.compare import leaderboard, rank_models
+from blotter.operators.compare import BOARD_METRICS, leaderboard, rank_models
 from blotter.operators.evaluate import CONFUSION_CELLS, METRICS, evaluate
 from blotter.operators.features import SOURCES
 from blotter.operators.prepare import complete_incidents
@@ -58,9 +58,10 @@ def model_tables(
     ranking = kept_summary(
         ranking.select("model_name", *counts, "auc", *METRICS, is_best, "train_seconds")
     )
+    comparison = leaderboard(ranking, list(learners))
     return {
         "models": ranking,
-        "comparison": leaderboard(ranking, list(learners)),
+        "comparison": comparison.orderBy(position_in(BOARD_METRICS, "metric")),
         "importances": feature_importances(spark, dict(zip(learners, models))["forest"]),
     }
 

@@ -17,7 +17,7 @@ from blotter.functions.buckets import SEED
 from blotter.models.model import CHANCE, ArrestModel
 from blotter.models.training import TrainingSet, assembler
 from blotter.operators.features import vector_inputs
-from blotter.plans.workspace import shared_folder
+from blotter.plans.workspace import checkpointed
 
 _CLASSIFIER_OUTPUT = {"probabilityCol": CHANCE, "predictionCol": "", "rawPredictionCol": ""}
 
@@ -35,10 +35,10 @@ class Learner(ABC):
         indexer = training.indexer()
         inputs = vector_inputs([f for f in training.features if f.name not in self.ignored])
         if self.can_learn_from(training):
-            # Boosting checkpoints its lineage there.
-            shared_folder(training.profiles.sparkSession)
+            # MLlib samples its input, which Spark may refuse to redo on top of a lost shuffle.
+            examples = checkpointed(indexer.transform(self.examples(training)))
             pipeline = Pipeline(stages=[*self.encoders(inputs), self.estimator(training)])
-            stages = pipeline.fit(indexer.transform(self.examples(training))).stages
+            stages = pipeline.fit(examples).stages
         else:
             constant = f"SELECT *, double({training.arrests > 0}) AS {CHANCE} FROM __THIS__"
             stages = [assembler(inputs), SQLTransformer(statement=constant)]

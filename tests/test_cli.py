@@ -53,6 +53,7 @@ def test_the_report_runs_as_a_program_of_its_own(spark, tmp_path):
     "line, printed",
     [
         ("report --format synthetic --rows 500", "NARCOTICS"),
+        ("classifiers --format synthetic --rows 10 --fraction 0", "type_index"),
         (f"reconcile {HISTORY} --tallies {{legacy_tallies}}", "differs"),
         ("validate --lines {export_lines}", "accepted"),
         (f"refresh {HISTORY} --feed {{incident_feed}}", "arrest_rate"),

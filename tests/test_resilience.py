@@ -2,6 +2,9 @@
 
 import pytest
 
+from blotter.models.learners import Forest
+from blotter.models.training import TrainingSet, count_profiles
+from blotter.operators.prepare import complete_incidents
 from blotter.queries import (
     descriptive,
     descriptive_sql,
@@ -14,7 +17,8 @@ from blotter.queries import (
     upkeep,
     upkeep_sql,
 )
-from tests.helpers import assert_matches_sql, by_query_name, settings
+from blotter.sources.tables import read_table
+from tests.helpers import assert_matches_sql, assert_same_rows, by_query_name, rows, settings
 
 # Queries that build on sampled cuts, partition numbers or checkpoints.
 layout_sensitive = pytest.mark.parametrize(
@@ -48,6 +52,15 @@ def test_recomputed_stages_give_the_same_rows(spark, odd_dir, many_partitions, q
     assert_matches_sql(result, odd_dir, statement)
 
 
+def test_a_forest_and_its_scores_outlast_an_executor(spark, odd_dir, many_partitions):
+    complete = complete_incidents(read_table(spark, odd_dir, "incidents"))
+    training = TrainingSet.of(count_profiles(complete))
+    earlier = Forest(trees=5).fit(training).score_known(complete, training.profiles)
+    lose_executor(spark)
+    later = Forest(trees=5).fit(training).score_known(complete, training.profiles)
+    assert_same_rows(rows(earlier), rows(later))
+
+
 @layout_sensitive
 def test_an_unusual_session_gives_the_same_rows(spark, odd_dir, query, statement):
     unusual = {
