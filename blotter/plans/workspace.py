@@ -1,14 +1,28 @@
 """Where intermediate results live, so that they outlast any one executor."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.files import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, measured often, keep a reader's memory low even if one cell holds megabytes.
+_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "2",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the session names it.
@@ -47,6 +61,30 @@ def kept_summary(summary: DataFrame) -> DataFrame:
     return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 
+def stored(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once as a Parquet table in the shared folder, and free its shuffle files.
+
+    Unlike a checkpoint, the table is compressed by column and can be read in part.
+    """
+    spark = df.sparkSession
+    path = path or scratch_folder(spark, "table")
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        df.write.options(**_TABLE_OPTIONS).parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """:func:`stored` for the steps of a job: its tables last until the end of the block."""
+    numbers = itertools.count()
+    with temporary_folder(spark, shared_folder(spark), f"blotter-{purpose}") as folder:
+        yield lambda df: stored(df, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of the block; lost parts are recomputed."""

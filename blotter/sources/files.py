@@ -1,6 +1,8 @@
 """The few folder operations that DataFrames do not offer, on any Hadoop file system."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +29,18 @@ def stored_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new folder in ``parent``, which is made here and removed at the end of the block."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _entries(spark: SparkSession, folder: str) -> Sequence:
     file_system, path = _resolve(spark, folder)
     return file_system.listStatus(path) if file_system.exists(path) else []
