@@ -1,8 +1,8 @@
 """Scoring toxicity by category, with a chain of linear classifiers.
 
-Each category's logistic model sees the words of a text and the probabilities of the categories
-before it (Read et al., "Classifier chains for multi-label classification"). In training, these
-probabilities come from models that did not see the text. A later model so learns how far an
+Each category's logistic model sees the words and word stems of a text, and the probabilities of the
+categories before it (Read et al., "Classifier chains for multi-label classification"). In training,
+these probabilities come from models that did not see the text. A later model so learns how far an
 earlier one can be trusted on new texts, not on those it has memorised.
 """
 
@@ -12,13 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.names import quoted
 from blotter.llm.arrays import binary_cells, bounds_of, cell_values, list_values, owners_of
 from blotter.llm.linear import Sparse, count_matrix, fit_logistic, places_in, softmax
-from blotter.llm.words import Words, per_text, plain_words
+from blotter.llm.words import hashes_of, per_text, plain_words
 
 MAX_EXAMPLES = 20_000
 FOLDS = 4
@@ -30,8 +31,9 @@ CATEGORY_CUES = {
     "threat": ("kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_WORD_WEIGHT = np.dtype([("word", "<u4"), ("weight", "<f4")])
-_PENALTY = 0.1
+_WORD_WEIGHT = np.dtype([("word", "<u4"), ("weight", "<f2")])
+_STEM_LETTERS = 5
+_PENALTY = 0.01
 # A word is a feature only from this likelihood-ratio statistic on, a chance of about 1 in 1000.
 _MIN_EVIDENCE = 10.8
 # The margin of a category for which training has no positive example.
@@ -49,7 +51,7 @@ class ToxicityChain(NamedTuple):
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category for each text."""
-        margins = _weigh(plain_words(texts), self.words).times(self.word_weights) + self.intercepts
+        margins = _weigh(texts, self.words)[0].times(self.word_weights) + self.intercepts
         probabilities = np.zeros(margins.shape)
         for at in range(len(self.categories)):
             margin = margins[:, at] + probabilities @ self.chain_weights[:, at]
@@ -105,17 +107,15 @@ def train_chain(
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        vocabulary = pd.unique(words.vocabulary.astype(np.uint32))
-        weighed = _weigh(words, vocabulary)
+        weighed, vocabulary = _weigh(texts)
         entries = np.rec.fromarrays([vocabulary[weighed.columns], weighed.values], _WORD_WEIGHT)
         lengths = np.bincount(weighed.rows, minlength=len(texts))
-        return binary_cells(entries.view(np.uint64), bounds_of(lengths))
+        return binary_cells(entries, bounds_of(lengths))
 
-    known = (F.coalesce((F.col(quoted(c)).cast("int") > 0).cast("int"), F.lit(-1)) for c in categories)
+    given = ((F.col(quoted(name)).cast("int") > 0).cast("int") for name in categories)
     sample = examples.select(
         F.xxhash64("text").alias("text_hash"),
-        F.array(*known).alias("labels"),
+        F.array(*(F.coalesce(label, F.lit(-1)) for label in given)).alias("labels"),
         per_text(encode, "binary")("text").alias("words"),
     ).toArrow()
     sample = sample.sort_by("text_hash")
@@ -123,8 +123,8 @@ def train_chain(
     fold = sample["text_hash"].to_numpy() % folds
     entries, bounds = cell_values(sample["words"], _WORD_WEIGHT)
     columns, vocabulary = pd.factorize(entries["word"])
-    shape = len(sample), len(vocabulary)
-    features = Sparse(owners_of(np.diff(bounds)), columns, entries["weight"], shape)
+    rows, columns = (places.astype(np.int32) for places in (owners_of(np.diff(bounds)), columns))
+    features = Sparse(rows, columns, entries["weight"], (len(sample), len(vocabulary)))
 
     links, out_of_fold = [], np.zeros(labels.shape)
     for at, label in enumerate(labels.T):
@@ -181,11 +181,19 @@ class _Link(NamedTuple):
     fitted: np.ndarray
 
 
-def _weigh(words: Words, vocabulary: np.ndarray) -> Sparse:
-    """The root of each word's count per hundred words, so that length alone is not toxic."""
-    columns = places_in(vocabulary, words.vocabulary.astype(np.uint32))[words.codes]
-    counts = count_matrix(columns, words.lengths, len(vocabulary))
-    return counts._replace(values=np.sqrt(100 * counts.values / words.lengths[counts.rows]))
+def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Sparse, np.ndarray]:
+    """The weights of the words and stems in a vocabulary, which by default has all that occur.
+
+    A weight is the root of the count per hundred words, so that length alone is not toxic.
+    """
+    words = plain_words(texts)
+    stems = ~hashes_of(pc.utf8_slice_codeunits(words.spellings, 0, _STEM_LETTERS))
+    keys = np.column_stack([words.vocabulary, stems]).astype(np.uint32).ravel()
+    vocabulary = pd.unique(keys) if vocabulary is None else vocabulary
+    columns = places_in(vocabulary, keys).reshape(-1, 2)[words.codes].ravel()
+    counts = count_matrix(columns, 2 * words.lengths, len(vocabulary))
+    weights = np.sqrt(100 * counts.values / words.lengths[counts.rows])
+    return counts._replace(values=weights), vocabulary
 
 
 def _fit_link(words: Sparse, earlier: np.ndarray, labels: np.ndarray, max_words: int) -> _Link:

@@ -25,11 +25,12 @@ _OTHER_MARKS = r"[^\x00-\x7f\pL\pN\pM]"
 
 
 class Words(NamedTuple):
-    """The words of some texts, in order, as ``codes`` into a ``vocabulary`` of hashes."""
+    """The words of some texts, in order, as ``codes`` into the hashes of their ``spellings``."""
 
     vocabulary: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
+    spellings: pa.Array | None = None
 
     def ngrams(self, width: int) -> np.ndarray:
         """For each word, a hash of the last ``width`` words up to it; of fewer at a text's start."""
@@ -68,14 +69,16 @@ def per_text(
     return lambda text: function(F.make_valid_utf8(text))
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """The hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def _split(texts: pa.Array) -> Words:
     pieces = pc.ascii_split_whitespace(texts)
     coded = pieces.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[codes]
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return Words(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)),
-        codes[is_word],
-        row_sums(is_word, pc.list_value_length(pieces).to_numpy()),
-    )
+    lengths = row_sums(is_word, pc.list_value_length(pieces).to_numpy())
+    return Words(hashes_of(coded.dictionary), codes[is_word], lengths, coded.dictionary)
