@@ -5,11 +5,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import jaccard, language_model, packing, toxicity
+from blotter.llm import (
+    decontamination,
+    embeddings,
+    extraction,
+    jaccard,
+    language_model,
+    licences,
+    packing,
+    sharding,
+    toxicity,
+)
+from blotter.llm.starter_pages import starter_pages
+from blotter.plans.workspace import stored
 from blotter.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 1
+SHARDS = 16
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +35,13 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(corpus_table(spark, data_dir, "documents")).drop("document")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, by a tree that is trained on the starter pages."""
+    tree = extraction.train_block_tree(starter_pages(spark))
+    texts = extraction.extract_main_text(corpus_table(spark, data_dir, "pages"), tree)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
     """A chain trained on the folder's labels: the kinds of toxicity first, then any toxicity."""
     docs, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -36,6 +56,44 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, toxicity_chain(spark, data_dir))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, in any order of its passages."""
+    docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination_report(docs, decontamination.find_leaks(docs, benchmark))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's component of near duplicates, from a cosine of 0.9 on."""
+    return embeddings.embedding_components(corpus_table(spark, data_dir, "embeddings"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards of equal bytes, cut by length, language and source."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    dimensions, identity = [F.log("size"), "lang", "source"], F.struct("doc_id", "text_hash")
+    sharded = sharding.assign_shards(
+        stored(docs), dimensions, "size", identity, shards=SHARDS, group="text_hash"
+    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    placed = sharding.with_slots(sharded, ["doc_id", "text_hash"])
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document."""
+    docs = corpus_table(spark, data_dir, "documents")
+    model = licences.train_licence_model(licences.background_paragraphs(docs))
+    return licences.scan_licences(docs, model)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model of six sevenths of the documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
