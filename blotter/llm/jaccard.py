@@ -19,7 +19,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, list_values, owners_of, ranges, row_sums
@@ -64,7 +64,7 @@ def jaccard_components(
 
     with working_tables(docs.sparkSession, "jaccard") as store:
         sets = _shingle_sets(docs, min_similarity, shingle_words, store)
-        classes = store(_tiled_classes(sets, tile_sets))
+        classes = _tiled_classes(sets, tile_sets, store)
         summaries = store(_join_tiles(classes, min_similarity, summarise, LINK_SUMMARY))
         classes = classes.select("digest", "node", "copies", "first_id")
         linked = sets.where("probed > 0").join(linked_classes(classes, summaries, store), "digest")
@@ -95,7 +95,7 @@ def similar_pairs(
 
     with working_tables(docs.sparkSession, "jaccard") as store:
         sets = _shingle_sets(docs, min_similarity, shingle_words, store)
-        classes = store(_tiled_classes(sets, tile_sets))
+        classes = _tiled_classes(sets, tile_sets, store)
         pairs = _join_tiles(classes, min_similarity, describe, "a long, b long, similarity double")
         ids = F.least("a", "b").alias("doc_id"), F.greatest("a", "b").alias("other_id")
         return stored(pairs.select(*ids, "similarity"))
@@ -169,11 +169,12 @@ def _shingle_sets(docs: DataFrame, min_similarity: float, width: int, store: Sto
     return store(map_answered(blocks, answers, order, _SET_COLUMNS))
 
 
-def _tiled_classes(sets: DataFrame, tile_sets: int) -> DataFrame:
+def _tiled_classes(sets: DataFrame, tile_sets: int, store: Store) -> DataFrame:
     """One numbered ``node`` per distinct set that may have a partner, with its ``tile``.
 
-    Sets are sorted by their smallest hash, which near copies mostly share. A tile is a run of
-    neighbours in that order; the larger its sets, the shorter the run.
+    Sets are sorted by how frequent the end of their prefix is and by their smallest hash, both of
+    which near copies mostly share. A tile is a run of neighbours in that order; the larger its
+    sets, the shorter the run.
     """
     classes = (
         sets.where("probed > 0")
@@ -184,16 +185,21 @@ def _tiled_classes(sets: DataFrame, tile_sets: int) -> DataFrame:
             F.first("shared").alias("shared"),
         )
     )
+    crowding = F.shiftright(F.get("shared", F.col("probed").cast("int") - 1), _HASH_BITS)
     least_hash = F.array_min(F.transform("shared", lambda place: place % 2**_HASH_BITS))
-    fitting = F.pow(F.lit(2), F.floor(F.log2(_TILE_SHINGLES / F.col("n_shingles"))))
-    run = F.least(F.ceil(fitting), F.lit(tile_sets))
-    return (
-        classes.withColumn("least_hash", least_hash)
-        .orderBy("least_hash", "digest")
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("tile", F.xxhash64(run, F.col("node") - F.col("node") % run))
-        .drop("least_hash")
+    classes = store(
+        classes.withColumns({"crowding": crowding, "least_hash": least_hash})
+        .orderBy("crowding", "least_hash", "digest")
+        .withColumns({"part": F.spark_partition_id(), "node": F.monotonically_increasing_id()})
     )
+    # One row per partition closes the gaps in the numbers, so that runs go on across partitions.
+    parts = classes.groupBy("part").agg(F.count("*").alias("sets"), F.max("node").alias("last"))
+    shift = F.sum("sets").over(Window.orderBy("part")) - 1 - F.col("last")
+    shifts = F.broadcast(store(parts.select("part", shift.alias("shift"))))
+
+    fitting = F.pow(F.lit(2), F.floor(F.log2(_TILE_SHINGLES / F.col("n_shingles"))))
+    run, place = F.least(F.ceil(fitting), F.lit(tile_sets)), F.col("node") + F.col("shift")
+    return classes.join(shifts, "part").withColumn("tile", F.xxhash64(run, place - place % run))
 
 
 def _join_tiles(
