@@ -2,19 +2,25 @@
 
 import itertools
 import json
+import re
+import struct
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from blotter.llm.arrays import binary_cells, bounds_of, cell_values
+from blotter.llm.arrays import binary_cells, cell_values
 
 TOKEN_ID = np.dtype("<u4")
 
 _CACHE_BYTES = 96 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 130
-_FRAGMENTS_PER_CALL = 4096
+# Latin, Greek and Cyrillic letters, after at most one space.
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary spells a printable byte as itself, and the others in order from U+0100.
+_UNPRINTABLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 # What a byte is: ASCII white space, a letter, a digit, any other ASCII sign, or part of a longer
 # character.
 _SPACE, _LETTER, _DIGIT, _SIGN, _WIDE = range(5)
@@ -42,6 +48,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         splitting = settings["pre_tokenizer"] or {}
         wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -71,15 +78,22 @@ class Encoder:
     def _ids_of(self, fragments: np.ndarray) -> list[bytes]:
         found = list(map(self._cache.get, fragments))
         new = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(new), _FRAGMENTS_PER_CALL):
-            places = new[start : start + _FRAGMENTS_PER_CALL]
-            texts = [fragment.decode() for fragment in fragments[places]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(places, encodings):
-                found[at] = np.array(encoding.ids, TOKEN_ID).tobytes()
-        self._remember({fragments[at]: found[at] for at in new})
+        entries = {fragment: self._tokenize(fragment) for fragment in fragments[new]}
+        for at, ids in zip(new, entries.values()):
+            found[at] = ids
+        self._remember(entries)
         return found
 
+    def _tokenize(self, fragment: bytes) -> bytes:
+        text = fragment.decode()
+        if self._cuts_at_words and _ONE_WORD.fullmatch(text):
+            # With nothing left to split, the model alone takes a third of the time.
+            spelled = fragment.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _remember(self, entries: dict[bytes, bytes]) -> None:
         """Frequent fragments turn up early, so a full cache forgets its latest entries."""
         self._cache.update(entries)
