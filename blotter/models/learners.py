@@ -1,10 +1,10 @@
-"""The three kinds of arrest model, each fitted by MLlib on weighted profiles."""
+"""The kinds of arrest model, each fitted by MLlib on weighted profiles."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -132,17 +132,15 @@ class Tree(Learner):
 class Forest(Tree):
     """A random forest: the mean rate of trees grown on bootstrap samples and random features.
 
-    The bootstrap draws whole examples. Heavy profiles are cut into light ones first, so that no
-    tree misses a large share of the rows.
+    MLlib's bootstrap draws whole examples, so each profile is cut into parts by its row count.
     """
 
     trees: int = 100
-    min_examples: int = 2_000
     # Each pass takes every example through every tree.
     profiles_per_task: int = 8_000
 
     def examples(self, training: TrainingSet) -> DataFrame:
-        return training.rate_examples(self.profiles_per_task, self.min_examples)
+        return training.rate_examples(self.profiles_per_task, in_parts=True)
 
     def estimator(self, training: TrainingSet) -> Estimator:
         return _ForestRegressor(
@@ -154,6 +152,27 @@ class Forest(Tree):
         )
 
 
+@dataclass(frozen=True, kw_only=True)
+class ClassifierForest(Forest):
+    """A random forest of two-class trees, split by Gini impurity.
+
+    It is the usual kind, though it ranks incidents worse than :class:`Forest`; see :class:`Tree`.
+    """
+
+    def examples(self, training: TrainingSet) -> DataFrame:
+        return training.labelled_examples(self.profiles_per_task, in_parts=True)
+
+    def estimator(self, training: TrainingSet) -> Estimator:
+        return RandomForestClassifier(
+            numTrees=self.trees,
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
+            **_CLASSIFIER_OUTPUT,
+            **self.growth(training),
+        )
+
+
 class _ForestModel(RandomForestRegressionModel):
     @property
     def trees(self) -> list[Transformer]:
@@ -186,3 +205,5 @@ class Boosted(Tree):
 
 # The models that the jobs compare; ties between them go in this order.
 LEARNERS = {"logistic": Logistic(), "forest": Forest(), "boosted": Boosted()}
+# The models that may be put into production.
+RELEASABLE_LEARNERS = {**LEARNERS, "classifier-forest": ClassifierForest()}

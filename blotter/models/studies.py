@@ -1,7 +1,7 @@
 """Experiments that show how good the models are and what their quality depends on.
 
 Each takes incidents that have their model columns and a ``split_name``. However many models it
-fits, it scans them once per set of features; the fits run side by side on the profile counts.
+fits, it scans them once; the fits run side by side on the profile counts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,18 +14,16 @@ from blotter.functions.buckets import bucket_limit, hash_bucket
 from blotter.functions.measures import place, total
 from blotter.models.learners import Boosted, Forest, Learner
 from blotter.models.model import ArrestModel, decide
-from blotter.models.subforests import subforest_scores
 from blotter.models.training import TrainingSet, count_profiles, profile_rate, train_and_test
 from blotter.operators import roc
 from blotter.operators.evaluate import CONFUSION_CELLS, evaluate
 from blotter.operators.features import CATEGORICAL, FEATURES, Feature, sources
+from blotter.operators.prepare import drop_missing
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
 from blotter.plans.workspace import kept_summary
 
 _CATEGORIES = sources(CATEGORICAL)
-# Many fits at once fill the cores by themselves, and each extra task adds to a fit's shuffles.
-_ONE_OF_MANY_FORESTS = Forest(profiles_per_task=24_000)
 
 
 def tested(model: ArrestModel, profiles: DataFrame, **tags) -> DataFrame:
@@ -49,27 +47,25 @@ def cross_validate(
     depths: Sequence[int] = (3, 5, 8),
     folds: int = 3,
 ) -> DataFrame:
-    """Choose the forest's size and depth on folds of the train rows, then test that choice once.
-
-    Only the largest forest is grown for each fold; the other settings are parts of it.
-    """
+    """Choose the forest's size and depth on folds of the train rows, then test that choice once."""
     spark = split.sparkSession
     fold = (hash_bucket("incident_id", salt="fold") % folds).alias("fold")
     train, test = train_and_test(count_profiles(split, "split_name", fold))
-    sizes = list(product(tree_counts, depths))
-    largest = Forest(trees=max(tree_counts), max_depth=max(depths))
+    rests = [train.where(F.col("fold") != number) for number in range(folds)]
+    training_sets = concurrently(spark, TrainingSet.of, rests)
 
-    def score_fold(number: int) -> DataFrame:
-        held_out = F.col("fold") == number
-        forest = largest.fit(TrainingSet.of(train.where(~held_out)))
-        return kept_summary(subforest_scores(forest, train.where(held_out), sizes))
+    def score_fold(trial: tuple[int, int, int]) -> DataFrame:
+        trees, depth, number = trial
+        forest = Forest(trees=trees, max_depth=depth).fit(training_sets[number])
+        return tested(forest, train.where(F.col("fold") == number), tree_count=trees, max_depth=depth)
 
-    trials = product(tree_counts, depths, range(folds))
+    # The largest forests start first.
+    trials = sorted(product(tree_counts, depths, range(folds)), reverse=True)
     grid = small_frame(spark, trials, "tree_count int, max_depth int, fold long")
     by_fold = F.sort_array(F.collect_list(F.struct("fold", "auc")))
     is_best = place(F.desc_nulls_last("mean_auc"), "max_depth", "tree_count") == 1
     settings = kept_summary(
-        _with_quality(grid, concurrently(spark, score_fold, range(folds)), grid.columns)
+        _with_quality(grid, concurrently(spark, score_fold, trials), grid.columns)
         .groupBy("tree_count", "max_depth")
         .agg(by_fold["auc"].alias("fold_aucs"))
         .withColumn("mean_auc", _mean_of_known(F.col("fold_aucs")))
@@ -93,7 +89,7 @@ def sample_size_curve(
     return _compare_training_sets(split.sparkSession, trials, "sample_pct", learner)
 
 
-def backtest(complete: DataFrame, learner: Learner = _ONE_OF_MANY_FORESTS) -> DataFrame:
+def backtest(complete: DataFrame, learner: Learner = Forest()) -> DataFrame:
     """For each year but the first: the quality of a model that has seen earlier years only.
 
     ``baseline_auc`` is that of scoring by the type's arrest rate in those earlier years.
@@ -153,19 +149,25 @@ def feature_trials(
 ) -> DataFrame:
     """The test AUC with each candidate added to the usual features, and its gain over ``none``.
 
-    Rows that lack a candidate's value are neither trained on nor scored in that trial.
+    One more feature changes how many a split may choose from, so ``none`` gets a constant one. All
+    trials use the same rows: those that have every candidate's value, and no unseen category.
     """
-    spark = split.sparkSession
-    trials = {"none": FEATURES, **{added.name: (*FEATURES, added) for added in candidates}}
+    spark, everything = split.sparkSession, (*FEATURES, *candidates)
+    profiles = count_profiles(split, "split_name", features=everything).withColumn("none", F.lit(0))
+    train, test = train_and_test(drop_missing(profiles, sources(everything)))
+    scorable = TrainingSet.of(train, everything).feature_stages().transform(test)
+    trials = [Feature("none", "none"), *candidates]
 
-    def run(name: str) -> DataFrame:
-        train, test = train_and_test(count_profiles(split, "split_name", features=trials[name]))
-        return tested(learner.fit(TrainingSet.of(train, trials[name])), test, added_feature=name)
+    def run(added: Feature) -> DataFrame:
+        model = learner.fit(TrainingSet.of(train, (*FEATURES, added)))
+        return tested(model, scorable.select(test.columns), added_feature=added.name)
 
-    grid = small_frame(spark, zip(trials), "added_feature string")
+    grid = small_frame(spark, ([added.name] for added in trials), "added_feature string")
     usual = F.max(F.when(F.col("added_feature") == "none", F.col("auc"))).over(Window.partitionBy())
-    quality = _with_quality(grid, concurrently(spark, run, trials), grid.columns)
-    return quality.withColumn("auc_gain", F.col("auc") - usual)
+    test_rows = train_and_test(profiles)[1].agg(total("records")).first()[0]
+    return _with_quality(grid, concurrently(spark, run, trials), grid.columns).withColumns(
+        {"n_skipped": test_rows - F.col("n_scored"), "auc_gain": F.col("auc") - usual}
+    )
 
 
 def boosting_curve(split: DataFrame, learner: Boosted = Boosted()) -> DataFrame:

@@ -2,27 +2,24 @@
 
 The features take few values: 24 hours, some dozen types and districts, and a flag. Incidents that
 agree in all of them are the same to a model, so one scan counts them into *profiles*, and all
-fitting and testing runs on those counts. Every row counts, yet an iteration costs the same for a
-million incidents as for a trillion.
+fitting and testing runs on those counts. Every row counts, yet an iteration costs next to nothing
+beside that scan.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.facets import facet_counts
 from blotter.operators.features import FEATURES, Feature, categorical, sources, vector_inputs
 from blotter.operators.prepare import drop_missing
 from blotter.plans.workspace import kept_summary
 
-# An MLlib model holds its categories in memory, so their number is checked before it is fitted.
-MAX_CATEGORIES = 100_000
-
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -57,7 +54,9 @@ class TrainingSet:
     profiles: DataFrame
     features: tuple[Feature, ...]
     categories: list[list[str]]
+    constant_columns: list[str]
     profile_count: int
+    part_count: int
     rows: int
     arrests: int
     squared_rows: float
@@ -73,19 +72,23 @@ class TrainingSet:
             raise ValueError("at least one feature must be categorical")
         figures = {
             "profile_count": F.count("*"),
+            "part_count": F.sum(_parts(F.col("records"))),
             "rows": F.sum("records"),
             "arrests": profile_arrests(),
             "squared_rows": F.sum(F.pow("records", 2)),
         }
+        extremes = F.struct(*(F.array(F.min(key), F.max(key)).alias(key) for key in keys))
+        measures = [extremes.alias("extremes"), *(f.alias(name) for name, f in figures.items())]
         profiles = drop_missing(profiles, keys)
         distinct = profiles.groupBy(keys).agg(F.sum("records").alias("records"))
-        summary = distinct.groupBy(*coded).agg(*(f.alias(name) for name, f in figures.items()))
-        cells = summary.limit(MAX_CATEGORIES + 1).collect()
-        if len(cells) > MAX_CATEGORIES:
-            raise ValueError(f"more than {MAX_CATEGORIES} categories; merge their variants first")
-        categories = [_by_falling_frequency(cells, source) for source in coded]
-        sums = {name: sum(cell[name] for cell in cells) for name in figures}
-        return cls(profiles, tuple(features), categories, **sums)
+        # One row per category of each feature, which is what an MLlib model has to hold anyway.
+        cells = facet_counts(distinct, {source: source for source in coded}, measures).collect()
+        cells.sort(key=lambda cell: (-cell.rows, cell.value))
+
+        categories = [[cell.value for cell in cells if cell.facet == source] for source in coded]
+        constant = [key for key in keys if len({v for c in cells for v in c.extremes[key]}) < 2]
+        sums = {name: sum(c[name] for c in cells if c.facet == coded[0]) for name in figures}
+        return cls(profiles, tuple(features), categories, constant, **sums)
 
     def indexer(self, invalid: str = "skip") -> StringIndexerModel:
         """The MLlib stage that turns categories into their indexes."""
@@ -102,30 +105,35 @@ class TrainingSet:
         vector = assembler(vector_inputs(self.features), invalid)
         return PipelineModel([self.indexer(invalid), vector])
 
-    def labelled_examples(self, profiles_per_task: int) -> DataFrame:
-        """One example per feature values and 0/1 ``label``, with its rows as ``weight``."""
-        keys = [*sources(self.features), "label"]
-        examples = self._laid_out(profiles_per_task, keys, F.sum("records").alias("weight"))
-        return examples.withMetadata("label", _BINARY_LABEL)
+    def labelled_examples(self, per_task: int, in_parts: bool = False) -> DataFrame:
+        """One example per feature values and 0/1 ``label``, with its rows as ``weight``.
 
-    def rate_examples(self, profiles_per_task: int, min_examples: int = 1) -> DataFrame:
-        """Examples whose ``label`` is the arrest rate of their feature values.
-
-        Heavy ones are cut into equal parts until no ``weight`` is more than one ``min_examples``-th
-        of the set, or a single row.
+        With ``in_parts``, an example of n rows is cut into the root of n equal ones, for a
+        bootstrap to draw. The more rows it has, the steadier its weight is from tree to tree and
+        the less likely a tree lacks it, as with drawing the rows themselves.
         """
-        keys, heaviest = sources(self.features), max(1, math.ceil(self.rows / min_examples))
-        measures = F.sum("records").alias("rows"), profile_rate().alias("label")
-        parts = F.ceil(F.col("rows") / heaviest).cast("int")
-        weights = F.explode(F.array_repeat(F.col("rows") / parts, parts)).alias("weight")
-        return self._laid_out(profiles_per_task, keys, *measures).select(*keys, "label", weights)
+        examples = self._laid_out([*sources(self.features), "label"], [], per_task, in_parts)
+        return examples.withMetadata("label", _BINARY_LABEL)
 
-    def _laid_out(self, per_task: int, keys: Sequence[str], *measures: Column) -> DataFrame:
-        # The layout follows from the data alone, so a seeded fit gives the same model on any
-        # cluster and after the loss of an executor.
-        tasks = max(1, math.ceil(self.profile_count / per_task))
-        grouped = self.profiles.repartition(tasks, *keys).groupBy(*keys)
-        return grouped.agg(*measures).sortWithinPartitions(*keys)
+    def rate_examples(self, per_task: int, in_parts: bool = False) -> DataFrame:
+        """Like :meth:`labelled_examples`, with the arrest rate of the feature values as ``label``."""
+        rate = profile_rate().alias("label")
+        return self._laid_out(sources(self.features), [rate], per_task, in_parts)
+
+    def _laid_out(
+        self, keys: Sequence[str], measures: Sequence[Column], per_task: int, in_parts: bool
+    ) -> DataFrame:
+        # The layout follows from what varies in the data, so a seeded fit gives the same model on
+        # any cluster, after the loss of an executor, and whatever a constant feature holds.
+        tasks = max(1, math.ceil((self.part_count if in_parts else self.profile_count) / per_task))
+        varying = [key for key in keys if key not in self.constant_columns] or keys
+        grouped = self.profiles.repartition(tasks, *varying).groupBy(*keys)
+        examples = grouped.agg(*measures, F.sum("records").alias("weight"))
+        examples = examples.sortWithinPartitions(*keys)
+        if not in_parts:
+            return examples
+        weight, parts = F.col("weight"), _parts(F.col("weight"))
+        return examples.withColumn("weight", F.explode(F.array_repeat(weight / parts, parts)))
 
 
 def assembler(columns: Sequence[str], invalid: str = "keep") -> VectorAssembler:
@@ -133,8 +141,5 @@ def assembler(columns: Sequence[str], invalid: str = "keep") -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features", handleInvalid=invalid)
 
 
-def _by_falling_frequency(cells: Sequence[Row], source: str) -> list[str]:
-    frequencies = Counter()
-    for cell in cells:
-        frequencies[cell[source]] += cell.rows
-    return sorted(frequencies, key=lambda category: (-frequencies[category], category))
+def _parts(rows: Column) -> Column:
+    return F.ceil(F.sqrt(rows)).cast("int")

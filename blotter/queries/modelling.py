@@ -130,10 +130,10 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def added_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test AUC that a forest of 25 trees gains from the kind of place, or from the weekday."""
+    """The test AUC that the forest gains from the kind of place, or from the weekday."""
     split = _split(spark, data_dir).fillna("", ["location_description"])
     dated = split.withColumn("weekday", F.weekday(written_day("date_text")))
-    return studies.feature_trials(dated, UNUSED_FEATURES, Forest(trees=25))
+    return studies.feature_trials(dated, UNUSED_FEATURES)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 
-from blotter.models import training
+from blotter.models.learners import Logistic
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
 from blotter.operators import features
 from blotter.operators.prepare import with_model_columns
@@ -62,7 +62,15 @@ def test_unknown_categories_are_skipped_kept_or_refused(spark):
         indexed("guess")
 
 
-def test_too_many_categories_are_refused_before_fitting(spark, monkeypatch):
-    monkeypatch.setattr(training, "MAX_CATEGORIES", 3)
-    with pytest.raises(ValueError, match="more than 3 categories"):
-        TrainingSet.of(count_profiles(of_types(spark, *"ABCD")))
+def test_a_model_is_fitted_on_very_many_categories(spark):
+    counts = spark.range(100_002).selectExpr(
+        "int(id % 24) AS event_hour",
+        "string(id div 2) AS primary_type",
+        "1 AS district",
+        "string(id % 2 = 0) AS domestic_text",
+        "int(id % 24 > 17) AS label",
+        "1L AS records",
+    )
+    training = TrainingSet.of(counts)
+    assert (training.rows, *map(len, training.categories)) == (100_002, 50_001, 2)
+    assert Logistic(max_iterations=5).fit(training).predictor.coefficients[0] > 0

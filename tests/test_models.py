@@ -9,9 +9,8 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from blotter.models import explain
-from blotter.models.learners import LEARNERS, Boosted, Forest, Logistic, Tree
+from blotter.models.learners import LEARNERS, Boosted, ClassifierForest, Forest, Logistic, Tree
 from blotter.models.model import ArrestModel
-from blotter.models.subforests import subforest_scores
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
 from blotter.operators.features import FEATURES, SOURCES, Feature
 from blotter.operators.prepare import complete_incidents
@@ -29,6 +28,7 @@ QUICK_LEARNERS = {
     "logistic": Logistic(),
     "one-hot": Logistic(one_hot=True),
     "forest": Forest(trees=5),
+    "classifier-forest": ClassifierForest(trees=5),
     "boosted": Boosted(trees=2),
 }
 every_learner = pytest.mark.parametrize("learner", QUICK_LEARNERS.values(), ids=QUICK_LEARNERS)
@@ -124,22 +124,11 @@ def test_a_tree_finds_the_set_of_types_with_the_least_gini_impurity(spark):
     assert impurity(found) == pytest.approx(min(map(impurity, every)))
 
 
-def test_parts_of_a_forest_score_like_its_first_trees_and_levels(spark, tiny_dir):
-    counts = count_profiles(complete_incidents(read_table(spark, tiny_dir, "incidents")))
-    training = TrainingSet.of(counts)
-    forest, stumps = (Forest(trees=3, max_depth=depth).fit(training) for depth in (6, 1))
-    first_tree = forest.predictor.trees[0].setPredictionCol("probability")
-    wholes = {
-        (3, 6): forest.score(counts),
-        (3, 1): stumps.score(counts),
-        (1, 6): first_tree.transform(forest.encode(counts)),
-    }
-    expected = [
-        (*row[:-1], *size, row[-1])
-        for size, scored in wholes.items()
-        for row in rows(scored.select(*counts.columns, "probability"))
-    ]
-    assert_same_rows(rows(subforest_scores(forest, counts, list(wholes))), expected)
+def test_the_more_rows_a_profile_has_the_more_parts_the_bootstrap_draws(spark):
+    counts = profiles(spark, *((at, "A", 1, "false", 0, 100**at) for at in range(4)))
+    examples = Forest().examples(TrainingSet.of(counts)).groupBy("event_hour")
+    parts = sorted(rows(examples.agg(F.count("*"), F.sum("weight"))))
+    assert parts == [(at, 10**at, 100**at) for at in range(4)]
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark, town_dir, many_partitions):

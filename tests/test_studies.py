@@ -5,6 +5,7 @@ from collections import defaultdict, namedtuple
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.buckets import hash_bucket
 from blotter.models import studies
 from blotter.models.learners import Boosted, Forest
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
@@ -57,6 +58,15 @@ def test_cross_validation_picks_the_best_mean_and_tests_only_that(spark, town_di
         assert row.is_best == (row is best) == (row.test_auc is not None)
 
 
+def test_a_fold_is_scored_by_a_forest_of_its_own(spark, odd_dir):
+    split = split_incidents(read_table(spark, odd_dir, "incidents"))
+    smallest = min(studies.cross_validate(split, [2, 4], [1, 3]).collect())
+    train, in_fold = train_and_test(split)[0], hash_bucket("incident_id", salt="fold") % 3 == 1
+    forest = Forest(trees=2, max_depth=1).fit(TrainingSet.of(count_profiles(train.where(~in_fold))))
+    scored = forest.score(train.where(in_fold)).where("status = 'scored'")
+    assert smallest.fold_aucs[1] == pytest.approx(pair_auc(rows(scored["label", "probability"])))
+
+
 def test_test_labels_have_no_say_in_cross_validation(spark, odd_dir):
     split = split_incidents(read_table(spark, odd_dir, "incidents"))
     train, test = train_and_test(split)
@@ -119,16 +129,17 @@ def test_studies_account_for_every_odd_row(spark, odd_dir):
         assert best_left == pytest.approx(max(alone[name] for name in alone if name != dropped))
 
 
-def test_a_telling_feature_gains_and_rows_without_it_are_skipped(spark, odd_dir):
+def test_a_telling_feature_gains_and_a_constant_one_does_not(spark, odd_dir):
     split = split_incidents(read_table(spark, odd_dir, "incidents"))
     hint = F.when(F.col("district") == 1, F.col("label").cast("string"))
-    candidates = [Feature("hint_index", "hint", categorical=True)]
-    trials = studies.feature_trials(split.withColumn("hint", hint), candidates, Forest(trees=10))
-    hinted, usual = sorted(trials.collect())
+    split = split.withColumns({"hint": hint, "same": F.lit("always")})
+    candidates = [Feature(f"{name}_index", name, categorical=True) for name in ("hint", "same")]
+    trials = studies.feature_trials(split, candidates, Forest(trees=10, profiles_per_task=50))
+    hinted, usual, constant = sorted(trials.collect())
     train, test = sides(odd_dir)
     with_hint = ([case for case in side if case.district == 1] for side in (train, test))
-    assert usual.n_scored == len(scorable(train, test)) and usual.auc_gain == 0
     assert hinted.n_scored == len(scorable(*with_hint)) == len(test) - hinted.n_skipped
+    assert usual.n_scored == hinted.n_scored and usual.auc_gain == constant.auc_gain == 0
     assert hinted.auc == 1 and hinted.auc_gain == 1 - usual.auc > 0
 
 
