@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.functions.buckets import SEED
-from blotter.functions.measures import totals
+from blotter.functions.measures import place
 from blotter.operators import roc
-from blotter.plans.ordered import running_totals
+from blotter.plans.joins import lookup
+from blotter.plans.ordered import SLICE, across_slices, ordered_slices, task_per_slice, up_to
 from blotter.plans.skew import merge_group
+from blotter.plans.workspace import checkpointed
 
 # Scores are summed up by this many evenly spaced quantiles, each found to 1 / _RANK_ACCURACY of
 # the rows. A rank read from them is off by at most 1/2000 + 1/10000, or 0.0006 of the rows.
 _POINTS = 1000
 _RANK_ACCURACY = 10_000
 
-_BOOTSTRAP_BANDS = 4096
-_INTERVAL_COLUMNS = ("auc", "auc_low", "auc_high")
+# A label with this many rows is missing from fewer than one resample in a trillion. A group with
+# fewer draws spares; even with one row of each label, two resamples in five hold both.
+_SURE_TO_BE_DRAWN = 28
+_SPARE_FACTOR = 4
+_SCORES_AT_ONCE = 2048
 
 
 def score_percentiles(scored: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
@@ -62,37 +67,63 @@ def auc_interval(
 ) -> DataFrame:
     """The exact ROC area with a percentile bootstrap interval; all null without both labels.
 
-    Each label's rows are drawn with replacement, so every resample holds both. To keep the cost
-    apart from the number of rows, neighbouring scores are pooled into a bounded number of narrow
-    bands, and a resample is a draw of how many rows each band gets.
+    In a resample, each row occurs a Poisson-distributed number of times. The draws are seeded by
+    the score, so they do not depend on the layout. The distinct scores are sorted once; each slice
+    of them is resampled by itself, and the slices' totals give each resample's exact area.
+    Resamples that lack a label are passed over.
     """
     keys, ends = list(by), [(1 - confidence) / 2, (1 + confidence) / 2]
-    columns = _INTERVAL_COLUMNS
-
-    def resample(bands: pa.Table) -> pa.Table:
-        bands = bands.sort_by("band")
-        positives, negatives = bands["positives"].to_numpy(), bands["negatives"].to_numpy()
-        figures = [None] * len(columns)
-        if pairs := float(positives.sum()) * float(negatives.sum()):
-            wins = bands["wins"].to_numpy()
-            # How far up among its band's negatives a band's positive stands, from 0 to 1.
-            standing = wins / np.maximum(positives, 1) - (negatives.cumsum() - negatives)
-            standing = np.clip(standing / np.maximum(negatives, 1), 0, 1)
-            generator = np.random.default_rng(seed)
-            drawn_positives, drawn_negatives = (
-                generator.multinomial(counts.sum(), counts / counts.sum(), resamples)
-                for counts in (positives, negatives)
-            )
-            beaten = drawn_negatives.cumsum(axis=1) - (1 - standing) * drawn_negatives
-            areas = np.clip((drawn_positives * beaten).sum(axis=1) / pairs, 0, 1)
-            figures = [wins.sum() / pairs, *np.quantile(areas, ends)]
-        values = {name: pa.array([value], pa.float64()) for name, value in zip(columns, figures)}
-        return pa.table({**{key: bands[key][:1] for key in keys}, **values})
-
-    schema = StructType([scored.schema[key] for key in keys])
-    for name in columns:
+    scored = scored.select(F.struct(*keys).alias("group"), "label", "score")
+    exact = checkpointed(roc.auc(scored, ["group"]))
+    is_small = F.least(*roc.LABEL_COUNTS) < _SURE_TO_BE_DRAWN
+    draws = F.when(is_small, _SPARE_FACTOR * resamples).otherwise(resamples).alias("draws")
+    counts = lookup(
+        roc.score_counts(scored.where(roc.is_ranked()), ["group"]),
+        exact.where(F.col("auc").isNotNull()).select("group", draws),
+        ["group"],
+    )
+    seeded = counts.withColumn("seed", F.xxhash64(F.lit(seed), "group", "score"))
+    totals = _resampled_slices(task_per_slice(ordered_slices(seeded, ["group"], ["score"])))
+
+    positives, negatives = map(F.col, roc.LABEL_COUNTS)
+    in_lower_slices = F.sum(negatives).over(up_to(across_slices(["group", "draw"]))) - negatives
+    area = F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives))
+    intervals = (
+        totals.withColumn("wins", F.col("wins") + positives * in_lower_slices)
+        .groupBy("group", "draw")
+        .agg(area.alias("area"))
+        .where(F.col("area").isNotNull())
+        .withColumn("number", place("draw", within=["group"]))
+        .where(F.col("number") <= resamples)
+        .groupBy("group")
+        .agg(F.percentile("area", ends).alias("ends"))
+    )
+    low, high = F.col("ends")[0].alias("auc_low"), F.col("ends")[1].alias("auc_high")
+    return exact.join(intervals, "group", "left").select("group.*", "auc", low, high)
+
+
+def _resampled_slices(counts: DataFrame) -> DataFrame:
+    """For each group, slice and ``draw``: the rows drawn of each label, and the ``wins`` among them."""
+    labels, at_once, slice_column = roc.LABEL_COUNTS, _SCORES_AT_ONCE, SLICE
+
+    def resample(scores: pa.Table) -> pa.Table:
+        draws = scores["draws"][0].as_py()
+        positives, negatives, wins = np.zeros((3, draws))
+        for some in scores.sort_by("score").to_batches(at_once):
+            seeds = some["seed"].to_numpy().view(np.uint64)
+            means = np.column_stack([some[name].to_numpy() for name in labels])
+            drawn = [np.random.default_rng(s).poisson(m, (draws, 2)) for s, m in zip(seeds, means)]
+            ones, zeros = np.moveaxis(drawn, 2, 0)
+            wins += np.sum(ones * (negatives + zeros.cumsum(axis=0) - zeros / 2), axis=0)
+            positives, negatives = positives + ones.sum(axis=0), negatives + zeros.sum(axis=0)
+        place_of_slice = scores.select(["group", slice_column]).take([0] * draws).columns
+        columns = [*place_of_slice, np.arange(draws), positives, negatives, wins]
+        return pa.table(columns, ["group", slice_column, "draw", *labels, "wins"])
+
+    schema = StructType([counts.schema["group"], counts.schema[SLICE]]).add("draw", "long")
+    for name in (*labels, "wins"):
         schema.add(name, "double")
-    return _rank_bands(scored, by).groupBy(keys).applyInArrow(resample, schema)
+    return counts.groupBy("group", SLICE).applyInArrow(resample, schema)
 
 
 def _quantile_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -103,15 +134,3 @@ def _quantile_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         F.percentile_approx("score", F.expr(f"array({midpoints})"), _RANK_ACCURACY).alias("points"),
     )
     return sketches.select(*by, "records", F.explode_outer("points").alias("score"))
-
-
-def _rank_bands(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Label counts and exactly counted wins per band of neighbouring scores."""
-    counts = running_totals(roc.score_counts(scored, by), by, ["score"], sums=roc.LABEL_COUNTS)
-    passed = sum(
-        F.zeroifnull(F.try_divide(F.col(f"running_{name}") - F.col(name), f"total_{name}"))
-        for name in roc.LABEL_COUNTS
-    )
-    wins = F.col("positives") * (F.col("running_negatives") - F.col("negatives") / 2)
-    per_band = counts.groupBy(*by, F.floor(passed / 2 * _BOOTSTRAP_BANDS).alias("band"))
-    return per_band.agg(*totals(roc.LABEL_COUNTS), F.sum(wins).alias("wins"))
