@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import arrest_rate, outcome_counts, place, share
 from blotter.functions.names import quoted
+from blotter.plans.frames import explode_range
 
 # A rate from fewer records than this is too noisy to rank.
 MIN_RECORDS = 100
@@ -64,25 +65,24 @@ def yearly_trend(df: DataFrame, year: str = "report_year", k: int | None = None)
 
 def trend_series(df: DataFrame, year: str = "report_year") -> DataFrame:
     """Rows for every year from the first to the last, with the change from the year before."""
-    years = df.select(F.col(quoted(year)).cast("int").alias("report_year"))
-    return fill_years(years.groupBy("report_year").agg(F.count("*").alias("incident_count")))
-
-
-def fill_years(counts: DataFrame) -> DataFrame:
-    """The gap-free series from one ``incident_count`` per ``report_year``; null is no year."""
-    year, by_year = F.col("report_year"), Window.orderBy("report_year")
-    last_before_next = F.coalesce(F.lead(year).over(by_year) - 1, year)
-    stretches = counts.where(year.isNotNull()).withColumn("until", last_before_next)
-    years = stretches.withColumn("filled_year", F.explode(F.sequence(year, "until")))
-    series = years.select(
-        F.col("filled_year").alias("report_year"),
-        F.when(F.col("filled_year") == year, F.col("incident_count"))
-        .otherwise(0)
-        .alias("incident_count"),
+    years = df.select(F.col(quoted(year)).cast("long").alias("seen")).where("seen IS NOT NULL")
+    seen, count, filled = F.col("seen"), F.col("count"), F.col("year")
+    counts, by_year = years.groupBy(seen).count(), Window.orderBy(seen)
+    gap_before = seen - F.lag(seen).over(by_year) - 1
+    stretches = counts.select(
+        seen,
+        count,
+        F.when(gap_before == 0, F.lag(count).over(by_year)).when(gap_before > 0, 0).alias("before"),
+        F.coalesce(F.lead(seen).over(by_year) - 1, seen).alias("until"),
+    )
+    current = F.when(filled == seen, count).otherwise(0)
+    previous = F.when(filled == seen, F.col("before")).when(filled == seen + 1, count).otherwise(0)
+    return explode_range(stretches, seen, F.col("until"), "year").select(
+        filled.cast("int").alias("report_year"),
+        current.alias("incident_count"),
+        (current - previous).alias("delta"),
+        F.try_divide(current - previous, previous).alias("rel_delta"),
     )
-    previous = F.lag("incident_count").over(by_year)
-    delta = F.col("incident_count") - previous
-    return series.withColumns({"delta": delta, "rel_delta": F.try_divide(delta, previous)})
 
 
 def overall_rate(

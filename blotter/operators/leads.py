@@ -21,14 +21,15 @@ def paired_auc_test(scored: DataFrame, rivals: DataFrame, confidence: float = 0.
     """Each run against its leader, on the distinct records that both ranked under the same label.
 
     ``rivals`` has one row per ``run_id``, with the ``leader_id`` to compare it with. A run that
-    shares no record with its leader gives no row.
+    shares no record with its leader, or records of one label only, gets nulls for what is unknown.
     """
     answers = scored.where(roc.is_ranked()).select("record_id", "label", "run_id", "score")
     own, leading = (
         answers.distinct().toDF("record_id", "label", run, side)
         for run, side in zip(("run_id", "leader_id"), _SIDES)
     )
-    challenging = lookup(own, checkpointed(rivals.select("run_id", "leader_id")), ["run_id"])
+    rivals = checkpointed(rivals.select("run_id", "leader_id"))
+    challenging = lookup(own, rivals, ["run_id"])
     shared = challenging.join(leading, ["record_id", "label", "leader_id"])
     alike = checkpointed(shared.groupBy("run_id", "leader_id", "label", *_SIDES).count())
 
@@ -49,6 +50,7 @@ def paired_auc_test(scored: DataFrame, rivals: DataFrame, confidence: float = 0.
         F.avg("leader").alias("leader_auc"),
         F.when(F.count("variance") == 2, F.sqrt(F.sum("variance"))).alias("standard_error"),
     )
+    runs = rivals.join(runs, rivals.columns, "left").fillna(0, ["shared_records"])
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.col("standard_error")
     return runs.withColumn("is_behind", F.col("leader_auc") - F.col("auc") > margin)
 

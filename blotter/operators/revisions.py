@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import to_seconds
 from blotter.functions.measures import totals
 from blotter.operators.prepare import drop_missing
-from blotter.plans.frames import union_all
+from blotter.plans.frames import explode_range, union_all
 from blotter.plans.ordered import (
     SLICE,
     across_slices,
@@ -97,8 +97,22 @@ def arrest_delays(incidents: DataFrame, feed: DataFrame) -> DataFrame:
         F.count("*").alias("ended"), F.count("arrested").alias("arrests")
     )
     pending = F.sum("ended").over(Window.orderBy(F.desc("delay_days"))).alias("pending")
-    unsolved = F.product(1 - F.col("arrests") / F.col("pending")).over(Window.orderBy("delay_days"))
-    return days.select("delay_days", pending, "arrests").withColumn("arrested_share", 1 - unsolved)
+    day, by_day = F.col("delay_days"), Window.orderBy("delay_days")
+    unsolved = F.product(1 - F.col("arrests") / F.col("pending"))
+    steps = days.select(day, pending, "arrests").withColumns(
+        {
+            "quiet_since": F.lag(day, default=-1).over(by_day) + 1,
+            "share_before": F.zeroifnull(1 - unsolved.over(up_to(by_day, -1))),
+            "share": 1 - unsolved.over(by_day),
+        }
+    )
+    is_quiet = F.col("day") < day
+    return explode_range(steps, F.col("quiet_since"), day, "day").select(
+        F.col("day").alias("delay_days"),
+        "pending",
+        F.when(is_quiet, 0).otherwise(F.col("arrests")).alias("arrests"),
+        F.when(is_quiet, F.col("share_before")).otherwise(F.col("share")).alias("arrested_share"),
+    )
 
 
 def _state_entering_slices(versions: DataFrame) -> DataFrame:

@@ -4,9 +4,14 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.plans.skew import shuffle_partitions
+
+_CHUNK = 100_000
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few Python rows as a table whose size Spark knows and that needs no Python worker."""
@@ -19,3 +24,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def explode_range(df: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Each row once for every whole number from ``first`` to ``last``, in the column ``name``.
+
+    A long range is made in chunks that are spread over all tasks, so no task holds one whole.
+    """
+    start, last = F.col(name), last.cast("long")
+    chunks = df.withColumn(name, F.explode(F.sequence(first.cast("long"), last, F.lit(_CHUNK))))
+    # A fixed number of partitions: the chunks are few bytes but much work, and must not be merged.
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession), *chunks.columns)
+    return spread.withColumn(name, F.explode(F.sequence(start, F.least(start + _CHUNK - 1, last))))

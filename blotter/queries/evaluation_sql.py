@@ -80,12 +80,13 @@ WITH rivals AS (
     JOIN answers AS leaders (record_id, arrest_label, leader_id, leader_score)
         USING (record_id, arrest_label, leader_id)
 )
-SELECT run_id, leader_id, count(*) AS shared_records, avg(own) AS auc, avg(leader) AS leader_auc,
+SELECT run_id, leader_id, count(arrested) AS shared_records, avg(own) AS auc,
+       avg(leader) AS leader_auc,
        sqrt(var_samp(leader - own) FILTER (arrested) / count(*) FILTER (arrested)
             + var_samp(leader - own) FILTER (NOT arrested) / count(*) FILTER (NOT arrested))
            AS standard_error,
        leader_auc - auc > 1.959963984540054 * standard_error AS is_behind
-FROM placed
+FROM rivals LEFT JOIN placed USING (run_id, leader_id)
 GROUP BY run_id, leader_id
 """
 

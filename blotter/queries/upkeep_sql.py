@@ -47,9 +47,11 @@ WITH versions AS (
     FROM versions ANTI JOIN incidents USING (incident_id)
     GROUP BY incident_id
 ), days AS (
-    SELECT delay_days, (sum(count(*)) OVER (ORDER BY delay_days DESC))::BIGINT AS pending,
+    SELECT delay_days, (sum(count(life)) OVER (ORDER BY delay_days DESC))::BIGINT AS pending,
            count(*) FILTER (arrested) AS arrests
-    FROM lives GROUP BY delay_days
+    FROM (SELECT unnest(generate_series(0, max(delay_days))) AS delay_days FROM lives)
+    LEFT JOIN (SELECT *, 1 AS life FROM lives) USING (delay_days)
+    GROUP BY delay_days
 )
 SELECT *, 1 - product(1 - arrests / pending) OVER (ORDER BY delay_days) AS arrested_share FROM days
 """

@@ -1,6 +1,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import explore, places, rates
 from blotter.queries import descriptive as queries
@@ -113,3 +114,16 @@ def test_hotspots_scan_one_column_and_sort_nothing_in_full(spark, tiny_dir):
 
 def test_block_ranking_is_cut_before_the_shuffle(spark, tiny_dir):
     assert "10, Partial" in plan_of(queries.district_block_hotspots(spark, tiny_dir))
+
+
+def test_a_gap_of_ten_million_years_is_filled_by_many_tasks(spark):
+    records = (incident(0, report_year=year) for year in (1, 2, 2, 10_000_002))
+    series = explore.trend_series(frame(spark, "incidents", records))
+    per_task = rows(series.groupBy(F.spark_partition_id()).count())
+    assert len(per_task) > 4 and sum(count for _, count in per_task) == 10_000_002
+    assert sorted(rows(series.where("delta IS DISTINCT FROM 0"))) == [
+        (1, 1, None, None),
+        (2, 2, 1, 1.0),
+        (3, 0, -2, -1.0),
+        (10_000_002, 1, 1, None),
+    ]
