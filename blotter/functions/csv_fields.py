@@ -21,6 +21,9 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 # Possessive quantifiers keep the match linear and off the stack on very long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
+# The parser needs room for every field that it meets. A line of up to this many bytes cannot have
+# more fields than that, and a longer one is first cut after its last wanted field.
+_SHORT_LINE = 1024
 
 
 def is_blank(text: Column | str) -> Column:
@@ -36,10 +39,17 @@ def has_field_count(line: Column, count: int) -> Column:
 def split_fields(line: Column, count: int) -> Column:
     """A struct of the line's first ``count`` fields as text; empty and missing ones are null.
 
-    A quote that is left open runs to the line's end.
+    A quote that is left open runs to the line's end. Surplus fields are ignored, however many.
     """
-    closed = F.when(is_cut_at_quote(line), F.concat(line, F.lit('"'))).otherwise(line)
-    return F.from_csv(closed, ", ".join(f"field_{at} string" for at in range(count)), QUOTING)
+    wanted = rf"\A(?:{_FIELD},){{{count}}}+"
+    has_surplus = (F.octet_length(line) > _SHORT_LINE) & line.rlike(wanted)
+    mended = (
+        F.when(has_surplus, F.regexp_extract(line, wanted, 0))
+        .when(is_cut_at_quote(line), F.concat(line, F.lit('"')))
+        .otherwise(line)
+    )
+    options = {**QUOTING, "maxColumns": str(_SHORT_LINE + count + 1)}
+    return F.from_csv(mended, ", ".join(f"field_{at} string" for at in range(count)), options)
 
 
 def is_cut_at_quote(line: Column) -> Column:

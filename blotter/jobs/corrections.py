@@ -13,46 +13,53 @@ from blotter.functions.measures import arrest_rate
 from blotter.operators.revisions import VERSION_ORDER, as_versions, newest_versions, replacements
 from blotter.plans.frames import union_all
 from blotter.plans.workspace import checkpointed, scratch_folder
-from blotter.sources.upserts import RunningTotals, UpsertTable
+from blotter.sources.incidents import incident_table
+from blotter.sources.upserts import RunningTotals, UpsertTable, id_range
 from blotter.sources.versioned import Version
 
 HISTORY = "history"
 
+_BATCHES_PER_PLAN = 12
 
-def incident_table(spark: SparkSession, path: str) -> UpsertTable:
-    """A stored table that holds each incident's newest version."""
-    return UpsertTable(spark, path, ["incident_id"], newest_versions)
+
+def store_history(incidents: DataFrame, path: str) -> UpsertTable:
+    """The incident table at ``path``, which starts as ``incidents`` if it is new."""
+    table = incident_table(incidents.sparkSession, path)
+    if not table.has(HISTORY):
+        table.upsert(as_versions(incidents), HISTORY)
+    return table
 
 
 def merge_feed(incidents: DataFrame, feed: DataFrame, path: str) -> DataFrame:
-    """Upsert the feed into the table at ``path``, which starts as ``incidents`` if it is new."""
-    table = incident_table(incidents.sparkSession, path)
-    history = as_versions(incidents)
-    table.upsert(history, HISTORY)
-    table.upsert(feed.select(history.columns), f"feed-{feed.agg(_fingerprint()).first()[0]}")
+    """Upsert the feed into the table of :func:`store_history`, and return that."""
+    table, label = store_history(incidents, path), f"feed-{feed.agg(_fingerprint()).first()[0]}"
+    if not table.has(label):
+        table.upsert(feed.select(as_versions(incidents).columns), label)
     return table.read()
 
 
 class OutcomeSummary:
     """Stored counts and arrest rates over the current version of every incident.
 
-    Beside the counts lies a narrow table of what each incident last contributed. A batch is
-    compared with that table for its own incidents only, and the difference is added to the counts.
+    Beside the counts lies a narrow table of what each incident last contributed, in ranges of ids.
+    A batch reads only the ranges of its own incidents, and the difference is added to the counts.
     """
 
     def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str]):
-        self.spark = spark
         self.group_by = list(group_by)
         self.columns = ["incident_id", *group_by, "arrest", *VERSION_ORDER]
-        self.contributions = incident_table(spark, f"{path}/contributions")
+        self.contributions = UpsertTable(
+            spark, f"{path}/contributions", ["incident_id"], newest_versions, id_range("incident_id")
+        )
         self.totals = RunningTotals(spark, f"{path}/summary", group_by)
 
     def apply(self, batches: Mapping[str, DataFrame]) -> None:
         """Take in batches of versions in turn, except those whose label was taken in already."""
         last = self.contributions.last_batch()
-        if last and not self.totals.has(last.label):
+        if batches and last and not self.totals.has(last.label):
             # A run stopped between storing this batch and counting it.
-            incoming = self.spark.read.parquet(last.path)
+            like = next(iter(batches.values())).select(self.columns)
+            incoming = self.contributions.scan([last], like)
             self._count(last, incoming, self.contributions.matching(incoming, before=last))
         pending = {
             label: versions.select(self.columns)
@@ -71,12 +78,12 @@ class OutcomeSummary:
         earlier = self.contributions.matching(union_all(batches.values()))
         if len(batches) > 1:
             earlier = checkpointed(earlier)
-        for label, versions in batches.items():
-            self.contributions.upsert(versions, label)
-            batch = self.contributions.last_batch()
-            incoming = self.spark.read.schema(versions.schema).parquet(batch.path)
-            self._count(batch, incoming, earlier)
+        for number, (label, versions) in enumerate(batches.items(), start=1):
+            incoming = self.contributions.upsert(versions, label)
+            self._count(self.contributions.last_batch(), incoming, earlier)
             earlier = earlier.unionByName(incoming)
+            if number % _BATCHES_PER_PLAN == 0:
+                earlier = checkpointed(newest_versions(earlier))
 
     def _count(self, batch: Version, incoming: DataFrame, earlier: DataFrame) -> None:
         """Add to the counts what the batch's ``incoming`` versions change in ``earlier`` ones."""

@@ -47,7 +47,7 @@ def pool_exports(lines: DataFrame, folder: str) -> str:
     text = F.concat_ws(
         "\n",
         F.when(opens_file, header.line_text if header else ""),
-        F.when(~is_header, _record_text()),
+        F.when(~is_header, F.col("line_text")),
     )
     lines.select(text).write.option("maxRecordsPerFile", 0).text(folder)
     return folder
@@ -60,9 +60,7 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_file: int = LINES_P
     no task writes a huge export alone.
     """
     line_no = F.col("line_no")
-    body = lines.where(line_no > 1).withColumns(
-        {"piece": F.floor((line_no - 2) / lines_per_file), "line_text": _record_text()}
-    )
+    body = lines.where(line_no > 1).withColumn("piece", F.floor((line_no - 2) / lines_per_file))
     headers = body.select("file_id", "piece").distinct()
     headers = headers.join(lines.where(line_no == 1), "file_id", "right").fillna(0, ["piece"])
     (
@@ -82,10 +80,3 @@ def restored_file_id(path: Column) -> Column:
     after_name = F.substring_index(path, "/file_id=", -1)
     file_id = F.substring_index(after_name, "/", 1).try_cast("long")
     return F.when(path.contains("/file_id="), file_id)
-
-
-def _record_text() -> Column:
-    # Spark takes a line of tabs for a blank one. In quotes it stays the record that it is.
-    text = F.col("line_text")
-    looks_blank = (text < "!") & text.rlike(r"\A *+[\x00-\x1f][\x00-\x20]*+\z")
-    return F.when(looks_blank, F.format_string('"%s"', text)).otherwise(text)

@@ -6,7 +6,7 @@ writes itself are well formed and may have line breaks inside values.
 """
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -17,32 +17,26 @@ from blotter.functions.csv_fields import (
     FIELD_TYPES,
     QUOTING,
     is_blank,
-    is_cut_at_quote,
     narrowest_type,
     parse_as,
     split_fields,
 )
 from blotter.functions.names import quoted
 from blotter.plans.frames import small_frame
+from blotter.plans.joins import lookup
+from blotter.plans.workspace import checkpointed
 from blotter.schema import EXPORT_SCHEMA
 from blotter.sources.layout import conform
 
 LINES_PER_FILE = 1_000_000
 
-# A file with another header than the expected one fails the job instead of being misread.
-_HEADERED = {"header": True, "enforceSchema": False, "recursiveFileLookup": True}
+Reader = Callable[[], DataFrameReader | DataStreamReader]
 
-# A line with too few or too many fields is also handed over whole, which takes counting them all.
-_RECORDS = {
-    **_HEADERED,
-    **QUOTING,
-    "columnNameOfCorruptRecord": "damaged_line",
-    "columnPruning": False,
-}
-
-# The CSV source drops exactly the first line of each file, which the text source cannot. With a
-# separator and a quote that no line can hold, it hands over each other line untouched.
-_WHOLE_LINES = {**_HEADERED, "sep": "\r", "quote": "\n"}
+# With a separator and a quote that no line can hold, the CSV source hands over each line untouched.
+# It drops a file's first line, and fails the job if that is not the expected header.
+_WHOLE_LINES = {"header": True, "enforceSchema": False, "sep": "\r", "quote": "\n"}
+# That source takes a line of tabs or other control characters for a blank one.
+_SEEMS_BLANK = r"\A *+[\x00-\x1f][\x00-\x20]*+\z"
 
 _LOSSLESS = {
     "header": True,
@@ -55,28 +49,18 @@ _LOSSLESS = {
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
     """Exports with the declared layout, as incidents. No line is lost and none fails the job."""
-    return read_records(spark.read, path)
+    return read_records(spark, path, lambda: spark.read)
 
 
-def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, **extras: Column
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str, reader: Reader, **extras: Column) -> DataFrame:
     """:func:`read_exports` for a batch or a stream, led by ``extras`` such as file metadata.
 
     Fields are read as text and typed afterwards, so a cell that does not fit costs only itself.
     """
-    names, damaged = EXPORT_SCHEMA.names, F.col("damaged_line")
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
-    parsed = reader.schema(f"{as_text}, damaged_line string").options(**_RECORDS).csv(path)
-    mended = split_fields(damaged, len(names)).cast(f"struct<{as_text}>")
-    fields = F.when(is_cut_at_quote(damaged), mended).otherwise(F.struct(*names))
-    leading = (column.alias(name) for name, column in extras.items())
-    return conform(parsed.select(*leading, _as_columns(fields)), keep=list(extras))
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the files under ``path``, which must all have the same header."""
-    return _names_in(_header_line(spark, path))
+    header_line = _header_line(spark, path)
+    if _names_in(header_line) != EXPORT_SCHEMA.names:
+        header_line = ",".join(EXPORT_SCHEMA.names)
+    return conform(with_fields(_record_lines(reader, path, header_line, extras)), keep=list(extras))
 
 
 def with_fields(lines: DataFrame, header: Sequence[str] = EXPORT_SCHEMA.names) -> DataFrame:
@@ -86,13 +70,43 @@ def with_fields(lines: DataFrame, header: Sequence[str] = EXPORT_SCHEMA.names) -
 
 
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Files with any header, each column as text."""
+    """Files that share any one header, each column as text."""
     header_line = _header_line(spark, path)
-    reader = spark.read.schema(StructType().add(header_line, "string")).options(**_WHOLE_LINES)
-    lines, header = reader.csv(path).toDF("line_text"), _names_in(header_line)
+    lines, header = _record_lines(lambda: spark.read, path, header_line, {}), _names_in(header_line)
     return (with_fields(lines, header) if header else lines).drop("line_text")
 
 
+def read_by_header(spark: SparkSession, path: str, wanted: Collection[str]) -> DataFrame:
+    """Files that each have a header of their own, as text columns and their ``header_width``.
+
+    There is a column for each ``wanted`` name that some header has; it is null for the other files.
+    A first pass finds each file's first line, and only the distinct ones are collected.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"),
+        "value",
+    )
+    first_lines = lines.where("split = 0").groupBy("file").agg(F.min(F.struct("at", "value")))
+    headers = checkpointed(first_lines.toDF("file", "header").select("file", "header.*"))
+    layouts = {line: _names_in(line) for (line,) in headers.select("value").distinct().collect()}
+    names = [name for name in wanted if any(name in layout for layout in layouts.values())]
+    places = [
+        (line, len(layout), [layout.index(name) if name in layout else -1 for name in names])
+        for line, layout in layouts.items()
+    ]
+    by_layout = small_frame(spark, places, "value string, header_width int, places array<int>")
+    by_file = headers.join(by_layout, "value").drop("value").withColumnRenamed("at", "header_at")
+
+    records = lookup(lines, by_file, ["file"]).where("at != header_at").where(~is_blank("value"))
+    width = max((at + 1 for *_, own in places for at in own), default=1)
+    parsed = records.select("header_width", "places", _as_columns(split_fields(lines.value, width)))
+    fields = parsed.withColumn("fields", F.array(*parsed.columns[2:]))
+    columns = (F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(names))
+    return fields.select(*columns, "header_width")
+
+
 def infer_types(fields: DataFrame) -> DataFrame:
     """One row per text column with the narrowest type that fits every one of its values."""
     header = enumerate(fields.columns, start=1)
@@ -135,6 +149,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_LOSSLESS, multiLine=True, mode="FAILFAST").csv(path)
 
 
+def _record_lines(
+    reader: Reader, path: str, header_line: str, extras: Mapping[str, Column]
+) -> DataFrame:
+    """Each file's lines after the first, except those that are empty or only spaces."""
+    leading = [column.alias(name) for name, column in extras.items()]
+    as_csv = reader().schema(StructType().add(header_line, "string")).options(**_WHOLE_LINES)
+    lines = as_csv.csv(path, recursiveFileLookup=True)
+    lines = lines.select(*leading, "*").toDF(*extras, "line_text")
+    skipped = reader().text(path, recursiveFileLookup=True)
+    skipped = skipped.where((skipped.value < "!") & skipped.value.rlike(_SEEMS_BLANK))
+    return lines.union(skipped.select(*leading, "value"))
+
+
 def _header_line(spark: SparkSession, path: str) -> str:
     first = spark.read.text(path, recursiveFileLookup=True).where(~is_blank("value")).first()
     return first.value if first else ""

@@ -1,7 +1,7 @@
 """The few folder operations that DataFrames do not offer, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -9,12 +9,9 @@ from pyspark.sql import SparkSession
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
-
-
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many names :func:`list_names` would give, without fetching each from the JVM."""
-    return len(_entries(spark, folder))
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def create_marker(spark: SparkSession, file: str) -> None:
@@ -23,6 +20,18 @@ def create_marker(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, path = _resolve(spark, location)
@@ -41,11 +50,6 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         file_system.delete(path, True)
 
 
-def _entries(spark: SparkSession, folder: str) -> Sequence:
-    file_system, path = _resolve(spark, folder)
-    return file_system.listStatus(path) if file_system.exists(path) else []
-
-
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -4,13 +4,22 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.schema import EXPORT_SCHEMA
-from blotter.sources.exports import read_exports, read_header, read_text_fields
+from blotter.operators.revisions import newest_versions
+from blotter.schema import HEADER_NAMES, INCIDENT_SCHEMA
+from blotter.sources.exports import read_by_header
 from blotter.sources.layout import conform
+from blotter.sources.upserts import UpsertTable
+from blotter.sources.versioned import VersionedFolder
+from blotter.sources.yearly import YearlyTable, is_yearly
 
 SOURCE_FORMATS = ("csv", "parquet")
 
 
+def incident_table(spark: SparkSession, path: str) -> UpsertTable:
+    """A stored table that holds each incident's newest version."""
+    return UpsertTable(spark, path, ["incident_id"], newest_versions)
+
+
 def read_incidents(
     spark: SparkSession,
     path: str,
@@ -19,18 +28,25 @@ def read_incidents(
     required: Sequence[str] = (),
     date_format: str | None = None,
 ) -> DataFrame:
-    """Incidents from CSV or Parquet files on any Hadoop file system.
+    """Incidents from CSV or Parquet files on any Hadoop file system, or from a stored table.
 
-    Columns are matched by name, so their order does not matter and other columns are ignored. See
-    :func:`blotter.sources.layout.conform` for ``roles`` and ``required``. With ``date_format``, a
-    Spark datetime pattern, dates are rewritten from that format to the usual one.
+    Columns are matched by name, in CSV by each file's own header, so their order does not matter
+    and other columns are ignored. See :func:`blotter.sources.layout.conform` for ``roles`` and
+    ``required``. With ``date_format``, a Spark datetime pattern, dates are rewritten from that
+    format to the usual one.
     """
     if fmt not in SOURCE_FORMATS:
         raise ValueError(f"fmt must be one of {SOURCE_FORMATS}, not {fmt!r}")
     if fmt == "parquet":
-        table = spark.read.parquet(path)
-    elif not roles and read_header(spark, path) == EXPORT_SCHEMA.names:
-        table = read_exports(spark, path)
+        table = _read_parquet(spark, path)
     else:
-        table = read_text_fields(spark, path)
+        names = [*HEADER_NAMES, *HEADER_NAMES.values(), *(roles or {}).values()]
+        table = read_by_header(spark, path, dict.fromkeys(names))
     return conform(table, roles, required, date_format=date_format)
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    folder = VersionedFolder(spark, path)
+    if is_yearly(folder):
+        return YearlyTable(spark, path, INCIDENT_SCHEMA).read()
+    return incident_table(spark, path).read() if folder.live() else spark.read.parquet(path)

@@ -33,7 +33,7 @@ def conform(
         name = field.name
         candidates = [roles[name]] if name in roles else [name, HEADER_NAMES[name]]
         if found := [df.schema[source] for source in candidates if source in df.columns]:
-            values[name] = _convert(found[0], field, date_format)
+            values[name] = F.coalesce(*(_convert(source, field, date_format) for source in found))
         elif name in roles or name in required:
             raise ValueError(f"no column {' or '.join(map(repr, candidates))} among {df.columns}")
         elif name == "report_year":

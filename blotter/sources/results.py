@@ -24,10 +24,22 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         df.write.parquet(path)
 
 
+def write_results(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write each table to a new subfolder of its name, all at the same time."""
+    concurrently(spark, lambda name: write_result(tables[name], f"{folder}/{name}"), tables)
+
+
+def save_result(df: DataFrame, output: str, fmt: str = "parquet") -> str:
+    """Make a table the output folder's current version, and say where its files are."""
+    with VersionedFolder(df.sparkSession, output).publish() as path:
+        write_result(df, path, fmt)
+    return path
+
+
 def publish_results(spark: SparkSession, output: str, tables: Mapping[str, DataFrame]) -> None:
     """Replace the output folder's tables, all of them or none."""
     with VersionedFolder(spark, output).publish() as folder:
-        concurrently(spark, lambda name: write_result(tables[name], f"{folder}/{name}"), tables)
+        write_results(spark, folder, tables)
     log.info("published %s in %s", ", ".join(tables), folder)
 
 

@@ -2,58 +2,136 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.measures import totals
+from blotter.plans.frames import union_all
 from blotter.plans.joins import MAX_BROADCAST_BYTES, size_in_bytes
 from blotter.sources.files import stored_bytes
 from blotter.sources.versioned import Version, VersionedFolder
 
 _COMPACTED = "compacted"
+_PARTITION = "part"
+_ID_RANGE_BITS = 22
+_MAX_PARTITIONS = 4096
 
 
-class UpsertTable:
+def id_range(column: str) -> Column:
+    """A partition that neighbouring ids share, out of a bounded number whatever the ids are."""
+    return F.pmod(F.shiftright(column, _ID_RANGE_BITS), F.lit(_MAX_PARTITIONS)).cast("int")
+
+
+class BatchTable:
     """A large table kept as a base and the batches that came after it.
 
-    Storing a batch costs only the batch. ``combine`` reduces all stored rows of a key to the ones
-    that hold now, and must give the same result when applied in steps. It runs when the table is
-    read, for the keys that later batches touched, and when ``max_batches`` have piled up.
+    Storing a batch costs only the batch. When ``max_batches`` have piled up, they are folded into
+    one by ``combine``, which must give the same result when applied in steps. With a ``partition``,
+    a whole number made from each row, every batch has one folder per value.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition: Column | None = None,
         max_batches: int = 16,
     ):
         self.folder = VersionedFolder(spark, path)
-        self.key = list(key)
         self.combine = combine
+        self.partition = partition
         self.max_batches = max_batches
 
     def has(self, label: str) -> bool:
         """Whether the batch with that label is stored."""
         return self.folder.has(label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Store a batch, unless one with that label is stored already. Keys must not be null."""
-        self.store(self.combine(rows), label)
-
-    def store(self, combined: DataFrame, label: str) -> None:
-        """:meth:`upsert` for a batch that ``combine`` would leave as it is."""
-        if self.has(label):
-            return
-        if len(self.folder.live()) > self.max_batches:
-            self._compact()
-        with self.folder.amend(label) as path:
-            combined.write.parquet(path)
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store a batch as it is, unless one with that label is stored already, and read it back."""
+        if not self.has(label):
+            if len(self.folder.live()) > self.max_batches:
+                self._fold(self._worth_folding(), like=rows)
+            with self.folder.amend(label) as path:
+                self._write(rows, path)
+        return self.scan([self.folder.find(label)], like=rows)
 
     def last_batch(self) -> Version | None:
-        """The batch that was stored last."""
-        return next((v for v in reversed(self.folder.versions()) if v.label != _COMPACTED), None)
+        """The batch that was stored last, unless it has been folded since."""
+        return next((last for last in self.folder.live()[-1:] if last.label != _COMPACTED), None)
+
+    def compact(self) -> None:
+        """Fold everything into one plain Parquet table."""
+        if len(live := self.folder.live()) > 1:
+            self._fold(live)
+
+    def scan(
+        self,
+        versions: Sequence[Version] | None = None,
+        like: DataFrame | None = None,
+        partitions: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The uncombined rows of some versions, by default the live ones, and of some partitions."""
+        reader = self.folder.spark.read
+        reader = reader if like is None else reader.schema(like.schema)
+        paths = [version.path for version in versions or self.folder.published()]
+        if self.partition is None:
+            return reader.parquet(*paths)
+
+        def pruned(rows: DataFrame) -> DataFrame:
+            is_prunable = partitions is not None and _PARTITION in rows.columns
+            return rows.where(F.col(_PARTITION).isin(partitions)) if is_prunable else rows
+
+        return union_all(pruned(reader.parquet(path)).drop(_PARTITION) for path in paths)
+
+    def _worth_folding(self) -> list[Version]:
+        """The later versions, sparing any that is larger than all after it.
+
+        A large base is thus rewritten only once as much has come after it.
+        """
+        live = self.folder.live()
+        sizes = [stored_bytes(self.folder.spark, version.path) for version in live]
+        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return live[next(outgrown, -2) :]
+
+    def _fold(self, versions: Sequence[Version], like: DataFrame | None = None) -> None:
+        with self.folder.publish(_COMPACTED, after=versions[0].after) as path:
+            self._write(self.combine(self.scan(versions, like)), path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition is None:
+            rows.write.parquet(path)
+        else:
+            placed = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            placed.write.partitionBy(_PARTITION).parquet(path)
+
+
+class UpsertTable(BatchTable):
+    """A table in which ``combine`` reduces all stored rows of a key to the ones that hold now.
+
+    It also runs when the table is read, for the keys that later batches touched. A ``partition``
+    must follow from the key.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition: Column | None = None,
+        max_batches: int = 16,
+    ):
+        super().__init__(spark, path, combine, partition, max_batches)
+        self.key = list(key)
+
+    def upsert(self, rows: DataFrame, label: str) -> DataFrame:
+        """Combine and :meth:`store` a batch. Keys must not be null."""
+        return self.store(self.combine(rows), label)
+
+    def insert_new(self, rows: DataFrame, label: str) -> DataFrame:
+        """:meth:`store` those rows whose key no earlier batch had."""
+        return self.store(rows.join(self.matching(rows), self.key, "left_anti"), label)
 
     def read(self, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """The table as it is now.
@@ -61,10 +139,10 @@ class UpsertTable:
         While the changed keys are few enough to broadcast, the base's other rows are not shuffled.
         """
         first, *later = self.folder.published()
-        base = self.folder.spark.read.parquet(first.path)
+        base = self.scan([first])
         if not later:
             return base
-        changes = self._scan(later, like=base)
+        changes = self.scan(later, like=base)
         if size_in_bytes(changes.select(self.key)) > max_broadcast_bytes:
             return self.combine(base.unionByName(changes)).select(base.columns)
         touched = F.broadcast(changes.select(self.key))
@@ -73,29 +151,17 @@ class UpsertTable:
         return merged.select(base.columns)
 
     def matching(self, rows: DataFrame, before: Version | None = None) -> DataFrame:
-        """The stored rows for the keys of ``rows``, uncombined, now or just ``before`` a batch."""
-        versions = self.folder.live(before)
+        """The stored rows for the keys of ``rows``, uncombined, now or just ``before`` a batch.
+
+        Only the partitions that those keys fall into are read.
+        """
+        versions, touched = self.folder.live(before), None
         if not versions:
             return rows.limit(0)
+        if self.partition is not None:
+            touched = rows.agg(F.collect_set(self.partition)).first()[0]
         keys = rows.select(self.key).distinct()
-        return self._scan(versions, like=rows).join(keys, self.key, "left_semi")
-
-    def _compact(self) -> None:
-        """Fold the later versions into one, sparing any that is larger than all after it.
-
-        A large base is thus rewritten only once as much has come after it.
-        """
-        live = self.folder.live()
-        sizes = [stored_bytes(self.folder.spark, version.path) for version in live]
-        outgrown = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
-        folded = live[next(outgrown, -2) :]
-        rows = self.folder.spark.read.parquet(*(version.path for version in folded))
-        with self.folder.publish(_COMPACTED, after=folded[0].after) as path:
-            self.combine(rows).write.parquet(path)
-
-    def _scan(self, versions: Sequence[Version], like: DataFrame) -> DataFrame:
-        paths = [version.path for version in versions]
-        return self.folder.spark.read.schema(like.schema).parquet(*paths)
+        return self.scan(versions, rows, touched).join(keys, self.key, "left_semi")
 
 
 class RunningTotals:

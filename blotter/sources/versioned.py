@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from blotter.sources.files import count_entries, create_marker, list_names
+from blotter.sources.files import create_marker, exists, list_names, make_folder
 
 _MARKERS = "_published"
+_ANNOUNCED = "_announced"
 _NAME = re.compile(r"(?P<number>\d+)\.(?P<label>[\w-]+)\.after(?P<after>\d+)\.[0-9a-f]{8}")
 
 
@@ -35,29 +36,32 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._marker_folder = f"{self.path}/{_MARKERS}"
-        self._markers: list[str] = []
+        # Versions are numbered from 1 without gaps, so each stands at its number less one.
+        self._versions: list[Version] = []
+        self._by_label: dict[str, Version] = {}
 
     def versions(self) -> list[Version]:
         """All published versions, oldest first."""
-        # Markers are only ever added, so their number tells whether the known ones are all.
-        if count_entries(self.spark, self._marker_folder) != len(self._markers):
-            self._markers = list_names(self.spark, self._marker_folder)
-        return self._parse(self._markers)
+        self._catch_up()
+        return list(self._versions)
+
+    def find(self, label: str) -> Version | None:
+        """The last version that was published under that label."""
+        self._catch_up()
+        return self._by_label.get(label)
 
     def has(self, label: str) -> bool:
         """Whether a version with that label was ever published."""
-        return any(version.label == label for version in self.versions())
+        return self.find(label) is not None
 
     def live(self, before: Version | None = None) -> list[Version]:
         """The versions that none has replaced, oldest first, now or just ``before`` one."""
-        live = []
-        for version in self.versions():
-            if before is None or version.number < before.number:
-                while live and live[-1].number > version.after:
-                    live.pop()
-                live.append(version)
-        return live
+        live, newest = [], self._newest_number()
+        number = before.number - 1 if before else newest
+        while number:
+            live.append(self._versions[number - 1])
+            number = live[-1].after
+        return live[::-1]
 
     def published(self) -> list[Version]:
         """The :meth:`live` versions, of which there must be at least one."""
@@ -82,12 +86,14 @@ class VersionedFolder:
 
         It replaces the versions ``after`` the one with that number, by default all of them.
         """
-        name = f"{self._newest_number() + 1:06}.{label}.after{after}.{uuid.uuid4().hex[:8]}"
+        number = self._newest_number() + 1
+        name = f"{number:06}.{label}.after{after}.{uuid.uuid4().hex[:8]}"
         if not _NAME.fullmatch(name):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
         yield f"{self.path}/{name}"
-        create_marker(self.spark, f"{self._marker_folder}/{name}")
-        self._markers.append(name)
+        make_folder(self.spark, f"{self.path}/{_ANNOUNCED}/{number}")
+        create_marker(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        self._take_in(self._parse([name]))
 
     @contextmanager
     def amend(self, label: str) -> Iterator[str]:
@@ -96,7 +102,20 @@ class VersionedFolder:
             yield path
 
     def _newest_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0)
+        self._catch_up()
+        return len(self._versions)
+
+    def _catch_up(self) -> None:
+        """List the markers at first, and later only if another writer announced the next one."""
+        following = f"{self.path}/{_ANNOUNCED}/{len(self._versions) + 1}"
+        if not self._versions or exists(self.spark, following):
+            names = list_names(self.spark, f"{self.path}/{_MARKERS}")
+            self._take_in(self._parse(names)[len(self._versions) :])
+
+    def _take_in(self, versions: Iterable[Version]) -> None:
+        for version in versions:
+            self._versions.append(version)
+            self._by_label[version.label] = version
 
     def _parse(self, names: Iterable[str]) -> list[Version]:
         versions = (

@@ -1,17 +1,32 @@
 """A table laid out in one folder per year, of which single years can be reloaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.plans.frames import union_all
-from blotter.sources.versioned import VersionedFolder
+from blotter.plans.frames import small_frame, union_all
+from blotter.sources.files import list_names
+from blotter.sources.versioned import Version, VersionedFolder
 
 YEAR = "report_year"
 
+# The folders are named after a copy of the year, so that the files in them are whole by themselves.
+_FOLDER_YEAR = "year"
+_ALL_YEARS = "all-years"
+# What Spark calls the folder of a null value.
+_UNKNOWN_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
+
+def is_yearly(folder: VersionedFolder) -> bool:
+    """Whether the folder holds a :class:`YearlyTable`."""
+    return folder.has(_ALL_YEARS)
+
 
 class YearlyTable:
-    """Parquet partitioned by ``report_year``. A filter on the year reads only its folder."""
+    """Parquet with one live folder per ``report_year``. A filter on the year reads only its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.folder = VersionedFolder(spark, path)
@@ -19,28 +34,42 @@ class YearlyTable:
 
     def load(self, rows: DataFrame) -> None:
         """Replace the whole table. Rows are not shuffled, so many tasks write a huge year."""
-        with self.folder.publish("all-years") as path:
+        with self.folder.publish(_ALL_YEARS) as path:
             self._write(rows, path)
 
     def reload_year(self, rows: DataFrame, year: int | None) -> None:
         """Replace one year, or the unknown year, by that year's part of ``rows``."""
-        label = "unknown" if year is None else str(year)
-        with self.folder.amend(label) as path:
-            self._write(rows.where(_is_year(label)), path)
+        if not is_yearly(self.folder):
+            self.load(rows.limit(0))
+        with self.folder.amend(_UNKNOWN_YEAR if year is None else str(year)) as path:
+            self._write(rows.where(F.col(YEAR).eqNullSafe(year)), path)
+
+    def live_folders(self) -> list[str]:
+        """The one folder of each year. Any Parquet reader finds each row once in them."""
+        folders = {}
+        for version in self.folder.published():
+            folders.pop(version.label, None)
+            folders |= self._year_folders(version)
+        return sorted(folders.values())
+
+    def superseded(self) -> list[str]:
+        """Replaced versions, and the folders of years that were loaded again."""
+        loaded = {path for v in self.folder.live() for path in self._year_folders(v).values()}
+        return sorted([*self.folder.superseded(), *loaded.difference(self.live_folders())])
 
     def read(self) -> DataFrame:
         """Every year as it was last loaded."""
-        reader = self.folder.spark.read.schema(self.schema)
-        first, *later = self.folder.published()
-        loaded = reader.parquet(first.path)
-        reloads = {version.label: version.path for version in later}
-        for label in reloads:
-            loaded = loaded.where(~_is_year(label))
-        return union_all([loaded, *map(reader.parquet, reloads.values())]).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.select(self.schema.names).write.partitionBy(YEAR).parquet(path)
+        spark, live = self.folder.spark, self.live_folders()
+        schema, parts = StructType([*self.schema]).add(_FOLDER_YEAR, "integer"), []
+        for base, folders in itertools.groupby(live, posixpath.dirname):
+            rows = spark.read.schema(schema).option("basePath", base).parquet(*folders)
+            parts.append(rows.withColumn(YEAR, F.col(_FOLDER_YEAR)).select(self.schema.names))
+        return union_all(parts or [small_frame(spark, [], self.schema.toDDL())])
 
+    def _year_folders(self, version: Version) -> dict[str, str]:
+        names = (name for name in list_names(self.folder.spark, version.path) if "=" in name)
+        return {name.partition("=")[2]: f"{version.path}/{name}" for name in names}
 
-def _is_year(label: str) -> Column:
-    return F.col(YEAR).eqNullSafe(None if label == "unknown" else int(label))
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows = rows.select(*self.schema.names, F.col(YEAR).alias(_FOLDER_YEAR))
+        rows.write.partitionBy(_FOLDER_YEAR).parquet(path)

@@ -3,22 +3,25 @@
 A session window would hold all of a block's incidents in one task, and the busiest block never
 pauses. Here a burst is kept as a time span only. Incidents of one calendar day always share a
 burst, so a batch adds at most one span per block and day, however many messages it has.
+
+A span also counts the incidents whose first sighting on the block lies in it, and these counts add
+up when spans join. Only the few incidents that *return* on another day need to be looked at again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import is_valid_date, written_time
+from blotter.functions.measures import totals
 from blotter.operators.prepare import drop_missing
-from blotter.plans.frames import union_all
 from blotter.plans.joins import lookup
 from blotter.plans.ordered import up_to
 from blotter.plans.workspace import checkpointed
-from blotter.sources.upserts import UpsertTable
-from blotter.sources.versioned import VersionedFolder
+from blotter.sources.upserts import BatchTable, UpsertTable, id_range
 from blotter.streaming.base import UpdatingJob
 
 _MAX_PAUSE = "INTERVAL 24 HOURS"
+_SIGHTING = ["block_address", "incident_id"]
 
 
 class BlockBursts(UpdatingJob):
@@ -26,7 +29,10 @@ class BlockBursts(UpdatingJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.sightings = VersionedFolder(spark, f"{self.output}/sightings")
+        self.first_sightings = UpsertTable(
+            spark, f"{self.output}/first_sightings", _SIGHTING, partition=id_range("incident_id")
+        )
+        self.returns = BatchTable(spark, f"{self.output}/returns", lambda rows: rows.distinct())
         self.spans = UpsertTable(spark, f"{self.output}/spans", ["block_address"], join_spans)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -41,45 +47,55 @@ class BlockBursts(UpdatingJob):
         return self.spans.has(label)
 
     def update(self, rows: DataFrame, label: str) -> None:
-        """Log which incidents were seen where, and store the bursts that the batch changed."""
-        if not self.sightings.has(label):
-            with self.sightings.amend(label) as path:
-                rows.drop("event_time").distinct().write.parquet(path)
-        days = rows.groupBy("block_address", "event_day").agg(
-            *_span(["event_time"] * 2, ["incident_id"] * 2)
+        """Note the first sightings and the returns, and add the batch's spans."""
+        seen = checkpointed(
+            rows.groupBy(*_SIGHTING, "event_day").agg(
+                F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+            )
         )
-        days = days.drop("event_day")
-        spans = union_all([self.spans.matching(days), days.withColumn("is_new", F.lit(True))])
-        bursts = join_spans(spans, F.bool_or("is_new").alias("has_changed"))
-        self.spans.store(bursts.where("has_changed").drop("has_changed"), label)
+        earliest = seen.groupBy(_SIGHTING).agg(F.min("event_day").alias("first_day"))
+        new = self.first_sightings.insert_new(earliest, label)
+        is_first = F.col("event_day") == F.col("first_day")
+        returns = seen.join(self.first_sightings.matching(earliest), _SIGHTING).where(~is_first)
+        self.returns.store(returns.select(*_SIGHTING, "event_day", "first_day"), label)
+        days = (
+            seen.join(new, _SIGHTING, "left")
+            .withColumn("first_sightings", is_first.cast("int"))
+            .transform(_merged, "event_day")
+        )
+        self.spans.upsert(days, label)
 
     def result(self) -> DataFrame:
         """The bursts with at least two distinct incidents, open ones included."""
-        several = self.spans.read().where(F.col("lowest_id") != F.col("highest_id"))
-        keys = ["block_address", "first_time", "last_time"]
-        days = F.sequence(F.col("first_time").cast("date"), F.col("last_time").cast("date"))
-        burst_days = checkpointed(several.select(*keys, F.explode(days).alias("event_day")))
-        sightings = self.spark.read.parquet(*(version.path for version in self.sightings.live()))
-        members = lookup(sightings, burst_days, ["block_address", "event_day"])
-        return members.groupBy(keys).agg(F.count_distinct("incident_id").alias("incident_count"))
+        bursts, keys = checkpointed(self.spans.read()), ["block_address", "first_time"]
+        ends = F.col("first_time").cast("date"), F.col("last_time").cast("date")
+        burst_days = bursts.withColumn("event_day", F.explode(F.sequence(*ends)))
+        returned = (
+            lookup(self.returns.scan(), burst_days, ["block_address", "event_day"])
+            .where(~F.col("first_day").between(*ends))
+            .groupBy(keys)
+            .agg(F.count_distinct("incident_id").alias("returns"))
+        )
+        incidents = (F.col("first_sightings") + F.zeroifnull("returns")).alias("incident_count")
+        counted = bursts.join(returned, keys, "left").select(*keys, "last_time", incidents)
+        return counted.where(F.col("incident_count") > 1)
 
 
-def join_spans(spans: DataFrame, *measures: Column) -> DataFrame:
+def join_spans(spans: DataFrame) -> DataFrame:
     """Join each block's time spans that overlap or lie at most a day apart."""
     in_order = Window.partitionBy("block_address").orderBy("first_time")
     pause = F.col("first_time") - F.max("last_time").over(up_to(in_order, -1))
     numbered = spans.withColumn("after_pause", pause > F.expr(_MAX_PAUSE)).withColumn(
         "burst", F.count_if("after_pause").over(in_order)
     )
-    span = _span(["first_time", "last_time"], ["lowest_id", "highest_id"])
-    return numbered.groupBy("block_address", "burst").agg(*span, *measures).drop("burst")
-
-
-def _span(times: list[str], ids: list[str]) -> list[Column]:
-    """Aggregates for a time span and its range of ids, which tells one incident from several."""
-    return [
-        F.min(times[0]).alias("first_time"),
-        F.max(times[1]).alias("last_time"),
-        F.min(ids[0]).alias("lowest_id"),
-        F.max(ids[1]).alias("highest_id"),
-    ]
+    return _merged(numbered, "burst")
+
+
+def _merged(spans: DataFrame, by: str) -> DataFrame:
+    """One span for each block and value of ``by``."""
+    merged = spans.groupBy("block_address", by).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        *totals(["first_sightings"]),
+    )
+    return merged.drop(by)

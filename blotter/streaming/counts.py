@@ -10,8 +10,7 @@ from blotter.functions.measures import place
 from blotter.operators.evaluate import CONFUSION_CELLS, confusion_measures, with_metrics
 from blotter.operators.prepare import drop_missing
 from blotter.plans.workspace import cached
-from blotter.sources.upserts import RunningTotals
-from blotter.sources.versioned import VersionedFolder
+from blotter.sources.upserts import BatchTable, RunningTotals
 from blotter.streaming.base import UpdatingJob, drop_near_copies, once_each
 
 
@@ -78,7 +77,7 @@ class DailyDistrictCounts(CountingJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.side_table = VersionedFolder(spark, f"{self.output}/set_aside")
+        self.side_table = BatchTable(spark, f"{self.output}/set_aside")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         happened, received = F.col("event_time"), F.col("received_at")
@@ -101,15 +100,13 @@ class DailyDistrictCounts(CountingJob):
 
     def update(self, rows: DataFrame, label: str) -> None:
         with cached(rows):
-            if not self.side_table.has(label):
-                odd = rows.where(F.col("timeliness") != "on_time")
-                with self.side_table.amend(label) as path:
-                    odd.withColumnRenamed("timeliness", "reason").write.parquet(path)
+            odd = rows.where(F.col("timeliness") != "on_time")
+            self.side_table.store(odd.withColumnRenamed("timeliness", "reason"), label)
             super().update(rows, label)
 
     def set_aside(self) -> DataFrame:
         """Each late, future-dated or undated message, with the ``reason``."""
-        return self.spark.read.parquet(*(version.path for version in self.side_table.live()))
+        return self.side_table.scan()
 
     def result(self) -> DataFrame:
         """The four counts per event day and district."""

@@ -7,28 +7,37 @@ from pyspark.sql import functions as F
 
 from blotter.jobs.corrections import OutcomeSummary
 from blotter.operators.revisions import newest_versions
+from blotter.plans.frames import union_all
 from blotter.schema import INCIDENT_SCHEMA
-from blotter.sources.upserts import UpsertTable
-from blotter.streaming.base import UpdatingJob, once_each
+from blotter.sources.upserts import UpsertTable, id_range
+from blotter.streaming.base import UpdatingJob
 
 
 class CurrentIncidents(UpdatingJob):
-    """Keeps a table of each incident's newest version and its number of versions."""
+    """Keeps a table of each incident's newest version and its number of versions.
+
+    A copy cannot change which version is the newest, so whole rows are only reduced, map side
+    first. Copies matter for the count alone, and are told by a narrow table of the ids seen.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         newest = partial(newest_versions, summed=["version_count"])
         self.table = UpsertTable(spark, f"{self.output}/incidents", ["incident_id"], newest)
+        self.seen = UpsertTable(
+            spark, f"{self.output}/messages", ["message_id"], partition=id_range("message_id")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        versions = stream.select(*INCIDENT_SCHEMA.names, "message_id", "updated_at")
-        return once_each(versions, ["message_id"]).withColumn("version_count", F.lit(1))
+        return stream.select(*INCIDENT_SCHEMA.names, "message_id", "updated_at")
 
     def has_stored(self, label: str) -> bool:
         return self.table.has(label)
 
     def update(self, rows: DataFrame, label: str) -> None:
-        self.table.upsert(rows, label)
+        new = self.seen.insert_new(rows.select("message_id", "incident_id").distinct(), label)
+        counted = new.select("incident_id", F.lit(1).alias("version_count"))
+        self.table.upsert(union_all([rows, counted]), label)
 
     def result(self) -> DataFrame:
         """One row per incident."""

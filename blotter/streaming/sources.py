@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The typed records of the CSV exports that arrive in a folder, with their ``source_file``."""
-    reader = _reader(spark, files_per_batch)
-    return read_records(reader, folder, source_file=F.col("_metadata.file_path"))
+    reader = partial(_reader, spark, files_per_batch)
+    return read_records(spark, folder, reader, source_file=F.col("_metadata.file_path"))
 
 
 def batch_size(files: int, batches: int = MIN_BATCHES) -> int:

@@ -167,6 +167,7 @@ def _odd_export_lines(draw):
     lines = export_lines(9, [])
     for file_id, size in {-1: 30, 2: 700, 2**40: 170}.items():
         texts = ["", "   ", "\t", ",", '"', '""', '1,"', '1,"a""', HEADER, "," * 10, "," * 14]
+        texts.append(csv_line(incident(-7)) + "," * 100_000)
         for key in range(size):
             record = _odd_incident(draw, key, datetime(2021, 3, 1))
             if draw.random() < 0.15:

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans import ordered
+from blotter.plans import ordered, workspace
 from blotter.plans.frames import small_frame
 from blotter.plans.joins import lookup, size_in_bytes
 from blotter.plans.overlap import concurrently
 from blotter.plans.skew import hot_keys
 from blotter.plans.workspace import cached, kept_summary, scratch_folder, shared_folder
+from blotter.sources.files import exists
 from tests.helpers import assert_same_rows, plan_of, rows
 
 
@@ -120,3 +121,11 @@ def test_only_a_local_run_falls_back_on_a_temporary_folder():
     assert shared_folder(local) == shared_folder(local)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn"))
+
+
+def test_working_tables_last_until_the_end_of_their_block(spark):
+    with workspace.working_tables(spark, "test") as store:
+        step = store(spark.range(5))
+        files, result = step.inputFiles(), workspace.stored(step)
+    assert files and not any(exists(spark, file) for file in files)
+    assert result.count() == 5

@@ -65,11 +65,11 @@ def thirds(data_dir, name="incident_feed"):
 
 
 UPDATING_JOBS = [
-    (CurrentIncidents, sql.NEWEST_MESSAGES, 1),
+    (CurrentIncidents, sql.NEWEST_MESSAGES, 2),
     (TypeArrestRates, sql.TYPE_ARREST_RATES, 2),
     (LocationHotspots, sql.WEEKLY_HOTSPOTS, 1),
     (DailyDistrictCounts, sql.DAILY_TIMELINESS, 2),
-    (BlockBursts, sql.BLOCK_BURSTS, 2),
+    (BlockBursts, sql.BLOCK_BURSTS, 3),
     (ModelMonitor, sql.DAILY_MODEL_QUALITY, 1),
 ]
 
@@ -102,19 +102,21 @@ def test_stops_on_either_side_of_publishing_lose_and_double_nothing(
 
 
 @pytest.mark.parametrize(
-    "kind, statement, table",
+    "kind, statement, tables",
     [
-        (CurrentIncidents, sql.NEWEST_MESSAGES, "table"),
-        (TypeArrestRates, sql.TYPE_ARREST_RATES, "summary.contributions"),
-        (BlockBursts, sql.BLOCK_BURSTS, "spans"),
+        (CurrentIncidents, sql.NEWEST_MESSAGES, ["table", "seen"]),
+        (TypeArrestRates, sql.TYPE_ARREST_RATES, ["summary.contributions"]),
+        (BlockBursts, sql.BLOCK_BURSTS, ["spans", "first_sightings", "returns"]),
+        (DailyDistrictCounts, sql.DAILY_TIMELINESS, ["side_table"]),
     ],
-    ids=["CurrentIncidents", "TypeArrestRates", "BlockBursts"],
+    ids=["CurrentIncidents", "TypeArrestRates", "BlockBursts", "DailyDistrictCounts"],
 )
-def test_folding_stored_batches_changes_no_result(spark, odd_dir, tmp_path, kind, statement, table):
+def test_folding_batches_changes_no_result(spark, odd_dir, tmp_path, kind, statement, tables):
     job = kind(spark, tmp_path)
-    attrgetter(table)(job).max_batches = 2
+    for table in tables:
+        attrgetter(table)(job).max_batches = 2
     result = job.run(replay(spark, table_path(odd_dir, "incident_feed"), FEED_SCHEMA, batches=6))
-    assert attrgetter(table)(job).has("compacted")
+    assert all(attrgetter(table)(job).has("compacted") for table in tables)
     assert_matches_sql(result, odd_dir, statement)
 
 

@@ -9,9 +9,10 @@ from blotter.operators.revisions import arrest_delays, newest_versions, outcome_
 from blotter.plans.frames import small_frame
 from blotter.queries import upkeep as queries
 from blotter.queries import upkeep_sql as sql
+from blotter.sources import versioned
 from blotter.sources.results import publish_results, read_result
 from blotter.sources.tables import read_table
-from blotter.sources.upserts import UpsertTable
+from blotter.sources.upserts import UpsertTable, id_range
 from blotter.sources.versioned import VersionedFolder
 from tests.helpers import assert_matches_sql, assert_same_rows, by_query_name, plan_of, rows
 from tests.tables import frame, incident, message
@@ -71,7 +72,7 @@ def test_reloading_a_year_touches_that_year_only(spark, tmp_path):
 
     loading.publish_incidents(incidents(2020, 2021, 2021, 2022, None, offence="OLD"), tmp_path)
     table = loading.published_table(spark, tmp_path)
-    assert len(list(Path(table.folder.current()).glob("report_year=*"))) == 4
+    assert len(list(Path(table.folder.current()).glob("year=*"))) == 4
     for year in (2021, 2021, 2022, 2030):
         loading.republish_year(incidents(2020, 2021, 2030, None, offence="NEW"), tmp_path, year)
     assert_same_rows(
@@ -127,6 +128,32 @@ def test_small_batches_are_folded_without_rewriting_a_large_base(spark, tmp_path
     assert winners == {key: key for key in range(5000)} | {7: -3} and table.has("m1")
 
 
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, tmp_path):
+    table = UpsertTable(spark, tmp_path, ["incident_id"], newest_versions, id_range("incident_id"))
+    table.upsert(frame(spark, "incident_feed", [message(at, at << 22) for at in range(3)]), "base")
+    # Damaged on purpose: reading another range would fail.
+    for file in tmp_path.glob("*/part=[02]/*.parquet"):
+        file.write_text("not Parquet")
+    found = table.matching(frame(spark, "incident_feed", [message(9, 1 << 22)]))
+    assert "PartitionFilters: [isnotnull(part" in plan_of(found)
+    assert rows(found.select("message_id")) == [(1,)]
+
+
+def test_markers_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    def amend(folder, label):
+        with folder.amend(label):
+            pass
+
+    ours, listed = VersionedFolder(spark, tmp_path), []
+    amend(ours, "first")
+    list_names = versioned.list_names
+    monkeypatch.setattr(versioned, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    amend(ours, "second")
+    assert ours.has("first") and len(ours.live()) == 2 and not listed
+    amend(VersionedFolder(spark, tmp_path), "theirs")
+    assert [version.label for version in ours.live()] == ["first", "second", "theirs"]
+
+
 def test_changes_too_many_to_broadcast_are_merged_by_shuffle(
     spark, odd_dir, history_and_feed, tmp_path
 ):
@@ -185,7 +212,10 @@ def test_a_recent_incident_is_not_taken_for_unsolved(spark):
     history = frame(spark, "incidents", [incident(9)])
     assert sorted(rows(arrest_delays(history, frame(spark, "incident_feed", feed)))) == [
         (0, 4, 1, 0.25),
+        (1, 2, 0, 0.25),
         (2, 2, 1, 0.625),
+        (3, 1, 0, 0.625),
+        (4, 1, 0, 0.625),
         (5, 1, 0, 0.625),
     ]
 
