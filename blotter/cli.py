@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.functions.buckets import SAMPLE_FRACTION
 from blotter.jobs import corrections, loading, production
 from blotter.jobs.classifiers import run_classifiers
+from blotter.jobs.handover import hand_over_forest
 from blotter.jobs.migration import LEGACY_REPORTS, reconcile_legacy
-from blotter.jobs.report import REPORT_COLUMNS, run_report
+from blotter.jobs.report import REPORT_COLUMNS, republish_report, run_report
 from blotter.jobs.study import run_study
-from blotter.models.learners import LEARNERS
+from blotter.models.learners import RELEASABLE_LEARNERS as LEARNERS
 from blotter.operators.prepare import REQUIRED_COLUMNS
 from blotter.operators.spellings import merge_spellings
 from blotter.queries.catalogue import QUERIES
 from blotter.schema import TABLE_SCHEMAS
 from blotter.session import build_session
 from blotter.sources.archive import read_numbered_lines
-from blotter.sources.incidents import SOURCE_FORMATS, read_incidents
-from blotter.sources.results import RESULT_FORMATS, read_result, write_result
+from blotter.sources.incidents import SOURCE_FORMATS, incident_table, read_incidents
+from blotter.sources.results import RESULT_FORMATS, read_result, save_result
 from blotter.sources.synthetic import synthetic_incidents
 from blotter.sources.versioned import VersionedFolder
+from blotter.sources.yearly import is_yearly
 from blotter.streaming.base import StreamJob
 from blotter.streaming.bursts import BlockBursts
 from blotter.streaming.counts import DailyDistrictCounts, LocationHotspots, ModelMonitor
@@ -64,6 +66,12 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_study(incidents, args.output, args.fraction).sort("section", "place")
 
 
+def hand_over(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save a two-class forest with its test metrics, importances and a table of all its scores."""
+    hand_over_forest(_incidents(spark, args, _KEYED_COLUMNS), args.output)
+    return read_result(spark, args.output, "metrics")
+
+
 def reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare an earlier system's tallies with fresh counts."""
     incidents = _incidents(spark, args, tuple(LEGACY_REPORTS.values()))
@@ -80,6 +88,11 @@ def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.verdict_counts().sort("file_id", "verdict")
 
 
+def infer(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store CSV files of any layout as a table, with types inferred from all their values."""
+    return loading.load_inferred(spark, args.exports, args.output)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write incidents as CSV files that read back without loss."""
     loading.export_incidents(_incidents(spark, args), args.output)
@@ -99,6 +112,15 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the feed into a stored incident table."""
     incidents = _incidents(spark, args, ["incident_id"])
     corrections.merge_feed(incidents, _feed(spark, args), args.output)
+    if args.compact:
+        incident_table(spark, args.output).compact()
+
+
+def republish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the feed into a stored table, replace its report, and show which figures moved."""
+    incidents = _incidents(spark, args, ["incident_id", *REPORT_COLUMNS])
+    editions = republish_report(incidents, _feed(spark, args), args.table, args.output)
+    return editions.sort("section", "new_place")
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -154,18 +176,28 @@ def stream_monitor(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Answer one of the ready-made queries over a data folder."""
     result = QUERIES[args.name](spark, args.data)
-    return write_result(result, args.save, args.save_as) if args.save else result
+    if not args.save:
+        return result
+    print(save_result(result, args.save, args.save_as))
+    return None
 
 
 def current(spark: SparkSession, args: Namespace) -> None:
     """Print where an output folder keeps its current version, for other tools to read."""
-    for version in VersionedFolder(spark, args.output).live():
-        print(version.path)
+    folder = VersionedFolder(spark, args.output)
+    if is_yearly(folder):
+        print(*loading.published_table(spark, args.output).live_folders(), sep="\n")
+    elif len(folder.published()) == 1:
+        print(folder.current())
+    else:
+        raise SystemExit("corrections lie beside this table; fold them in with merge --compact")
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List an output folder's earlier versions, which may be removed."""
-    for path in VersionedFolder(spark, args.output).superseded():
+    folder = VersionedFolder(spark, args.output)
+    table = loading.published_table(spark, args.output) if is_yearly(folder) else folder
+    for path in table.superseded():
         print(path)
 
 
@@ -203,15 +235,19 @@ def build_parser() -> ArgumentParser:
     model = _path("--model", "folder of the production model")
     learner = _option("--learner", choices=LEARNERS, default="forest")
     fraction = _option("--fraction", type=float, default=SAMPLE_FRACTION, help="share to sample")
+    compact = _option("--compact", action="store_true", help="leave one plain Parquet table")
 
     add(report, _source_options, output)
     add(classifiers, _source_options, output, fraction)
     add(study, _source_options, output, fraction)
+    add(hand_over, _source_options, output)
     add(reconcile, _source_options, _path("--tallies", "Parquet table of earlier counts"), output)
     add(validate, _line_options, output)
+    add(infer, _path("--exports", "file or folder of CSV files with one header"), output)
     add(export, _source_options, output)
     add(publish, _source_options, output, _option("--year", type=int, help="reload only this year"))
-    add(merge, _source_options, feed, output)
+    add(merge, _source_options, feed, output, compact)
+    add(republish, _source_options, feed, _path("--table", "folder of the merged table"), output)
     add(refresh, _source_options, feed, output)
     add(train, _source_options, model, learner)
     add(score, feed, model, output)
@@ -270,7 +306,7 @@ def _stream_options(command: ArgumentParser) -> None:
 def _query_options(command: ArgumentParser) -> None:
     command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command.add_argument("--data", required=True, metavar="PATH", help="folder of Parquet tables")
-    command.add_argument("--save", metavar="PATH", help="write the result to this new folder")
+    command.add_argument("--save", metavar="PATH", help="publish the result in this folder")
     command.add_argument("--save-as", choices=RESULT_FORMATS, default="parquet")
 
 

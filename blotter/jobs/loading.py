@@ -1,4 +1,6 @@
-"""Moving incidents in and out: the strict CSV load, the CSV export and the table by year."""
+"""Moving incidents in and out: the CSV loads, the CSV export and the table by year."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,10 +9,13 @@ from pyspark.sql.types import StructType
 from blotter.operators.export_checks import NOT_RECORDS, judge_lines
 from blotter.operators.prepare import with_model_columns
 from blotter.schema import EXPORT_SCHEMA, INCIDENT_SCHEMA, TABLE_SCHEMAS
-from blotter.sources.exports import read_csv, write_csv
+from blotter.sources.exports import read_csv, read_inferred, write_csv
+from blotter.sources.results import save_result
 from blotter.sources.versioned import VersionedFolder
 from blotter.sources.yearly import YearlyTable
 
+log = logging.getLogger(__name__)
+
 PUBLISHED_SCHEMA = (
     StructType([*INCIDENT_SCHEMA])
     .add("event_hour", "integer")
@@ -71,6 +76,15 @@ class ValidatedLoad:
         return self.folder.spark.read.schema(_JUDGED_SCHEMA).parquet(self.folder.current())
 
 
+def load_inferred(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Store CSV files of any one header as a table of inferred types, and return that table."""
+    typed = read_inferred(spark, path)
+    if typed.columns:
+        typed = spark.read.schema(typed.schema).parquet(save_result(typed, output))
+    log.info("read %d rows with schema %s", typed.count(), typed.schema.simpleString())
+    return typed
+
+
 def export_incidents(incidents: DataFrame, output: str) -> DataFrame:
     """Publish incidents as CSV files with the export header, and return what those read back as."""
     spark = incidents.sparkSession

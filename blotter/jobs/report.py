@@ -5,18 +5,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.explore import fill_years
+from blotter.jobs.corrections import merge_feed, store_history
 from blotter.operators.report import SECTIONS, report_sections
 from blotter.plans.frames import small_frame
 from blotter.plans.workspace import kept_summary
 from blotter.sources.results import publish_results, read_result
 from blotter.sources.tables import register
+from blotter.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 VIEW = "incident_records"
 REPORT_COLUMNS = ("primary_type", "location_description", "arrest")
 
+_FIGURES = ("place", "records", "arrests", "rate")
+
 
 def report_tables(incidents: DataFrame) -> dict[str, DataFrame]:
     """``report`` with all sections, one table per section, ``yearly_series`` and ``input``.
@@ -35,7 +38,7 @@ def report_tables(incidents: DataFrame) -> dict[str, DataFrame]:
     return {
         "report": report,
         **sections,
-        "yearly_series": fill_years(per_year),
+        "yearly_series": per_year.where(F.col("report_year").isNotNull()),
         "input": small_frame(spark, [what_was_read], "records long, schema string"),
     }
 
@@ -45,3 +48,22 @@ def run_report(incidents: DataFrame, output: str) -> DataFrame:
     spark = incidents.sparkSession
     publish_results(spark, output, report_tables(incidents))
     return read_result(spark, output, "report")
+
+
+def republish_report(incidents: DataFrame, feed: DataFrame, table: str, output: str) -> DataFrame:
+    """Merge the feed into the stored ``table``, and publish its report over the one before.
+
+    If nothing is published yet, the table's report from before the merge is published first. The
+    result has the old and the new figures of every item that either edition lists.
+    """
+    spark = incidents.sparkSession
+    if not VersionedFolder(spark, output).live():
+        run_report(store_history(incidents, table).read(), output)
+    old = read_result(spark, output, "report")
+    new = run_report(merge_feed(incidents, feed, table), output)
+    key = F.struct("section", "item").alias("key")
+    old, new = (
+        edition.select(key, *(F.col(name).alias(f"{age}_{name}") for name in _FIGURES))
+        for age, edition in (("old", old), ("new", new))
+    )
+    return old.join(new, "key", "full").select("key.*", *old.columns[1:], *new.columns[1:])

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.jobs.classifiers import run_classifiers
-from blotter.jobs.report import run_report
+from blotter.jobs.handover import hand_over_forest
+from blotter.jobs.report import republish_report, run_report
 from blotter.jobs.study import run_study
 from blotter.plans.workspace import scratch_folder
 from blotter.queries.exports import csv_read_typed
+from blotter.queries.inputs import history_and_feed
 from blotter.sources.tables import read_table
 
 
@@ -24,3 +26,15 @@ def arrest_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the incident history: the report, then the three classifiers and the importances."""
     return run_study(read_table(spark, data_dir, "incidents"), scratch_folder(spark, "study"))
+
+
+def report_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's figures before and after the feed is merged into the stored incidents."""
+    folder = scratch_folder(spark, "republish")
+    return republish_report(*history_and_feed(spark, data_dir), f"{folder}/table", f"{folder}/report")
+
+
+def classifier_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved two-class forest's chance of arrest for every combination of its features."""
+    incidents = read_table(spark, data_dir, "incidents")
+    return hand_over_forest(incidents, scratch_folder(spark, "handover"))

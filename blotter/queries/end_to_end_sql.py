@@ -1,6 +1,6 @@
 """The descriptive report, stated in DuckDB SQL."""
 
-from blotter.queries.shared_sql import EXPORT_RECORDS, OUTCOMES
+from blotter.queries.shared_sql import CURRENT_INCIDENTS, EXPORT_RECORDS, OUTCOMES
 
 
 def _report(table: str) -> str:
@@ -36,3 +36,13 @@ def _report(table: str) -> str:
 EXPORT_REPORT = _report(EXPORT_RECORDS)
 
 HISTORY_REPORT = _report("incidents")
+
+REPORT_EDITIONS = f"""
+SELECT coalesce(earlier.section, later.section) AS section,
+       coalesce(earlier.item, later.item) AS item, COLUMNS('^(old|new)_')
+FROM ({_report("(SELECT DISTINCT * FROM incidents)")})
+     AS earlier (section, old_place, item, old_records, old_arrests, old_rate)
+FULL JOIN ({_report(CURRENT_INCIDENTS)})
+     AS later (section, new_place, item, new_records, new_arrests, new_rate)
+  ON earlier.section = later.section AND earlier.item IS NOT DISTINCT FROM later.item
+"""

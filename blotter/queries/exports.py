@@ -1,11 +1,13 @@
 """Reading, checking and writing CSV exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.jobs.loading import ValidatedLoad, export_incidents
+from blotter.jobs.loading import ValidatedLoad, export_incidents, load_inferred
 from blotter.operators.export_checks import naive_split_differences
 from blotter.plans.workspace import scratch_folder
 from blotter.queries.inputs import export_folder
+from blotter.schema import HEADER_NAMES
 from blotter.sources.exports import infer_types, read_exports, read_text_fields
 from blotter.sources.tables import read_table
 
@@ -20,6 +22,13 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(read_text_fields(spark, export_folder(spark, data_dir)))
 
 
+def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the export files, loaded under inferred types and then shown as text."""
+    typed = load_inferred(spark, export_folder(spark, data_dir), scratch_folder(spark, "inferred"))
+    values = (typed[h] if h in typed.columns else F.lit(None) for h in HEADER_NAMES.values())
+    return typed.select(*(value.cast("string") for value in values)).toDF(*HEADER_NAMES)
+
+
 def csv_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the usable records, quarantine the others, and count lines per file and verdict."""
     load = ValidatedLoad(spark, scratch_folder(spark, "load"))

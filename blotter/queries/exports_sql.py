@@ -29,6 +29,16 @@ FROM header LEFT JOIN cells ON position = ordinal
 GROUP BY ordinal, column_name
 """
 
+_AS_INFERRED = """CASE types[{0}] WHEN 'string' THEN fields[{0}] WHEN 'boolean' THEN lower(fields[{0}])
+    WHEN 'double' THEN try_cast(fields[{0}] AS DOUBLE)::VARCHAR
+    ELSE try_cast(fields[{0}] AS BIGINT)::VARCHAR END AS {1}"""
+
+INFERRED_RECORDS = f"""
+SELECT {", ".join(_AS_INFERRED.format(*column) for column in enumerate(INCIDENT_SCHEMA.names, 1))}
+FROM (SELECT fields FROM {EXPORT_RECORDS}),
+     (SELECT list(inferred_type ORDER BY ordinal) AS types FROM ({INFERRED_TYPES}))
+"""
+
 VERDICT_COUNTS = f"""
 SELECT file_id,
        CASE WHEN line_no = 1 THEN 'header'

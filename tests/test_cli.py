@@ -11,7 +11,7 @@ from blotter.jobs.loading import ValidatedLoad
 from blotter.queries.upkeep_sql import MERGED_INCIDENTS
 from blotter.sources.results import read_result
 from blotter.sources.tables import read_table, table_path
-from tests.helpers import assert_matches_sql, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.tables import HEADER, csv_line, incident
 
 
@@ -30,6 +30,7 @@ def run(spark, tiny_dir, tmp_path, capsys):
 
 
 HISTORY = "--input {incidents} --format parquet"
+STORED_REPORT = "report --format parquet --input {tmp}/out --output {tmp}/report"
 
 
 def test_the_report_runs_as_a_program_of_its_own(spark, tmp_path):
@@ -57,6 +58,8 @@ def test_the_report_runs_as_a_program_of_its_own(spark, tmp_path):
         (f"reconcile {HISTORY} --tallies {{legacy_tallies}}", "differs"),
         ("validate --lines {export_lines}", "accepted"),
         (f"refresh {HISTORY} --feed {{incident_feed}}", "arrest_rate"),
+        (f"republish {HISTORY} --feed {{incident_feed}} --table {{tmp}}/table", "new_records"),
+        (f"hand-over {HISTORY}", "weighted_f1"),
     ],
     ids=lambda value: value.split()[0],
 )
@@ -78,9 +81,15 @@ def test_a_report_can_count_spellings_as_one(spark, run, tmp_path):
     assert rows(read_result(spark, tmp_path / "out", "types")) == [(1, "THEFT", 3, 0, None)]
 
 
-def test_publishing_and_reloading_a_year_give_the_same_counts(run):
+def test_a_reloaded_year_has_one_live_folder(spark, run, tiny_dir):
     publish = f"publish {HISTORY} --output {{tmp}}/out"
     assert run(publish) == run(publish + " --year 2009")
+    [stale] = run("superseded --output {tmp}/out").split()
+    assert stale.endswith("=2009")
+    incidents = read_table(spark, tiny_dir, "incidents")
+    plain = spark.read.parquet(*run("current --output {tmp}/out").split())
+    assert_same_rows(rows(plain.select(incidents.columns)), rows(incidents))
+    assert f" {incidents.count()}|" in run(STORED_REPORT)
 
 
 def test_a_second_export_supersedes_the_first(run):
@@ -92,10 +101,17 @@ def test_a_second_export_supersedes_the_first(run):
     assert list(Path(earlier).glob("*.csv")) and list(Path(current).glob("*.csv"))
 
 
-def test_merge_stores_the_current_incidents(spark, run, tiny_dir, tmp_path):
-    run(f"merge {HISTORY} --feed {{incident_feed}} --output {{tmp}}/out")
+def test_a_merged_table_is_open_to_reports_and_other_tools(spark, run, tiny_dir, tmp_path):
+    merge = f"merge {HISTORY} --feed {{incident_feed}} --output {{tmp}}/out"
+    run(merge)
     merged = incident_table(spark, tmp_path / "out").read().drop("updated_at")
     assert_matches_sql(merged, tiny_dir, MERGED_INCIDENTS)
+    assert f" {merged.count()}|" in run(STORED_REPORT)
+    with pytest.raises(SystemExit, match="--compact"):
+        run("current --output {tmp}/out")
+    run(merge + " --compact")
+    plain = spark.read.parquet(*run("current --output {tmp}/out").split())
+    assert_matches_sql(plain.drop("updated_at"), tiny_dir, MERGED_INCIDENTS)
 
 
 def test_a_released_model_serves_later_commands(spark, run, tiny_dir, tmp_path):
@@ -124,13 +140,22 @@ def test_a_stream_waits_out_an_empty_folder(spark, run, tiny_dir, tmp_path, line
     assert printed in run(line)
 
 
-def test_a_query_is_shown_or_saved(run, tmp_path):
+def test_a_query_is_shown_or_saved_again_and_again(run):
     assert "arrest_rate_pct" in run("query overall_arrest_rate --data {data}")
-    run("query overall_arrest_rate --data {data} --save {tmp}/rate --save-as csv")
-    [file] = (tmp_path / "rate").glob("*.csv")
+    for _ in range(2):
+        saved = run("query overall_arrest_rate --data {data} --save {tmp}/rate --save-as csv")
+    assert saved == run("current --output {tmp}/rate")
+    [file] = Path(saved.strip()).glob("*.csv")
     assert file.read_text().startswith("total_records,")
 
 
+def test_files_of_any_layout_are_stored_with_inferred_types(spark, run, tmp_path):
+    (tmp_path / "wards.csv").write_text("Ward,Open Late\n007,TRUE\n")
+    run("infer --exports {tmp}/wards.csv --output {tmp}/out")
+    stored = spark.read.parquet(run("current --output {tmp}/out").strip())
+    assert stored.first().asDict() == {"Ward": 7, "Open Late": True}
+
+
 @pytest.mark.parametrize("line", ["report --output x", "report --input x --output y --column z"])
 def test_bad_arguments_are_refused_before_any_work(run, line):
     with pytest.raises(SystemExit):

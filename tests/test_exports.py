@@ -19,6 +19,8 @@ from blotter.sources.layout import conform
 from blotter.sources.synthetic import ARREST_CHANCES, synthetic_incidents
 from blotter.sources.tables import read_table
 from blotter.sources.versioned import VersionedFolder
+from blotter.streaming.logs import ExportIngest
+from blotter.streaming.sources import watch_exports
 from tests.helpers import assert_matches_sql, by_query_name, plan_of, rows, settings
 from tests.tables import HEADER, csv_line, export_lines, frame, incident
 
@@ -28,6 +30,7 @@ from tests.tables import HEADER, csv_line, export_lines, frame, incident
     [
         (queries.csv_read_typed, sql.TYPED_RECORDS),
         (queries.csv_infer_schema, sql.INFERRED_TYPES),
+        (queries.csv_read_inferred, sql.INFERRED_RECORDS),
         (queries.csv_validated_load, sql.VERDICT_COUNTS),
         (queries.csv_export_roundtrip, sql.INCIDENTS_READ_BACK),
         (queries.naive_split_reconcile, sql.NAIVE_SPLIT_DIFFERENCES),
@@ -74,6 +77,27 @@ def test_records_cut_in_any_field_keep_their_text(spark, tmp_path, cut_lines):
     assert Counter(rows(records)) == Counter(expected)
 
 
+def test_lines_of_tabs_and_of_countless_fields_are_one_record_each(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    damaged = ["\t", " \t", csv_line(incident(1)) + ',"x"' * 100_000, '2,"' + "," * 100_000]
+    write_file(tmp_path / "inbox" / "export.csv", HEADER, *damaged, "  ", HEADER)
+    inbox, ingest = str(tmp_path / "inbox"), ExportIngest(spark, tmp_path / "out")
+    ingest.run(watch_exports(spark, inbox))
+    expected = [(None, None), (None, None), (1, "C1"), (2, "," * 100_000), (None, "Case Number")]
+    for records in read_incidents(spark, inbox), exports.read_exports(spark, inbox), ingest.records():
+        assert Counter(rows(records.select("incident_id", "case_number"))) == Counter(expected)
+
+
+def test_each_file_is_read_by_its_own_header_across_its_splits(spark, tmp_path):
+    write_file(tmp_path / "long.csv", "Beat,Year,ID", *(f"1,2020,{key}" for key in range(2000)))
+    write_file(tmp_path / "short.csv", "incident_id,Arrest", "-1,true", "incident_id,Arrest")
+    small_splits = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small_splits):
+        found = rows(read_incidents(spark, str(tmp_path))["incident_id", "report_year", "arrest"])
+    expected = [(key, 2020, None) for key in range(2000)] + [(-1, None, True), (None, None, None)]
+    assert Counter(found) == Counter(expected)
+
+
 def test_each_line_is_parsed_once_however_it_is_filtered(spark, tmp_path):
     path = write_file(tmp_path / "one.csv", HEADER, csv_line(incident(1)))
     assert plan_of(complete_incidents(exports.read_exports(spark, path))).count("from_csv") == 1

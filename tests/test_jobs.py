@@ -1,24 +1,36 @@
+import itertools
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.jobs.classifiers import run_classifiers
-from blotter.jobs.report import run_report
+from blotter.jobs.handover import hand_over_forest
+from blotter.jobs.report import republish_report, run_report
 from blotter.jobs.study import run_study
 from blotter.models.learners import Boosted, Forest, Logistic
+from blotter.models.model import ArrestModel
 from blotter.operators.compare import BOARD_METRICS
 from blotter.operators.report import SECTIONS
 from blotter.queries import end_to_end as queries
 from blotter.queries import end_to_end_sql as sql
 from blotter.queries.descriptive_sql import YEARLY_TREND_SERIES
 from blotter.queries.exports import csv_read_typed
+from blotter.queries.modelling_sql import TYPE_RATE_BASELINE
 from blotter.queries.preparation_sql import STAGE_ROW_COUNTS
-from blotter.queries.shared_sql import EXPORT_RECORDS, IS_COMPLETE
+from blotter.queries.shared_sql import (
+    COMPLETE_INCIDENTS,
+    EXPORT_RECORDS,
+    IS_COMPLETE,
+    SAMPLE_BUCKET,
+)
 from blotter.sources.results import read_result
 from blotter.sources.synthetic import synthetic_incidents
 from blotter.sources.tables import read_table
+from blotter.sources.versioned import VersionedFolder
 from tests.helpers import assert_matches_sql, assert_same_rows, pair_auc, rows, sql_rows
+from tests.tables import frame, incident
 
 QUICK_LEARNERS = {"logistic": Logistic(), "forest": Forest(trees=10), "boosted": Boosted(trees=3)}
 
@@ -40,12 +52,63 @@ def test_a_rerun_of_the_report_replaces_all_its_tables(
     for section in SECTIONS:
         expected = report.where(F.col("section") == section).drop("section")
         assert_same_rows(rows(read_result(spark, tmp_path, section)), rows(expected))
-    assert_matches_sql(read_result(spark, tmp_path, "yearly_series"), odd_dir, YEARLY_TREND_SERIES)
+    observed = [row[:2] for row in sql_rows(odd_dir, YEARLY_TREND_SERIES) if row[1]]
+    assert_same_rows(rows(read_result(spark, tmp_path, "yearly_series")), observed)
     [(records, schema)] = rows(read_result(spark, tmp_path, "input"))
     assert records == incidents.count() == spark.sql("SELECT * FROM incident_records").count()
     assert "arrest:boolean" in schema
 
 
+def test_a_stray_year_costs_the_jobs_nothing(spark, tmp_path):
+    incidents = frame(spark, "incidents", [incident(1), incident(2, report_year=2**31 - 1)])
+    for job in run_report, run_study:
+        job(incidents, tmp_path)
+        series = sorted(rows(read_result(spark, tmp_path, "yearly_series")))
+        assert series == [(2023, 1), (2**31 - 1, 1)]
+
+
+def test_both_editions_of_the_report_match_sql(spark, data_dir):
+    assert_matches_sql(queries.report_republish_job(spark, data_dir), data_dir, sql.REPORT_EDITIONS)
+
+
+def test_a_stop_while_republishing_leaves_the_old_edition(
+    spark, odd_dir, tmp_path, stop_before_publishing
+):
+    tables = [read_table(spark, odd_dir, name) for name in ("incidents", "incident_feed")]
+    with stop_before_publishing(4):
+        republish_report(*tables, tmp_path / "table", tmp_path / "report")
+    [overall] = read_result(spark, tmp_path / "report", "overall").collect()
+    assert overall.records == tables[0].distinct().count()
+    editions = republish_report(*tables, tmp_path / "table", tmp_path / "report")
+    assert_matches_sql(editions, odd_dir, sql.REPORT_EDITIONS)
+
+
+def test_the_score_table_is_complete_and_agrees_with_the_saved_forest(spark, town_dir, tmp_path):
+    scores = hand_over_forest(read_table(spark, town_dir, "incidents"), tmp_path)
+    table = {row[:4]: row for row in scores.collect()}
+    columns = "event_hour, primary_type, district, domestic, label, split_name"
+    cases = sql_rows(town_dir, f"SELECT {columns} FROM {COMPLETE_INCIDENTS}")
+    trained = Counter(case[:4] for case in cases if case[5] == "train")
+    assert set(table) == set(itertools.product(range(24), *map(set, list(zip(*trained))[1:])))
+    assert all(row.train_records == trained[key] for key, row in table.items())
+
+    tested = [(c[4], table[c[:4]].probability) for c in cases if c[5] == "test" and c[:4] in table]
+    assert pair_auc(tested) >= sql_rows(town_dir, TYPE_RATE_BASELINE)[0][-1] - 0.05
+    assert abs(sum(chance - label for label, chance in tested)) < 0.05 * len(tested)
+    metrics = read_result(spark, tmp_path, "metrics").first()
+    assert metrics.auc == pytest.approx(pair_auc(tested), abs=0.001)
+
+    saved = ArrestModel.load(spark, f"{VersionedFolder(spark, tmp_path).current()}/model")
+    assert saved.predictor.getImpurity() == "gini"
+    features = scores.selectExpr(*scores.columns[:3], "string(domestic) AS domestic_text")
+    again = saved.score(features).select(*scores.columns[:3], "probability", "prediction")
+    assert Counter(rows(again)) == Counter(rows(scores.select(again.columns)))
+
+
+def test_without_train_rows_the_score_table_is_empty(spark, empty_dir):
+    assert rows(queries.classifier_forest_job(spark, empty_dir)) == []
+
+
 def test_the_classifier_job_accounts_for_every_row_and_learns(spark, city_dir):
     rated = sql_rows(
         city_dir,
@@ -127,6 +190,20 @@ def test_the_study_holds_the_report_and_the_models(spark, request, folder):
     assert_study(queries.full_study_job(spark, data_dir), data_dir)
 
 
+def test_the_study_ranks_nearly_as_well_as_the_train_rate_of_the_type(spark, city_dir):
+    rated = sql_rows(
+        city_dir,
+        f"""SELECT label,
+                   avg(label) FILTER (split_name = 'train') OVER (PARTITION BY primary_type) AS rate
+            FROM {COMPLETE_INCIDENTS} WHERE {SAMPLE_BUCKET} < 500
+            QUALIFY split_name = 'test' AND rate IS NOT NULL""",
+    )
+    study = queries.full_study_job(spark, city_dir)
+    areas = dict(rows(study.where("item = 'auc'").select("section", "model_value")))
+    assert len(rated) >= 2000
+    assert min(areas["forest"], areas["boosted"]) >= pair_auc(rated) - 0.03
+
+
 def test_the_study_writes_its_row_counts_preview_and_winner(spark, odd_dir, tmp_path):
     incidents = read_table(spark, odd_dir, "incidents")
     assert_study(run_study(incidents, tmp_path, learners=QUICK_LEARNERS), odd_dir)
