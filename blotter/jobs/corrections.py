@@ -48,9 +48,8 @@ class OutcomeSummary:
     def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str]):
         self.group_by = list(group_by)
         self.columns = ["incident_id", *group_by, "arrest", *VERSION_ORDER]
-        self.contributions = UpsertTable(
-            spark, f"{path}/contributions", ["incident_id"], newest_versions, id_range("incident_id")
-        )
+        table, key = f"{path}/contributions", "incident_id"
+        self.contributions = UpsertTable(spark, table, [key], newest_versions, id_range(key))
         self.totals = RunningTotals(spark, f"{path}/summary", group_by)
 
     def apply(self, batches: Mapping[str, DataFrame]) -> None:

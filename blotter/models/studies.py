@@ -57,7 +57,8 @@ def cross_validate(
     def score_fold(trial: tuple[int, int, int]) -> DataFrame:
         trees, depth, number = trial
         forest = Forest(trees=trees, max_depth=depth).fit(training_sets[number])
-        return tested(forest, train.where(F.col("fold") == number), tree_count=trees, max_depth=depth)
+        held_out = train.where(F.col("fold") == number)
+        return tested(forest, held_out, tree_count=trees, max_depth=depth)
 
     # The largest forests start first.
     trials = sorted(product(tree_counts, depths, range(folds)), reverse=True)

@@ -116,7 +116,7 @@ class TrainingSet:
         return examples.withMetadata("label", _BINARY_LABEL)
 
     def rate_examples(self, per_task: int, in_parts: bool = False) -> DataFrame:
-        """Like :meth:`labelled_examples`, with the arrest rate of the feature values as ``label``."""
+        """Like :meth:`labelled_examples`, with the feature values' arrest rate as ``label``."""
         rate = profile_rate().alias("label")
         return self._laid_out(sources(self.features), [rate], per_task, in_parts)
 

@@ -103,7 +103,7 @@ def auc_interval(
 
 
 def _resampled_slices(counts: DataFrame) -> DataFrame:
-    """For each group, slice and ``draw``: the rows drawn of each label, and the ``wins`` among them."""
+    """For each group, slice and ``draw``: the rows drawn of each label, and their ``wins``."""
     labels, at_once, slice_column = roc.LABEL_COUNTS, _SCORES_AT_ONCE, SLICE
 
     def resample(scores: pa.Table) -> pa.Table:

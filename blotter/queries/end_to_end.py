@@ -30,8 +30,8 @@ def full_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's figures before and after the feed is merged into the stored incidents."""
-    folder = scratch_folder(spark, "republish")
-    return republish_report(*history_and_feed(spark, data_dir), f"{folder}/table", f"{folder}/report")
+    table, output = scratch_folder(spark, "merge"), scratch_folder(spark, "report")
+    return republish_report(*history_and_feed(spark, data_dir), table, output)
 
 
 def classifier_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ FROM header LEFT JOIN cells ON position = ordinal
 GROUP BY ordinal, column_name
 """
 
-_AS_INFERRED = """CASE types[{0}] WHEN 'string' THEN fields[{0}] WHEN 'boolean' THEN lower(fields[{0}])
+_AS_INFERRED = """CASE types[{0}]
+    WHEN 'string' THEN fields[{0}] WHEN 'boolean' THEN lower(fields[{0}])
     WHEN 'double' THEN try_cast(fields[{0}] AS DOUBLE)::VARCHAR
     ELSE try_cast(fields[{0}] AS BIGINT)::VARCHAR END AS {1}"""
 

@@ -48,7 +48,7 @@ class BatchTable:
         return self.folder.has(label)
 
     def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store a batch as it is, unless one with that label is stored already, and read it back."""
+        """Store a batch as it is, unless its label is stored already, and read it back."""
         if not self.has(label):
             if len(self.folder.live()) > self.max_batches:
                 self._fold(self._worth_folding(), like=rows)
@@ -71,7 +71,7 @@ class BatchTable:
         like: DataFrame | None = None,
         partitions: Sequence[int] | None = None,
     ) -> DataFrame:
-        """The uncombined rows of some versions, by default the live ones, and of some partitions."""
+        """The uncombined rows of some partitions of some versions; by default, all live ones."""
         reader = self.folder.spark.read
         reader = reader if like is None else reader.schema(like.schema)
         paths = [version.path for version in versions or self.folder.published()]

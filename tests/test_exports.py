@@ -84,7 +84,8 @@ def test_lines_of_tabs_and_of_countless_fields_are_one_record_each(spark, tmp_pa
     inbox, ingest = str(tmp_path / "inbox"), ExportIngest(spark, tmp_path / "out")
     ingest.run(watch_exports(spark, inbox))
     expected = [(None, None), (None, None), (1, "C1"), (2, "," * 100_000), (None, "Case Number")]
-    for records in read_incidents(spark, inbox), exports.read_exports(spark, inbox), ingest.records():
+    batches = [read(spark, inbox) for read in (read_incidents, exports.read_exports)]
+    for records in (*batches, ingest.records()):
         assert Counter(rows(records.select("incident_id", "case_number"))) == Counter(expected)
 
 

@@ -38,6 +38,7 @@ SCORES = [
 def answer(spark, tmp_path_factory):
     names = ("run_id", "record_id", "arrest_label", "score", "district")
     places = ("SCHOOL, YARD", "STREET", "STREET", None)
+    lines = [csv_line(incident(1, location_description=place)) for place in places]
     models = {1: "forest", 2: "forest", 3: "boosted"}
     folder = write_tables(
         tmp_path_factory.mktemp("worked"),
@@ -48,7 +49,7 @@ def answer(spark, tmp_path_factory):
             {"run_id": run, "submission": "a", "model_name": name, "train_seconds": 1.0}
             for run, name in models.items()
         ],
-        export_lines=export_lines(1, [csv_line(incident(1, location_description=p)) for p in places]),
+        export_lines=export_lines(1, lines),
     )
     return lambda query, where="true": rows(query(spark, folder).where(where))
 
