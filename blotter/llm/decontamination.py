@@ -210,7 +210,7 @@ def _seed_filter(items: DataFrame) -> Broadcast:
 
 
 def _seeded_words(min_match: int, seed_filter: Broadcast | None = None) -> Column:
-    """The ``seeds`` of the text that pass the filter, and the ``words`` and ``positions`` in them."""
+    """The text's ``seeds`` that pass the filter, and the ``words`` and ``positions`` in them."""
 
     def find(texts: pa.Array) -> pa.Array:
         words = plain_words(texts)
@@ -251,10 +251,11 @@ def _telling_seeds(items: DataFrame, min_match: int, store: Store) -> DataFrame:
     item = Window.partitionBy("item")
     so_far = F.sum("occurrences").over(item.orderBy(F.desc("count"), "seed"))
     spared = F.when(F.col("count").isNotNull() & (so_far < F.col("needed_seeds")), so_far)
+    still_needed = F.col("needed_seeds") - F.zeroifnull(F.max("spared").over(item))
     return (
         seeds.join(stock, "seed", "left")
         .withColumn("spared", spared)
-        .withColumn("needed_seeds", F.col("needed_seeds") - F.zeroifnull(F.max("spared").over(item)))
+        .withColumn("needed_seeds", still_needed)
         .where(F.col("spared").isNull())
         .select("seed", "item", "occurrences", "needed_seeds")
     )

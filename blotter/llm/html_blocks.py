@@ -1,6 +1,5 @@
 """Cutting one web page into a flat list of text blocks. Broken markup never raises an error."""
 
-import functools
 import html
 import re
 from collections import Counter
@@ -30,6 +29,7 @@ _IMPLIED_ENDS = {
 }
 # Tags, and words in a class, id or role, that name something other than an article's text.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_TELLING_TAGS = _FURNITURE_TAGS | _MUTE | {"form", "header"}
 _FURNITURE_WORDS = re.compile(
     r"(?:top|main|side|sub)?(?:nav|navbar|navigation|menu|menubar)|breadcrumbs?|pagination|pager"
     r"|toolbar|topbar|masthead|banner|foot|footer|contentinfo|copyright|legal|disclaimer"
@@ -153,7 +153,7 @@ def _parse(page: str) -> tuple[list[_Box], list[_Run]]:
     parts, after_break = _MARKUP.split(page.lstrip("\ufeff")) + [None] * _MARKUP.groups, False
     for text, _, is_end, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         if text and not stack[-1].is_mute:
-            pieces.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)) if "&" in text else text)
+            pieces.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)))
             linked += pieces[-1:] * stack[-1].is_link
             after_break = after_break and text.isspace()
         if not tag:
@@ -181,16 +181,15 @@ def _parse(page: str) -> tuple[list[_Box], list[_Run]]:
     return boxes, runs
 
 
-@functools.lru_cache(maxsize=1024)
 def _hints(tag: str, attributes: str) -> tuple[bool, str, bool, bool]:
     """Whether an element is hidden, its classes, and whether it is furniture or a header."""
+    if tag in ("html", "body") or not attributes and tag not in _TELLING_TAGS:
+        return False, "", False, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {tag, *map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names)))}
     style = values.get("style", "").lower().replace(" ", "")
     is_hidden = tag in _MUTE or "hidden" in values or "display:none" in style
-    if tag in ("html", "body"):
-        return False, "", False, False
     is_furniture = tag == "form" or any(map(_FURNITURE_WORDS.fullmatch, words))
     return is_hidden, values.get("class", ""), is_furniture, bool(words & {"header", "head", "hdr"})
 

@@ -78,12 +78,15 @@ _GRANTS = {
     ),
 }
 
+
+def _notices(family: str) -> list[str]:
+    declarations = [form.format(name) for name in _NAMES.get(family, ()) for form in _DECLARATIONS]
+    tags = [f"SPDX-License-Identifier: {name}" for name in _IDENTIFIERS.get(family, ())]
+    return [*declarations, *tags, *_GRANTS.get(family, ())]
+
+
 # Pairs of a family and one of its notices.
-TEMPLATES = (
-    *((f, form.format(name)) for f, names in _NAMES.items() for name in names for form in _DECLARATIONS),
-    *((f, f"SPDX-License-Identifier: {name}") for f, names in _IDENTIFIERS.items() for name in names),
-    *((family, grant) for family, grants in _GRANTS.items() for grant in grants),
-)
+TEMPLATES = tuple((family, notice) for family in _NAMES | _GRANTS for notice in _notices(family))
 
 # Made-up sentences that sound like notices, but declare none of the families.
 _OTHER_NAMES = ("License", "Example Public License", "Open Data License, Version 2.0", "same terms")

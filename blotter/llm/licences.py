@@ -35,7 +35,7 @@ _PARAGRAPH_BREAK = r"""\n(?:(?<=[.!?:]["')\r ]{0,3}\n)\s*|\s*\n)"""
 _PENALTY = 0.1
 _HELD_OUT_ONE_IN = 5
 _DROPPED_WORD_SHARE = 0.05
-_FINDINGS = "array<struct<paragraph: long, family: string, probability: double, similarity: double>>"
+_FINDINGS = "array<struct<paragraph long, family string, probability double, similarity double>>"
 
 
 class LicenceModel(NamedTuple):
@@ -49,7 +49,7 @@ class LicenceModel(NamedTuple):
     template_pairs: Sparse
 
     def classify(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each paragraph's likeliest family, its probability, and the best template's similarity."""
+        """Each paragraph's likeliest family, its probability and its best template's similarity."""
         present = _presence(plain_words(paragraphs), self.ngrams)
         probabilities = softmax(present.times(self.weights) + self.intercepts)
         family, similarity = probabilities.argmax(axis=1), np.zeros(len(paragraphs))
@@ -87,7 +87,8 @@ def train_licence_model(
 
     as_matrix = np.zeros(pairs.shape)
     as_matrix[pairs.rows, pairs.columns] = pairs.values
-    resemblance = _presence(plain_words(pa.array(background, pa.string())), ngrams).times(as_matrix.T)
+    sampled = _presence(plain_words(pa.array(background, pa.string())), ngrams)
+    resemblance = sampled.times(as_matrix.T)
     ordinary = list(itertools.compress(background, resemblance.max(axis=1) < MIN_SIMILARITY))
     examples = _examples(templates, families, ordinary, examples_per_family)
 
@@ -135,7 +136,7 @@ def scan_licences(
     )
     confirmed = F.filter("findings", lambda found: found.confirmed)
     likeliest = F.array_max(
-        F.transform(confirmed, lambda found: F.struct(found.probability, found.family.alias("name")))
+        F.transform(confirmed, lambda one: F.struct(one.probability, one.family.alias("name")))
     )
     return (
         docs.select("doc_id", per_text(scan, _FINDINGS)(_paragraph_lines("text")).alias("findings"))
@@ -152,7 +153,8 @@ def scan_licences(
 def _paragraph_lines(text: Column | str) -> Column:
     """The text with each paragraph on one line."""
     paragraphs = F.split(text, _PARAGRAPH_BREAK)
-    return F.array_join(F.transform(paragraphs, lambda p: F.replace(p, F.lit("\n"), F.lit(" "))), "\n")
+    unwrapped = F.transform(paragraphs, lambda lines: F.replace(lines, F.lit("\n"), F.lit(" ")))
+    return F.array_join(unwrapped, "\n")
 
 
 def _presence(words: Words, ngrams: np.ndarray) -> Sparse:
@@ -183,7 +185,8 @@ def _examples(
         words = notice.split()
         dropped = draw.sample(range(len(words)), round(len(words) * _DROPPED_WORD_SHARE))
         around = [draw.choice(ordinary) if ordinary and draw.random() < 0.3 else "" for _ in "ab"]
-        return " ".join([around[0], *(w for at, w in enumerate(words) if at not in dropped), around[1]])
+        kept = [word for at, word in enumerate(words) if at not in dropped]
+        return " ".join([around[0], *kept, around[1]])
 
     examples = [(0, paragraph) for paragraph in ["", *ordinary]]
     for label, family in enumerate(families):

@@ -38,7 +38,8 @@ class Sparse(NamedTuple):
 def count_matrix(columns: np.ndarray, lengths: np.ndarray, width: int) -> Sparse:
     """How often each row names each column; the column -1 is left out."""
     named = columns >= 0
-    cells, counts = np.unique(owners_of(lengths)[named] * width + columns[named], return_counts=True)
+    cells = owners_of(lengths)[named] * width + columns[named]
+    cells, counts = np.unique(cells, return_counts=True)
     return Sparse(*np.divmod(cells, max(width, 1)), counts, (len(lengths), width))
 
 

@@ -144,7 +144,8 @@ def _pack_pools(
             *offsets, tokens = itertools.accumulate(map(_length, window), initial=0)
             tier = _tier_for(tokens, tiers)
             for (*origin, ids), offset in zip(window, offsets):
-                rows.append((*origin, ids.tobytes(), len(ids), number, offset, tier, tokens == tier))
+                place = number, offset, tier, tokens == tier
+                rows.append((*origin, ids.tobytes(), len(ids), *place))
         yield pa.record_batch(list(zip(*rows)), schema=_PLACED)
 
 

@@ -19,7 +19,7 @@ class Pairs(NamedTuple):
 
 
 def prefix_lengths(sizes: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """How many first elements hold a match with any similar set, and with any that is no smaller."""
+    """How many first elements hold a match with any similar set, and with any no smaller one."""
     probed = sizes - _ceil_share(sizes, threshold) + 1
     indexed = sizes - _ceil_share(2 * sizes, threshold / (1 + threshold)) + 1
     return np.minimum(probed, sizes), np.minimum(indexed, sizes)

@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half or more of a benchmark item, in any order of its passages."""
+    """Whether each document holds half or more of a benchmark item, in pieces of any order."""
     docs, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination_report(docs, decontamination.find_leaks(docs, benchmark))
 
@@ -100,10 +100,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(corpus_table(spark, data_dir, "documents"), held_out)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the documents, and say where each piece went, with a checksum in place of its ids."""
+def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> packing.Packing:
+    """The documents packed with the usual tokenizer, from the folder or else ``TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    packed = packing.pack_documents(docs, tokenizer_file, END_ID)
+    return packing.pack_documents(docs, tokenizer_file, END_ID)
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Pack the documents, and say where each piece went, with a checksum in place of its ids."""
+    packed = packed_documents(docs)
     pieces = packed.pieces.withColumn("ids_crc32", F.crc32("ids")).join(packed.schedule, "window")
     origin = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     return pieces.select(*origin, "sequence_id", "offset", "tier", "step")

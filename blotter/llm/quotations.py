@@ -71,13 +71,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
 
 def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
-    """The result of :func:`thread_messages` as lists of ``role`` and ``content``, for chat training.
+    """The result of :func:`thread_messages` as chats: lists of ``role`` and ``content``.
 
     A long conversation continues in further rows, numbered by ``part``.
     """
-    message = F.struct("position", F.struct("role", F.col("text").alias("content")).alias("message"))
+    message = F.struct("role", F.col("text").alias("content")).alias("message")
     part = F.floor(F.col("position") / messages_per_part).alias("part")
-    in_order = F.array_sort(F.collect_list(message))["message"]
+    in_order = F.array_sort(F.collect_list(F.struct("position", message)))["message"]
     return threaded.groupBy("conv_id", part).agg(in_order.alias("messages"))
 
 
@@ -126,12 +126,12 @@ def _replies(numbered: DataFrame, store: Store) -> DataFrame:
     """The messages with the number of their ``parent``, which is 0 for the first."""
     message, passage = ["conversation", "number"], ["conversation", "hash"]
     passages = numbered.select(*message, F.inline("passages"))
-    authors = store(passages.where("depth = 0").groupBy(passage).agg(F.min("number").alias("source")))
+    authors = passages.where("depth = 0").groupBy(passage).agg(F.min("number").alias("source"))
     # For each message, the source that it quotes most at each depth, from the outside in.
     quoted = store(
         passages.where("depth > 0")
         .distinct()
-        .join(authors, passage)
+        .join(store(authors), passage)
         .where("source < number")
         .groupBy(*message, "depth", "source")
         .agg(F.sum("length").alias("length"))
@@ -162,9 +162,9 @@ def _replies(numbered: DataFrame, store: Store) -> DataFrame:
 def _depth_first_positions(replies: DataFrame, store: Store) -> DataFrame:
     """Each message's ``position`` when replies directly follow what they answer.
 
-    A walk round the tree, taken backwards, is a linked list. Its stop (m, r) is at message m, before
-    the r-th reply from the end, or at the message itself once the replies are used up. Every stop
-    doubles its reach in each step and adds up the messages on the way, until it reaches the first.
+    A walk round the tree, taken backwards, is a linked list. Its stop (m, r) is at message m,
+    before the r-th reply from the end, or at the message itself once the replies are used up. Every
+    stop doubles its reach in each step and adds up the messages on the way, up to the first one.
     """
 
     def stop(message: str, reply: Column) -> Column:

@@ -83,7 +83,8 @@ def assign_shards(
         points = _gather_groups(points, _MAX_GROUP_SHARE * total_bytes / shards)
 
     with working_tables(rows.sparkSession, "sharding") as store:
-        narrow, nodes = store(points.select("point", "tie_break", "size", "shard")), [_Node(0, shards)]
+        narrow = store(points.select("point", "tie_break", "size", "shard"))
+        nodes = [_Node(0, shards)]
         while nodes := [node for node in nodes if node.shards > 1]:
             cuts = _median_cuts(narrow, nodes)
             narrow, points = _descend(narrow, cuts), _descend(points, cuts)
@@ -93,7 +94,7 @@ def assign_shards(
 
 
 def with_slots(sharded: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add or replace ``slot``, each row's number in its shard from 0. Ties are taken in any order."""
+    """Add or replace ``slot``, each row's number in its shard from 0. Ties go in any order."""
     rows = sharded.select(
         "shard", F.struct(*order).alias("order"), F.struct("*").alias("row"), F.lit(1).alias("rows")
     )

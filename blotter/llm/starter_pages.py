@@ -38,7 +38,8 @@ class _Page:
         self._draw, self._manner, self.main_text = draw, manner, []
         self._is_named = manner in ("landmarks", "classes")
         above = self._some("notice", "header", "menu", "menu", "notice", "advert")
-        below = self._some(*draw.sample(["related", "comments", "sidebar", "newsletter", "notice"], 5))
+        extras = ["related", "comments", "sidebar", "newsletter", "notice"]
+        below = self._some(*draw.sample(extras, len(extras)))
         self.html = f"<body>{above}{self._article()}{below}{self._furniture('footer')}</body>"
 
     def _article(self) -> str:

@@ -37,7 +37,7 @@ def build_graph(vectors: np.ndarray, degree: int, alpha: float) -> np.ndarray:
 def robust_prune(
     vectors: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> np.ndarray:
-    """Keep the closest candidate, drop those ``alpha`` times closer to it than to the node, repeat."""
+    """Keep each closest candidate, and drop those ``alpha`` times closer to it than to the node."""
     graph = np.repeat(np.arange(len(vectors))[:, None], degree, axis=1)
     for start in range(0, len(vectors), _NODES_AT_ONCE):
         nodes = np.arange(start, min(start + _NODES_AT_ONCE, len(vectors)))

@@ -33,7 +33,7 @@ class Words(NamedTuple):
     spellings: pa.Array | None = None
 
     def ngrams(self, width: int) -> np.ndarray:
-        """For each word, a hash of the last ``width`` words up to it; of fewer at a text's start."""
+        """For each word, a hash of the ``width`` words up to it; of fewer at a text's start."""
         hashes = grams = self.vocabulary[self.codes]
         starts = bounds_of(self.lengths)[:-1][self.lengths > 0]
         for _ in range(width - 1):

@@ -42,7 +42,7 @@ def brute_force(corpus):
 def crowded_corpus():
     """A crowd of near copies, a drifting chain, a shared passage, copies and odd rows."""
     crowd = [edited(prose(1, 90), seed, seed % 5) for seed in range(120)]
-    chain = itertools.accumulate(range(25), lambda text, n: edited(text, n, 2), initial=prose(2, 99))
+    chain = itertools.accumulate(range(25), lambda t, n: edited(t, n, 2), initial=prose(2, 99))
     framed = [prose(3, 60) + " " + prose(seed, seed % 30) for seed in range(100, 160)]
     long = [prose(4, 30_000), edited(prose(4, 30_000), 0, 200)]
     texts = [*crowd, *chain, *framed, *long, *ODD_TEXTS, *ODD_TEXTS]

@@ -44,7 +44,8 @@ def expectation_maximisation(observed):
             terms = mixture(weights, bucket, estimates)
             likelihood += math.log(sum(terms))
             credit[bucket].update({at: term / sum(terms) for at, term in enumerate(terms)})
-        weights = {b: [(n + 1) / (c.total() + len(c)) for n in c.values()] for b, c in credit.items()}
+        for bucket, own in credit.items():
+            weights[bucket] = [(share + 1) / (own.total() + len(own)) for share in own.values()]
         if likelihood - before <= 1e-4 * len(observed):
             return weights
 

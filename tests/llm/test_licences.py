@@ -33,7 +33,8 @@ PLANTED = {
 
 @pytest.fixture(scope="module")
 def model():
-    return train_licence_model([f"the {prose(n, 30)} is of a" for n in range(500)] + [*PLANTED] * 50)
+    ordinary = [f"the {prose(n, 30)} is of a" for n in range(500)]
+    return train_licence_model(ordinary + [*PLANTED] * 50)
 
 
 def test_held_out_wordings_get_their_family(spark, model):

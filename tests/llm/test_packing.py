@@ -64,12 +64,14 @@ def test_sequences_give_back_every_document(spark, many_partitions):
 
 def test_the_query_has_right_checksums_and_little_padding(spark, town_dir):
     tokenizer = Tokenizer.from_file(str(BYTE_LEVEL))
-    ids = {r["doc_id"]: ids_of(tokenizer, r["text"]) + [1] for r in table_rows(town_dir, "documents")}
+    docs = table_rows(town_dir, "documents")
+    ids = {row["doc_id"]: ids_of(tokenizer, row["text"]) + [1] for row in docs}
     filled, pieces = Counter(), Counter()
     for piece in queries.packed_pieces(spark, town_dir).orderBy("offset").collect():
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4").tobytes())
-        assert (piece.offset, piece.doc_tokens) == (filled[piece.sequence_id], len(ids[piece.doc_id]))
+        assert piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
         filled[piece.sequence_id] += piece.length
         pieces[piece.doc_id] += 1
     assert filled.total() == sum(map(len, ids.values()))
@@ -80,7 +82,8 @@ def test_the_query_has_right_checksums_and_little_padding(spark, town_dir):
 @pytest.mark.parametrize("corpus", [[], [(1, None), (1, None), (None, "")]])
 def test_empty_and_repeated_rows_are_end_ids(spark, corpus):
     pieces = pack_documents(documents(spark, corpus), BYTE_LEVEL, 7).pieces.collect()
-    assert Counter((p.doc_id, p.ids) for p in pieces) == Counter((d, b"\7\0\0\0") for d, _ in corpus)
+    expected = Counter((doc_id, b"\7\0\0\0") for doc_id, _ in corpus)
+    assert Counter((piece.doc_id, piece.ids) for piece in pieces) == expected
 
 
 def test_tiers_must_divide_a_step(spark):

@@ -27,6 +27,8 @@ def test_only_clean_first_copies_are_packed(spark, planted_dir):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
 
 
-def test_empty_tables_give_no_pieces(spark, tmp_path, tiny_dir):
+def test_empty_tables_give_an_empty_table_of_sequences(spark, tmp_path, tiny_dir, capsys):
     empty = write_like(tmp_path, tiny_dir, documents=[], labels=[], benchmark=[])
-    assert corpus_pipeline.run(spark, empty).count() == 0
+    corpus_pipeline.main(["--data", empty, "--output", f"{empty}/out"], spark)
+    sequences = spark.read.parquet(capsys.readouterr().out.strip())
+    assert "ids" in sequences.columns and sequences.isEmpty()

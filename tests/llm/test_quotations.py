@@ -12,7 +12,7 @@ THREAD = [
     "> My budget is small.\nBuy a used one.",
     "Or borrow one.",
     "What about a tripod?",
-    "> Someone wrote:\n> > A fast prime.\n>\n> What about a tripod?\n\nIt helps.\n> unheard\nA lot.",
+    "> One wrote:\n> > A fast prime.\n>\n> What about a tripod?\n\nIt helps.\n> unheard\nA lot.",
     "> Nobody said this.\n3 > 2",
 ]
 

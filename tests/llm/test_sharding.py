@@ -60,7 +60,7 @@ def test_a_heavy_group_is_divided_and_light_ones_are_not(spark, many_partitions,
 
 
 def test_odd_values_and_clashing_names_get_a_shard(spark):
-    points = [(None, None, None, None, None), (1, math.nan, 1.0, -5, ""), (2, math.inf, 1.0, 9, "a")]
+    points = [(None,) * 5, (1, math.nan, 1.0, -5, ""), (2, math.inf, 1.0, 9, "a")]
     table = small_frame(spark, points * 2, COLUMNS).toDF("row", "a.b", "point", "size", "shard")
     placed = with_slots(assign_shards(table, ["a.b", "point", "shard"], "size", "row", 2), ["row"])
     assert placed.columns == [*table.columns, "slot"]

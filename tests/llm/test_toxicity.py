@@ -23,8 +23,9 @@ def made_up(seed):
 def chain(spark):
     docs = documents(spark, [(seed, made_up(seed)[0]) for seed in range(400)], ["toxic", "words"])
     labels = [(seed, *made_up(seed)[1]) for seed in range(399)]
-    labels += [labels[0], (399, None, 1, 1), (None, 1, 1, 1), (9999, 1, 1, 1), (1, None, None, None)]
-    examples = toxicity.labelled_examples(docs, small_frame(spark, labels, LABEL_COLUMNS), CATEGORIES)
+    labels += [labels[0], (399, None, 1, 1), (None, 1, 1, 1), (9999, 1, 1, 1), (1, *[None] * 3)]
+    labels = small_frame(spark, labels, LABEL_COLUMNS)
+    examples = toxicity.labelled_examples(docs, labels, CATEGORIES)
     return toxicity.train_chain(examples, CATEGORIES)
 
 
@@ -80,7 +81,8 @@ def test_held_out_documents_are_judged_well(spark, city_dir):
 def test_the_logistic_fit_has_no_gradient_left():
     draw = np.random.default_rng(0)
     dense, labels = draw.normal(size=(300, 6)), draw.integers(3, size=300)
-    weights, intercepts = fit_logistic(Sparse(*dense.nonzero(), dense.ravel(), (300, 6)), labels, 3, 2)
+    features = Sparse(*dense.nonzero(), dense.ravel(), dense.shape)
+    weights, intercepts = fit_logistic(features, labels, classes=3, penalty=2)
     errors = (softmax(dense @ weights + intercepts) - np.eye(3)[labels])[:, 1:]
     assert np.abs(dense.T @ errors + 2 * weights).max() < 0.2
     assert np.abs(errors.sum(axis=0)).max() < 0.2
