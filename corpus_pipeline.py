@@ -4,11 +4,16 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where the folder holds th
 ``documents``, ``labels`` and ``benchmark``. All but the last return the documents that stay.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.llm import decontamination, jaccard, toxicity
-from blotter.llm.queries import corpus_table, packing_manifest, toxicity_chain
-from blotter.plans.workspace import stored, working_tables
+from blotter.llm.queries import corpus_table, packed_documents, packing_manifest, toxicity_chain
+from blotter.plans.workspace import Store, stored, working_tables
+from blotter.session import build_session
+from blotter.sources.results import save_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each to the Parquet output of the one before."""
-    docs, (*filters, (_, last)) = corpus_table(spark, sf_dir, "documents"), STAGES
     with working_tables(spark, "corpus") as store:
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        return stored(_apply(STAGES, spark, sf_dir, store))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Publish the training sequences themselves, where :func:`run` only lists their pieces."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder of the Parquet tables")
+    parser.add_argument("--output", required=True, help="folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = spark or build_session("blotter corpus")
+    with working_tables(spark, "corpus") as store:
+        kept = _apply(STAGES[:-1], spark, args.data, store)
+        print(save_result(packed_documents(kept).sequences(), args.output))
+
+
+def _apply(stages: Sequence, spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    docs = corpus_table(spark, sf_dir, "documents")
+    for _, stage in stages:
+        docs = store(stage(spark, docs, sf_dir))
+    return docs
+
+
+if __name__ == "__main__":
+    main()
