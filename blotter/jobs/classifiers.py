@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.buckets import SAMPLE_FRACTION, in_sample, split_name
+from blotter.functions.buckets import SAMPLE_FRACTION
 from blotter.functions.measures import position_in, total
 from blotter.models.explain import feature_importances
 from blotter.models.learners import LEARNERS, Learner
@@ -17,7 +17,7 @@ from blotter.operators.compare import BOARD_METRICS, leaderboard, rank_models
 from blotter.operators.evaluate import CONFUSION_CELLS, METRICS, evaluate
 from blotter.operators.features import SOURCES
 from blotter.operators.prepare import complete_incidents
-from blotter.operators.sampling import with_row_key
+from blotter.operators.sampling import split_counts
 from blotter.plans.frames import small_frame, union_all
 from blotter.plans.overlap import concurrently
 from blotter.plans.workspace import kept_summary
@@ -77,9 +77,8 @@ def run_classifiers(
     Exports may lack ids, so every record is drawn by itself, repeatably and in any file layout.
     """
     spark = incidents.sparkSession
-    rows = with_row_key(complete_incidents(incidents).select(*SOURCES, "label"))
-    side = F.when(in_sample("row_key", fraction=fraction), split_name("row_key"))
-    profiles = count_profiles(rows, side.alias("split_name"))
+    counts = count_profiles(complete_incidents(incidents))
+    profiles = kept_summary(split_counts(counts, fraction))
     side = F.col("split_name")
     sizes = profiles.agg(
         total("records").alias("n_complete"),

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from blotter.functions.buckets import (
 )
 from blotter.functions.measures import outcome_counts, share, total
 from blotter.operators.prepare import complete_incidents, is_complete
-from blotter.plans.skew import shuffle_partitions
-
-_COPIES_PER_CHUNK = 10_000
 
 
 def random_sample(df: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
@@ -61,26 +60,30 @@ def split_incidents(incidents: DataFrame) -> DataFrame:
     return hash_split(complete_incidents(incidents))
 
 
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Give rows without a trustworthy id a ``row_key`` to sample and split by.
+def split_counts(
+    counts: DataFrame,
+    fraction: float = SAMPLE_FRACTION,
+    train_fraction: float = TRAIN_FRACTION,
+    seed: int = SEED,
+) -> DataFrame:
+    """Sample and split rows that are given as ``records`` per distinct row.
 
-    Equal rows are counted and then numbered from 1, and the key hashes a row's values with its
-    number. So every copy has a fate of its own, and none depends on row order or file layout.
-    Select few columns first: only the distinct rows are shuffled. The copies of a frequent row
-    are numbered in chunks, spread over all tasks.
+    Each count is divided at random among the ``split_name`` values ``'train'``, ``'test'`` and null
+    for the unsampled rest, as if every row were drawn by itself. The draw is seeded by the row's
+    values, so it needs no id and does not depend on row order or file layout.
     """
-    first, count = F.col("first_copy"), F.col("copies")
-    chunks = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
-    )
-    # A fixed number of partitions: the chunks are few bytes but much work, and must not be merged.
-    partitions = shuffle_partitions(df.sparkSession)
-    copies = chunks.repartition(partitions, *df.columns, first).withColumn(
-        "copy", F.explode(F.sequence(first, F.least(first + _COPIES_PER_CHUNK - 1, count)))
-    )
-    return copies.select(*df.columns, F.xxhash64(*df.columns, "copy").alias("row_key"))
+    train = checked_fraction(fraction) * checked_fraction(train_fraction)
+    chances = [train, fraction - train, 1 - fraction]
+    values = [name for name in counts.columns if name != "records"]
+
+    def draw(seeds: pa.Array, records: pa.Array) -> pa.Array:
+        rows = zip(seeds.to_numpy().view(np.uint64), records.to_numpy())
+        return pa.array(np.random.default_rng(own).multinomial(n, chances) for own, n in rows)
+
+    drawn = F.arrow_udf(draw, "array<long>")(F.xxhash64(F.lit(seed), *values), "records")
+    sides = counts.select(*values, F.posexplode(drawn).alias("side", "records"))
+    name = F.get(F.lit(["train", "test"]), "side").alias("split_name")
+    return sides.where("records > 0").select(*values, name, "records")
 
 
 def is_known_to_training(is_train: Column) -> Column:

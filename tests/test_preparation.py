@@ -120,9 +120,10 @@ def test_a_fraction_outside_the_unit_range_is_refused(spark):
         sampling.hash_sample(spark.range(1), ["id"], fraction=5)
 
 
-def test_row_keys_tell_copies_apart_in_any_layout(spark):
-    df = spark.range(30_005).select(F.when(F.col("id") < 5, F.col("id")).alias("value"))
-    keyed = Counter(rows(sampling.with_row_key(df)))
-    assert keyed == Counter(rows(sampling.with_row_key(df.repartition(3))))
-    assert len({key for _, key in keyed}) == 30_005
-    assert Counter(value for value, _ in keyed) == Counter(value for (value,) in rows(df))
+def test_counted_rows_are_sampled_one_by_one_in_any_layout(spark):
+    counts = spark.range(4).selectExpr("nullif(id, 0) AS value", "1 + id * 1000000 AS records")
+    drawn = rows(sampling.split_counts(counts))
+    assert Counter(drawn) == Counter(rows(sampling.split_counts(counts.repartition(3))))
+    assert sum(records for *_, records in drawn) == 6_000_004
+    sides = {side: records for value, side, records in drawn if value == 1}
+    assert sides == pytest.approx({"train": 40_000, "test": 10_000, None: 950_000}, rel=0.05)
