@@ -1,6 +1,7 @@
 """Cutting one web page into a flat list of text blocks. Broken markup never raises an error."""
 
 import html
+import itertools
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not part of the running text.
@@ -47,12 +49,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A class like "has-sidebar" or "tag-social" says something about an element, not what it is.
-_QUALIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
+# Neither a class like "has-sidebar" or "tag-social" nor a hash like "3ad4f" says what an element is.
+_NOT_A_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\b[^\W_]*\d[^\W\d_]\w*")
+_PAGE_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{64,};?")
-# The container that follows the page's title counts as this many times richer.
-_TITLE_BONUS = 4
-_TITLE_BONUS_WORDS = 50
+# Each sign that a container holds the article multiplies its words by this, and adds some.
+_BONUS_FACTOR = 4
+_BONUS_WORDS = 50
 
 
 class TextBlock(NamedTuple):
@@ -112,7 +115,7 @@ def text_blocks(page: str | None) -> list[TextBlock]:
     """The visible text of a page in order. One line break is a space; two end a block."""
     boxes, runs = _parse(page or "")
     _describe(boxes, runs)
-    body = _richest_container(runs)
+    body = _richest_container(runs, _page_title(page or ""))
     for box in boxes:
         is_section = body and (body.classes or body.tag == "section") and box.parent is body.parent
         is_twin = is_section and (box.tag, box.classes) == (body.tag, body.classes)
@@ -122,7 +125,7 @@ def text_blocks(page: str | None) -> list[TextBlock]:
     is_flat = bool(body) and body.blocks == len(runs) and body.tag not in ("article", "main")
 
     def described(text: str, words: int, link_density: float, box: _Box) -> TextBlock:
-        kind = box.tag == "h1", box.tag in ("h1", "h2", "h3", "h4", "h5", "h6"), box.tag == "p"
+        kind = box.tag == "h1", box.tag in _HEADINGS, box.tag == "p"
         in_body = box.in_body and not box.is_furniture
         place = box.is_furniture, box.is_header, in_body and not is_flat, in_body and is_flat
         return TextBlock(text, words, link_density, *kind, *place, box.divisions)
@@ -153,7 +156,7 @@ def _parse(page: str) -> tuple[list[_Box], list[_Run]]:
     parts, after_break = _MARKUP.split(page.lstrip("\ufeff")) + [None] * _MARKUP.groups, False
     for text, _, is_end, tag, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1)):
         if text and not stack[-1].is_mute:
-            pieces.append(html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text)))
+            pieces.append(_decoded(text))
             linked += pieces[-1:] * stack[-1].is_link
             after_break = after_break and text.isspace()
         if not tag:
@@ -187,7 +190,7 @@ def _hints(tag: str, attributes: str) -> tuple[bool, str, bool, bool]:
         return False, "", False, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {tag, *map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names)))}
+    words = {tag, *map(str.lower, _NAME_WORD.findall(_NOT_A_NAME.sub("", names)))}
     style = values.get("style", "").lower().replace(" ", "")
     is_hidden = tag in _MUTE or "hidden" in values or "display:none" in style
     is_furniture = tag == "form" or any(map(_FURNITURE_WORDS.fullmatch, words))
@@ -218,15 +221,35 @@ def _describe(boxes: list[_Box], runs: list[_Run]) -> None:
         box.container = box.article or (box if is_container else box.parent.container)
 
 
-def _richest_container(runs: list[_Run]) -> _Box | None:
-    """The element with the most unlinked words of its own, where the article probably is."""
+def _page_title(page: str) -> str:
+    found = _PAGE_TITLE.search(page)
+    return " ".join(_decoded(found[1]).split()) if found else ""
+
+
+def _decoded(text: str) -> str:
+    return html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
+
+
+def _richest_container(runs: list[_Run], page_title: str) -> _Box | None:
+    """The element with the most unlinked words of its own, where the article probably is.
+
+    It counts for more if it is an ``article`` or ``main`` element, if it follows an ``h1``, and if
+    it follows a heading with which the page's title begins.
+    """
     runs, words = [run for run in runs if not run.box.is_furniture], Counter()
     for run in runs:
         words[run.box.container] += run.words * (1 - run.link_density)
-    titled = {container for container in words if container.tag in ("article", "main")}
-    for title, following in zip(runs, runs[1:]):
-        if title.box.tag == "h1" and following.link_density < 0.5 and not following.box.is_header:
-            titled.add(following.box.container)
-    for container in titled:
-        words[container] = _TITLE_BONUS * words[container] + _TITLE_BONUS_WORDS
+    headed = [
+        (heading, run.box.container)
+        for heading, run in zip(runs, runs[1:])
+        if heading.box.tag in _HEADINGS and run.link_density < 0.5
+        if run.box.article or not run.box.is_header
+    ]
+    signs = (
+        {container for container in words if container.tag in ("article", "main")},
+        {container for heading, container in headed if heading.box.tag == "h1"},
+        {container for heading, container in headed if page_title.startswith(heading.text)},
+    )
+    for container in itertools.chain(*signs):
+        words[container] = _BONUS_FACTOR * words[container] + _BONUS_WORDS
     return max(words, key=words.get, default=None)
