@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import bounds_of, ranges, row_sums
 from blotter.llm.licence_notices import DECOYS, TEMPLATES
 from blotter.llm.linear import Sparse, count_matrix, fit_logistic, log_loss, places_in, softmax
+from blotter.llm.samples import bounded_sample
 from blotter.llm.words import Words, per_text, plain_words
 
 UNKNOWN = "unknown"
@@ -64,10 +65,10 @@ class LicenceModel(NamedTuple):
 
 def background_paragraphs(docs: DataFrame, most: int = BACKGROUND_PARAGRAPHS) -> list[str]:
     """One paragraph each of at most ``most`` documents, both chosen by a hash of the text."""
-    chosen = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id", "text")).limit(most)
+    chosen = bounded_sample(docs.select("doc_id", "text"), F.xxhash64("doc_id", "text"), most)
     paragraphs = F.split(_paragraph_lines(F.make_valid_utf8("text")), "\n")
     paragraph = F.get(paragraphs, F.pmod(F.hash("text"), F.size(paragraphs)))
-    return [row[0] for row in chosen.select(paragraph).collect()]
+    return [row[0] for row in chosen.select(paragraph).collect() if row[0]]
 
 
 def train_licence_model(
