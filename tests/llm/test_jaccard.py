@@ -3,6 +3,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,8 +14,10 @@ from blotter.llm.arrays import bounds_of
 from blotter.llm.components import component_roots
 from blotter.llm.jaccard import drop_near_duplicates, jaccard_components, similar_pairs
 from blotter.llm.prefix_filter import verified_pairs
+from blotter.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
 from blotter.plans.frames import small_frame
 from blotter.plans.workspace import stored
+from blotter.sources.tables import table_path
 from tests.helpers import assert_same_rows, rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, smallest_reachable, table_rows
 
@@ -77,6 +80,13 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     assert_same_rows(rows(queries.near_duplicate_components(spark, tiny_dir)), brute_force(corpus))
 
 
+def test_the_query_matches_sql(spark, city_dir):
+    connection = duckdb.connect()
+    connection.read_parquet(table_path(city_dir, "documents")).create_view("documents")
+    expected = connection.execute(NEAR_DUPLICATE_COMPONENTS).fetchall()
+    assert_same_rows(rows(queries.near_duplicate_components(spark, city_dir)), expected)
+
+
 def test_a_similarity_on_the_threshold_links(spark):
     docs = documents(spark, enumerate(["a b c d e f g", "a b c d e f g h", "a b c d e f"]))
     assert rows(similar_pairs(docs)) == [(0, 1, 0.75)]
