@@ -16,10 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.measures import place, total
 from blotter.functions.names import quoted
-from blotter.llm.arrays import binary_cells, bounds_of, cell_values, list_values, owners_of
+from blotter.llm.arrays import list_values, owners_of
 from blotter.llm.linear import Sparse, count_matrix, fit_logistic, places_in, softmax
+from blotter.llm.samples import bounded_sample
 from blotter.llm.words import hashes_of, per_text, plain_words
+from blotter.plans.workspace import working_tables
 
 MAX_EXAMPLES = 20_000
 FOLDS = 4
@@ -31,7 +34,6 @@ CATEGORY_CUES = {
     "threat": ("kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_WORD_WEIGHT = np.dtype([("word", "<u4"), ("weight", "<f2")])
 _STEM_LETTERS = 5
 _PENALTY = 0.01
 # A word is a feature only from this likelihood-ratio statistic on, a chance of about 1 in 1000.
@@ -67,14 +69,13 @@ def labelled_examples(
     Of repeated labels the highest counts. Labels that are all null, or have no document, do not.
     """
     names = [quoted(name) for name in categories]
-    chosen = (
+    usable = (
         labels.where(F.coalesce(*names).isNotNull())
         .groupBy("doc_id")
         .agg(*(F.max(F.col(q).cast("int")).alias(name) for q, name in zip(names, categories)))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = bounded_sample(usable, F.xxhash64("doc_id"), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", *names).agg(F.max("text").alias("text"))
 
@@ -101,49 +102,46 @@ def train_chain(
 ) -> ToxicityChain:
     """Fit the chain, in the order of ``categories``, on :func:`labelled_examples`.
 
-    Their word weights are collected. Each model uses the ``max_words`` words that speak most
-    clearly for its category. A null label leaves the text out for that category only. Copies of a
-    text share their fold.
+    Spark picks for each model the ``max_words`` words that speak most clearly for its category, and
+    only the examples' weights of those words are collected. A null label leaves the text out for
+    that category only. Copies of a text share their fold.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        weighed, vocabulary = _weigh(texts)
-        entries = np.rec.fromarrays([vocabulary[weighed.columns], weighed.values], _WORD_WEIGHT)
-        lengths = np.bincount(weighed.rows, minlength=len(texts))
-        return binary_cells(entries, bounds_of(lengths))
-
     given = ((F.col(quoted(name)).cast("int") > 0).cast("int") for name in categories)
-    sample = examples.select(
-        F.xxhash64("text").alias("text_hash"),
-        F.array(*(F.coalesce(label, F.lit(-1)) for label in given)).alias("labels"),
-        per_text(encode, "binary")("text").alias("words"),
-    ).toArrow()
-    sample = sample.sort_by("text_hash")
-    labels = list_values(sample["labels"])[0].reshape(-1, len(categories))
-    fold = sample["text_hash"].to_numpy() % folds
-    entries, bounds = cell_values(sample["words"], _WORD_WEIGHT)
-    columns, vocabulary = pd.factorize(entries["word"])
-    rows, columns = (places.astype(np.int32) for places in (owners_of(np.diff(bounds)), columns))
-    features = Sparse(rows, columns, entries["weight"], (len(sample), len(vocabulary)))
+    # Nothing follows the last category, so it needs no models that leave out a fold.
+    fits = [_Fit(at, fold) for at in range(len(categories) - 1) for fold in range(folds)]
+    fits += [_Fit(at) for at in range(len(categories))]
+    with working_tables(examples.sparkSession, "toxicity") as store:
+        sample = store(
+            examples.select(
+                "text",
+                F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
+                F.array(*(F.coalesce(label, F.lit(-1)) for label in given)).alias("labels"),
+                _entries()["word"].alias("words"),
+            )
+        )
+        telling = _telling_words(sample, fits, max_words)
+        vocabulary = np.unique(np.concatenate(list(telling.values())))
+        weighed = sample.select(F.xxhash64("text"), "fold", "labels", _entries(vocabulary))
+        rows = weighed.toDF("order", "fold", "labels", "entries").toArrow().sort_by("order")
+
+    entries, lengths = pc.list_flatten(rows["entries"]), pc.list_value_length(rows["entries"])
+    words, weights = (column.to_numpy() for column in entries.flatten())
+    shape = len(rows), len(vocabulary)
+    features = Sparse(owners_of(lengths.to_numpy()), places_in(vocabulary, words), weights, shape)
+    labels = list_values(rows["labels"])[0].reshape(-1, len(categories))
 
     links, out_of_fold = [], np.zeros(labels.shape)
-    for at, label in enumerate(labels.T):
-        earlier = out_of_fold.copy()
-        links.append(_fit_link(features, earlier, label, max_words))
-        for left_out in range(folds if at + 1 < len(categories) else 0):
-            unseen = fold == left_out
-            link = _fit_link(features, earlier, np.where(unseen, -1, label), max_words)
-            out_of_fold[unseen, at] = link.fitted[unseen]
-
-    word_weights = np.stack([link.word_weights for link in links], axis=1)
+    for fit in sorted(fits):
+        unseen = rows["fold"].to_numpy() == fit.left_out
+        earlier = out_of_fold * (np.arange(len(categories)) < fit.category)
+        seen = np.where(unseen, -1, labels[:, fit.category])
+        link = _fit_link(features, places_in(vocabulary, telling[fit]), earlier, seen)
+        out_of_fold[unseen, fit.category] = link.fitted[unseen]
+        if fit == _Fit(fit.category):
+            links.append(link)
+    word_weights, *other_weights, _ = (np.array(part).T for part in zip(*links))
     used = word_weights.any(axis=1)
-    return ToxicityChain(
-        tuple(categories),
-        vocabulary[used],
-        word_weights[used],
-        np.stack([link.chain_weights for link in links], axis=1),
-        np.array([link.intercept for link in links]),
-    )
+    return ToxicityChain(tuple(categories), vocabulary[used], word_weights[used], *other_weights)
 
 
 def toxicity(chain: ToxicityChain, text: Column | str = "text") -> Column:
@@ -174,6 +172,11 @@ def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) ->
     return docs.where(toxicity(chain)[chain.categories[-1]] <= threshold)
 
 
+class _Fit(NamedTuple):
+    category: int
+    left_out: int = -1
+
+
 class _Link(NamedTuple):
     word_weights: np.ndarray
     chain_weights: np.ndarray
@@ -188,7 +191,7 @@ def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Spars
     """
     words = plain_words(texts)
     stems = ~hashes_of(pc.utf8_slice_codeunits(words.spellings, 0, _STEM_LETTERS))
-    keys = np.column_stack([words.vocabulary, stems]).astype(np.uint32).ravel()
+    keys = np.column_stack([words.vocabulary, stems]).ravel().view(np.int64)
     vocabulary = pd.unique(keys) if vocabulary is None else vocabulary
     columns = places_in(vocabulary, keys).reshape(-1, 2)[words.codes].ravel()
     counts = count_matrix(columns, 2 * words.lengths, len(vocabulary))
@@ -196,13 +199,24 @@ def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Spars
     return counts._replace(values=weights), vocabulary
 
 
-def _fit_link(words: Sparse, earlier: np.ndarray, labels: np.ndarray, max_words: int) -> _Link:
+def _entries(vocabulary: np.ndarray | None = None) -> Column:
+    """:func:`_weigh` as a list of ``word`` and ``weight`` for each ``text``."""
+
+    def weigh(texts: pa.Array) -> pa.Array:
+        weighed, words = _weigh(texts, vocabulary)
+        entries = pa.record_batch({"word": words[weighed.columns], "weight": weighed.values})
+        bounds = np.searchsorted(weighed.rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, entries.to_struct_array())
+
+    return per_text(weigh, "array<struct<word: long, weight: double>>")("text")
+
+
+def _fit_link(words: Sparse, telling: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> _Link:
     """One category's model, from the rows whose label is not -1, and its verdict on all rows."""
     (texts, width), word_weights = earlier.shape, np.zeros(words.shape[1])
     if not (labels == 1).any():
         return _Link(word_weights, np.zeros(width), _NEVER, np.zeros(texts))
 
-    telling = _telling_words(words, labels, max_words)
     columns = places_in(telling, np.arange(words.shape[1]))[words.columns]
     kept, (rows, categories) = columns >= 0, np.nonzero(earlier)
     features = Sparse(
@@ -225,18 +239,35 @@ def _fit_link(words: Sparse, earlier: np.ndarray, labels: np.ndarray, max_words:
     return _Link(word_weights, weights[:width, 0], intercept[0], fitted)
 
 
-def _telling_words(words: Sparse, labels: np.ndarray, max_words: int) -> np.ndarray:
-    """The words that are in positive texts most clearly more often than chance would have it."""
-    label = labels.astype(np.int8)[words.rows]
-    positive = np.bincount(words.columns[label == 1], minlength=words.shape[1])
-    negative = np.bincount(words.columns[label == 0], minlength=words.shape[1])
-    share = positive.sum() / max(positive.sum() + negative.sum(), 1)
-    leaning = np.flatnonzero(positive > share * (positive + negative))
-    positive, negative = positive[leaning], negative[leaning]
-    both = positive + negative
-    evidence = 2 * (
-        positive * np.log(positive / (both * share))
-        + negative * np.log(np.maximum(negative, 1) / (both * (1 - share)))
+def _telling_words(sample: DataFrame, fits: list[_Fit], max_words: int) -> dict[_Fit, np.ndarray]:
+    """For each fit, the words that are in its positive texts most clearly more than by chance."""
+
+    def tallies(weight: Column) -> Column:
+        def tally(fit: _Fit, label: int) -> Column:
+            is_seen = F.col("fold") != fit.left_out
+            return total(weight, is_seen & (F.col("labels")[fit.category] == label))
+
+        sides = {"positive": 1, "negative": 0}.items()
+        return F.array(*(F.struct(*(tally(f, y).alias(name) for name, y in sides)) for f in fits))
+
+    overall = sample.agg(tallies(F.size("words"))).first()[0]
+    share = F.lit([yes / max(yes + no, 1) for yes, no in overall])[F.col("fit")]
+    positive, negative = F.col("tally.positive"), F.col("tally.negative")
+
+    def surprise(count: Column, chance: Column) -> Column:
+        return F.zeroifnull(count * F.log(F.try_divide(count, (positive + negative) * chance)))
+
+    best = (
+        sample.withColumn("word", F.explode("words"))
+        .groupBy("word")
+        .agg(tallies(F.lit(1)).alias("tallies"))
+        .select("word", F.posexplode("tallies").alias("fit", "tally"))
+        .where(positive > share * (positive + negative))
+        .withColumn("evidence", 2 * (surprise(positive, share) + surprise(negative, 1 - share)))
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
+        .select("fit", "word", place(F.desc("evidence"), "word", within=["fit"]).alias("place"))
+        .where(F.col("place") <= max_words)
+        .toArrow()
     )
-    best = np.argsort(-evidence, kind="stable")[:max_words]
-    return leaning[best[evidence[best] >= _MIN_EVIDENCE]]
+    numbers, words = best["fit"].to_numpy(), best["word"].to_numpy()
+    return {fit: np.sort(words[numbers == at]) for at, fit in enumerate(fits)}
