@@ -3,7 +3,8 @@
 Shuffling one row per n-gram would move ten times the corpus. Instead the texts are cut into
 *blocks* of about a million words. A block counts its own n-grams and sends the distinct ones to
 *buckets*, one packed row for each. A bucket adds them up and answers with the totals alone, in the
-order of the question. So however frequent an n-gram is, it costs one entry per block.
+order of the question. So however frequent an n-gram is, it costs one entry per block. The larger
+the corpus, the more buckets there are and the fewer entries share a row, down to one at worst.
 """
 
 from collections.abc import Callable, Iterator

@@ -162,7 +162,7 @@ def _replies(numbered: DataFrame, store: Store) -> DataFrame:
 def _depth_first_positions(replies: DataFrame, store: Store) -> DataFrame:
     """Each message's ``position`` when replies directly follow what they answer.
 
-    A walk round the tree, taken backwards, is a linked list. Its stop (m, r) is at message m,
+    A walk around the tree, taken backwards, is a linked list. Its stop (m, r) is at message m,
     before the r-th reply from the end, or at the message itself once the replies are used up. Every
     stop doubles its reach in each step and adds up the messages on the way, up to the first one.
     """

@@ -40,6 +40,7 @@ def test_the_tree_equals_one_grown_by_sorting(spark):
     target = sum(point[3] for point in points) // 11 + 1
     placed = assign_shards(small_frame(spark, points, COLUMNS), ["x", "y"], "bytes", "id", target)
     assert dict(rows(placed.select("id", "shard"))) == plain_tree(points, 0, 11)
+    assert "NestedLoop" not in plan_of(placed) and "hashpartitioning" not in plan_of(placed)
 
 
 def test_a_heavy_group_is_divided_and_light_ones_are_not(spark, many_partitions, tmp_path):
