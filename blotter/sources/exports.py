@@ -82,7 +82,8 @@ def read_by_header(spark: SparkSession, path: str, wanted: Collection[str]) -> D
     There is a column for each ``wanted`` name that some header has; it is null for the other files.
     A first pass finds each file's first line, and only the distinct ones are collected.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(path, recursiveFileLookup=True).where(~is_blank("value"))
+    lines = lines.select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("at"),
@@ -99,7 +100,7 @@ def read_by_header(spark: SparkSession, path: str, wanted: Collection[str]) -> D
     by_layout = small_frame(spark, places, "value string, header_width int, places array<int>")
     by_file = headers.join(by_layout, "value").drop("value").withColumnRenamed("at", "header_at")
 
-    records = lookup(lines, by_file, ["file"]).where("at != header_at").where(~is_blank("value"))
+    records = lookup(lines, by_file, ["file"]).where("at != header_at")
     width = max((at + 1 for *_, own in places for at in own), default=1)
     parsed = records.select("header_width", "places", _as_columns(split_fields(lines.value, width)))
     fields = parsed.withColumn("fields", F.array(*parsed.columns[2:]))

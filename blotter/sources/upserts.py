@@ -164,29 +164,22 @@ class UpsertTable(BatchTable):
         return self.scan(versions, rows, touched).join(keys, self.key, "left_semi")
 
 
-class RunningTotals:
-    """A summary of additive counts, rewritten whole after each batch."""
+class RunningTotals(BatchTable):
+    """A summary of additive counts. A batch stores only its own, and reading adds them up."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        self.folder = VersionedFolder(spark, path)
+        super().__init__(spark, path, self._summed)
         self.key = list(key)
 
-    def has(self, label: str) -> bool:
-        """Whether the batch with that label is in the totals."""
-        return self.folder.has(label)
-
     def add(self, counts: DataFrame, label: str) -> None:
-        """Add a batch's counts, unless that label was added already. Emptied groups vanish."""
-        if self.has(label):
-            return
-        if self.folder.live():
-            stored = self.folder.spark.read.schema(counts.schema).parquet(self.folder.current())
-            counts = counts.unionByName(stored)
-        measures = [name for name in counts.columns if name not in self.key]
-        summed = counts.groupBy(self.key).agg(*totals(measures))
-        with self.folder.publish(label) as path:
-            summed.where(F.exists(F.array(*measures), lambda n: n != 0)).write.parquet(path)
+        """Add a batch's counts, unless that label was added already."""
+        self.store(self._summed(counts), label)
 
     def read(self) -> DataFrame:
-        """The totals of all batches so far."""
-        return self.folder.spark.read.parquet(self.folder.current())
+        """The totals of all batches so far. Emptied groups vanish."""
+        return self._summed(self.scan())
+
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        measures = [name for name in counts.columns if name not in self.key]
+        summed = counts.groupBy(self.key).agg(*totals(measures))
+        return summed.where(F.exists(F.array(*measures), lambda n: n != 0))
