@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import list_values, owners_of
 from blotter.llm.components import LINK_SUMMARY, linked_classes, summarise_links
 from blotter.llm.linear import places_in
+from blotter.llm.samples import bounded_sample
 from blotter.llm.vector_graph import as_graph, build_graph, dots, range_search
 from blotter.plans.frames import union_all
 from blotter.plans.workspace import Store, stored, working_tables
@@ -80,7 +81,7 @@ def embedding_components(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        truth = store(_true_links(nodes, min_cosine))
+        truth = _true_links(nodes, min_cosine, store)
         for _ in range(_MAX_ATTEMPTS):
             summaries = store(_search(nodes, min_cosine, settings, store))
             recall = _recall(truth, summaries)
@@ -106,9 +107,7 @@ def embedding_components(
 def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     """All rows, with a ``digest`` of the ``vector`` if that can be compared."""
     vector = F.col("vector")
-    rows = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     length = rows.where(is_usable).agg(F.mode(F.size(vector), deterministic=True)).first()[0]
     digest = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
@@ -116,7 +115,7 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = list_values(column)[0].reshape(len(column), -1)
+    vectors = list_values(column)[0].astype(np.float64).reshape(len(column), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -147,7 +146,7 @@ def _nearest_cells(nodes: DataFrame, settings: IndexSettings) -> Column:
     A cell is a pair of centres, one for each half of the vector. So a few thousand centres, fitted
     on a sample, tell millions of cells apart.
     """
-    sample = nodes.orderBy("digest").limit(settings.sample_size).select("vector").toArrow()
+    sample = bounded_sample(nodes, F.col("digest.a"), settings.sample_size).toArrow()
     if not len(sample):
         return F.array().cast("array<long>")
     # Cells are uneven, so the average one is to fill half a shard.
@@ -167,7 +166,9 @@ def _nearest_cells(nodes: DataFrame, settings: IndexSettings) -> Column:
     return F.arrow_udf(assign, "array<long>")("vector")
 
 
-def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings, store: Store) -> DataFrame:
+def _search(
+    nodes: DataFrame, min_cosine: float, settings: IndexSettings, store: Store
+) -> DataFrame:
     """Build the index and search it with every node, which gives ``LINK_SUMMARY`` rows."""
     placed = store(nodes.withColumn("cells", _nearest_cells(nodes, settings)))
     shards = F.ceil(F.count("*") / settings.shard_size).alias("shards")
@@ -237,7 +238,7 @@ def _search_shard(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     return summarise_links(ids, rows["copies"].to_numpy(), left[is_link], right[is_link])
 
 
-def _true_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
+def _true_links(nodes: DataFrame, min_cosine: float, store: Store) -> DataFrame:
     """The ``true_links`` of the audited nodes: a scan of all nodes for each block of them."""
     audited = nodes.where("is_audited")
     scans = -(-audited.count() // _AUDIT_QUERIES_PER_SCAN)
@@ -257,11 +258,14 @@ def _true_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
                 links += np.bincount(query, rows["copies"].to_numpy()[row], len(ids))
             yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
-        return nodes.select("node", "copies", "vector").mapInArrow(count, "node long, links double")
+        scanned = nodes.select("node", "copies", "vector")
+        counts = scanned.mapInArrow(count, "node long, links double").groupBy("node")
+        totals = store(counts.agg(F.sum("links").alias("true_links")))
+        shared.destroy()
+        return totals
 
-    none = nodes.select("node", F.lit(0.0).alias("links")).limit(0)
-    counts = union_all([none, *map(scan, range(scans))])
-    return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
+    none = nodes.select("node", F.lit(0.0).alias("true_links")).limit(0)
+    return union_all([none, *map(scan, range(scans))])
 
 
 def _recall(truth: DataFrame, summaries: DataFrame) -> float | None:
