@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -23,6 +24,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def places_in(distinct: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands among distinct ones; -1 if it is not there."""
+    return pd.Index(distinct).get_indexer(keys)
+
+
 def row_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     kind = np.int64 if values.dtype == bool else values.dtype

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import binary_cells, bounds_of, cell_values, portions
+from blotter.llm.arrays import binary_cells, cell_values, portions
 from blotter.llm.words import Words, spaced_words
 
 BLOCK_BYTES = 5 * 1024 * 1024

@@ -11,6 +11,7 @@ The index is built as in Subramanya et al., "DiskANN":
    is built again with more overlap and searched with a wider beam.
 """
 
+import itertools
 import math
 import warnings
 from collections.abc import Iterator
@@ -21,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import list_values, owners_of
+from blotter.llm.arrays import list_values, owners_of, places_in
 from blotter.llm.components import LINK_SUMMARY, linked_classes, summarise_links
-from blotter.llm.linear import places_in
 from blotter.llm.samples import bounded_sample
 from blotter.llm.vector_graph import as_graph, build_graph, dots, range_search
 from blotter.plans.frames import union_all
@@ -35,6 +35,8 @@ AUDIT_EVERY = 50
 
 # The search computes in single precision, so it looks a little beyond the threshold.
 _SEARCH_SLACK = 1e-4
+# A visitor has no node of its own to start from, and makes up for it with a wider beam.
+_VISITOR_BEAMS = 4
 _MAX_ATTEMPTS = 4
 _KMEANS_STEPS = 8
 _AUDIT_QUERIES_PER_SCAN = 8192
@@ -194,48 +196,56 @@ def _search(
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
     )
+    # A shard is searched by itself and by each earlier shard of its cell, in a task for each.
+    own = F.col("shard")
+    asking = F.when(F.col("is_visitor"), F.array(own)).otherwise(F.sequence(F.lit(0), own))
     return (
         members(placed.join(united, "node"))
-        .withColumn("searched", F.explode(F.sequence("shard", F.col("shards") - 1)))
-        .withColumn("is_visitor", F.col("shard") < F.col("searched"))
-        .withColumn("asking", F.explode(_asking_shards()))
+        .withColumn("searched", F.explode(F.sequence(own, F.col("shards") - 1)))
+        .withColumn("is_visitor", own < F.col("searched"))
+        .withColumn("asking", F.explode(asking))
         .groupBy("cell", "searched", "asking")
         .applyInArrow(search, LINK_SUMMARY)
     )
 
 
-def _asking_shards() -> Column:
-    """A shard is searched by itself and by each earlier shard of its cell, in a task for each."""
-    shard = F.col("shard")
-    return F.when(F.col("is_visitor"), F.array(shard)).otherwise(F.sequence(F.lit(0), shard))
-
-
 def _search_shard(rows: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+    """The verified links that this cell answers for, of a shard with itself or with visitors."""
     rows = rows.sort_by([("is_visitor", "ascending"), ("digest", "ascending")])
-    ids, exact = rows["node"].to_numpy(), _unit_vectors(rows["vector"])
+    exact = _unit_vectors(rows["vector"])
+    left, right = _found_pairs(rows, exact.astype(np.float32), min_cosine - _SEARCH_SLACK, beam)
+
+    cells = list_values(rows["cells"])[0].reshape(len(rows), -1)
+    earlier_cells = np.where(cells < rows["cell"][0].as_py(), cells, -1)
+    for earlier, other in itertools.product(earlier_cells.T, cells.T):
+        is_apart = earlier[left] != other[right]
+        left, right = left[is_apart], right[is_apart]
+    is_link = dots(exact, left, exact, right) >= min_cosine
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    return summarise_links(nodes, copies, left[is_link], right[is_link])
+
+
+def _found_pairs(
+    rows: pa.Table, vectors: np.ndarray, min_cosine: float, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Search the united graph as far as it lies in the shard, whose members are the first rows."""
     count = len(rows) - np.count_nonzero(rows["is_visitor"].to_numpy())
-    asks_itself = rows["searched"][0] == rows["asking"][0]
-    asking = np.arange(count) if asks_itself else np.arange(count, len(rows))
+    if rows["searched"][0] == rows["asking"][0]:
+        asking = own_nodes = np.arange(count)
+    else:
+        asking, own_nodes, beam = np.arange(count, len(rows)), None, _VISITOR_BEAMS * beam
 
     is_found = np.zeros((len(rows), count), bool)
     if count and len(asking):
         neighbours, bounds = list_values(rows["neighbours"][:count])
-        sources, targets = owners_of(np.diff(bounds)), places_in(ids[:count], neighbours)
+        sources = owners_of(np.diff(bounds))
+        targets = places_in(rows["node"][:count].to_numpy(), neighbours)
         graph = np.sort(as_graph(count, sources[targets >= 0], targets[targets >= 0]))
-        vectors, reach = exact.astype(np.float32), min_cosine - _SEARCH_SLACK
-        # A visitor has no node of its own to start from, and makes up for it with a wider beam.
-        start = (beam, asking) if asks_itself else (4 * beam, None)
-        query, node = range_search(graph, vectors[:count], vectors[asking], reach, *start)
+        query, node = range_search(
+            graph, vectors[:count], vectors[asking], min_cosine, beam, own_nodes
+        )
         is_found[np.maximum(asking[query], node), np.minimum(asking[query], node)] = True
-    left, right = np.tril(is_found, -1).nonzero()
-
-    cells = list_values(rows["cells"])[0].reshape(len(rows), -1)
-    for earlier in np.where(cells < rows["cell"][0].as_py(), cells, -1).T:
-        for other in cells.T:
-            is_apart = earlier[left] != other[right]
-            left, right = left[is_apart], right[is_apart]
-    is_link = dots(exact, left, exact, right) >= min_cosine
-    return summarise_links(ids, rows["copies"].to_numpy(), left[is_link], right[is_link])
+    return np.tril(is_found, -1).nonzero()
 
 
 def _true_links(nodes: DataFrame, min_cosine: float, store: Store) -> DataFrame:

@@ -49,7 +49,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Neither a class like "has-sidebar" or "tag-social" nor a hash like "3ad4f" says what an element is.
+# Neither a class like "has-sidebar" or "tag-social" nor a hash like "3ad4f" names an element.
 _NOT_A_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\b[^\W_]*\d[^\W\d_]\w*")
 _PAGE_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{64,};?")

@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import bounds_of, ranges, row_sums
+from blotter.llm.arrays import bounds_of, places_in, ranges, row_sums
 from blotter.llm.licence_notices import DECOYS, TEMPLATES
-from blotter.llm.linear import Sparse, count_matrix, fit_logistic, log_loss, places_in, softmax
+from blotter.llm.linear import Sparse, count_matrix, fit_logistic, log_loss, softmax
 from blotter.llm.samples import bounded_sample
 from blotter.llm.words import Words, per_text, plain_words
 

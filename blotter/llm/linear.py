@@ -9,7 +9,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from blotter.llm.arrays import owners_of
 
@@ -43,11 +42,6 @@ def count_matrix(columns: np.ndarray, lengths: np.ndarray, width: int) -> Sparse
     return Sparse(*np.divmod(cells, max(width, 1)), counts, (len(lengths), width))
 
 
-def places_in(vocabulary: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands among distinct ones; -1 if it is not there."""
-    return pd.Index(vocabulary).get_indexer(keys)
-
-
 def softmax(margins: np.ndarray) -> np.ndarray:
     """The probability of class 0, whose margin is zero, and of each class with a margin."""
     margins = np.pad(margins, ((0, 0), (1, 0)))

@@ -78,7 +78,7 @@ def assign_shards(
     )
     point, total_bytes = _coordinates(points)
     shards = shards or max(math.ceil(total_bytes / target_bytes), 1)
-    # All rows start in shard 0. Were that a constant, Spark would plan the first join without a key.
+    # All rows start in shard 0. Were that a constant, the first join would be left without a key.
     points = points.withColumns({"point": point, "shard": F.least("size", F.lit(0)).cast("int")})
     if group is not None:
         points = _gather_groups(points, _MAX_GROUP_SHARE * total_bytes / shards)

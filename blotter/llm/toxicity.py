@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import place, total
 from blotter.functions.names import quoted
-from blotter.llm.arrays import list_values, owners_of
-from blotter.llm.linear import Sparse, count_matrix, fit_logistic, places_in, softmax
+from blotter.llm.arrays import list_values, owners_of, places_in
+from blotter.llm.linear import Sparse, count_matrix, fit_logistic, softmax
 from blotter.llm.samples import bounded_sample
 from blotter.llm.words import hashes_of, per_text, plain_words
 from blotter.plans.workspace import working_tables
