@@ -15,7 +15,6 @@ from blotter.models.studies import tested
 from blotter.models.training import TrainingSet, count_profiles, train_and_test
 from blotter.operators.compare import BOARD_METRICS, leaderboard, rank_models
 from blotter.operators.evaluate import CONFUSION_CELLS, METRICS, evaluate
-from blotter.operators.features import SOURCES
 from blotter.operators.prepare import complete_incidents
 from blotter.operators.sampling import split_counts
 from blotter.plans.frames import small_frame, union_all

@@ -48,22 +48,20 @@ class BlockBursts(UpdatingJob):
 
     def update(self, rows: DataFrame, label: str) -> None:
         """Note the first sightings and the returns, and add the batch's spans."""
+        day, first_day, table = F.col("event_day"), F.col("first_day"), self.first_sightings
+        asked = rows.select(*_SIGHTING, day.alias("first_day"))
+        known = table.matching(asked, before=table.folder.find(label))
+        earliest = F.min(day).over(Window.partitionBy(*_SIGHTING))
         seen = checkpointed(
-            rows.groupBy(*_SIGHTING, "event_day").agg(
-                F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
-            )
+            rows.groupBy(*_SIGHTING, day)
+            .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+            .join(known, _SIGHTING, "left")
+            .withColumn("first_sightings", (first_day.isNull() & (day == earliest)).cast("int"))
+            .withColumn("first_day", F.coalesce(first_day, earliest))
         )
-        earliest = seen.groupBy(_SIGHTING).agg(F.min("event_day").alias("first_day"))
-        new = self.first_sightings.insert_new(earliest, label)
-        is_first = F.col("event_day") == F.col("first_day")
-        returns = seen.join(self.first_sightings.matching(earliest), _SIGHTING).where(~is_first)
-        self.returns.store(returns.select(*_SIGHTING, "event_day", "first_day"), label)
-        days = (
-            seen.join(new, _SIGHTING, "left")
-            .withColumn("first_sightings", is_first.cast("int"))
-            .transform(_merged, "event_day")
-        )
-        self.spans.upsert(days, label)
+        table.store(seen.where("first_sightings = 1").select(asked.columns), label)
+        self.returns.store(seen.where(day != first_day).select(*asked.columns, day), label)
+        self.spans.upsert(_merged(seen, "event_day"), label)
 
     def result(self) -> DataFrame:
         """The bursts with at least two distinct incidents, open ones included."""
