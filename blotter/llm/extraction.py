@@ -6,6 +6,7 @@ added. Python only cuts a page into blocks; the features and the tree are Spark
 page is shuffled.
 """
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -22,8 +23,10 @@ from blotter.llm.words import per_text
 from blotter.plans.workspace import cached
 
 MAX_DEPTH = 10
-MIN_LEAF_BLOCKS = 8
+MIN_LEAF_BLOCKS = 20
 
+# Splits that gain fewer bits than this only tell the labelled pages' accidents apart.
+_MIN_GAIN = 0.015
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 _BLOCK_LIST = pa.list_(
     pa.struct({name: _ARROW_TYPES[kind] for name, kind in TextBlock.__annotations__.items()})
@@ -31,7 +34,7 @@ _BLOCK_LIST = pa.list_(
 # Each feature is a field of the block at some distance from the one that is judged.
 _FEATURES = [
     *((0, name) for name in TextBlock._fields[1:]),
-    *((side, name) for side in (-1, 1) for name in ("words", "link_density", "in_body")),
+    *itertools.product((-1, 1), ("words", "link_density", "in_body", "divisions")),
 ]
 
 
@@ -61,7 +64,11 @@ def train_block_tree(
         .withColumn("features", array_to_vector("features"))
     )
     learner = DecisionTreeClassifier(
-        maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, impurity="entropy", seed=0
+        maxDepth=max_depth,
+        minInstancesPerNode=min_leaf_blocks,
+        minInfoGain=_MIN_GAIN,
+        impurity="entropy",
+        seed=0,
     )
     with cached(examples):
         if examples.isEmpty():

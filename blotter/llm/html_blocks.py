@@ -14,6 +14,7 @@ _BLOCKS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LANDMARKS = ("article", "main")
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not part of the running text.
@@ -53,29 +54,34 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_A_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|\b[^\W_]*\d[^\W\d_]\w*")
 _PAGE_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{64,};?")
-# Each sign that a container holds the article multiplies its words by this, and adds some.
+# Being a landmark multiplies a container's words and adds some; following the title does so twice.
 _BONUS_FACTOR = 4
-_BONUS_WORDS = 50
+_BONUS_WORDS = 25
+_SENTENCE_WORDS = 12
+_SIGNATURE_WORDS = 7
+_POST_BLOCKS = 4
 
 
 class TextBlock(NamedTuple):
     """A run of text between block tags, with what the markup around it suggests.
 
     The body is the element that seems to hold the article. In a flat page, no element stands out.
-    ``divisions`` counts the ``div`` elements around the block within the body.
+    ``divisions`` is how many more ``div`` elements lie around it than around the body's opening.
+    Posts are small elements side by side that each open with a few words, as if signed.
     """
 
     text: str
     words: int
     link_density: float
-    is_title: bool
     is_heading: bool
     is_paragraph: bool
     in_furniture: bool
     in_header: bool
+    in_post: bool
     in_body: bool
     in_flat_page: bool
     divisions: int
+    page_names_its_parts: bool
 
 
 @dataclass(eq=False, slots=True)
@@ -84,6 +90,7 @@ class _Box:
 
     tag: str
     parent: "_Box | None" = None
+    number: int = 0
     classes: str = ""
     is_furniture: bool = False
     is_header: bool = False
@@ -91,6 +98,8 @@ class _Box:
     words: float = 0
     has_title: bool = False
     has_main: bool = False
+    opens_with_title: bool = False
+    group: "_Box | None" = None
     container: "_Box | None" = None
     article: "_Box | None" = None
     in_body: bool = False
@@ -110,27 +119,42 @@ class _Run(NamedTuple):
     link_density: float
     box: _Box
 
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
 
 def text_blocks(page: str | None) -> list[TextBlock]:
     """The visible text of a page in order. One line break is a space; two end a block."""
     boxes, runs = _parse(page or "")
+    names_its_parts = any(b.tag == "article" or b.is_furniture and b.tag != "form" for b in boxes)
     _describe(boxes, runs)
-    body = _richest_container(runs, _page_title(page or ""))
-    for box in boxes:
-        is_section = body and (body.classes or body.tag == "section") and box.parent is body.parent
-        is_twin = is_section and (box.tag, box.classes) == (body.tag, body.classes)
-        box.in_body = bool(box is body or is_twin)
-        if box.parent and box.parent.in_body:
-            box.in_body, box.divisions = True, box.parent.divisions + (box.tag == "div")
-    is_flat = bool(body) and body.blocks == len(runs) and body.tag not in ("article", "main")
-
-    def described(text: str, words: int, link_density: float, box: _Box) -> TextBlock:
-        kind = box.tag == "h1", box.tag in _HEADINGS, box.tag == "p"
-        in_body = box.in_body and not box.is_furniture
-        place = box.is_furniture, box.is_header, in_body and not is_flat, in_body and is_flat
-        return TextBlock(text, words, link_density, *kind, *place, box.divisions)
-
-    return [described(*run) for run in runs]
+    plain = [run for run in runs if not run.box.is_furniture]
+    title = _title_place(plain, _page_title(page or ""))
+    body = _find_body(boxes, plain, title)
+    _mark_body(boxes, body, None if title is None else plain[title].box)
+
+    prose = [run for run in plain[title:] if run.box.in_body and run.box.tag not in _HEADINGS]
+    opening = max(prose, key=lambda run: min(run.plain_words, _SENTENCE_WORDS), default=None)
+    is_flat = body.blocks == len(runs) and body.tag not in _LANDMARKS
+    posts = _posts(runs) - {body}
+    return [
+        TextBlock(
+            text,
+            words,
+            link_density,
+            is_heading=box.tag in _HEADINGS,
+            is_paragraph=box.tag == "p",
+            in_furniture=box.is_furniture,
+            in_header=box.is_header,
+            in_post=box.group in posts,
+            in_body=box.in_body and not is_flat,
+            in_flat_page=box.in_body and is_flat,
+            divisions=box.divisions - opening.box.divisions if opening and box.in_body else 0,
+            page_names_its_parts=names_its_parts,
+        )
+        for text, words, link_density, box in runs
+    ]
 
 
 def _parse(page: str) -> tuple[list[_Box], list[_Run]]:
@@ -177,7 +201,7 @@ def _parse(page: str) -> tuple[list[_Box], list[_Run]]:
             if tag not in _VOID and not (tag in _MUTE and attributes.endswith("/")):
                 (_, box, is_link, is_mute), (is_hidden, *hints) = stack[-1], _hints(tag, attributes)
                 if tag in _BLOCKS:
-                    boxes.append(box := _Box(tag, box, *hints))
+                    boxes.append(box := _Box(tag, box, len(boxes), *hints))
                 stack.append(_Open(tag, box, is_link or tag == "a", is_mute or is_hidden))
                 open_tags[tag] += 1
     end_run()
@@ -201,14 +225,14 @@ def _describe(boxes: list[_Box], runs: list[_Run]) -> None:
     """Add up the totals from the inside out, then hand the hints down."""
     for run in runs:
         run.box.blocks += 1
-        run.box.words += run.words * (1 - run.link_density)
+        run.box.words += run.plain_words
     for box in reversed(boxes[1:]):
         box.parent.blocks += box.blocks
         box.parent.words += box.words
         box.parent.has_title |= box.has_title or box.tag == "h1"
         box.parent.has_main |= box.has_main or box.tag == "main"
 
-    page = boxes[0].container = boxes[0]
+    page = boxes[0].group = boxes[0]
     for box in boxes[1:]:
         # Whole pages are wrapped in forms, or in elements that are named after their sidebar.
         is_most = box.words > page.words / 2
@@ -216,8 +240,18 @@ def _describe(boxes: list[_Box], runs: list[_Run]) -> None:
         is_named = box.is_furniture and (box.tag in _FURNITURE_TAGS or not is_wrapper)
         box.is_furniture = box.parent.is_furniture or is_named
         box.is_header = box.parent.is_header or box.is_header and not is_wrapper
-        box.article = box.parent.article or (box if box.tag == "article" else None)
-        is_container = box.blocks > 1 and box.tag not in _GROUPING or box.tag == "main"
+        box.divisions = box.parent.divisions + (box.tag == "div")
+        box.group = box if box.blocks > 1 and box.tag not in _GROUPING else box.parent.group
+
+
+def _assign_containers(boxes: list[_Box]) -> None:
+    """A box's container is the article it is in, or else the nearest element of several blocks."""
+    boxes[0].container = boxes[0]
+    for box in boxes[1:]:
+        is_article = box.tag == "article" or box.opens_with_title
+        box.article = box.parent.article or (box if is_article else None)
+        is_grouping = box.tag in _GROUPING or box.is_header
+        is_container = box.blocks > 1 and not is_grouping or box.tag == "main"
         box.container = box.article or (box if is_container else box.parent.container)
 
 
@@ -230,26 +264,62 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_NUMBER.sub("\ufffd", text))
 
 
-def _richest_container(runs: list[_Run], page_title: str) -> _Box | None:
-    """The element with the most unlinked words of its own, where the article probably is.
+def _title_place(runs: list[_Run], page_title: str) -> int | None:
+    """Which run is the article's title: a heading that the page is named after, or the last h1."""
+
+    def evidence(at: int) -> tuple[int, bool]:
+        text = runs[at].text
+        is_name = 3 * len(text) >= len(page_title) and text in page_title
+        return len(text) * is_name, runs[at].box.tag == "h1"
 
-    It counts for more if it is an ``article`` or ``main`` element, if it follows an ``h1``, and if
-    it follows a heading with which the page's title begins.
+    titles = [
+        at
+        for at, (run, following) in enumerate(itertools.pairwise(runs))
+        if run.box.tag in _HEADINGS and following.link_density < 1 and any(evidence(at))
+    ]
+    return max(reversed(titles), key=evidence, default=None)
+
+
+def _find_body(boxes: list[_Box], runs: list[_Run], title: int | None) -> _Box:
+    """The container with the most unlinked words, where the article probably is.
+
+    An element that opens with the title is taken for an article, unless it is the whole page.
     """
-    runs, words = [run for run in runs if not run.box.is_furniture], Counter()
+    _assign_containers(boxes)
+    if title is not None:
+        holder = runs[title].box.container
+        is_first = title == 0 or runs[title - 1].box.number < holder.number
+        holder.opens_with_title = is_first and holder.blocks < boxes[0].blocks
+        _assign_containers(boxes)
+
+    words = Counter()
     for run in runs:
-        words[run.box.container] += run.words * (1 - run.link_density)
-    headed = [
-        (heading, run.box.container)
-        for heading, run in zip(runs, runs[1:])
-        if heading.box.tag in _HEADINGS and run.link_density < 0.5
-        if run.box.article or not run.box.is_header
-    ]
-    signs = (
-        {container for container in words if container.tag in ("article", "main")},
-        {container for heading, container in headed if heading.box.tag == "h1"},
-        {container for heading, container in headed if page_title.startswith(heading.text)},
-    )
-    for container in itertools.chain(*signs):
+        words[run.box.container] += run.plain_words
+    favoured = [container for container in words if container.tag in _LANDMARKS]
+    if title is not None:
+        favoured += [runs[title + 1].box.container] * 2
+    for container in favoured:
         words[container] = _BONUS_FACTOR * words[container] + _BONUS_WORDS
-    return max(words, key=words.get, default=None)
+    return max(words, key=words.get, default=boxes[0])
+
+
+def _mark_body(boxes: list[_Box], body: _Box, title: _Box | None) -> None:
+    """Mark the title, the body and its like beside it, with all they hold except furniture."""
+    is_section = bool(body.classes) or body.tag == "section"
+    for box in boxes:
+        is_alike = (box.parent, box.tag, box.classes) == (body.parent, body.tag, body.classes)
+        is_inside = box.parent is not None and box.parent.in_body
+        belongs = box in (body, title) or is_section and is_alike or is_inside
+        box.in_body = belongs and not box.is_furniture
+
+
+def _posts(runs: list[_Run]) -> set[_Box]:
+    openings = {run.box.group: run for run in reversed(runs)}
+    signed = [
+        group
+        for group, run in openings.items()
+        if group.blocks <= _POST_BLOCKS
+        if run.words <= _SIGNATURE_WORDS and run.box.tag not in _HEADINGS
+    ]
+    side_by_side = Counter(group.parent for group in signed)
+    return {group for group in signed if side_by_side[group.parent] > 1}

@@ -1,7 +1,7 @@
 """A small labelled table of made-up pages, for those who have labelled none of their own.
 
 Each page is an article among a random choice of the usual furniture. The same parts are marked up
-in four manners, so that a tree learns to use hints in the markup and to do without them. The words
+in three manners, so that a tree learns to use hints in the markup and to do without them. The words
 are placeholders: only their number matters.
 """
 
@@ -13,9 +13,13 @@ from blotter.plans.frames import small_frame
 
 PAGES = 400
 
-# With HTML5 landmarks; with telling class names; with meaningless ones; without an element around
-# the article.
-_MANNERS = ("landmarks", "classes", "anonymous", "flat")
+# With HTML5 landmarks, with telling class names, or, for half the pages, with meaningless ones.
+_MANNERS = ("landmarks", "anonymous", "classes", "anonymous")
+_COMMENT_FORMS = (
+    "<div><p>{}</p><p>{}</p></div>",
+    "<div><b>{}</b><p>{}</p></div>",
+    "<div><div>{}</div><div>{}</div></div>",
+)
 _LANDMARKS = {
     "article": "article",
     "header": "header",
@@ -40,19 +44,33 @@ class _Page:
         above = self._some("notice", "header", "menu", "menu", "notice", "advert")
         extras = ["related", "comments", "sidebar", "newsletter", "notice"]
         below = self._some(*draw.sample(extras, len(extras)))
-        self.html = f"<body>{above}{self._article()}{below}{self._furniture('footer')}</body>"
+        body = above + self._article() + below + self._some("footer")
+        self.html = f"<title>{self.main_text[0]}</title><body>{body}</body>"
 
     def _article(self) -> str:
         draw = self._draw
-        title, parts = self._kept(draw.choice(["h1", "h1", "h2"]), 1, 12), []
+        title = self._kept(draw.choice(["h1", "h1", "h2"]), 1, 12)
         if self._is_named and draw.random() < 0.4:
             summary = self._kept("p", 8, 30) if draw.random() < 0.5 else ""
             title = self._box("header", title + summary + self._some("byline"))
-        for _ in range(draw.choice([1, 2, 4, 6, 9, 14])):
-            parts.append(self._kept("p", *draw.choice([(1, 4), (4, 20), (20, 60), (40, 200)])))
+        tag = draw.choice(["p", "p", "p", "div"])
+        has_no_element_of_its_own = draw.random() < 0.3
+        if has_no_element_of_its_own:
+            return title + self._section(tag if self._is_named else "p")
+        sections = [self._section(tag) for _ in range(draw.choice([1, 1, 2, 3]))]
+        lead = draw.randrange(2)
+        for _ in range(draw.choice([0, 0, 1, 1, 2, 3])):
+            sections[lead:] = [self._box("text", section) for section in sections[lead:]]
+        after = self._some("share", "comments", *["footer"] * self._is_named)
+        return self._box("article", title + "".join(sections) + after)
+
+    def _section(self, tag: str) -> str:
+        draw, parts = self._draw, []
+        for _ in range(draw.choice([1, 2, 3, 5, 9])):
+            parts.append(self._kept(tag, *draw.choice([(1, 4), (4, 20), (20, 60), (40, 200)])))
             chance = draw.random()
             if chance < 0.1:
-                parts.append(self._kept("h2", 1, 8) + self._kept("p", 15, 90))
+                parts.append(self._kept("h2", 1, 8) + self._kept(tag, 15, 90))
             elif chance < 0.18:
                 items = "".join(self._kept("li", 1, 15) for _ in range(draw.randint(2, 5)))
                 parts.append(f"<ul>{items}</ul>")
@@ -60,12 +78,7 @@ class _Page:
                 parts.append(self._kept(draw.choice(["blockquote", "pre", "div"]), 1, 80))
             elif chance < 0.36:
                 parts.append(self._furniture(draw.choice(["advert", "related", "share"])))
-        text = "".join(parts)
-        if self._manner == "flat":
-            return title + text
-        text = self._box("text", text) if draw.random() < 0.4 else text
-        after = self._some("share", "comments", "footer") if self._is_named else ""
-        return self._box("article", title + text + after)
+        return "".join(parts)
 
     def _furniture(self, part: str) -> str:
         draw, words, link = self._draw, self._words, self._link
@@ -76,13 +89,14 @@ class _Page:
                 inside = f"<ul>{''.join(links)}</ul>"
             case "header":
                 tag, motto = draw.choice(["h1", "div"]), draw.choice(["", words(2, 12)])
-                inside = f"<{tag}>{either(1, 3)}</{tag}><p>{motto}</p>"
+                inside = f"<{tag}>{either(1, 6)}</{tag}><p>{motto}</p>"
                 part = draw.choice(["header", "masthead"])
             case "sidebar":
-                inside = f"<h3>{words(1, 3)}</h3><p>{words(8, 50)}</p>{self._furniture('related')}"
+                inside = f"<h3>{words(1, 8)}</h3><p>{words(8, 50)}</p>{self._furniture('related')}"
             case "comments":
-                posts = (f"<div><p>{either(1, 5)}</p><p>{words(3, 70)}</p></div>" for _ in several)
-                inside = f"<h3>{words(1, 3)}</h3>{''.join(posts)}"
+                post = draw.choice(_COMMENT_FORMS)
+                posts = (post.format(either(1, 5), words(3, 70)) for _ in several)
+                inside = f"<h3>{words(1, 8)}</h3>{''.join(posts)}"
             case "newsletter":
                 inside = f"<form><p>{words(4, 25)}</p><input><button>{words(1, 2)}</button></form>"
             case "share":
@@ -94,7 +108,9 @@ class _Page:
             case _:
                 more = draw.choice(["", words(2, 30), f"{link(1, 2)} {link(1, 2)}"])
                 inside = f"{draw.choice(['', '<p>'])}{words(3, 60)}<p>{more}</p>"
-        return self._box(part, inside)
+        # Even a well-named page leaves some lists of links without a telling name.
+        is_nameless = part in ("menu", "related", "share") and draw.random() < 0.3
+        return self._box("links" if is_nameless else part, inside)
 
     def _some(self, *parts: str) -> str:
         return "".join(self._furniture(part) for part in parts if self._draw.random() < 0.45)
