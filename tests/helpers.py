@@ -3,13 +3,11 @@
 import contextlib
 import io
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from blotter.schema import TABLE_SCHEMAS
-from blotter.sources.tables import table_path
-
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -25,8 +23,8 @@ DUCKDB_TYPES = {
 def duck(data_dir, sql):
     """The result of a statement over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     result = connection.execute(sql)
     return [(column[0], str(column[1])) for column in result.description], result.fetchall()
 
