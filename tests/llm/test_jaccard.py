@@ -3,7 +3,6 @@ import random
 from collections import Counter
 from fractions import Fraction
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -17,8 +16,7 @@ from blotter.llm.prefix_filter import verified_pairs
 from blotter.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
 from blotter.plans.frames import small_frame
 from blotter.plans.workspace import stored
-from blotter.sources.tables import table_path
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose, smallest_reachable, table_rows
 
 
@@ -81,10 +79,8 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
 
 
 def test_the_query_matches_sql(spark, city_dir):
-    connection = duckdb.connect()
-    connection.read_parquet(table_path(city_dir, "documents")).create_view("documents")
-    expected = connection.execute(NEAR_DUPLICATE_COMPONENTS).fetchall()
-    assert_same_rows(rows(queries.near_duplicate_components(spark, city_dir)), expected)
+    components = queries.near_duplicate_components(spark, city_dir)
+    assert_matches_sql(components, city_dir, NEAR_DUPLICATE_COMPONENTS)
 
 
 def test_a_similarity_on_the_threshold_links(spark):
