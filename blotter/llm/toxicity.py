@@ -53,7 +53,7 @@ class ToxicityChain(NamedTuple):
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of each category for each text."""
-        margins = _weigh(texts, self.words)[0].times(self.word_weights) + self.intercepts
+        margins = _weigh(texts, self.words).weights.times(self.word_weights) + self.intercepts
         probabilities = np.zeros(margins.shape)
         for at in range(len(self.categories)):
             margin = margins[:, at] + probabilities @ self.chain_weights[:, at]
@@ -116,7 +116,7 @@ def train_chain(
                 "text",
                 F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
                 F.array(*(F.coalesce(label, F.lit(-1)) for label in given)).alias("labels"),
-                _entries()["word"].alias("words"),
+                F.transform(_entries(), lambda entry: entry.dropFields("weight")).alias("words"),
             )
         )
         telling = _telling_words(sample, fits, max_words)
@@ -125,7 +125,7 @@ def train_chain(
         rows = weighed.toDF("order", "fold", "labels", "entries").toArrow().sort_by("order")
 
     entries, lengths = pc.list_flatten(rows["entries"]), pc.list_value_length(rows["entries"])
-    words, weights = (column.to_numpy() for column in entries.flatten())
+    words, weights, _ = (column.to_numpy() for column in entries.flatten())
     shape = len(rows), len(vocabulary)
     features = Sparse(owners_of(lengths.to_numpy()), places_in(vocabulary, words), weights, shape)
     labels = list_values(rows["labels"])[0].reshape(-1, len(categories))
@@ -184,10 +184,17 @@ class _Link(NamedTuple):
     fitted: np.ndarray
 
 
-def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Sparse, np.ndarray]:
+class _Weighed(NamedTuple):
+    vocabulary: np.ndarray
+    weights: Sparse
+    mentions: np.ndarray
+
+
+def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> _Weighed:
     """The weights of the words and stems in a vocabulary, which by default has all that occur.
 
-    A weight is the root of the count per hundred words, so that length alone is not toxic.
+    A weight is the root of the count per hundred words, so that length alone is not toxic. Its
+    ``mentions`` are the root of the count, rounded up: a repeat is evidence, but less than a text.
     """
     words = plain_words(texts)
     stems = ~hashes_of(pc.utf8_slice_codeunits(words.spellings, 0, _STEM_LETTERS))
@@ -196,19 +203,20 @@ def _weigh(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[Spars
     columns = places_in(vocabulary, keys).reshape(-1, 2)[words.codes].ravel()
     counts = count_matrix(columns, 2 * words.lengths, len(vocabulary))
     weights = np.sqrt(100 * counts.values / words.lengths[counts.rows])
-    return counts._replace(values=weights), vocabulary
+    mentions = np.ceil(np.sqrt(counts.values)).astype(np.int32)
+    return _Weighed(vocabulary, counts._replace(values=weights), mentions)
 
 
 def _entries(vocabulary: np.ndarray | None = None) -> Column:
-    """:func:`_weigh` as a list of ``word`` and ``weight`` for each ``text``."""
+    """:func:`_weigh` as a list of ``word``, ``weight`` and ``mentions`` for each ``text``."""
 
     def weigh(texts: pa.Array) -> pa.Array:
-        weighed, words = _weigh(texts, vocabulary)
-        entries = pa.record_batch({"word": words[weighed.columns], "weight": weighed.values})
-        bounds = np.searchsorted(weighed.rows, np.arange(len(texts) + 1))
-        return pa.ListArray.from_arrays(bounds, entries.to_struct_array())
+        words, weights, mentions = _weigh(texts, vocabulary)
+        entries = {"word": words[weights.columns], "weight": weights.values, "mentions": mentions}
+        bounds = np.searchsorted(weights.rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, pa.record_batch(entries).to_struct_array())
 
-    return per_text(weigh, "array<struct<word: long, weight: double>>")("text")
+    return per_text(weigh, "array<struct<word: long, weight: double, mentions: int>>")("text")
 
 
 def _fit_link(words: Sparse, telling: np.ndarray, earlier: np.ndarray, labels: np.ndarray) -> _Link:
@@ -240,17 +248,16 @@ def _fit_link(words: Sparse, telling: np.ndarray, earlier: np.ndarray, labels: n
 
 
 def _telling_words(sample: DataFrame, fits: list[_Fit], max_words: int) -> dict[_Fit, np.ndarray]:
-    """For each fit, the words that are in its positive texts most clearly more than by chance."""
-
-    def tallies(weight: Column) -> Column:
-        def tally(fit: _Fit, label: int) -> Column:
-            is_seen = F.col("fold") != fit.left_out
-            return total(weight, is_seen & (F.col("labels")[fit.category] == label))
+    """For each fit, the words that its positive texts mention most clearly more than by chance."""
 
-        sides = {"positive": 1, "negative": 0}.items()
-        return F.array(*(F.struct(*(tally(f, y).alias(name) for name, y in sides)) for f in fits))
+    def tally(fit: _Fit, label: int) -> Column:
+        is_seen = F.col("fold") != fit.left_out
+        return total("mentions", is_seen & (F.col("labels")[fit.category] == label))
 
-    overall = sample.agg(tallies(F.size("words"))).first()[0]
+    sides = {"positive": 1, "negative": 0}.items()
+    tallies = F.array(*(F.struct(*(tally(f, y).alias(name) for name, y in sides)) for f in fits))
+    in_text = F.aggregate("words.mentions", F.lit(0), lambda a, b: a + b)
+    overall = sample.withColumn("mentions", in_text).agg(tallies).first()[0]
     share = F.lit([yes / max(yes + no, 1) for yes, no in overall])[F.col("fit")]
     positive, negative = F.col("tally.positive"), F.col("tally.negative")
 
@@ -258,9 +265,9 @@ def _telling_words(sample: DataFrame, fits: list[_Fit], max_words: int) -> dict[
         return F.zeroifnull(count * F.log(F.try_divide(count, (positive + negative) * chance)))
 
     best = (
-        sample.withColumn("word", F.explode("words"))
+        sample.select("fold", "labels", F.inline("words"))
         .groupBy("word")
-        .agg(tallies(F.lit(1)).alias("tallies"))
+        .agg(tallies.alias("tallies"))
         .select("word", F.posexplode("tallies").alias("fit", "tally"))
         .where(positive > share * (positive + negative))
         .withColumn("evidence", 2 * (surprise(positive, share) + surprise(negative, 1 - share)))

@@ -78,6 +78,15 @@ def test_held_out_documents_are_judged_well(spark, city_dir):
     assert np.mean([verdicts[row["doc_id"]] for row in held_out if not row["toxic"]]) < 0.01
 
 
+def test_a_few_hundred_labels_find_most_toxic_documents(spark, city_dir):
+    docs, labels = (queries.corpus_table(spark, city_dir, name) for name in ("documents", "labels"))
+    examples = toxicity.labelled_examples(docs, labels, ["toxic"], max_examples=400)
+    verdicts = toxicity.score_toxicity(docs, toxicity.train_chain(examples, ["toxic"]))
+    held_out = labels.join(examples, "doc_id", "anti").join(verdicts, "doc_id").toPandas()
+    flagged = held_out.groupby("toxic").is_toxic.mean()
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+
 def test_the_logistic_fit_has_no_gradient_left():
     draw = np.random.default_rng(0)
     dense, labels = draw.normal(size=(300, 6)), draw.integers(3, size=300)
