@@ -1,9 +1,10 @@
 """Packing documents into training sequences of several lengths, in balanced steps.
 
 Each piece of a document is routed to the shortest *tier* (a context size) that holds it. The tiers
-are packed from the longest down, and a window's gap is filled from the shorter ones. Sequences of
-one tier and of similar attention cost then form *steps* with the same number of tokens, so that no
-device waits for another. See Yao et al., "Hierarchical balance packing".
+are packed from the longest down, and a window's gap is filled from the shorter ones. A window that
+whole pieces cannot close moves up a tier, so that few documents are cut. Sequences of one tier and
+of similar attention cost then form *steps* with the same number of tokens, so that no device waits
+for another. See Yao et al., "Hierarchical balance packing".
 
 Documents are packed in pools where they are read, so token ids are never shuffled, apart from each
 pool's one unfinished sequence.
@@ -11,6 +12,7 @@ pool's one unfinished sequence.
 
 import bisect
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -48,6 +50,8 @@ _PLACED = pa.schema(
 )
 # Each task numbers its windows in a range of its own.
 _WINDOWS_PER_TASK = 2**32
+# A part of a document with fewer tokens than this is too little context to learn from.
+_SLIVER = 32
 
 
 class _Piece(NamedTuple):
@@ -60,6 +64,42 @@ class _Piece(NamedTuple):
         return self._replace(start=self.start + start, ids=self.ids[start:stop])
 
 
+class _Waiting:
+    """The pieces of a pool that have no window yet, by their length."""
+
+    def __init__(self, pool: Iterable[_Piece], longest: int):
+        self._pieces: dict[int, list[_Piece]] = defaultdict(list)
+        self._has = np.zeros(longest + 1, bool)
+        for piece in pool:
+            self.add(piece)
+
+    def add(self, piece: _Piece) -> None:
+        self._pieces[_length(piece)].append(piece)
+        self._has[_length(piece)] = True
+
+    def take(self, length: int) -> _Piece:
+        self._has[length] = len(self._pieces[length]) > 1
+        return self._pieces[length].pop()
+
+    def longest(self, limit: int) -> int:
+        """The greatest length up to ``limit`` that is waiting; 0 if none is."""
+        lengths = self._has[: max(limit + 1, 0)].nonzero()[0]
+        return int(lengths[-1]) if len(lengths) else 0
+
+    def closing(self, gap: int) -> list[int]:
+        """The lengths of one or two pieces that make up ``gap``, if there are any.
+
+        Of several pairs the most even one is chosen, which saves short pieces for small gaps.
+        """
+        if self._has[gap]:
+            return [gap]
+        has_partner = self._has[: gap + 1] & self._has[gap::-1]
+        for shorter in map(int, has_partner[: gap // 2 + 1].nonzero()[0][::-1]):
+            if 2 * shorter < gap or len(self._pieces[shorter]) > 1:
+                return [gap - shorter, shorter]
+        return []
+
+
 @dataclass(frozen=True)
 class Packing:
     """Packed documents, as two tables that join on ``window``.
@@ -94,9 +134,9 @@ def pack_documents(
 ) -> Packing:
     """Pack the token ids of every ``text``, followed by ``end_id``. Each id is in one piece.
 
-    A document is cut if it is longer than the longest tier, or if it is the shortest one at hand
-    when nothing fits a gap. Sequences are full, except one per ``pool_tokens`` of leftovers. A null
-    or empty text is the end id alone, and a repeated row is packed each time.
+    A document is cut if it is longer than the longest tier, or to close a window of that tier which
+    whole pieces cannot. Sequences are full, except one per ``pool_tokens`` of leftovers. A null or
+    empty text is the end id alone, and a repeated row is packed each time.
     """
     tiers = sorted(tiers)
     if tiers[0] < 1 or any(step_tokens % tier for tier in tiers):
@@ -163,21 +203,35 @@ def _pools(documents: Iterable[_Piece], longest: int, pool_tokens: int) -> Itera
 
 
 def _windows(pool: list[_Piece], tiers: list[int]) -> Iterator[list[_Piece]]:
-    """The longest waiting piece opens a window of its tier, and the longest that fit fill it."""
-    waiting = sorted(pool, key=_length)
-    while waiting:
-        window, gap = [], _tier_for(_length(waiting[-1]), tiers)
-        while gap and waiting:
-            fitting = bisect.bisect_right(waiting, gap, key=_length)
-            piece = waiting.pop(max(fitting - 1, 0))
-            if not fitting:
-                waiting.insert(0, piece.cut(gap))
-                piece = piece.cut(0, gap)
-            window.append(piece)
-            gap -= _length(piece)
+    """The longest waiting piece opens a window, which grows until it has the size of a tier."""
+    waiting = _Waiting(pool, tiers[-1])
+    while tokens := waiting.longest(tiers[-1]):
+        window = [waiting.take(tokens)]
+        while tokens not in tiers and (fillers := _fillers(waiting, tokens, tiers)):
+            window += fillers
+            tokens += sum(map(_length, fillers))
         yield window
 
 
+def _fillers(waiting: _Waiting, tokens: int, tiers: list[int]) -> list[_Piece]:
+    """What comes next in a window of so many ``tokens``; nothing if the pool is used up.
+
+    Best are whole pieces that close it in the shortest possible tier, then the longest piece that
+    leaves more than a sliver of the longest tier, and last the head of the longest piece.
+    """
+    gaps = [tier - tokens for tier in tiers if tier > tokens]
+    for gap in gaps:
+        if lengths := waiting.closing(gap):
+            return [waiting.take(length) for length in lengths]
+    room = gaps[-1]
+    if not (length := waiting.longest(room - _SLIVER) or waiting.longest(tiers[-1])):
+        return []
+    piece = waiting.take(length)
+    if length > room:
+        waiting.add(piece.cut(room))
+    return [piece.cut(0, room)]
+
+
 def _schedule(pieces: DataFrame, step_tokens: int) -> DataFrame:
     """Number the sequences by tier and cost, and cut each tier's run into steps."""
     windows = pieces.groupBy("window", "tier").agg(

@@ -79,6 +79,31 @@ def test_the_query_has_right_checksums_and_little_padding(spark, town_dir):
     assert sum(pieces[at] > 1 for at in ids if len(ids[at]) <= 2048) < 0.1 * len(ids)
 
 
+def test_gaps_are_closed_without_shredding_documents(spark, city_dir):
+    pieces = queries.packed_pieces(spark, city_dir).where("doc_tokens <= 2048").toPandas()
+    parts = pieces[pieces.length < pieces.doc_tokens]
+    assert parts.doc_id.nunique() < 0.01 * pieces.doc_id.nunique()
+    assert (parts.length < 8).sum() < 0.002 * len(pieces)
+    assert set(pieces.tier) == {256, 512, 1024, 2048}
+
+
+@pytest.mark.parametrize(
+    ("lengths", "expected"),
+    [
+        ([60, 4], [[60, 4]]),
+        ([40, 12, 12], [[40, 12, 12]]),
+        ([60, 38, 30], [[60, 38, 30]]),
+        ([40, 12], [[40, 12]]),
+        ([90, 80], [[90, 38], [42]]),
+    ],
+    ids=["one filler", "two fillers", "a tier up", "no second filler", "a cut"],
+)
+def test_a_window_closes_in_the_shortest_tier_that_it_can(spark, lengths, expected):
+    docs = documents(spark, enumerate(" a" * (length - 1) for length in lengths), partitions=1)
+    sequences = pack_documents(docs, BYTE_LEVEL, 1, tiers=(64, 128)).sequences()
+    assert [row.piece_lengths for row in sequences.orderBy("sequence_id").collect()] == expected
+
+
 @pytest.mark.parametrize("corpus", [[], [(1, None), (1, None), (None, "")]])
 def test_empty_and_repeated_rows_are_end_ids(spark, corpus):
     pieces = pack_documents(documents(spark, corpus), BYTE_LEVEL, 7).pieces.collect()
