@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ _MAX_ATTEMPTS = 4
 _KMEANS_STEPS = 8
 _AUDIT_QUERIES_PER_SCAN = 8192
 _COSINES_AT_ONCE = 2**21
+# The vectors of each length number their cells in a range of their own.
+_CELLS_PER_LENGTH = 2**32
 
 
 class IndexSettings(NamedTuple):
@@ -64,10 +67,10 @@ def embedding_components(
     """For each row of ``vec_id, embedding``: ``n_links, component_id, kept, audited_recall``.
 
     No pair below ``min_cosine`` is linked. ``component_id`` is the smallest id reachable by links,
-    and that vector is ``kept``. A vector links with nothing if it is null or zero, has a null or
-    non-finite component, or is not of the table's most common length. A repeated row links with its
-    copy. The audit asks with each vector whose id is divisible by ``audit_every``; its recall is
-    their mean share of links found, and null if they have none. It costs the square of the table
+    and that vector is ``kept``. A vector is compared with those of its own length, and links with
+    nothing if it is null or zero or has a null or non-finite component. A repeated row links with
+    its copy. The audit asks with each vector whose id is divisible by ``audit_every``; its recall
+    is their mean share of links found, and null if they have none. It costs the square of the table
     over ``audit_every``, so raise that with the table.
     """
     with working_tables(embeddings.sparkSession, "embeddings") as store:
@@ -111,9 +114,8 @@ def _usable_vectors(embeddings: DataFrame) -> DataFrame:
     vector = F.col("vector")
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
-    length = rows.where(is_usable).agg(F.mode(F.size(vector), deterministic=True)).first()[0]
     digest = F.struct(F.xxhash64(vector).alias("a"), F.xxhash64(F.lit(1), vector).alias("b"))
-    return rows.withColumn("digest", F.when(is_usable & (F.size(vector) == length), digest))
+    return rows.withColumn("digest", F.when(is_usable, digest))
 
 
 def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,6 +124,14 @@ def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _by_length(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length of vector in a column, with the rows that have it and their unit vectors."""
+    lengths = pc.list_value_length(column).to_numpy()
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        yield length, rows, _unit_vectors(column.take(rows))
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centres, and its squared distances to them but for a constant."""
     count, found = min(count, len(centres)), []
@@ -146,28 +156,39 @@ def _nearest_cells(nodes: DataFrame, settings: IndexSettings) -> Column:
     """Each vector's cells, ascending.
 
     A cell is a pair of centres, one for each half of the vector. So a few thousand centres, fitted
-    on a sample, tell millions of cells apart.
+    on a sample, tell millions of cells apart. Each length of vector has centres of its own, and a
+    length too rare for the sample has a single cell.
     """
     sample = bounded_sample(nodes, F.col("digest.a"), settings.sample_size).toArrow()
-    if not len(sample):
-        return F.array().cast("array<long>")
     # Cells are uneven, so the average one is to fill half a shard.
-    centres = math.ceil(math.sqrt(2 * nodes.count() * settings.overlap / settings.shard_size))
-    halves = np.array_split(_unit_vectors(sample["vector"]), 2, axis=1)
-    codebooks = [_k_means(half, centres) for half in halves]
+    all_cells, codebooks = 2 * nodes.count() * settings.overlap / settings.shard_size, {}
+    for length, rows, points in _by_length(sample["vector"]):
+        centres = math.ceil(math.sqrt(all_cells * len(rows) / len(sample)))
+        codebooks[length] = [_k_means(half, centres) for half in np.array_split(points, 2, axis=1)]
 
     def assign(vectors: pa.Array) -> pa.Array:
-        parts = zip(np.array_split(_unit_vectors(vectors), 2, axis=1), codebooks)
-        (rows, to_row), (columns, to_column) = (_nearest(*part, settings.overlap) for part in parts)
-        cells = (rows[:, :, None] * centres + columns[:, None]).reshape(len(vectors), -1)
-        distances = (to_row[:, :, None] + to_column[:, None]).reshape(len(vectors), -1)
-        nearest = np.sort(np.take_along_axis(cells, distances.argsort()[:, : settings.overlap], 1))
-        bounds = np.arange(len(vectors) + 1) * nearest.shape[1]
-        return pa.ListArray.from_arrays(bounds, nearest.ravel())
+        order, lists = [], []
+        for length, rows, points in _by_length(vectors):
+            cells = np.full((len(rows), 1), length * _CELLS_PER_LENGTH)
+            if length in codebooks:
+                cells = cells + _centre_pairs(points, codebooks[length], settings.overlap)
+            bounds = np.arange(len(rows) + 1) * cells.shape[1]
+            order.append(rows)
+            lists.append(pa.ListArray.from_arrays(bounds, cells.ravel()))
+        return pa.concat_arrays(lists).take(np.concatenate(order).argsort())
 
     return F.arrow_udf(assign, "array<long>")("vector")
 
 
+def _centre_pairs(points: np.ndarray, codebooks: list[np.ndarray], count: int) -> np.ndarray:
+    """The numbers of each point's ``count`` nearest pairs of centres, ascending."""
+    halves = zip(np.array_split(points, 2, axis=1), codebooks)
+    (rows, to_row), (columns, to_column) = (_nearest(*half, count) for half in halves)
+    pairs = (rows[:, :, None] * len(codebooks[1]) + columns[:, None]).reshape(len(points), -1)
+    distances = (to_row[:, :, None] + to_column[:, None]).reshape(len(points), -1)
+    return np.sort(np.take_along_axis(pairs, distances.argsort()[:, :count], axis=1))
+
+
 def _search(
     nodes: DataFrame, min_cosine: float, settings: IndexSettings, store: Store
 ) -> DataFrame:
@@ -255,17 +276,20 @@ def _true_links(nodes: DataFrame, min_cosine: float, store: Store) -> DataFrame:
 
     def scan(block: int) -> DataFrame:
         asked = audited.where(F.pmod("digest.b", F.lit(scans)) == block).toArrow()
-        shared = nodes.sparkSession.sparkContext.broadcast(
-            (asked["node"].to_numpy(), _unit_vectors(asked["vector"]))
-        )
+        by_length = {length: group for length, *group in _by_length(asked["vector"])}
+        shared = nodes.sparkSession.sparkContext.broadcast((asked["node"].to_numpy(), by_length))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids, queries = shared.value
             links, step = np.zeros(len(ids)), _COSINES_AT_ONCE // len(ids)
-            for rows in (b.slice(at, step) for b in batches for at in range(0, len(b), step)):
-                is_link = queries @ _unit_vectors(rows["vector"]).T >= min_cosine
-                query, row = (is_link & (ids[:, None] != rows["node"].to_numpy())).nonzero()
-                links += np.bincount(query, rows["copies"].to_numpy()[row], len(ids))
+            for some in (b.slice(at, step) for b in batches for at in range(0, len(b), step)):
+                others, copies = some["node"].to_numpy(), some["copies"].to_numpy()
+                for length, rows, points in _by_length(some["vector"]):
+                    if length in queries:
+                        places, asking = queries[length]
+                        is_other = ids[places, None] != others[rows]
+                        query, row = ((asking @ points.T >= min_cosine) & is_other).nonzero()
+                        links += np.bincount(places[query], copies[rows[row]], len(ids))
             yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
         scanned = nodes.select("node", "copies", "vector")

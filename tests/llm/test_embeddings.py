@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from blotter.llm import queries
 from blotter.llm.embeddings import IndexSettings, embedding_components
@@ -59,15 +60,27 @@ def test_the_audit_widens_a_poor_index(spark):
 
 
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
-    odd = [None, [], [0, 0, 0], [1, None, 1], [1, math.nan, 1], [math.inf, 1, 1], [1, 1]]
+    odd = [None, [], [0, 0, 0], [1, None, 1], [1, math.nan, 1], [math.inf, 1, 1]]
     alike = [(20, [1, 2, 3]), (20, [1, 2, 3]), (None, [2, 4, 6]), (19, [1e300, 2e300, 3e300])]
-    vectors = [*enumerate(odd + odd), *alike, (21, [-1, -2, -3])]
+    vectors = [*enumerate([*odd, *odd, [1, 2], [1, 2, 3, 0]]), *alike, (21, [-1, -2, -3])]
     expected = [(at, 0, at, True) for at in [*range(14), 21]]
     expected += [(vec_id, 3, 19, vec_id == 19) for vec_id, _ in alike]
     found = embedding_components(table(spark, vectors)).drop("audited_recall")
     assert_same_rows(rows(found), expected)
 
 
+@pytest.mark.parametrize("sample_size", [1, 1000])
+def test_vectors_of_every_length_find_their_partners(spark, sample_size):
+    draw, vectors = np.random.default_rng(2), [[1.0], [2.0]]
+    for length in [48, 64, 64, 65] * 20:
+        vector = unit(draw.normal(size=length))
+        vectors += [vector.tolist(), at_cosine(draw, vector, 0.99).tolist()]
+    settings = IndexSettings(shard_size=64, sample_size=sample_size)
+    found = embedding_components(table(spark, enumerate(vectors)), settings=settings, audit_every=3)
+    expected = [(at, 1, at - at % 2, at % 2 == 0, 1.0) for at in range(len(vectors))]
+    assert_same_rows(rows(found), expected)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert rows(embedding_components(table(spark, []))) == []
 
