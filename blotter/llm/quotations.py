@@ -5,7 +5,8 @@ depth. Passages and their lines are hashed without case, spacing or punctuation,
 recognised when it is wrapped anew or cut down to some lines. A join on the hashes finds who wrote
 each quote first. The replies then form a tree, which is laid out depth first.
 
-No step gathers a conversation in one task, however long it is.
+A short conversation is laid out within one row, from its links alone. A longer one is laid out by
+joins, so no step gathers more than a bounded number of messages in one place.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,13 +17,14 @@ from blotter.plans.ordered import running_totals
 from blotter.plans.workspace import Store, stored, working_tables
 
 MESSAGES_PER_PART = 256
+MAX_GATHERED = 256
 
 _MARKS = r"^[ \t]*>[ \t>]*"
 _ATTRIBUTION = r"(?imd)^.*\b(?:wrote|writes|said|schrieb|a écrit|escribió) ?:[ \t]*\n+(?=[ \t]*>)"
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]+"
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """Each distinct row of ``conv_id, turn, role, text`` with its ``position`` in reply order.
 
     ``text`` loses its quoted lines and the "... wrote:" lines before them; null becomes empty.
@@ -35,6 +37,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     Both are null for the first message. Replies to one message stay in the order of their turns. A
     null turn comes first, equal turns go by a hash, and the null ``conv_id`` is one conversation.
+    A conversation is short up to ``max_gathered`` messages; the result does not depend on that.
     """
     digest = F.xxhash64("role", F.col("role").isNull(), "text").alias("digest")
     rows = messages.select(
@@ -43,7 +46,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         "role",
         _lines(F.col("text")).alias("lines"),
     )
-    key = ["conversation", "message"]
+    key, links = ["conversation", "message"], ["reply_to", "linked_by", "quote_depth"]
     with working_tables(messages.sparkSession, "quotations") as store:
         hashed = (
             rows.withColumn("lines", F.transform("lines", _parsed))
@@ -52,16 +55,13 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         )
         numbered = store(_numbered(hashed, ["conversation"], "message", "number"))
         replies = store(_replies(numbered, store))
-        positions = store(_depth_first_positions(replies, store))
-        parents = positions.toDF("conversation", "parent", "reply_to")
-        threaded = stored(
-            replies.join(positions, ["conversation", "number"])
-            .join(parents, ["conversation", "parent"], "left")
-            .select(*key, "position", "reply_to", "linked_by", "quote_depth")
-        )
+        is_short = F.col("messages") <= max_gathered
+        placed = _placed_in_rows(replies.where(is_short))
+        if not replies.where(~is_short).isEmpty():
+            placed = placed.unionByName(_placed_by_joins(replies.where(~is_short), store))
+        threaded = stored(placed.select(*key, "position", *links))
     own_lines = F.array_join(F.filter("lines", lambda line: ~line.rlike(_MARKS)), "\n")
     text = F.btrim(F.regexp_replace(own_lines, r"\n{3,}", "\n\n"), F.lit("\n"))
-    links = ("reply_to", "linked_by", "quote_depth")
     return (
         rows.select(*key, "role", text.alias("text"))
         .dropDuplicates(key)
@@ -159,6 +159,44 @@ def _replies(numbered: DataFrame, store: Store) -> DataFrame:
     )
 
 
+def _placed_in_rows(replies: DataFrame) -> DataFrame:
+    """The replies of short conversations with ``position`` and ``reply_to``, in one shuffle.
+
+    The walk around a tree enters message m as m and leaves it as -m. Each message in turn is put
+    just before the point where the walk leaves its parent.
+    """
+
+    def visit(walk: Column, reply: Column) -> Column:
+        leaves_parent = F.array_position(walk, -reply.parent).cast("int")
+        before = F.slice(walk, 1, leaves_parent - 1)
+        after = F.slice(walk, leaves_parent, F.size(walk))
+        return F.concat(before, F.array(reply.number, -reply.number), after)
+
+    def position(number: Column) -> Column:
+        return F.when(number > 0, F.array_position("order", number) - 1)
+
+    def placed(reply: Column) -> Column:
+        own, answered = position(reply.number), position(reply.parent)
+        return reply.withField("position", own).withField("reply_to", answered)
+
+    others = (name for name in replies.columns if name not in ("conversation", "number"))
+    walk = F.aggregate("replies", F.array(F.lit(0).cast("long")), visit)
+    return (
+        replies.groupBy("conversation")
+        .agg(F.sort_array(F.collect_list(F.struct("number", *others))).alias("replies"))
+        .withColumn("order", F.filter(walk, lambda stop: stop > 0))
+        .select("conversation", F.inline(F.transform("replies", placed)))
+    )
+
+
+def _placed_by_joins(replies: DataFrame, store: Store) -> DataFrame:
+    """The replies of conversations of any length with ``position`` and ``reply_to``."""
+    positions = store(_depth_first_positions(replies, store))
+    parents = positions.toDF("conversation", "parent", "reply_to")
+    placed = replies.join(positions, ["conversation", "number"])
+    return placed.join(parents, ["conversation", "parent"], "left")
+
+
 def _depth_first_positions(replies: DataFrame, store: Store) -> DataFrame:
     """Each message's ``position`` when replies directly follow what they answer.
 

@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from blotter.llm.quotations import thread_messages, transcripts
 from blotter.plans.frames import small_frame
 from tests.helpers import assert_same_rows, plan_of, rows
@@ -39,7 +41,8 @@ def test_a_thread_is_put_in_reply_order_without_quotes(spark):
     assert parts[1].messages == [("user", "Buy a used one."), ("user", "Or borrow one.")]
 
 
-def test_random_trees_are_laid_out_depth_first(spark, many_partitions):
+@pytest.mark.parametrize("max_gathered", [0, 16, 300])
+def test_random_trees_are_laid_out_depth_first(spark, many_partitions, max_gathered):
     draw, given, expected = random.Random(0), [], []
     for conv_id, size in enumerate([1, 2, 3, 4, 5, 8, 9, 16, 17, 300]):
         replies = defaultdict(list)
@@ -47,13 +50,13 @@ def test_random_trees_are_laid_out_depth_first(spark, many_partitions):
             parent = draw.choice([0, turn - 1, draw.randrange(turn)]) if turn else None
             replies[parent].append(turn)
             given.append((conv_id, turn, "user", f"> made-up turn {parent}\nmade-up turn {turn}"))
-        waiting = [0]
+        waiting = [(0, None)]
         for position in range(size):
-            turn = waiting.pop()
-            waiting += reversed(replies[turn])
-            expected.append((conv_id, position, f"made-up turn {turn}"))
-    threaded = thread_messages(messages(spark, given))
-    assert_same_rows(rows(threaded.select("conv_id", "position", "text")), expected)
+            turn, reply_to = waiting.pop()
+            waiting += [(reply, position) for reply in reversed(replies[turn])]
+            expected.append((conv_id, position, f"made-up turn {turn}", reply_to))
+    threaded = thread_messages(messages(spark, given), max_gathered)
+    assert_same_rows(rows(threaded.select("conv_id", "position", "text", "reply_to")), expected)
 
 
 def test_odd_rows_have_their_place(spark):
