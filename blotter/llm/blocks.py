@@ -3,27 +3,37 @@
 Shuffling one row per n-gram would move ten times the corpus. Instead the texts are cut into
 *blocks* of about a million words. A block counts its own n-grams and sends the distinct ones to
 *buckets*, one packed row for each. A bucket adds them up and answers with the totals alone, in the
-order of the question. So however frequent an n-gram is, it costs one entry per block. The larger
-the corpus, the more buckets there are and the fewer entries share a row, down to one at worst.
+order of the question. So however frequent an n-gram is, it costs one entry per block.
+
+There are about as many buckets as blocks. Were each of millions of blocks to ask each bucket, a row
+would hold a single n-gram, and a frequent one would bring millions of rows to its bucket. So beyond
+``MAX_FAN_OUT`` blocks, the counts are added up in a tree: a bucket merges the questions of some
+blocks and asks the next level in their stead. Two levels are enough for 300 TB.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import binary_cells, cell_values, portions
+from blotter.llm.arrays import binary_cells, cell_values, list_values, portions
 from blotter.llm.words import Words, spaced_words
 
 BLOCK_BYTES = 5 * 1024 * 1024
+MAX_FAN_OUT = 8192
 
 # A count travels as one byte. This value says that it is in the list of large counts instead.
 _LARGE = 255
+_QUESTIONS = "block long, bucket long, keys binary, small binary, large binary"
+_ANSWERS = "block long, bucket long, distinct array<long>, small binary, large binary"
 
 
 class Block(NamedTuple):
@@ -33,6 +43,23 @@ class Block(NamedTuple):
     words: Words
 
 
+class Buckets(NamedTuple):
+    """The levels of buckets, and how many buckets of the next level a block or a bucket asks.
+
+    A bucket's number has ``levels`` digits in base ``fan_out``. Each level replaces one digit of
+    the asker's number by that of the key, so all counts of a key meet in the last.
+    """
+
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def for_blocks(cls, blocks: int) -> "Buckets":
+        """The fewest levels with which a bucket is about as large as a block."""
+        levels = next(n for n in itertools.count(1) if MAX_FAN_OUT**n >= blocks)
+        return cls(max(math.ceil(blocks ** (1 / levels)), 1), levels)
+
+
 def word_blocks(docs: DataFrame, about: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per block of the ``text`` column, carrying the struct ``about`` for each text.
 
@@ -60,52 +87,20 @@ def word_blocks(docs: DataFrame, about: Column, block_bytes: int = BLOCK_BYTES)
 
 
 def count_keys(
-    blocks: DataFrame, buckets: int, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]]
+    blocks: DataFrame, buckets: Buckets, keys_of: Callable[[Block], tuple[np.ndarray, np.ndarray]]
 ) -> DataFrame:
     """Count 64-bit keys over all blocks, and return the answers for :func:`totals_of`.
 
     ``keys_of`` gives a block's keys, and a boolean matrix with a column for each tally that says
-    whether the occurrence counts there. With as many ``buckets`` as blocks, a bucket is no larger
-    than a block. The arrays in ``distinct`` add up to the number of different keys in each tally.
+    whether the occurrence counts there. The arrays in ``distinct`` add up to the number of
+    different keys in each tally.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            keys, counted = keys_of(_read_block(row))
-            codes, distinct, order, bucket = _route(keys, buckets)
-            counts = [np.bincount(codes[tally], minlength=len(distinct)) for tally in counted.T]
-            asked, starts = np.unique(bucket, return_index=True)
-            bounds = np.append(starts, len(bucket))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(row["block"][0], len(asked)),
-                    "bucket": asked.astype(np.int64),
-                    "keys": binary_cells(distinct[order], bounds),
-                    **_count_cells(np.stack(counts, axis=1)[order], bounds),
-                }
-            )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        keys, bounds = cell_values(questions["keys"], np.uint64)
-        codes, _ = pd.factorize(keys)
-        counts = _read_counts(questions).reshape(len(keys), -1)
-        totals = np.stack([np.bincount(codes, tally) for tally in counts.T], 1).astype(np.int64)
-        distinct = [np.count_nonzero(totals, axis=0).tolist()] + [None] * (len(questions) - 1)
-        return pa.table(
-            {
-                "block": questions["block"],
-                "bucket": questions["bucket"],
-                "distinct": distinct,
-                **_count_cells(totals[codes], bounds),
-            }
-        )
-
-    address, counts = "block long, bucket long", "small binary, large binary"
-    return (
-        blocks.mapInArrow(ask, f"{address}, keys binary, {counts}")
-        .groupBy("bucket")
-        .applyInArrow(answer, f"{address}, distinct array<long>, {counts}")
-    )
+            yield _questions(row["block"][0].as_py(), *keys_of(_read_block(row)), buckets, 0)
+
+    return _answer(blocks.mapInArrow(ask, _QUESTIONS), buckets, 0)
 
 
 def map_answered(
@@ -119,20 +114,93 @@ def map_answered(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
 
 
-def totals_of(keys: np.ndarray, answers: pa.Table, buckets: int, tally: int = 0) -> np.ndarray:
+def totals_of(keys: np.ndarray, answers: pa.Table, buckets: Buckets, tally: int = 0) -> np.ndarray:
     """The corpus-wide count of each of the keys that a block gave to :func:`count_keys`."""
-    codes, distinct, order, _ = _route(keys, buckets)
-    totals = np.zeros(len(distinct), np.int64)
-    if len(distinct):
-        totals[order] = _read_counts(answers.sort_by("bucket")).reshape(len(distinct), -1)[:, tally]
+    return _totals(keys, answers, buckets, 0, tally) if len(keys) else np.zeros(0, np.int64)
+
+
+def _answer(questions: DataFrame, buckets: Buckets, level: int) -> DataFrame:
+    """The answers of one level's buckets, which all but the last get from the next level."""
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys, bounds = cell_values(asked["keys"], np.uint64)
+        codes, _ = pd.factorize(keys)
+        totals = _sums(codes, _read_counts(asked).reshape(len(keys), -1))
+        return _answers(asked, totals[codes], bounds, np.count_nonzero(totals, axis=0))
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("block")
+        keys, _ = cell_values(asked["keys"], np.uint64)
+        counts = _read_counts(asked).reshape(len(keys), -1)
+        return pa.table(_questions(asked["bucket"][0].as_py(), keys, counts, buckets, level + 1))
+
+    def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = asked.sort_by("block")
+        keys, bounds = cell_values(asked["keys"], np.uint64)
+        totals = _totals(keys, answers, buckets, level + 1, slice(None))
+        distinct = list_values(answers["distinct"])[0].reshape(-1, totals.shape[1])
+        return _answers(asked, totals, bounds, distinct.sum(axis=0))
+
+    by_bucket = questions.groupBy("bucket")
+    if level + 1 == buckets.levels:
+        return by_bucket.applyInArrow(add_up, _ANSWERS)
+    further = _answer(by_bucket.applyInArrow(pass_on, _QUESTIONS), buckets, level + 1)
+    return by_bucket.cogroup(further.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _questions(
+    asker: int, keys: np.ndarray, counts: np.ndarray, buckets: Buckets, level: int
+) -> pa.RecordBatch:
+    """One row for each bucket of a level that a block, or a bucket in its stead, has keys for."""
+    codes, distinct, order, digits = _route(keys, buckets, level)
+    asked, starts = np.unique(digits, return_index=True)
+    bounds, unit = np.append(starts, len(digits)), buckets.fan_out**level
+    # The ids of blocks have wide gaps, so a hash spreads them over the numbers of buckets.
+    spread = xxhash.xxh3_64_intdigest(asker.to_bytes(8, "little"))
+    number = asker if level else spread % buckets.fan_out**buckets.levels
+    return pa.record_batch(
+        {
+            "block": np.full(len(asked), asker, np.int64),
+            "bucket": number + (asked.astype(np.int64) - number // unit % buckets.fan_out) * unit,
+            "keys": binary_cells(distinct[order], bounds),
+            **_count_cells(_sums(codes, counts)[order], bounds),
+        }
+    )
+
+
+def _answers(
+    asked: pa.Table, totals: np.ndarray, bounds: np.ndarray, distinct: np.ndarray
+) -> pa.Table:
+    return pa.table(
+        {
+            "block": asked["block"],
+            "bucket": asked["bucket"],
+            "distinct": [distinct.tolist()] + [None] * (len(asked) - 1),
+            **_count_cells(totals, bounds),
+        }
+    )
+
+
+def _totals(
+    keys: np.ndarray, answers: pa.Table, buckets: Buckets, level: int, tallies: int | slice
+) -> np.ndarray:
+    codes, distinct, order, _ = _route(keys, buckets, level)
+    given = _read_counts(answers.sort_by("bucket")).reshape(len(distinct), -1)[:, tallies]
+    totals = np.empty(given.shape, np.int64)
+    totals[order] = given
     return totals[codes]
 
 
-def _route(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
+def _route(keys: np.ndarray, buckets: Buckets, level: int) -> tuple[np.ndarray, ...]:
     codes, distinct = pd.factorize(keys)
-    bucket = (distinct % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    return codes, distinct, order, bucket[order]
+    digits = distinct // np.uint64(buckets.fan_out**level) % np.uint64(buckets.fan_out)
+    digits = digits.astype(np.min_scalar_type(buckets.fan_out))
+    order = np.argsort(digits, kind="stable")
+    return codes, distinct, order, digits[order]
+
+
+def _sums(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(codes, tally) for tally in counts.T], axis=1).astype(np.int64)
 
 
 def _count_cells(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import bounds_of, list_values, owners_of, ranges, row_sums
-from blotter.llm.blocks import Block, count_keys, map_answered, totals_of, word_blocks
+from blotter.llm.blocks import Block, Buckets, count_keys, map_answered, totals_of, word_blocks
 from blotter.llm.components import LINK_SUMMARY, linked_classes, summarise_links
 from blotter.llm.documents import document_key, keyed_rows
 from blotter.llm.prefix_filter import Pairs, prefix_lengths, verified_pairs
@@ -134,7 +134,7 @@ def _shingle_sets(docs: DataFrame, min_similarity: float, width: int, store: Sto
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
     threshold = _as_fraction(min_similarity)
     blocks = store(word_blocks(docs, document_key()))
-    buckets = blocks.count()
+    buckets = Buckets.for_blocks(blocks.count())
 
     def keys_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
         shingles, _ = _shingles(block.words, width)

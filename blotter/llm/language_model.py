@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 
 from blotter.functions.measures import total
 from blotter.llm.arrays import bounds_of, row_sums
-from blotter.llm.blocks import BLOCK_BYTES, Block, count_keys, map_answered, totals_of, word_blocks
+from blotter.llm.blocks import (
+    BLOCK_BYTES,
+    Block,
+    Buckets,
+    count_keys,
+    map_answered,
+    totals_of,
+    word_blocks,
+)
 from blotter.llm.words import MULTIPLIER, Words
 from blotter.plans.frames import union_all
 from blotter.plans.workspace import stored, working_tables
@@ -75,7 +83,7 @@ def score_texts(
     )
     with working_tables(docs.sparkSession, "language-model") as store:
         blocks = store(word_blocks(docs, about, block_bytes))
-        buckets = blocks.count()
+        buckets = Buckets.for_blocks(blocks.count())
         # One order at a time, so that only one shuffle of n-grams is on disk at once.
         counts = [store(_count_ngrams(blocks, buckets, width)) for width in range(1, order + 1)]
         everything, rest = _tallies(blocks, counts[0])
@@ -131,7 +139,7 @@ def _flags(block: Block) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-def _count_ngrams(blocks: DataFrame, buckets: int, width: int) -> DataFrame:
+def _count_ngrams(blocks: DataFrame, buckets: Buckets, width: int) -> DataFrame:
     def keys_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
         tokens = _tokens(block.words)
         return tokens.ngrams(width), np.repeat(_flags(block), tokens.lengths, axis=0)
@@ -151,7 +159,7 @@ def _tallies(blocks: DataFrame, word_counts: DataFrame) -> list[_Tally]:
 
 
 def _counts(
-    tokens: Words, answers: pa.Table, buckets: int, tally: _Tally, order: int
+    tokens: Words, answers: pa.Table, buckets: Buckets, tally: _Tally, order: int
 ) -> list[np.ndarray]:
     """For each width, the count of the n-gram that ends at each token."""
     return [
@@ -182,7 +190,7 @@ def _estimates(
 
 
 def _deleted_events(
-    blocks: DataFrame, answers: DataFrame, buckets: int, tally: _Tally, order: int
+    blocks: DataFrame, answers: DataFrame, buckets: Buckets, tally: _Tally, order: int
 ) -> DataFrame:
     names = [f"p{width}" for width in range(order + 1)]
 
@@ -199,7 +207,7 @@ def _deleted_events(
 
 
 def _scores(
-    blocks: DataFrame, answers: DataFrame, buckets: int, tally: _Tally, weights: np.ndarray
+    blocks: DataFrame, answers: DataFrame, buckets: Buckets, tally: _Tally, weights: np.ndarray
 ) -> DataFrame:
     def score(block: Block, its_answers: pa.Table) -> pa.Table:
         tokens = _tokens(block.words)
