@@ -38,6 +38,9 @@ _STEM_LETTERS = 5
 _PENALTY = 0.01
 # A word is a feature only from this likelihood-ratio statistic on, a chance of about 1 in 1000.
 _MIN_EVIDENCE = 10.8
+# It must also be this many times as frequent in positive texts. Among many examples, the commonest
+# words would otherwise qualify by a difference too slight to tell anything.
+_MIN_LIFT = 2
 # The margin of a category for which training has no positive example.
 _NEVER = -20.0
 
@@ -121,11 +124,12 @@ def train_chain(
         )
         telling = _telling_words(sample, fits, max_words)
         vocabulary = np.unique(np.concatenate(list(telling.values())))
-        weighed = sample.select(F.xxhash64("text"), "fold", "labels", _entries(vocabulary))
+        chosen = F.transform(_entries(vocabulary), lambda entry: entry.dropFields("mentions"))
+        weighed = sample.select(F.xxhash64("text"), "fold", "labels", chosen)
         rows = weighed.toDF("order", "fold", "labels", "entries").toArrow().sort_by("order")
 
     entries, lengths = pc.list_flatten(rows["entries"]), pc.list_value_length(rows["entries"])
-    words, weights, _ = (column.to_numpy() for column in entries.flatten())
+    words, weights = (column.to_numpy() for column in entries.flatten())
     shape = len(rows), len(vocabulary)
     features = Sparse(owners_of(lengths.to_numpy()), places_in(vocabulary, words), weights, shape)
     labels = list_values(rows["labels"])[0].reshape(-1, len(categories))
@@ -269,7 +273,7 @@ def _telling_words(sample: DataFrame, fits: list[_Fit], max_words: int) -> dict[
         .groupBy("word")
         .agg(tallies.alias("tallies"))
         .select("word", F.posexplode("tallies").alias("fit", "tally"))
-        .where(positive > share * (positive + negative))
+        .where(positive * (1 - share) > _MIN_LIFT * negative * share)
         .withColumn("evidence", 2 * (surprise(positive, share) + surprise(negative, 1 - share)))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .select("fit", "word", place(F.desc("evidence"), "word", within=["fit"]).alias("place"))
