@@ -7,13 +7,15 @@ The index is built as in Subramanya et al., "DiskANN":
 2. Each shard builds a robust-pruned graph, and a vector's lists from all its shards are united.
 3. Every vector runs a range-expanding greedy search in the shards of its cells. What it finds is
    verified in double precision, and counted in the first cell that the two vectors share.
-4. The links of an audit set are counted by brute force. If too few of them were found, the index
-   is built again with more overlap and searched with a wider beam.
+4. A crowd of near copies may span any number of cells. So within each group that these links
+   connect, all members are compared exactly, whatever their cells.
+5. The links of an audit set are counted by brute force. If too few of them were found, the index
+   is built again with more overlap and searched with a wider beam. If a few such attempts all fall
+   short, every pair of vectors is compared exactly.
 """
 
 import itertools
 import math
-import warnings
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import list_values, owners_of, places_in
-from blotter.llm.components import LINK_SUMMARY, linked_classes, summarise_links
+from blotter.llm.components import LINK_SUMMARY, component_roots, linked_classes, summarise_links
 from blotter.llm.samples import bounded_sample
 from blotter.llm.vector_graph import as_graph, build_graph, dots, range_search
 from blotter.plans.frames import union_all
@@ -72,6 +74,9 @@ def embedding_components(
     its copy. The audit asks with each vector whose id is divisible by ``audit_every``; its recall
     is their mean share of links found, and null if they have none. It costs the square of the table
     over ``audit_every``, so raise that with the table.
+
+    No link within a component is missed, which costs the square of the component. If the index
+    cannot reach ``min_recall``, the result is exact and costs the square of the table.
     """
     with working_tables(embeddings.sparkSession, "embeddings") as store:
         rows = _usable_vectors(embeddings)
@@ -88,13 +93,16 @@ def embedding_components(
         )
         truth = _true_links(nodes, min_cosine, store)
         for _ in range(_MAX_ATTEMPTS):
-            summaries = store(_search(nodes, min_cosine, settings, store))
+            found = store(_search(nodes, min_cosine, settings, store))
+            summaries = store(_fill_groups(nodes, found, min_cosine, settings.shard_size, store))
             recall = _recall(truth, summaries)
             if recall is None or recall >= min_recall:
                 break
             settings = settings._replace(overlap=2 * settings.overlap, beam=2 * settings.beam)
         else:
-            warnings.warn(f"the index finds only {recall:.0%} of the audited links", stacklevel=2)
+            by_length = nodes.withColumn("group", F.size("vector"))
+            summaries = store(_compare_all(by_length, min_cosine, settings.shard_size, store))
+            recall = _recall(truth, summaries)
 
         classes = nodes.select("digest", "node", "copies", "first_id")
         component = F.coalesce("component_id", "vec_id")
@@ -269,6 +277,51 @@ def _found_pairs(
     return np.tril(is_found, -1).nonzero()
 
 
+def _fill_groups(
+    nodes: DataFrame, found: DataFrame, min_cosine: float, shard_size: int, store: Store
+) -> DataFrame:
+    """The ``LINK_SUMMARY`` of all links within the groups that the ``found`` ones connect."""
+    linked = store(
+        found.groupBy("node")
+        .agg(F.sum("links").alias("links"))
+        .join(nodes.select("node", "copies"), "node")
+        .join(component_roots(found, store), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    # Most groups are small, and each of their members is linked with all the others already.
+    has_gaps = (F.min(F.col("links") + F.col("copies")) < F.sum("copies")).alias("has_gaps")
+    unsure = store(linked.groupBy("root").agg(has_gaps).where("has_gaps"))
+    if unsure.isEmpty():
+        return linked.select(found.columns)
+    groups = linked.join(unsure, "root", "left_semi").select("node", F.col("root").alias("group"))
+    compared = _compare_all(store(nodes.join(groups, "node")), min_cosine, shard_size, store)
+    return linked.join(unsure, "root", "left_anti").select(found.columns).unionByName(compared)
+
+
+def _compare_all(nodes: DataFrame, min_cosine: float, shard_size: int, store: Store) -> DataFrame:
+    """The exact ``LINK_SUMMARY`` within each ``group`` of nodes, one pair of shards at a time."""
+    sizes = store(nodes.groupBy("group").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        vectors, shard = _unit_vectors(rows["vector"]), rows["shard"].to_numpy()
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        ours, theirs = np.flatnonzero(shard == low), np.flatnonzero(shard == high)
+        is_link = vectors[ours] @ vectors[theirs].T >= min_cosine
+        left, right = (np.triu(is_link, 1) if low == high else is_link).nonzero()
+        ids, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        return summarise_links(ids, copies, ours[left], theirs[right])
+
+    pair = F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high")
+    return (
+        nodes.join(sizes, "group")
+        .withColumn("shard", F.pmod("digest.b", "shards"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        .select("group", *pair, "shard", "node", "copies", "vector")
+        .groupBy("group", "low", "high")
+        .applyInArrow(compare, LINK_SUMMARY)
+    )
+
+
 def _true_links(nodes: DataFrame, min_cosine: float, store: Store) -> DataFrame:
     """The ``true_links`` of the audited nodes: a scan of all nodes for each block of them."""
     audited = nodes.where("is_audited")

@@ -59,6 +59,28 @@ def test_the_audit_widens_a_poor_index(spark):
     assert recall >= 0.95 and math.isclose(audited, recall)
 
 
+@pytest.mark.parametrize("cosine", [0.99, 0.95])
+def test_a_crowd_over_many_cells_keeps_all_its_links_without_a_retry(spark, cosine):
+    draw = np.random.default_rng(3)
+    others = unit(draw.normal(size=(800, 64)))
+    crowd = at_cosine(draw, others[[0] * 400], cosine)
+    vectors = np.vstack([others, crowd, crowd[:5]])
+    assert compare(spark, vectors, settings=IndexSettings(shard_size=16), min_recall=0) == (1, 1)
+
+
+def test_links_that_no_index_finds_are_found_by_comparing_all(spark):
+    # Each crowd is so tight that the nearest cells of its members are all its own.
+    draw = np.random.default_rng(4)
+    first = unit(draw.normal(size=64))
+    crowds = at_cosine(draw, np.array([first, at_cosine(draw, first, 0.95)] * 150), 0.9999).tolist()
+    vectors = enumerate([*crowds, crowds[0], [1.0, 2.0], [1.0, 2.1], (-first).tolist()])
+    settings = IndexSettings(overlap=1, shard_size=16)
+    found = embedding_components(table(spark, vectors), settings=settings)
+    expected = [(at, 300, 0, at == 0) for at in range(301)]
+    expected += [(301, 1, 301, True), (302, 1, 301, False), (303, 0, 303, True)]
+    assert_same_rows(rows(found), [(*row, 1.0) for row in expected])
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     odd = [None, [], [0, 0, 0], [1, None, 1], [1, math.nan, 1], [math.inf, 1, 1]]
     alike = [(20, [1, 2, 3]), (20, [1, 2, 3]), (None, [2, 4, 6]), (19, [1e300, 2e300, 3e300])]
